@@ -99,7 +99,7 @@ class TableStore:
     def write_files(self, name: str, rows: DataFrame) -> tuple[str, ...]:
         """Write rows into a new subfolder, where no reader looks yet."""
         subfolder = f"{name}/{uuid4().hex}"
-        rows.write.save(self.folder.locate(subfolder), self._format, **self._options)
+        rows.write.options(**self._options).save(self.folder.locate(subfolder), self._format)
         return tuple(f"{subfolder}/{file}" for file in self.folder.names(subfolder))
 
     def read_files(self, schema: StructType, files: Iterable[str]) -> DataFrame:
