@@ -39,6 +39,14 @@ def formula_target(stars: Column, forks: Column, commits: Column) -> Column:
     return stars + forks * STARS_PER_FORK + commits * STARS_PER_COMMIT + BASE_GROWTH
 
 
+def log_scale(value: Column) -> Column:
+    """The inverse of `F.sinh`: linear near 0 and logarithmic beyond, for either sign.
+
+    `F.asinh` alone loses all precision on large negative values.
+    """
+    return F.signum(value) * F.asinh(F.abs(value * 1.0))
+
+
 def random_share(key: Column | str, seed: int = SEED) -> Column:
     """A uniform number in [0, 1) that depends on the key and the seed, not on row order."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.functions.times import days_between, shifted
-from forgesight.ml.features import formula_target
+from forgesight.ml.features import formula_target, log_scale
 from forgesight.ml.forest import ForestSpec, predict
 from forgesight.ml.metrics import error_measures
 from forgesight.operators.history import star_reading
@@ -20,19 +20,18 @@ from forgesight.operators.summaries import with_row_count
 HORIZON = timedelta(days=30)
 OBSERVED_MODEL = "observed-growth-predictor"
 OBSERVED_FOREST = ForestSpec(
-    features=(
-        "stars",
-        "known_forks",
-        "contributors_count",
-        "commits_to_date",
-        "days_watched",
-        "past_growth",
-    ),
+    resolutions={
+        "stars": 0.5,
+        "known_forks": 1.0,
+        "contributors_count": 1.0,
+        "commits_to_date": 1.0,
+        "days_watched": 1.0,
+        "past_growth": 0.1,
+    },
     target="growth",
     row_key="seq",
     trees=40,
     max_depth=6,
-    max_bins=64,
     min_leaf_rows=10,
 )
 # Growth is learned as asinh(gain / (stars * GROWTH_UNIT)): linear below one unit and logarithmic
@@ -42,7 +41,7 @@ GROWTH_UNIT = 0.01
 
 def star_polls(observations: DataFrame) -> DataFrame:
     """The distinct polls that saw a star count."""
-    return observations.where(F.col("stars").isNotNull()).dropDuplicates(["seq"])
+    return observations.where(F.col("stars").isNotNull()).distinct()
 
 
 def observed_growth_labels(observations: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
@@ -137,7 +136,7 @@ def predict_observed(model: Transformer | None, features: DataFrame) -> DataFram
 
 
 def _growth(gain: Column) -> Column:
-    return F.asinh(gain / _growth_unit())
+    return log_scale(gain / _growth_unit())
 
 
 def _growth_unit() -> Column:

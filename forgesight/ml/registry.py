@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgesight.ml.forest import ForestSpec
+from forgesight.ml.forest import ForestSpec, predict
 from forgesight.schemas import DOUBLE, INT, LONG, TEXT, columns, empty_table
 from forgesight.sources import Snapshot, TableStore, Transaction
 
@@ -32,16 +34,36 @@ class ModelNotFoundError(LookupError):
     """No such model has been trained."""
 
 
+@dataclass(frozen=True)
+class SavedModel:
+    """A model as it was read back from its `location` in a store."""
+
+    model: PipelineModel
+    location: str
+
+
+def save_model(store: TableStore, name: str, fitted: PipelineModel, trial: DataFrame) -> SavedModel:
+    """Write a model into a new folder, and check that it reads back to the same predictions.
+
+    `trial` holds the feature rows to compare on. No job uses the model until it is registered.
+    """
+    location = f"models/{name}/{uuid4().hex}"
+    fitted.save(store.folder.locate(location))
+    reloaded = _read_model(store.folder.locate(location))
+    both = predict(reloaded, predict(fitted, trial, "before"), "after")
+    if not both.where(F.col("before") != F.col("after")).isEmpty():
+        raise OSError(f"{store.folder.locate(location)} does not hold the model that was saved")
+    return SavedModel(reloaded, location)
+
+
 def register_model(
-    transaction: Transaction, name: str, model: PipelineModel, spec: ForestSpec, results: DataFrame
+    transaction: Transaction, name: str, saved: SavedModel, spec: ForestSpec, results: DataFrame
 ) -> None:
-    """Save a model as the next version of `name` and log its run.
+    """Log a saved model's run as the next version of `name`.
 
     `results` is one row of `total_rows`, `test_rows`, `mae` and `r2`. The version exists only once
     the transaction is published, so a run that stops leaves the previous one in service.
     """
-    location = f"models/{name}/{uuid4().hex}"
-    model.save(transaction.base.store.folder.locate(location))
     last_version = _runs_of(transaction.outcome(), name).agg(F.max("version")).scalar()
     run = results.withColumns(
         {
@@ -50,7 +72,7 @@ def register_model(
             "n_estimators": F.lit(spec.trees),
             "max_depth": F.lit(spec.max_depth),
             "features": F.lit(", ".join(spec.features)),
-            "location": F.lit(location),
+            "location": F.lit(saved.location),
         }
     )
     transaction.create(RUN_LOG, RUN_LOG_SCHEMA)
@@ -68,7 +90,7 @@ def load_model(
     if run is None:
         wanted = name if version is None else f"{name} version {version}"
         raise ModelNotFoundError(f"{store.folder.uri} has no model {wanted}; train one first")
-    return PipelineModel.load(store.folder.locate(run.location))
+    return _read_model(store.folder.locate(run.location))
 
 
 def training_run_log(store: TableStore) -> DataFrame:
@@ -77,8 +99,16 @@ def training_run_log(store: TableStore) -> DataFrame:
     return _runs(store.snapshot()).withColumn("is_latest", F.col("version") == latest)
 
 
+@lru_cache(maxsize=2)
+def _read_model(path: str) -> PipelineModel:
+    """A saved model never changes, so a job that trains and then scores reads it only once."""
+    return PipelineModel.load(path)
+
+
 def _runs(tables: Snapshot) -> DataFrame:
-    return tables.read(RUN_LOG) if tables.has(RUN_LOG) else empty_table(tables.spark, RUN_LOG_SCHEMA)
+    if tables.has(RUN_LOG):
+        return tables.read(RUN_LOG)
+    return empty_table(tables.spark, RUN_LOG_SCHEMA)
 
 
 def _runs_of(tables: Snapshot, name: str) -> DataFrame:

@@ -32,10 +32,10 @@ def repo_segments(
     """
     point = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in FEATURES])
     points = scratch.save(features.select("repo_id", point.alias("point")))
-    if points.isEmpty():
-        assigned = points.withColumn("prediction", F.lit(0))
+    distinct = scratch.save(points.groupBy("point").agg(F.count("*").alias("weight")))
+    if distinct.count() <= k:
+        assigned = points.withColumn("prediction", F.col("point"))
     else:
-        distinct = scratch.save(points.groupBy("point").agg(F.count("*").alias("weight")))
         assigned = _best_clustering(distinct, k, seed).transform(_with_vector(points))
 
     axes = range(len(FEATURES))

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from forgesight.ml import observed
 from forgesight.ml.features import repo_features, split_train_test, training_set
-from forgesight.ml.forest import ForestSpec, fit_forest, predict
+from forgesight.ml.forest import GROWTH_FOREST, ForestSpec, fit_forest, predict
 from forgesight.ml.metrics import regression_metrics
-from forgesight.ml.registry import GROWTH_MODEL, register_model
+from forgesight.ml.registry import GROWTH_MODEL, SavedModel, register_model, save_model
 from forgesight.ml.tuning import cross_validate_depths
 from forgesight.sources import Scratch, TableSource, TableStore, Transaction
 
-GROWTH_FOREST = ForestSpec()
-
 _log = logging.getLogger(__name__)
 
 
@@ -32,7 +30,7 @@ def train_growth_model(
 ) -> DataFrame:
     """Fit the star forest and publish it as the next version of `GROWTH_MODEL`.
 
-    Returns the labelled rows, kept in `scratch`, with what the model has `predicted` for them.
+    Returns the labelled rows, kept in `scratch`, with what the saved model has `predicted` for them.
     Without training rows nothing is published and no rows are returned.
     """
     labelled = scratch.save(training_set(read_features(source)))
@@ -47,13 +45,12 @@ def train_within(
     transaction: Transaction, labelled: DataFrame, spec: ForestSpec = GROWTH_FOREST
 ) -> PipelineModel | None:
     """The work of `train_growth_model`, for jobs that publish it together with something else."""
-    model = fit_forest(labelled.where(~F.col("is_test")), spec)
-    if model is None:
-        _log.warning("no rows to train %s on; no version was published", GROWTH_MODEL)
+    saved = _fit_and_save(transaction.base.store, GROWTH_MODEL, labelled, spec)
+    if saved is None:
         return None
-    results = _test_results(predict(model, labelled, "predicted"), spec.target)
-    register_model(transaction, GROWTH_MODEL, model, spec, results)
-    return model
+    results = _test_results(predict(saved.model, labelled, "predicted"), spec.target)
+    register_model(transaction, GROWTH_MODEL, saved, spec, results)
+    return saved.model
 
 
 def tune_growth_model(source: TableSource, models: TableStore, scratch: Scratch) -> DataFrame:
@@ -68,10 +65,13 @@ def tune_growth_model(source: TableSource, models: TableStore, scratch: Scratch)
     if best is not None:
         spec = replace(GROWTH_FOREST, max_depth=best.max_depth)
         results = best_trials.groupBy("total_rows").agg(
-            F.sum("test_rows").alias("test_rows"), F.avg("mae").alias("mae"), F.avg("r2").alias("r2")
+            F.sum("test_rows").alias("test_rows"),
+            F.avg("mae").alias("mae"),
+            F.avg("r2").alias("r2"),
         )
+        saved = save_model(models, GROWTH_MODEL, fit_forest(labelled, spec), labelled)
         with models.transaction() as transaction:
-            register_model(transaction, GROWTH_MODEL, fit_forest(labelled, spec), spec, results)
+            register_model(transaction, GROWTH_MODEL, saved, spec, results)
     return trials
 
 
@@ -89,15 +89,26 @@ def train_observed_growth_model(
         labels, observations, tables.read("contributors"), tables.read("commits")
     )
     labelled = scratch.save(split_train_test(observed.with_growth_target(features)))
-    model = fit_forest(labelled.where(~F.col("is_test")), spec)
-    scored = observed.predict_observed(model, labelled)
-    if model is not None:
-        with models.transaction() as transaction:
-            results = _test_results(scored, "target_stars")
-            register_model(transaction, observed.OBSERVED_MODEL, model, spec, results)
+    saved = _fit_and_save(models, observed.OBSERVED_MODEL, labelled, spec)
+    if saved is None:
+        return observed.predict_observed(None, labelled)
+    scored = observed.predict_observed(saved.model, labelled)
+    with models.transaction() as transaction:
+        results = _test_results(scored, "target_stars")
+        register_model(transaction, observed.OBSERVED_MODEL, saved, spec, results)
     return scored
 
 
+def _fit_and_save(
+    models: TableStore, name: str, labelled: DataFrame, spec: ForestSpec
+) -> SavedModel | None:
+    fitted = fit_forest(labelled.where(~F.col("is_test")), spec)
+    if fitted is None:
+        _log.warning("no rows to train %s on; no version was published", name)
+        return None
+    return save_model(models, name, fitted, labelled)
+
+
 def _test_results(scored: DataFrame, target: str) -> DataFrame:
     errors = regression_metrics(scored.where("is_test"), "predicted", target)
     return errors.withColumnRenamed("n", "test_rows").withColumn(
