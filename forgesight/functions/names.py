@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
+from unicodedata import normalize
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,5 +24,18 @@ def loose_name(name: Column) -> Column:
 
 
 def folded_name(name: Column) -> Column:
-    """A name that compares without regard to case, accents, Unicode form, spaces and separators."""
-    return F.collate(F.regexp_replace(name, r"[\s\p{Z}._-]+", ""), "UNICODE_CI_AI")
+    """A name in lower case without accents, spaces and separators, whatever its Unicode form.
+
+    An accent-insensitive collation would compare alike, but makes grouping several times slower.
+    """
+    unaccented = F.translate(F.lower(name), *_accented_and_plain_letters())
+    return F.regexp_replace(unaccented, r"[\s\p{Z}\p{InCombiningDiacriticalMarks}._-]+", "")
+
+
+@cache
+def _accented_and_plain_letters() -> tuple[str, str]:
+    """The accented small letters of the Latin, Greek and Cyrillic blocks, and their bases."""
+    letters = filter(str.islower, map(chr, range(0x2000)))
+    bases = {letter: normalize("NFD", letter)[0] for letter in letters}
+    accented = [letter for letter, base in bases.items() if base != letter]
+    return "".join(accented), "".join(bases[letter] for letter in accented)

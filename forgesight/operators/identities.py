@@ -66,13 +66,18 @@ def resolve_author_identities(
       the login for most of the contributions there that no commit accounts for.
     * `none`: `username` is null, and `person` is the name's most used spelling.
     """
-    activity = scratch.save(
-        commits.groupBy("author", "repo_id").agg(F.count("*").alias("commit_count"))
-    )
-    authors = scratch.save(_match_by_spelling(activity, contributors))
+    activity, logins = scratch.save_all(
+        [
+            commits.groupBy("author", "repo_id").agg(F.count("*").alias("commit_count")),
+            contributors.select(F.col("username").alias("login")).distinct(),
+        ]
+    )
+    totals = activity.groupBy("author").agg(F.sum("commit_count").alias("commit_count"))
+    keyed = scratch.save(totals.withColumn("key", folded_name(F.col("author"))))
+    authors = scratch.save(_match_by_spelling(keyed, logins))
     unexplained = scratch.save(_unexplained_work(activity, authors, contributors))
     clues = union_all([_same_repositories(unexplained, scratch), _clear_leaders(unexplained)])
-    inferred = _unambiguous(clues).toDF("name", "inferred_login", "inferred_evidence")
+    inferred = _unambiguous(scratch.save(clues)).toDF("name", "inferred_login", "inferred_evidence")
 
     username = F.coalesce("username", "inferred_login")
     evidence = F.coalesce("evidence", "inferred_evidence", F.lit("none"))
@@ -86,22 +91,16 @@ def resolve_author_identities(
 
 
 def resolved_contributor_scores(identities: DataFrame, contributors: DataFrame) -> DataFrame:
-    """`contributor_scores` with all the commits that `resolve_author_identities` ties to a login."""
+    """`contributor_scores` with all commits that `resolve_author_identities` ties to a login."""
     credited = identities.groupBy(F.col("username").alias("author")).agg(
         F.sum("commit_count").alias("commit_count")
     )
     return summaries.scores_from_summaries(summaries.contributor_rankings(contributors), credited)
 
 
-def _match_by_spelling(activity: DataFrame, contributors: DataFrame) -> DataFrame:
+def _match_by_spelling(authors: DataFrame, logins: DataFrame) -> DataFrame:
     """Per author: its `name`, which is its most used spelling, and what the text alone shows."""
     author = F.col("author")
-    authors = (
-        activity.groupBy("author")
-        .agg(F.sum("commit_count").alias("commit_count"))
-        .withColumn("key", folded_name(author))
-    )
-    logins = contributors.select(F.col("username").alias("login")).distinct()
     spellings = (
         union_all([authors, logins.withColumn("key", folded_name(F.col("login")))])
         .groupBy("key")
@@ -112,7 +111,8 @@ def _match_by_spelling(activity: DataFrame, contributors: DataFrame) -> DataFram
             F.when(F.count("login") == 1, F.min("login")).alias("alike"),
         )
     )
-    is_generic = author.isNull() | F.col("key").isin([folded_name(F.lit(n)) for n in GENERIC_AUTHORS])
+    generic_keys = [folded_name(F.lit(name)) for name in GENERIC_AUTHORS]
+    is_generic = author.isNull() | F.col("key").isin(generic_keys)
     evidence = (
         F.when(F.col("login").isNotNull(), "exact")
         .when(is_generic, "generic")
@@ -131,7 +131,9 @@ def _match_by_spelling(activity: DataFrame, contributors: DataFrame) -> DataFram
     )
 
 
-def _unexplained_work(activity: DataFrame, authors: DataFrame, contributors: DataFrame) -> DataFrame:
+def _unexplained_work(
+    activity: DataFrame, authors: DataFrame, contributors: DataFrame
+) -> DataFrame:
     """Per repository: commits by names without a login, and contributions by logins without one."""
     open_names = authors.where(F.col("evidence").isNull()).select("author", "name")
     credited = authors.select("username").distinct()

@@ -15,6 +15,7 @@ from forgesight.session import fits_broadcast
 HOT_KEYS = 1_000
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 4_096
+SLICES = "_slices"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,39 +64,49 @@ def first_arrivals(batch: DataFrame, seen: DataFrame | None, number: str) -> Dat
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` with the rows of each hot key spread over many tasks.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, a hot key's rows are
     dealt into slices by their hash, and its lookup rows are copied to every slice. Other keys have
     a single slice, so the lookup hardly grows. `how` is "inner", "left", "left_semi" or
-    "left_anti". Equal rows share a slice, so reduce copies first.
+    "left_anti". Equal rows share a slice, so reduce copies first. Pass the `hot_keys` of `rows` if
+    they are already known.
     """
     on = [on] if isinstance(on, str) else list(on)
+    if rows.select(on).dtypes != lookup.select(on).dtypes:
+        raise TypeError(f"the key {on} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot = F.broadcast(_hot_keys(rows, on))
-    slices = F.coalesce(F.col("_slices"), F.lit(1))
-
-    def sliced(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.xxhash64(*on) == F.col("_key_hash"), "left")
-
-    dealt = sliced(rows).select(
+    hot = hot_keys(rows, on) if hot is None else hot
+    slices = F.col(SLICES)
+    dealt = with_slices(rows, on, hot).select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_slice")
     )
-    copied = sliced(lookup).select(
+    copied = with_slices(lookup, on, hot).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hashes of at most `HOT_KEYS` large keys, each with the number of slices it deserves."""
+    sizes = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
     largest = (
         sizes.where(F.col("count") > ROWS_PER_SLICE)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(HOT_KEYS)
     )
     slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-    return largest.select("_key_hash", slices.alias("_slices"))
+    return largest.select("_key_hash", slices.alias(SLICES))
+
+
+def with_slices(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add column `SLICES` from `hot_keys`. It is 1 for every key that is not among them."""
+    matched = rows.join(F.broadcast(hot), F.xxhash64(*key) == F.col("_key_hash"), "left")
+    return matched.drop("_key_hash").fillna(1, [SLICES])

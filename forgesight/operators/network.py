@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.functions.names import is_bot
-from forgesight.operators.joins import salted_join
+from forgesight.operators.joins import hot_keys, salted_join
 from forgesight.operators.reports import human_contributions
 from forgesight.operators.similarity import similar_sets
 from forgesight.sources.scratch import Scratch
@@ -75,6 +75,7 @@ def contributor_influence(
     residual exceeds `tolerance * jump`, which bounds the relative error of every single row.
     """
     links = scratch.save(_with_shares(human_contributions(contributors)))
+    hot = scratch.save_all([hot_keys(links, ["username"]), hot_keys(links, ["repo_id"])])
     state = links.groupBy("username").agg(
         F.lit(1.0).alias("estimate"), F.lit(0.0).alias("correction")
     )
@@ -84,7 +85,7 @@ def contributor_influence(
         )
         residual = F.col("influence") - F.col("estimate")
         correction = momentum * F.col("correction") + gain * residual
-        state = scratch.save(_walk(links, people, jump).withColumn("correction", correction))
+        state = scratch.save(_walk(links, people, jump, *hot).withColumn("correction", correction))
         if state.where(F.abs(residual) > tolerance * jump).isEmpty():
             break
     return state.select("username", "repo_count", "influence")
@@ -112,7 +113,8 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace a column's nodes by their `component` in `labels`, where they have one."""
-    joined = salted_join(rows, labels.select("node", "component").toDF(column, "new"), column, "left")
+    renaming = labels.select("node", "component").toDF(column, "new")
+    joined = salted_join(rows, renaming, column, "left")
     return joined.withColumn(column, F.coalesce("new", column)).select(rows.columns)
 
 
@@ -127,14 +129,17 @@ def _with_shares(rows: DataFrame) -> DataFrame:
     return shares.drop("contributions")
 
 
-def _walk(links: DataFrame, people: DataFrame, jump: float) -> DataFrame:
+def _walk(
+    links: DataFrame, people: DataFrame, jump: float, hot_people: DataFrame, hot_repos: DataFrame
+) -> DataFrame:
     """Add each person's `influence` after one step of the walk from `estimate`."""
+    estimates = people.select("username", "estimate")
     repos = (
-        salted_join(links.drop("inward"), people.select("username", "estimate"), "username")
+        salted_join(links.drop("inward"), estimates, "username", hot=hot_people)
         .groupBy("repo_id")
         .agg(F.sum(F.col("estimate") * F.col("outward")).alias("visits"))
     )
-    arrivals = salted_join(links.drop("outward"), repos, "repo_id").select(
+    arrivals = salted_join(links.drop("outward"), repos, "repo_id", hot=hot_repos).select(
         "username", (F.col("visits") * F.col("inward")).alias("arriving")
     )
     return (

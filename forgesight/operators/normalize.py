@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgesight.functions.json_values import (
-    Key,
-    Kind,
-    has_key,
-    is_object,
-    parse_array,
-    read_record,
-    text_at,
-)
+from forgesight.functions.json_values import Key, Kind, has_key, is_object, read_record, text_at
 from forgesight.functions.times import parse_api_time
 from forgesight.operators.pages import (
     FETCH_KEY,
@@ -28,7 +20,9 @@ from forgesight.operators.pages import (
     gather_fetches,
     is_allowed_page,
     list_pages,
+    page_content,
 )
+from forgesight.session import spread
 
 # The API lists pull requests among the issues, and marks them with this key.
 PULL_REQUEST_MARK = "pull_request"
@@ -81,6 +75,7 @@ RECORD_KEYS = {
 }
 
 
+@cache
 def record_reader(entity: str) -> ItemReader:
     """Reads one record into a struct of `problem` and the columns of `RECORD_KEYS`."""
     return lambda value: F.when(_belongs_to(entity, value), read_record(value, RECORD_KEYS[entity]))
@@ -103,9 +98,9 @@ def page_records(responses: DataFrame, entity: str) -> DataFrame:
 
     It needs no shuffle and no state, so it also works on a stream.
     """
-    items = parse_array(F.col("body"), record_reader(entity))
+    items = page_content(entity, record_reader(entity))["items"]
     return (
-        responses.where(is_allowed_page(entity))
+        spread(responses.where(is_allowed_page(entity)), *FETCH_KEY)
         .select(*FETCH_KEY, "page", F.posexplode(items).alias("pos", "item"))
         .where(F.col("item").isNotNull() & F.col("item.problem").isNull())
     )
@@ -164,7 +159,9 @@ def time_field_profile(responses: DataFrame) -> DataFrame:
         F.max("time").alias("latest"),
     )
     labels = responses.sparkSession.tvf.posexplode(F.lit([list(field) for field in fields])).select(
-        F.col("pos").alias("number"), F.col("col")[0].alias("entity"), F.col("col")[1].alias("field")
+        F.col("pos").alias("number"),
+        F.col("col")[0].alias("entity"),
+        F.col("col")[1].alias("field"),
     )
     return labels.join(profile, "number", "left").fillna(0).drop("number")
 

@@ -12,11 +12,13 @@ response collapse before the shuffle, and everything else about a fetch is decid
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.functions.json_values import identifier_at, parse_array, parse_value
+from forgesight.session import spread
 
 FETCH_KEY = ["full_name", "fetched_at"]
 REPOSITORY = "repository"
@@ -33,6 +35,19 @@ def is_allowed_page(entity: str) -> Column:
     return (F.col("entity") == entity) & F.col("page").between(1, PAGE_LIMITS.get(entity, 1))
 
 
+@lru_cache(maxsize=32)
+def page_content(entity: str, reader: ItemReader) -> Column:
+    """What `reader` makes of a response's body; null unless it is an allowed page of `entity`.
+
+    The expression is large, and a stream needs it for every batch, so it is built only once.
+    """
+    if entity == REPOSITORY:
+        content = parse_value(F.col("body"), reader)
+    else:
+        content = F.struct(parse_array(F.col("body"), reader).alias("items"))
+    return F.when(is_allowed_page(entity), content)
+
+
 def gather_fetches(responses: DataFrame, readers: Mapping[str, ItemReader]) -> DataFrame:
     """One row per fetch with the pages of the entities in `readers`.
 
@@ -40,20 +55,13 @@ def gather_fetches(responses: DataFrame, readers: Mapping[str, ItemReader]) -> D
     its result for the repository object. Columns such as `commits_2` hold a struct whose `items`
     are its results for that page, or null if the body is no array. A missing response gives null.
     """
-    body = F.col("body")
-    contents, slots = [], []
-    for entity, reader in readers.items():
-        if entity == REPOSITORY:
-            content = parse_value(body, reader)
-            slots.append(F.col(entity))
-        else:
-            content = F.struct(parse_array(body, reader).alias("items"))
-            slots += [
-                F.when(F.col("page") == page, F.col(entity)).alias(name)
-                for page, name in enumerate(_page_columns(entity), start=1)
-            ]
-        contents.append(F.when(is_allowed_page(entity), content).alias(entity))
-    parsed = responses.select(*FETCH_KEY, "page", *contents)
+    contents = [page_content(entity, reader).alias(entity) for entity, reader in readers.items()]
+    parsed = spread(responses, *FETCH_KEY).select(*FETCH_KEY, "page", *contents)
+    slots = [
+        F.when(F.col("page") == page, F.col(entity)).alias(name)
+        for entity in readers
+        for page, name in enumerate(_page_columns(entity), start=1)
+    ]
     return combine_fetches(parsed.select(*FETCH_KEY, *slots))
 
 
@@ -65,9 +73,7 @@ def combine_fetches(parts: DataFrame) -> DataFrame:
 
 def pages_read(entity: str) -> Column:
     """How many pages of a list hold items before the list ends."""
-    ends = [
-        F.when(~_has_items(name), index) for index, name in enumerate(_page_columns(entity))
-    ]
+    ends = [F.when(~_has_items(name), index) for index, name in enumerate(_page_columns(entity))]
     return F.coalesce(*ends, F.lit(PAGE_LIMITS[entity]))
 
 
@@ -131,6 +137,8 @@ def collection_coverage(responses: DataFrame) -> DataFrame:
 
 
 def _page_columns(entity: str) -> list[str]:
+    if entity == REPOSITORY:
+        return [REPOSITORY]
     return [f"{entity}_{page}" for page in range(1, PAGE_LIMITS[entity] + 1)]
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgesight.operators.joins import union_all
+from forgesight.operators.joins import SLICES, hot_keys, union_all, with_slices
 
 Fold = Callable[[Column | str], Column]
 
@@ -29,12 +29,14 @@ def running(
 
     Rows are taken by `block`, then by `order`. Each block is scanned by its own task, starting
     from one extra row that carries the fold of all earlier blocks. `fold` must therefore apply to
-    its own results, as `F.sum`, `F.min` and `F.max` do.
+    its own results, as `F.sum`, `F.min` and `F.max` do. A small group may have a null `block`
+    throughout, and is then scanned in one piece.
     """
     blocked = rows.withColumns({"_block": block, "_value": value, "_carried": F.lit(False)})
     earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy(group, "_block")
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(group, "_block")
         .agg(fold("_value").alias("_value"))
         .withColumns({"_value": fold("_value").over(earlier), "_carried": F.lit(True)})
         .where(F.col("_value").isNotNull())
@@ -69,7 +71,8 @@ def fold_as_of(
     With `forward` the events from its time on are taken instead. Events at exactly that time
     count, and the result is null without any. `F.max` or `F.min` of a struct that starts with the
     time gives an as-of join, and `F.sum` a count to date. Probes and events are sorted into one
-    timeline, so no pairs are formed. Every probe needs a time.
+    timeline, so no pairs are formed, and a hot key's timeline is cut into blocks of `TIME_BLOCK`.
+    Every probe needs a time.
     """
     direction = -1 if forward else 1
     asked = probes.withColumns(
@@ -81,13 +84,15 @@ def fold_as_of(
         F.lit(False).alias("_is_probe"),
         value.alias("_event"),
     )
-    timeline = running(
-        union_all([asked, happened]),
+    timeline = union_all([asked, happened])
+    time_block = F.floor(F.col("_at") / (TIME_BLOCK // timedelta(microseconds=1)))
+    folded = running(
+        with_slices(timeline, [key], hot_keys(timeline, [key])),
         column,
         fold,
         F.col("_event"),
         group=key,
-        block=F.floor(F.col("_at") / (TIME_BLOCK // timedelta(microseconds=1))),
+        block=F.when(F.col(SLICES) > 1, time_block),
         order=["_at", "_is_probe"],
     )
-    return timeline.where("_is_probe").select(*probes.columns, column)
+    return folded.where("_is_probe").select(*probes.columns, column)

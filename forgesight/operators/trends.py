@@ -16,7 +16,8 @@ from forgesight.functions.rounding import percentage
 from forgesight.functions.times import instant, utc_day, utc_week
 from forgesight.operators.joins import union_all
 from forgesight.operators.ranking import top
-from forgesight.operators.summaries import language_stats, repo_languages
+from forgesight.operators.summaries import repo_languages
+from forgesight.session import fits_broadcast
 
 # The column that dates a row of each overview table.
 OVERVIEW_TIMES = {
@@ -30,26 +31,26 @@ HEAT_LEVELS = 4
 
 def daily_repo_commits(commits: DataFrame) -> DataFrame:
     """Dated commits per repository and UTC day. Even a hot repository has only a row per day."""
-    return (
-        commits.where(F.col("commit_date").isNotNull() & F.col("repo_id").isNotNull())
-        .groupBy("repo_id", utc_day("commit_date").alias("period"))
-        .agg(F.count("*").alias("commit_count"))
-    )
+    return _commits_per(_dated(commits), "repo_id", "period")
 
 
 def commit_trend(commits: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Dated commits of stored repositories per day and language. A null language is a group."""
-    return (
-        daily_repo_commits(commits)
-        .join(repo_languages(repositories), "repo_id")
-        .groupBy("period", "language")
-        .agg(F.sum("commit_count").alias("commit_count"))
-    )
+    """Dated commits of stored repositories per day and language. A null language is a group.
+
+    If the languages can be broadcast, nothing but the result is shuffled. Otherwise the commits are
+    first reduced to `daily_repo_commits`, so that no repository skews the join.
+    """
+    languages = repo_languages(repositories)
+    if fits_broadcast(languages):
+        labelled = _dated(commits).join(F.broadcast(languages), "repo_id")
+    else:
+        labelled = daily_repo_commits(commits).join(languages, "repo_id")
+    return _commits_per(labelled, "period", "language")
 
 
 def daily_commit_totals(trend: DataFrame) -> DataFrame:
     """`commit_trend` summed over the languages."""
-    return trend.groupBy("period").agg(F.sum("commit_count").alias("commit_count"))
+    return _commits_per(trend, "period")
 
 
 def recent_periods(trend: DataFrame, days: int = 30) -> DataFrame:
@@ -66,7 +67,10 @@ def trend_languages(trend: DataFrame, k: int = 5) -> DataFrame:
 
 
 def commit_series(trend: DataFrame, days: int = 30, k: int = 5) -> DataFrame:
-    """Daily commits over `recent_periods`: series 0 is the total, then one per `trend_languages`."""
+    """Daily commits over `recent_periods`: series 0 is the total, then one per `trend_languages`.
+
+    It reads `trend` three times, so pass a saved one.
+    """
     recent = recent_periods(trend, days)
     periods = recent.agg(F.collect_list("period")).scalar()
     by_language = (
@@ -119,23 +123,29 @@ def overview_sparklines(
     )
 
 
-def language_share_trend(
-    commits: DataFrame, repositories: DataFrame, as_of: datetime, k: int = 4, weeks: int = 6
-) -> DataFrame:
-    """For the `k` largest languages, the repositories with a commit in each of the latest weeks.
-
-    `share_pct` is their percentage of that week's active repositories of any named language.
-    """
-    weekly = (
+def weekly_active_repos(commits: DataFrame, repositories: DataFrame, as_of: datetime) -> DataFrame:
+    """Stored repositories with a commit before `as_of`, per week and language, null included."""
+    return (
         commits.where(F.col("commit_date") < instant(as_of))
         .select("repo_id", utc_week("commit_date").alias("week"))
         .distinct()
         .join(repo_languages(repositories), "repo_id")
         .groupBy("week", "language")
-        .agg(F.count("language").alias("active_repos"))
+        .agg(F.count("*").alias("active_repos"))
     )
-    totals = weekly.groupBy("week").agg(F.sum("active_repos").alias("all_active"))
-    leaders = top(language_stats(repositories), [F.desc("repo_count"), "language"], k)
+
+
+def language_share_trend(
+    weekly: DataFrame, stats: DataFrame, k: int = 4, weeks: int = 6
+) -> DataFrame:
+    """The latest weeks of `weekly_active_repos` for the `k` largest languages of `language_stats`.
+
+    `share_pct` is their percentage of that week's active repositories of any named language. It
+    reads `weekly` three times, so pass a saved one.
+    """
+    named = weekly.where(F.col("language").isNotNull())
+    totals = named.groupBy("week").agg(F.sum("active_repos").alias("all_active"))
+    leaders = top(stats, [F.desc("repo_count"), "language"], k)
     grid = leaders.withColumn("latest", weekly.agg(F.max("week")).scalar()).select(
         _dates_up_to(F.col("latest"), weeks, 7).alias("week"), "language"
     )
@@ -148,6 +158,16 @@ def language_share_trend(
     )
 
 
+def _dated(commits: DataFrame) -> DataFrame:
+    return commits.where(F.col("commit_date").isNotNull() & F.col("repo_id").isNotNull()).select(
+        "repo_id", utc_day("commit_date").alias("period"), F.lit(1).alias("commit_count")
+    )
+
+
+def _commits_per(counts: DataFrame, *group: str) -> DataFrame:
+    return counts.groupBy(*group).agg(F.sum("commit_count").alias("commit_count"))
+
+
 def _dates_up_to(last: Column, count: int, step_days: int) -> Column:
     """One row for each of `count` evenly spaced dates that end with `last`."""
     first = F.date_sub(last, (count - 1) * step_days)

@@ -84,7 +84,8 @@ FROM ({RESPONSES}) WHERE size > 0
 
 ITEMS_READ = f"""
 SELECT items.* FROM ({PAGE_ITEMS}) items
-JOIN ({COLLECTION_COVERAGE}) USING (full_name, fetched_at, entity) WHERE page <= pages_read
+JOIN ({COLLECTION_COVERAGE}) USING (full_name, fetched_at, entity)
+WHERE page BETWEEN 1 AND pages_read
 """
 
 REPOSITORY_OBJECTS = f"""

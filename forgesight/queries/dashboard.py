@@ -46,7 +46,8 @@ def language_growth_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_share_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The four leading languages' weekly share of active repositories."""
-    return trends.language_share_trend(*tables(spark, data_dir, "commits", "repositories"), as_of)
+    weekly = trends.weekly_active_repos(*tables(spark, data_dir, "commits", "repositories"), as_of)
+    return trends.language_share_trend(Scratch(spark).save(weekly), language_stats(spark, data_dir))
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def trend_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend chart's lines: all commits, and those of each filter language."""
-    return trends.commit_series(commit_trend(spark, data_dir))
+    return trends.commit_series(Scratch(spark).save(commit_trend(spark, data_dir)))
 
 
 def commit_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,25 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Settings that a session takes only at its start. Scheduled jobs serve no web page, and recording
+# the Python line of every expression would double the time that it takes to build their plans.
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# By default Spark does not split files into smaller pieces than this.
+MIN_BYTES_PER_CORE = 4 * 2**20
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active or a new session, with `SQL_DEFAULTS` wherever the cluster sets nothing else."""
-    spark = SparkSession.builder.config(map=dict(settings or {})).getOrCreate()
-    configured = spark.sparkContext.getConf()
+    """The active or a new session, with `SQL_DEFAULTS` wherever the cluster sets nothing else.
+
+    `settings` override both those and `START_DEFAULTS`.
+    """
+    spark = SparkSession.builder.config(map=START_DEFAULTS | dict(settings or {})).getOrCreate()
+    configured = spark.conf.getAll
     for key, value in SQL_DEFAULTS.items():
-        if not configured.contains(key):
+        if key not in configured:
             spark.conf.set(key, value)
     return spark
 
@@ -44,6 +55,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal an input of a few small files over all cores by `key`, ahead of costly per-row work.
+
+    A larger input already has enough partitions and is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) >= cores * MIN_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, *key)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit all actions at once, so that the tail of one overlaps with the others.
 

@@ -66,13 +66,18 @@ class Directory:
 
 
 class TemporaryDirectory(Directory):
-    """A new, uniquely named folder. It is the only kind that the library ever removes."""
+    """A new, uniquely named folder that lasts until the application ends at the longest.
+
+    It is the only kind that the library ever removes.
+    """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/forgesight-{uuid4().hex}")
         self._created = self._path_type(self.uri)
         self._fs.mkdirs(self._created)
+        self._fs.deleteOnExit(self._created)
 
     def remove(self) -> None:
         """Remove the folder that this object created, with all that was written into it."""
         self._fs.delete(self._created, True)
+        self._fs.cancelDeleteOnExit(self._created)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterable
 from functools import partial
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forgesight-"))
     return spark.sparkContext.getCheckpointDir()
@@ -32,7 +31,7 @@ class Scratch:
 
     A saved table has no lineage, outlives any executor, and has a known size, from which Spark
     decides whether it may be broadcast. In a `with` block the folder is removed at the end.
-    Without one it stays, for results that are read after the function has returned.
+    Without one it stays until the application ends, for results that are read lazily.
     """
 
     def __init__(self, spark: SparkSession) -> None:

@@ -51,6 +51,7 @@ class TableStore:
         self.folder = Directory(spark, root)
         self._format = file_format
         self._options = FORMAT_OPTIONS[file_format]
+        self._last_seen = 0
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
@@ -76,8 +77,7 @@ class TableStore:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest or an earlier version. Version 0 is the empty store."""
         if version is None:
-            published = self.folder.names(_VERSIONS)
-            version = int(published[-1].removesuffix(".json")) if published else 0
+            version = self._latest_version()
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.folder.read_text(_manifest_name(version)))
@@ -110,6 +110,14 @@ class TableStore:
         literal = sorted(map(escape_glob, paths))
         return self.spark.read.load(literal, self._format, schema, **self._options)
 
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so only the first call lists them."""
+        version = self._last_seen or len(self.folder.names(_VERSIONS))
+        while self.folder.exists(_manifest_name(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -209,9 +217,7 @@ class Transaction:
         self.create(name, rows.schema)
         self._exchange(name, (), rows)
 
-    def rewrite(
-        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold any of `keys` by `change` of their rows.
 
         A small batch thus costs a scan of the key columns, not a new copy of the table.

@@ -9,13 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgesight.sources import Scratch, TableStore, Transaction
 
-POLL_INTERVAL = "30 minutes"
-
 BatchStep = Callable[[DataFrame, Transaction, Scratch], None]
 
 
+def progress_folder(store: TableStore, name: str) -> str:
+    """Where Spark keeps the offsets and state of a store's stream."""
+    return store.folder.locate(f"_streams/{name}")
+
+
 def paced_writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs a batch `every` interval or, given None, stops once it has caught up."""
+    """A writer that runs `every` interval, such as "30 minutes", or else until it has caught up."""
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
@@ -39,7 +42,7 @@ def start_into_store(
         with Scratch(store.spark) as scratch, store.transaction() as transaction:
             step(batch, transaction, scratch)
 
-    writer = paced_writer(rows, store.folder.locate(f"_streams/{name}"), every)
+    writer = paced_writer(rows, progress_folder(store, name), every)
     return writer.outputMode(output_mode).foreachBatch(apply).start()
 
 

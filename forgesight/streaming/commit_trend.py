@@ -37,7 +37,9 @@ def stream_commit_trend(
     """
 
     def step(batch: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
-        sighted = scratch.save(unseen(_first_sightings(batch, repositories), commits, ["sha"]))
+        sightings = scratch.save(_first_per_name(_sightings(batch)))
+        unstored = scratch.save(unseen(sightings, commits, ["sha"]))
+        sighted = scratch.save(_first_in_stored_repository(unstored, repositories))
         transaction.create(SIGHTINGS, sighted.schema)
         known = with_keys(transaction.outcome().read(SIGHTINGS), sighted.select("sha"))
         firsts = scratch.save(
@@ -49,7 +51,7 @@ def stream_commit_trend(
         transaction.replace({TREND: _recount(transaction.base.read(TREND), firsts)})
 
     seed_table(store, TREND, commit_trend(commits, repositories))
-    return start_into_store(_sightings(responses), store, TREND, step, every)
+    return start_into_store(responses, store, TREND, step, every)
 
 
 def stream_final_commit_trend(
@@ -96,11 +98,14 @@ def _owners(repositories: DataFrame) -> DataFrame:
     return repositories.select("full_name", F.col("id").alias("repo_id"), "language")
 
 
-def _first_sightings(sightings: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Per hash, the `turn`, `period` and `language` of its first sighting in a stored repository."""
-    per_name = sightings.groupBy("full_name", "sha").agg(
+def _first_per_name(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("full_name", "sha").agg(
         F.min("turn").alias("turn"), utc_day(F.min_by("commit_date", "turn")).alias("period")
     )
+
+
+def _first_in_stored_repository(per_name: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Per hash, the `turn`, `repo_id`, `period` and `language` under which it counts."""
     first = F.min(F.struct("turn", "repo_id", "period", "language"))
     return (
         salted_join(per_name, _owners(repositories), "full_name")

@@ -1,9 +1,10 @@
 """Keeping the base tables current as responses land.
 
-The tables must not depend on how responses are split into batches. But a late page can spoil a
-fetch that was loaded, and a late fetch can take a name or a commit from one that came after it. So
-the stream keeps every fetch in parsed form, and the store keeps the tables as they were when the
-stream began. Each batch works out which keys it affects and derives just those rows again.
+The tables must not depend on how responses are split into batches. A batch that was fetched after
+all earlier ones is simply merged. But a late page can spoil a fetch that was loaded, and a late
+fetch can take a name or a commit from one that came after it. So the stream keeps every fetch in
+parsed form, and the store keeps the tables as they were when the stream began. A batch with late
+rows works out which keys it affects and derives just those rows again.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from forgesight.streaming.batches import start_into_store
 
 FETCH_LOG = "streamed_fetches"
 _START_VERSION = "stream_ingest.start_version"
+_LOADED_UNTIL = "stream_ingest.loaded_until"
 
 
 def stream_ingest(
@@ -41,18 +43,25 @@ def stream_ingest(
 
 
 def _apply_batch(responses: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
-    current = transaction.base
     arrived = scratch.save(parse_fetches(responses))
-    if _START_VERSION in current.marks:
-        _revise(transaction, current.store.snapshot(current.marks[_START_VERSION]), arrived, scratch)
-    else:
-        transaction.mark(_START_VERSION, current.version)
+    fetched_at = F.unix_micros("fetched_at")
+    earliest, latest = arrived.agg(F.min(fetched_at), F.max(fetched_at)).first()
+    if earliest is None:
+        return
+    current = transaction.base
+    start_version = current.marks.get(_START_VERSION, current.version)
+    loaded_until = current.marks.get(_LOADED_UNTIL, earliest - 1)
+    if earliest > loaded_until:
         transaction.append(FETCH_LOG, arrived)
-        apply_fetches(transaction, _judge(arrived, current, scratch))
+        apply_fetches(transaction, _judge(arrived, current, scratch), scratch)
+    else:
+        _revise(transaction, current.store.snapshot(start_version), arrived, scratch)
+    transaction.mark(_START_VERSION, start_version)
+    transaction.mark(_LOADED_UNTIL, max(latest, loaded_until))
 
 
-def _judge(fetches: DataFrame, start: Snapshot, scratch: Scratch) -> JudgedFetches:
-    outcomes = judge_fetches(fetches, start.read("repositories"), scratch)
+def _judge(fetches: DataFrame, tables: Snapshot, scratch: Scratch) -> JudgedFetches:
+    outcomes = judge_fetches(fetches, tables.read("repositories"), scratch)
     return JudgedFetches(fetches, scratch.save(outcomes))
 
 
