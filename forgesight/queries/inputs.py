@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forgesight.plans.base_tables import ALL_BASE_TABLES, adopt_base_tables
+from forgesight.plans.training import train_growth_model
 from forgesight.sources import Scratch, TableFolder, TableStore
 
 # The moment for which the queries report, unless they are given another.
@@ -40,3 +41,12 @@ def store_of(folder: TableFolder, names: Iterable[str] = ALL_BASE_TABLES) -> Tab
     store = empty_store(folder.spark)
     adopt_base_tables(store, folder, names)
     return store
+
+
+def trained_store(spark: SparkSession, data_dir: str, runs: int = 1) -> TableStore:
+    """A new store in which the star forest has been trained on the folder's tables."""
+    store = empty_store(spark)
+    for _ in range(runs):
+        with Scratch(spark) as scratch:
+            train_growth_model(TableFolder(spark, data_dir), store, scratch)
+    return store

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgesight.ml import features, metrics, observed, registry, scoring, segments
 from forgesight.plans import predictions, training
-from forgesight.queries.inputs import empty_store, table
-from forgesight.sources import Scratch, TableFolder, TableStore
+from forgesight.queries.inputs import empty_store, table, trained_store
+from forgesight.sources import Scratch, TableFolder
 
 
 def repo_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +109,3 @@ def train_observed_growth_model(spark: SparkSession, data_dir: str) -> DataFrame
 def repo_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups of repositories."""
     return segments.repo_segments(repo_features(spark, data_dir), Scratch(spark))
-
-
-def trained_store(spark: SparkSession, data_dir: str, runs: int = 1) -> TableStore:
-    """A new store in which the star forest has been trained on the folder's tables."""
-    store = empty_store(spark)
-    for _ in range(runs):
-        with Scratch(spark) as scratch:
-            training.train_growth_model(TableFolder(spark, data_dir), store, scratch)
-    return store

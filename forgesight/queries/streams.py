@@ -8,8 +8,7 @@ from forgesight.ml.scoring import PREDICTED
 from forgesight.operators.reports import repo_inventory
 from forgesight.plans.base_tables import read_base_tables
 from forgesight.plans.predictions import ANSWERS
-from forgesight.queries.inputs import empty_store, store_of
-from forgesight.queries.models import trained_store
+from forgesight.queries.inputs import empty_store, store_of, trained_store
 from forgesight.sources import Scratch, TableFolder
 from forgesight.streaming import commit_trend, ingest, polls, requests, scores
 
