@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from forgesight.sources import Scratch, TableStore
 from tests.awkward import awkward_tables
-from tests.support import write_folder
+from tests.support import LARGE_INPUT_SETTINGS, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -65,13 +65,8 @@ def store(spark, tmp_path) -> TableStore:
 
 @pytest.fixture
 def large_inputs(spark):
-    """Plan as for inputs that are too large to broadcast or to fit into one partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
+    for key, value in LARGE_INPUT_SETTINGS.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in LARGE_INPUT_SETTINGS:
         spark.conf.unset(key)

@@ -19,6 +19,11 @@ from forgesight.schemas import BASE_TABLES, LANDED_TABLES, SCHEMAS
 
 AS_OF = datetime(2024, 2, 1)
 INPUT_TABLES = (*BASE_TABLES, *LANDED_TABLES)
+# These make Spark plan as for inputs that are too large to broadcast or to fit into one partition.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def hours(offset: float) -> datetime:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -19,7 +21,7 @@ from forgesight.queries import (
     summaries,
     summaries_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import LARGE_INPUT_SETTINGS, assert_same_rows, run_sql
 
 STATED_IN_SQL = {
     collection.create_base_tables: collection_sql.COLUMN_PROFILE,
@@ -102,30 +104,42 @@ STATED_IN_SQL = {
     streams.stream_daily_stars: streams_sql.DAILY_STARS,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-
+DATA_SETS = {"sample_dir": {}, "awkward_dir": LARGE_INPUT_SETTINGS, "empty_dir": {}}
 
-def column_types(table: pa.Table) -> dict[str, str]:
-    return {field.name: str(field.type).replace(", tz=UTC", "") for field in table.schema}
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Every selected case's result. Small queries mostly wait, so several run at a time."""
+    sessions = {name: spark.newSession() for name in DATA_SETS}
+    for name, settings in DATA_SETS.items():
+        for key, value in settings.items():
+            sessions[name].conf.set(key, value)
 
-def assert_agrees(spark, query, data_dir: str) -> pa.Table:
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, STATED_IN_SQL[query])
-    assert column_types(actual) == column_types(expected)
-    assert_same_rows(actual, expected)
-    return actual
+    def run(query, session, data_dir: str) -> pa.Table:
+        return query(session, data_dir).toArrow()
 
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["data_set"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {
+            (query, name): pool.submit(run, query, sessions[name], request.getfixturevalue(name))
+            for query, name in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_on_sample_data(spark, sample_dir, query):
-    assert assert_agrees(spark, query, sample_dir).num_rows > 0
 
-
-@each_query
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, large_inputs, query):
-    assert_agrees(spark, query, awkward_dir)
+def column_types(table: pa.Table) -> dict[str, str]:
+    return {field.name: str(field.type).replace(", tz=UTC", "") for field in table.schema}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_agrees(spark, query, empty_dir)
+@pytest.mark.parametrize("data_set", DATA_SETS)
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_a_query_agrees_with_its_sql(results, request, query, data_set):
+    expected = run_sql(request.getfixturevalue(data_set), STATED_IN_SQL[query])
+    actual = results[query, data_set].result()
+    assert column_types(actual) == column_types(expected)
+    assert_same_rows(actual, expected)
+    assert actual.num_rows > 0 or data_set != "sample_dir"
