@@ -30,8 +30,8 @@ def search_repositories(
 
     Only a repository's latest catalog entry counts. `query_pos` is the language's place, from 1.
     """
-    entry = F.struct("indexed_at", "full_name", "language", "stars")
-    latest = catalog.groupBy("repo_id").agg(F.max(entry).alias("entry")).select("repo_id", "entry.*")
+    entry = F.max(F.struct("indexed_at", "full_name", "language", "stars")).alias("entry")
+    latest = catalog.groupBy("repo_id").agg(entry).select("repo_id", "entry.*")
     query_pos = F.array_position(F.lit(list(languages)), F.col("language")).cast("int")
     matching = latest.withColumn("query_pos", query_pos).where(
         (F.col("query_pos") > 0) & (F.col("stars") > min_stars)

@@ -75,7 +75,10 @@ def approx_resolution_percentiles(
     """Estimated median and tail days to close an issue or merge a pull request, per language."""
     spans = union_all(
         rows.dropna(subset=["created_at", end]).select(
-            "id", "repo_id", F.lit(kind).alias("kind"), days_between("created_at", end).alias("days")
+            "id",
+            "repo_id",
+            F.lit(kind).alias("kind"),
+            days_between("created_at", end).alias("days"),
         )
         for kind, rows, end in (
             ("issue", issues, "closed_at"),

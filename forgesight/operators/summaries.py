@@ -108,7 +108,7 @@ def scores_from_summaries(rankings: DataFrame, author_counts: DataFrame) -> Data
 
 
 def with_health(repos: DataFrame, rates: DataFrame, resolution: DataFrame) -> DataFrame:
-    """Add `success_rate`, `avg_resolution_days` and `health_score` to rows of `repo_id` and `stars`.
+    """Add `success_rate`, `avg_resolution_days` and `health_score` to `repo_id` and `stars`.
 
     `rates` and `resolution` are the tables `pr_success_rates` and `issue_resolution_stats`.
     """

@@ -67,7 +67,7 @@ def _report(picks: DataFrame, judged: JudgedFetches) -> DataFrame:
             F.coalesce("outcome", F.lit(NOT_FETCHED)).alias("outcome"),
             F.when(loaded, F.col("repo_id")).alias("repo_id"),
             F.when(loaded, F.col("item_count")).alias("item_count"),
-            F.when(loaded.isNull(), "no fetch has landed").otherwise(F.col("reason")).alias("reason"),
+            F.coalesce("reason", F.when(loaded.isNull(), "no fetch has landed")).alias("reason"),
         )
     )
 

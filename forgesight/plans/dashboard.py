@@ -112,4 +112,6 @@ def export_listing(export: TableStore) -> DataFrame:
 
 def _stored_health(source: TableSource) -> DataFrame:
     name = "repo_health_scores"
-    return source.read(name) if source.has(name) else empty_table(source.spark, SUMMARY_TABLES[name])
+    if source.has(name):
+        return source.read(name)
+    return empty_table(source.spark, SUMMARY_TABLES[name])

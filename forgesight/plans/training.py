@@ -30,7 +30,7 @@ def train_growth_model(
 ) -> DataFrame:
     """Fit the star forest and publish it as the next version of `GROWTH_MODEL`.
 
-    Returns the labelled rows, kept in `scratch`, with what the saved model has `predicted` for them.
+    Returns the labelled rows, kept in `scratch`, with what the saved model has `predicted`.
     Without training rows nothing is published and no rows are returned.
     """
     labelled = scratch.save(training_set(read_features(source)))

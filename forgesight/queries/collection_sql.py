@@ -37,7 +37,7 @@ def holds(path: str, kind: str, *others: str) -> str:
 
 def checked(rows: str, kept: str, checks: list[str], **columns: str) -> str:
     """`kept`, then `ok` for whether all checks pass, then `columns`, which are null unless so."""
-    values = ", ".join(f"CASE WHEN ok THEN {value} END AS {name}" for name, value in columns.items())
+    values = ", ".join(f"if(ok, {value}, NULL) AS {name}" for name, value in columns.items())
     passed = " AND ".join(f"({check})" for check in checks)
     return f"SELECT {kept}, ok, {values} FROM (SELECT *, {passed} AS ok FROM ({rows}))"
 
@@ -223,7 +223,9 @@ spoiled(requested_name, collected_at) AS (
     UNION ALL SELECT full_name, fetched_at FROM pull_records WHERE NOT ok
     UNION ALL SELECT full_name, fetched_at FROM issue_records WHERE NOT ok
 ),
-sound AS MATERIALIZED (FROM objects ANTI JOIN spoiled USING (requested_name, collected_at) WHERE ok),
+sound AS MATERIALIZED (
+    FROM objects ANTI JOIN spoiled USING (requested_name, collected_at) WHERE ok
+),
 claims AS MATERIALIZED (
     SELECT requested_name, collected_at, id, full_name,
         full_name IN (SELECT full_name FROM repositories) AS name_is_stored,
@@ -247,7 +249,8 @@ outcomes AS MATERIALIZED (
         CASE WHEN sound.id IS NULL THEN 'malformed' WHEN refused THEN 'name_taken'
             ELSE 'accepted' END AS outcome,
         sound.id AS repo_id
-    FROM (SELECT DISTINCT full_name AS requested_name, fetched_at AS collected_at FROM api_responses)
+    FROM (SELECT DISTINCT full_name, fetched_at FROM api_responses)
+        AS fetches(requested_name, collected_at)
     LEFT JOIN sound USING (requested_name, collected_at)
     LEFT JOIN claims USING (requested_name, collected_at)
     LEFT JOIN registered USING (turn)
@@ -344,7 +347,10 @@ SELECT id, name, full_name, stars, forks, watchers, open_issues, language, creat
 FROM merged_repositories
 """
 
-MERGED_CONTRIBUTORS = f"{WITH_MERGES} SELECT * EXCLUDE (is_new, is_updated) FROM merged_contributors"
+MERGED_CONTRIBUTORS = f"""
+{WITH_MERGES} SELECT stored_id, repo_id, username, contributions, collected_at
+FROM merged_contributors
+"""
 
 MERGED_COMMITS = f"{WITH_MERGES} SELECT * EXCLUDE (is_new, is_updated) FROM merged_commits"
 

@@ -116,7 +116,7 @@ def _first_in_stored_repository(per_name: DataFrame, repositories: DataFrame) ->
 
 
 def _recount(trend: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The trend with each new first sighting counted, in place of the `old` one if there was one."""
+    """The trend with each new first sighting counted, in place of any `old` one."""
     gained = firsts.select("period", "language", F.lit(1).alias("commit_count"))
     lost = firsts.select("old.period", "old.language", F.lit(-1).alias("commit_count"))
     return (

@@ -65,11 +65,14 @@ def _judge(fetches: DataFrame, tables: Snapshot, scratch: Scratch) -> JudgedFetc
     return JudgedFetches(fetches, scratch.save(outcomes))
 
 
-def _revise(transaction: Transaction, start: Snapshot, arrived: DataFrame, scratch: Scratch) -> None:
+def _revise(
+    transaction: Transaction, start: Snapshot, arrived: DataFrame, scratch: Scratch
+) -> None:
     """Add a batch to the log, and correct all that follows from the fetches that it affects."""
     touched = arrived.select(FETCH_KEY)
     parts = with_keys(transaction.base.read(FETCH_LOG), touched).unionByName(arrived)
-    transaction.replace_keys(FETCH_LOG, touched, with_problem(combine_fetches(parts.drop("problem"))))
+    completed = with_problem(combine_fetches(parts.drop("problem")))
+    transaction.replace_keys(FETCH_LOG, touched, completed)
 
     judged = _judge(transaction.outcome().read(FETCH_LOG), start, scratch)
     overturned = _overturned(judged.outcomes, transaction.base.read(QUARANTINE))

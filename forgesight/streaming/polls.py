@@ -45,7 +45,7 @@ def stream_freshness_gate(
 def stream_daily_stars(
     observations: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep table `daily_stars`, one row per repository and day. A late poll corrects its own day."""
+    """Keep table `daily_stars`, one row per repository and day. A late poll corrects its day."""
 
     def step(batch: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
         tables = transaction.base

@@ -30,7 +30,8 @@ def fetches(responses: list[dict]) -> list[tuple[datetime, str, dict]]:
     """Each fetch's time, name and parsed bodies by entity and page, in fetch order."""
     grouped = defaultdict(dict)
     for row in responses:
-        grouped[row["fetched_at"], row["full_name"]][row["entity"], row["page"]] = parse(row["body"])
+        bodies = grouped[row["fetched_at"], row["full_name"]]
+        bodies[row["entity"], row["page"]] = parse(row["body"])
     return [(*key, grouped[key]) for key in sorted(grouped)]
 
 

@@ -101,7 +101,8 @@ def assert_same_rows(actual, expected) -> None:
         return
     assert actual[0].keys() == expected[0].keys(), f"{list(actual[0])} for {list(expected[0])}"
     floats_last = sorted(actual[0], key=lambda n: any(isinstance(r[n], float) for r in actual))
-    for found, due in zip(values(actual, *floats_last), values(expected, *floats_last), strict=True):
+    in_order = (values(side, *floats_last) for side in (actual, expected))
+    for found, due in zip(*in_order, strict=True):
         assert _close(found, due), f"{floats_last}: {found} instead of {due}"
 
 

@@ -42,6 +42,10 @@ def check(evaluate):
     return run
 
 
+def as_struct(function):
+    return lambda *columns: F.struct(*function(*columns).values())
+
+
 def exactly(value: Decimal, places: str) -> Decimal:
     return value.quantize(Decimal(places), ROUND_HALF_UP)
 
@@ -85,9 +89,7 @@ def test_health_is_exact_at_every_half(check):
 
 
 def test_the_band_follows_the_score_and_not_its_display(evaluate):
-    def gauge(score):
-        return F.struct(*[value.alias(name) for name, value in display.health_gauge(score).items()])
-
+    gauge = as_struct(display.health_gauge)
     shown = evaluate(gauge, "double", [None, -0.5, 39.99, 40.0, 69.5, 70.0, 250.5])
     assert [tuple(row.values()) for row in shown] == [
         (None, None, None),
@@ -101,9 +103,7 @@ def test_the_band_follows_the_score_and_not_its_display(evaluate):
 
 
 def test_growth_deltas_send_halves_upwards(evaluate):
-    def delta(*stars):
-        return F.struct(*[value.alias(name) for name, value in display.growth_delta(*stars).items()])
-
+    delta = as_struct(display.growth_delta)
     shown = evaluate(delta, "double int", [(7.5, 10), (12.5, 10), (10.0, 10), (3.25, None)])
     assert [tuple(row.values()) for row in shown] == [
         (-2.5, "down", 2),
@@ -114,7 +114,8 @@ def test_growth_deltas_send_halves_upwards(evaluate):
 
 
 def test_only_real_times_in_the_exact_form_parse(check):
-    good = ["2024-02-29T23:59:59", "0001-01-01T00:00:00", "1582-10-10T01:02:03", "2024-03-10T02:30:00"]
+    good = ["2024-02-29T23:59:59", "0001-01-01T00:00:00", "1582-10-10T01:02:03"]
+    good += ["2024-03-10T02:30:00", "9999-12-31T23:59:59"]
     bad = [None, "", "2023-02-29T00:00:00Z", "2024-01-02T24:00:00Z", "2024-01-02T23:59:60Z"]
     bad += ["2024-01-02T03:04:05", "2024-01-02 03:04:05Z", "2024-01-02T03:04:05z"]
     bad += ["2024-01-02T03:04:05Z\n", "0000-01-01T00:00:00Z", "٢٠٢٤-01-02T03:04:05Z"]
@@ -140,7 +141,7 @@ def test_a_body_must_be_exactly_one_json_array(check):
     bodies += ["[NaN]", "[Infinity]", '["a\nb"]', '["\\x"]', "[1]/**/", "﻿[1]", "[1e400]"]
     bodies += [f"[{'9' * 60}]", '[{"a":{"b":[{}]}}]', '["\\ud800"]']
     parsed = {body: by_hand.parse(body) for body in bodies}
-    cases = {body: len(value) if isinstance(value, list) else None for body, value in parsed.items()}
+    cases = {body: len(v) if isinstance(v, list) else None for body, v in parsed.items()}
     check(lambda body: F.array_size(json_values.parse_array(body, F.isnull)), "string", cases)
 
 

@@ -64,7 +64,8 @@ def test_pages_unpack_to_the_elements_read(spark, awkward):
     }
     result = rows(read_api_pages(frame(spark, "api_responses", responses)))
     assert len(result) == len(expected)
-    assert {tuple(r.values())[:5]: (r["item_key"], json.loads(r["item"])) for r in result} == expected
+    found = {tuple(row.values())[:5]: (row["item_key"], json.loads(row["item"])) for row in result}
+    assert found == expected
 
 
 @pytest.mark.parametrize("seed", [2, 3])

@@ -133,8 +133,9 @@ def test_versions_accumulate_and_a_stopped_run_adds_none(store, scratch, tmp_pat
     assert prediction(None) == 20
 
     train()
-    log = values(registry.training_run_log(store), "version", "is_latest", "total_rows", "mae", "r2")
-    assert log == [(1, False, 1, None, None), (2, True, 2, None, None)]
+    log = registry.training_run_log(store)
+    assert values(log, "version", "is_latest", "total_rows") == [(1, False, 1), (2, True, 2)]
+    assert values(log, "test_rows", "mae", "r2") == [(0, None, None)] * 2
     assert [prediction(version) for version in (1, 2, None)] == [20, 1000, 1000]
     with pytest.raises(registry.ModelNotFoundError, match="version 3"):
         prediction(3)
@@ -177,7 +178,7 @@ def test_every_scoring_job_gives_the_saved_models_output(spark, trained, sample_
     assert len(predicted) == source.read("repositories").count()
     assert all(predicted[row["repo_id"]] == row["predicted"] for row in rows(scored))
 
-    keys = [F.col(name).alias(key) for name, key in zip(FEATURES, scoring.REQUEST_KEYS, strict=True)]
+    keys = ["stars", "forks", F.col("contributors_count").alias("contributors"), "commit_frequency"]
     requests = store.read(predictions.PREDICTIONS).select(
         "repo_id", F.current_timestamp(), F.to_json(F.struct(*keys))
     )
@@ -188,7 +189,8 @@ def test_every_scoring_job_gives_the_saved_models_output(spark, trained, sample_
 
     lookups = predictions.predict_repositories(source.read("repo_lookups"), source, store)
     rounded = values(lookups.where("found"), "repo_id", "expected_stars_next_month")
-    rounded += values(predictions.repositories_to_watch(source, store), "repo_id", "predicted_stars")
+    watched = predictions.repositories_to_watch(source, store)
+    rounded += values(watched, "repo_id", "predicted_stars")
     assert all(stars == pytest.approx(predicted[number], abs=0.005) for number, stars in rounded)
 
 
@@ -213,7 +215,8 @@ def test_lookups_are_answered_once_each(spark, formula, awkward, awkward_dir, la
 
 
 def test_the_watch_list_comes_from_the_most_starred(spark, formula, awkward_dir):
-    pool = rows(run_sql(awkward_dir, f"{REPO_FEATURES} ORDER BY stars DESC NULLS FIRST, id LIMIT 50"))
+    most_starred = f"{REPO_FEATURES} ORDER BY stars DESC NULLS FIRST, id LIMIT 50"
+    pool = rows(run_sql(awkward_dir, most_starred))
     gains = {r["repo_id"]: by_formula(*map(r.get, FEATURES)) - (r["stars"] or 0) for r in pool}
     best = sorted(gains.items(), key=lambda pair: -pair[1])[:10]
 
@@ -321,9 +324,8 @@ def test_segments_are_about_as_tight_as_repeated_kmeans(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     counts = run_sql(data_dir, f"{REPO_FEATURES} ORDER BY id").to_pandas()[list(FEATURES)]
     points = np.log1p(counts.fillna(0).clip(lower=0).to_numpy(float))
-    _, segment, distance = zip(
-        *values(models.repo_segments(spark, data_dir), "repo_id", "segment", "distance"), strict=True
-    )
+    result = values(models.repo_segments(spark, data_dir), "repo_id", "segment", "distance")
+    _, segment, distance = zip(*result, strict=True)
     assert list(dict.fromkeys(segment)) == [1, 2, 3, 4, 5]
 
     own = np.array(segment) - 1

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, by_key, frame, rows, run_sql, values
 def test_similar_sets_equal_comparing_all_pairs(spark, scratch, least_share, least_count):
     dice = Random(3)
     popularity = [1 / (1 + element) for element in range(40)]
-    sets = [set(dice.choices(range(40), popularity, k=dice.choice([1, 3, 5, 30]))) for _ in range(150)]
+    draws = dice.choices([1, 3, 5, 30], k=150)
+    sets = [set(dice.choices(range(40), popularity, k=count)) for count in draws]
     sets += sets[:10]
     expected = [
         {"owner_a": a, "owner_b": b, "shared": len(x & y), "similarity": len(x & y) / len(x | y)}
@@ -63,14 +64,15 @@ def test_influence_is_within_a_percent_of_the_exact_solution(spark, request, fol
 
     result = by_key(reports.contributor_influence(spark, data_dir), "username")
     assert result.keys() == set(work.index)
-    for username, influence, repo_count in zip(work.index, exact, (weights > 0).sum(1), strict=True):
+    repo_counts = (weights > 0).sum(1)
+    for username, influence, repo_count in zip(work.index, exact, repo_counts, strict=True):
         assert result[username]["repo_count"] == repo_count
         assert result[username]["influence"] == pytest.approx(influence, rel=0.01)
 
 
 def test_each_kind_of_evidence_ties_a_name_to_its_login(spark, scratch):
     # All people are made up for the test.
-    teams = {1: ["ann-lee", "kq"], 2: ["kq"], 3: ["solo", "ci[bot]"], 4: ["p", "q"], 5: ["Al", "al"]}
+    teams = {1: "ann-lee kq", 2: "kq", 3: "solo ci[bot]", 4: "p q", 5: "Al al"}
     authors = {
         1: ["ann-lee", "Ánn Lee ", "Kim Quill", "root", None],
         2: ["kim quill", "Kim Quill"],
@@ -78,14 +80,10 @@ def test_each_kind_of_evidence_ties_a_name_to_its_login(spark, scratch):
         4: ["Pat One", "Quinn Two"],
         5: ["AL"],
     }
-    contributors = frame(
-        spark,
-        "contributors",
-        [{"repo_id": n, "username": u, "contributions": 2} for n, team in teams.items() for u in team],
-    )
-    commits = frame(
-        spark, "commits", [{"repo_id": n, "author": a} for n, names in authors.items() for a in names]
-    )
+    members = [{"repo_id": n, "username": login} for n in teams for login in teams[n].split()]
+    written = [{"repo_id": n, "author": name} for n in authors for name in authors[n]]
+    contributors = frame(spark, "contributors", members).fillna(2, ["contributions"])
+    commits = frame(spark, "commits", written)
     resolved = identities.resolve_author_identities(commits, contributors, scratch)
     assert values(resolved, "author", "person", "username", "evidence") == [
         (None, None, None, "generic"),
@@ -99,8 +97,9 @@ def test_each_kind_of_evidence_ties_a_name_to_its_login(spark, scratch):
         ("root", None, None, "generic"),
         ("Ánn Lee ", "ann-lee", "ann-lee", "spelling"),
     ]
-    scores = identities.resolved_contributor_scores(resolved, contributors).where("commit_count > 0")
-    assert values(scores, "username", "score") == [("ann-lee", 2), ("kq", 3.5), ("solo", 2.5)]
+    scores = identities.resolved_contributor_scores(resolved, contributors)
+    credited = values(scores.where("commit_count > 0"), "username", "score")
+    assert credited == [("ann-lee", 2), ("kq", 3.5), ("solo", 2.5)]
 
 
 def test_hidden_logins_are_recovered_with_few_mistakes(spark, scratch, sample_dir):

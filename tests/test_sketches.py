@@ -52,7 +52,8 @@ def test_people_by_language(spark, data_dir):
     FROM contributors JOIN repositories r ON r.id = repo_id GROUP BY ROLLUP (language)
     """
     estimates = reports.approx_people_by_language(spark, data_dir)
-    for row, truth in paired(estimates, run_sql(data_dir, exact), "scope", "language", "pair_count"):
+    same = ("scope", "language", "pair_count")
+    for row, truth in paired(estimates, run_sql(data_dir, exact), *same):
         assert row["people"] == pytest.approx(truth["people"], rel=0.05, abs=2)
 
 

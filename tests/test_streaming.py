@@ -82,7 +82,10 @@ def test_ingest_with_fetches_torn_across_batches(store, deliver, awkward, awkwar
 
 def test_ingest_with_fetches_in_order(store, deliver, awkward, awkward_dir):
     responses = awkward["api_responses"]
-    parts = [[r for r in responses if hours(h) <= r["fetched_at"] < hours(h + 2)] for h in (-1, 1, 3)]
+    parts = [
+        [row for row in responses if hours(start) <= row["fetched_at"] < hours(start + 2)]
+        for start in (-1, 1, 3)
+    ]
     deliver("ingest", awkward_dir, {"api_responses": parts})
     assert_loaded_as_one_batch(store, awkward, responses)
 
@@ -142,7 +145,8 @@ def test_requests_are_answered_once(spark, store, scratch, deliver, awkward, awk
         STREAMS["answer-requests"](source, store, None)
 
     train_growth_model(source, store, scratch)
-    deliver("answer-requests", awkward_dir, {"predict_requests": thirds(awkward["predict_requests"])})
+    parts = thirds(awkward["predict_requests"])
+    deliver("answer-requests", awkward_dir, {"predict_requests": parts})
     requests = source.read("predict_requests").distinct()
     expected = scoring.answer_requests(registry.load_model(store), requests)
     assert_same_rows(store.read(ANSWERS), expected)

@@ -120,7 +120,7 @@ def test_every_kind_of_violation_is_reported(spark):
         "pull_requests": [{"id": 5}, {"id": 5}, {"id": 5}],
         "issues": [],
     }
-    report = constraint_violations({name: frame(spark, name, rows) for name, rows in tables.items()})
+    report = constraint_violations({name: frame(spark, name, tables[name]) for name in tables})
     assert values(report, "table_name", "rule", "key_value", "n") == [
         ("commits", "foreign_key", "9", 2),
         ("commits", "unique", "x", 2),
