@@ -38,9 +38,15 @@ from forgesight.streaming.catalog import STREAMS
 # Failures that the operator of a job can put right. They are reported without a traceback.
 EXPECTED_ERRORS = (ConcurrentWriteError, MissingTableError, ModelNotFoundError, SchemaMismatchError)
 
+BOARDS = {
+    "contributors": dashboard.serve_top_contributors,
+    "health": dashboard.serve_top_health,
+    "repositories": dashboard.serve_top_repositories,
+}
 OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": sorted(STREAMS)},
+    "board": {"choices": sorted(BOARDS)},
     "--data": {"required": True, "help": "folder with the input tables as <name>.parquet"},
     "--store": {"required": True, "help": "folder of the versioned tables and models"},
     "--landing": {"required": True, "help": "folder in which raw input lands"},
@@ -50,6 +56,7 @@ OPTIONS = {
     "--jdbc-options": {"type": Path, "help": "JSON file of JDBC options, such as the login"},
     "--in-place": {"action": "store_true", "help": "use the source's files instead of a copy"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC if zoneless (default: now)"},
+    "--since": {"type": datetime.fromisoformat, "help": "skip fetches before this ISO time"},
     "--limit": {"type": int, "default": PICKS_PER_RUN, "help": "repositories to pick"},
     "--every": {"help": "interval such as '30 minutes' (default: stop when caught up)"},
     "--to": {"required": True, "help": "folder of the export"},
@@ -97,10 +104,10 @@ class Commands:
         """Pick popular, stale repositories and load their next fetch."""
         return run_collection(self.landing, self.store, self.as_of, self.args.limit)
 
-    @takes(*LANDING, "--store")
+    @takes(*LANDING, "--store", "--since")
     def ingest(self) -> DataFrame:
-        """Load all landed fetches, each all or nothing."""
-        return ingest(self.landing, self.store)
+        """Load the landed fetches, each all or nothing."""
+        return ingest(self.landing, self.store, self.args.since)
 
     @takes(*LANDING, "--store")
     def rejected(self) -> DataFrame:
@@ -128,6 +135,11 @@ class Commands:
         """Catch the summaries up with the loads since their last refresh."""
         return refresh.update_summaries(self.store, self.as_of)
 
+    @takes("board", "--store", *SOURCE)
+    def top(self) -> DataFrame:
+        """Show a leaderboard from the stored summaries."""
+        return BOARDS[self.args.board](self._source()).orderBy("rank")
+
     @takes("--store", *SOURCE, "--to")
     def export(self) -> None:
         """Write the dashboard's feeds as JSON Lines."""
@@ -161,6 +173,12 @@ class Commands:
         """List the greatest predicted gains among the most starred repositories."""
         return predictions.repositories_to_watch(self._source(), self.store)
 
+    @takes(*LANDING, "--store", *SOURCE)
+    def forecast(self) -> DataFrame:
+        """Predict stars thirty days after each last poll, with the model of observed growth."""
+        polls = self.landing.read("repo_observations")
+        return predictions.forecast_observed_growth(polls, self._source(), self.store, self.scratch)
+
     @takes(*LANDING, "--store", *SOURCE)
     def answer_lookups(self) -> DataFrame:
         """Answer the landed requests that name a repository."""
@@ -173,10 +191,10 @@ class Commands:
         requests = self.landing.read("predict_requests")
         return predictions.score_prediction_requests(requests, self.store)
 
-    @takes(*LANDING, "--store", "--as-of")
+    @takes(*LANDING, "--store", "--as-of", "--since")
     def nightly(self) -> DataFrame:
         """Load, summarise, retrain and score. Repeat the same --as-of to resume."""
-        return run_nightly_cycle(self.landing, self.store, self.as_of)
+        return run_nightly_cycle(self.landing, self.store, self.as_of, self.args.since)
 
     @takes("stream", *LANDING, "--store", "--every")
     def stream(self) -> None:

@@ -16,6 +16,7 @@ from forgesight.operators.history import star_reading
 from forgesight.operators.joins import salted_join
 from forgesight.operators.running import fold_as_of
 from forgesight.operators.summaries import with_row_count
+from forgesight.sources import Scratch
 
 HORIZON = timedelta(days=30)
 OBSERVED_MODEL = "observed-growth-predictor"
@@ -44,22 +45,32 @@ def star_polls(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("stars").isNotNull()).distinct()
 
 
-def observed_growth_labels(observations: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def latest_polls(observations: DataFrame) -> DataFrame:
+    """Each repository's last poll that saw a star count."""
+    poll = F.max_by(F.struct(*observations.columns), star_reading()).alias("poll")
+    seen = observations.where(F.col("stars").isNotNull())
+    return seen.groupBy("repo_id").agg(poll).select("poll.*")
+
+
+def observed_growth_labels(
+    observations: DataFrame, scratch: Scratch, horizon: timedelta = HORIZON
+) -> DataFrame:
     """Each of the `star_polls` with `target_at` and `target_stars` from a later one.
 
     That is its repository's earliest poll at least `horizon` later, ties to the lowest `seq`.
     Polls without one are left out.
     """
-    polls = star_polls(observations)
+    polls = scratch.save(star_polls(observations))
     matched = fold_as_of(
         polls,
-        observations,
+        polls,
         "target",
         F.min,
         star_reading(),
         key="repo_id",
         probe_time=shifted("collected_at", horizon),
         event_time=F.col("collected_at"),
+        scratch=scratch,
         forward=True,
     )
     return matched.where(F.col("target").isNotNull()).select(
@@ -69,7 +80,7 @@ def observed_growth_labels(observations: DataFrame, horizon: timedelta = HORIZON
     )
 
 
-def with_commits_to_date(polls: DataFrame, commits: DataFrame) -> DataFrame:
+def with_commits_to_date(polls: DataFrame, commits: DataFrame, scratch: Scratch) -> DataFrame:
     """Add how many of its repository's commits are dated at or before each poll."""
     counted = fold_as_of(
         polls,
@@ -80,13 +91,15 @@ def with_commits_to_date(polls: DataFrame, commits: DataFrame) -> DataFrame:
         key="repo_id",
         probe_time=F.col("collected_at"),
         event_time=F.col("commit_date"),
+        scratch=scratch,
     )
     return counted.fillna(0, ["commits_to_date"])
 
 
-def growth_baseline_metrics(labels: DataFrame, commits: DataFrame) -> DataFrame:
+def growth_baseline_metrics(labels: DataFrame, commits: DataFrame, scratch: Scratch) -> DataFrame:
     """How well unchanged stars and the rule-of-thumb label predict `observed_growth_labels`."""
-    rows = with_commits_to_date(labels.where(F.col("forks").isNotNull()), commits)
+    with_forks = scratch.save(labels.where(F.col("forks").isNotNull()))
+    rows = with_commits_to_date(with_forks, commits, scratch)
     predictors = {
         "no_change": F.col("stars"),
         "label_formula": formula_target(F.col("stars"), F.col("forks"), F.col("commits_to_date")),
@@ -99,7 +112,11 @@ def growth_baseline_metrics(labels: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def observed_features(
-    polls: DataFrame, observations: DataFrame, contributors: DataFrame, commits: DataFrame
+    polls: DataFrame,
+    observations: DataFrame,
+    contributors: DataFrame,
+    commits: DataFrame,
+    scratch: Scratch,
 ) -> DataFrame:
     """Add the features of `OBSERVED_FOREST` to some of the `star_polls` of `observations`.
 
@@ -107,7 +124,12 @@ def observed_features(
     commits so far, and the pace at which stars came since the repository's first poll.
     """
     repos = observations.groupBy("repo_id").agg(F.min(star_reading()).alias("first_poll"))
-    repos = with_row_count(repos, contributors, "contributors_count")
+    counted, repos = scratch.save_all(
+        [
+            with_commits_to_date(polls, commits, scratch),
+            with_row_count(repos, contributors, "contributors_count"),
+        ]
+    )
     watched = days_between("first_poll.collected_at", "collected_at")
     gain_per_day = (F.col("stars").cast("long") - F.col("first_poll.stars")) / F.greatest(
         watched, F.lit(1)
@@ -117,8 +139,7 @@ def observed_features(
         "days_watched": watched,
         "past_growth": _growth(gain_per_day * HORIZON.days),
     }
-    rows = salted_join(polls, repos, "repo_id").withColumns(features).drop("first_poll")
-    return with_commits_to_date(rows, commits)
+    return salted_join(counted, repos, "repo_id").withColumns(features).drop("first_poll")
 
 
 def with_growth_target(labels: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def _follow_links(polls: DataFrame, wait: timedelta, scratch: Scratch) -> DataFr
         key="repo_id",
         probe_time=shifted("collected_at", wait),
         event_time=F.col("collected_at"),
+        scratch=scratch,
         forward=True,
     )
     links = scratch.save(links.select("seq", "next").dropna())

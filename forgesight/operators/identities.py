@@ -6,7 +6,7 @@ operators show what that rule misses, and recover what the evidence supports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.functions.names import folded_name, is_bot, loose_name
@@ -17,11 +17,15 @@ from forgesight.sources.scratch import Scratch
 
 # Names that tools fill in by default. They stand for many people.
 GENERIC_AUTHORS = ("", "admin", "build user", "root", "ubuntu", "unknown", "user", "your name")
-# A name and a login work in the same places from this many shared repositories and this share on.
+# A login is a candidate for a name from this many shared repositories and this share on.
 MIN_SHARED_REPOSITORIES = 2
-MIN_REPOSITORY_SIMILARITY = 0.6
+MIN_REPOSITORY_SIMILARITY = 0.35
 # The share of a repository's unexplained work from which one name or login clearly stands out.
 CLEAR_LEAD = 0.7
+# A single commit often comes from a passer-by who is not among the listed contributors.
+MIN_LEADING_COMMITS = 2
+# Each match can let the next pair stand out. A third pass adds next to nothing.
+ELIMINATION_PASSES = 2
 
 
 def author_login_matches(commits: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -61,9 +65,9 @@ def resolve_author_identities(
     * `exact`: the author is a login.
     * `generic`: a default name such as root, which is nobody; `person` is null.
     * `spelling`: the name is a spelling of just one login.
-    * `shared_repositories`: the name and a login work in nearly the same repositories.
-    * `elimination`: the name accounts for most of its main repository's unattributed commits, and
-      the login for most of the contributions there that no commit accounts for.
+    * `shared_repositories`: the name and one login work in much the same repositories.
+    * `elimination`: the name accounts for most of a repository's unattributed commits, and the
+      login for most of the contributions there that no commit accounts for.
     * `none`: `username` is null, and `person` is the name's most used spelling.
     """
     activity, logins = scratch.save_all(
@@ -76,11 +80,10 @@ def resolve_author_identities(
     keyed = scratch.save(totals.withColumn("key", folded_name(F.col("author"))))
     authors = scratch.save(_match_by_spelling(keyed, logins))
     unexplained = scratch.save(_unexplained_work(activity, authors, contributors))
-    clues = union_all([_same_repositories(unexplained, scratch), _clear_leaders(unexplained)])
-    inferred = _unambiguous(scratch.save(clues)).toDF("name", "inferred_login", "inferred_evidence")
+    inferred = _infer_logins(unexplained, scratch)
 
-    username = F.coalesce("username", "inferred_login")
-    evidence = F.coalesce("evidence", "inferred_evidence", F.lit("none"))
+    username = F.coalesce("username", "login")
+    evidence = F.coalesce("evidence", "inference", F.lit("none"))
     return authors.join(inferred, "name", "left").select(
         "author",
         "commit_count",
@@ -160,6 +163,21 @@ def _unexplained_work(
     )
 
 
+def _infer_logins(unexplained: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows of `name`, `login` and the `inference` that ties them, at most one per name or login."""
+
+    def settled(clues: DataFrame, inference: str) -> DataFrame:
+        return scratch.save(_unambiguous(clues).withColumn("inference", F.lit(inference)))
+
+    inferred = settled(_same_repositories(unexplained, scratch), "shared_repositories")
+    for _ in range(ELIMINATION_PASSES):
+        sides = F.create_map(F.lit(False), "name", F.lit(True), "login")
+        taken = inferred.select(F.explode(sides).alias("is_login", "label"))
+        remaining = salted_join(unexplained, taken, taken.columns, "left_anti")
+        inferred = inferred.unionByName(settled(_clear_leaders(remaining), "elimination"))
+    return inferred
+
+
 def _same_repositories(unexplained: DataFrame, scratch: Scratch) -> DataFrame:
     footprints = unexplained.select(
         F.struct("is_login", "label").alias("owner"), F.col("repo_id").alias("element")
@@ -174,35 +192,30 @@ def _same_repositories(unexplained: DataFrame, scratch: Scratch) -> DataFrame:
     return pairs.select(
         F.col("owner_a.label").alias("name"),
         F.col("owner_b.label").alias("login"),
-        F.lit("shared_repositories").alias("evidence"),
         (F.col("shared") * F.col("similarity")).alias("strength"),
     )
 
 
 def _clear_leaders(unexplained: DataFrame) -> DataFrame:
-    leads = F.max("amount") >= CLEAR_LEAD * F.sum("amount")
+    def leader(side: Column, least: int) -> Column:
+        amount = F.when(side, F.col("amount"))
+        stands_out = F.max(amount) >= F.greatest(CLEAR_LEAD * F.sum(amount), F.lit(least))
+        return F.when(stands_out, F.max_by("label", amount))
 
-    def leader(rows: DataFrame, group: str, member: str) -> DataFrame:
-        return rows.groupBy(group).agg(F.when(leads, F.max_by(member, "amount")).alias(member))
-
-    names = unexplained.where(~F.col("is_login")).withColumnRenamed("label", "name")
-    logins = unexplained.where("is_login").withColumnRenamed("label", "login")
+    name, login = leader(~F.col("is_login"), MIN_LEADING_COMMITS), leader(F.col("is_login"), 1)
     return (
-        leader(names, "repo_id", "name")
-        .join(leader(logins, "repo_id", "login").dropna(), "repo_id")
-        .join(leader(names, "name", "repo_id"), ["name", "repo_id"])
-        .select(
-            "name", "login", F.lit("elimination").alias("evidence"), F.lit(1.0).alias("strength")
-        )
+        unexplained.groupBy("repo_id")
+        .agg(name.alias("name"), login.alias("login"))
+        .dropna()
+        .withColumn("strength", F.lit(1))
     )
 
 
 def _unambiguous(clues: DataFrame) -> DataFrame:
     """The pairs that hold most of the strength of all clues about their name and their login."""
-    pairs = clues.groupBy("name", "login").agg(
-        F.sum("strength").alias("strength"), F.max_by("evidence", "strength").alias("evidence")
-    )
-    pair = F.max_by(F.struct("name", "login", "evidence"), "strength")
+    exact_strength = F.col("strength").cast("decimal(18, 6)")
+    pairs = clues.groupBy("name", "login").agg(F.sum(exact_strength).alias("strength"))
+    pair = F.max_by(F.struct("name", "login"), "strength")
     winner = F.when(2 * F.max("strength") > F.sum("strength"), pair).alias("pair")
     by_name, by_login = (
         pairs.groupBy(key).agg(winner).select("pair").dropna() for key in ("name", "login")

@@ -79,7 +79,7 @@ def salted_join(
     they are already known.
     """
     on = [on] if isinstance(on, str) else list(on)
-    if rows.select(on).dtypes != lookup.select(on).dtypes:
+    if any(dict(rows.dtypes)[name] != dict(lookup.dtypes)[name] for name in on):
         raise TypeError(f"the key {on} must have the same types on both sides")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)

@@ -32,11 +32,11 @@ def repo_communities(
 ) -> DataFrame:
     """For every repository, the least id and the number of those it reaches through people."""
     stored = repositories.select(F.col("id").alias("repo_id"))
-    members = salted_join(_memberships(contributors), stored, "repo_id", "left_semi")
+    members = scratch.save(salted_join(_memberships(contributors), stored, "repo_id", "left_semi"))
     homes = members.groupBy("username").agg(F.min("repo_id").alias("home"))
     links = salted_join(members, homes, "username").select("repo_id", "home")
 
-    labels = scratch.save(connected_components(stored.toDF("node"), links.toDF("a", "b"), scratch))
+    labels = connected_components(stored.toDF("node"), links.toDF("a", "b"), scratch)
     communities = labels.groupBy("component").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -52,16 +52,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph
     shrinks by a constant factor each time, even if it is one long path.
     """
-    moves = []
+    moves = [nodes.withColumn("component", F.col("node"))]
     edges = scratch.save(_simplified(edges))
     while not edges.isEmpty():
         move = scratch.save(_choose_leaders(edges, salt=len(moves)))
         moves.append(move)
         edges = scratch.save(_simplified(_relabelled(_relabelled(edges, "a", move), "b", move)))
 
-    labels = None
-    for move in reversed([nodes.withColumn("component", F.col("node")), *moves]):
-        labels = move if labels is None else _relabelled(move, "component", labels)
+    labels = moves.pop()
+    for move in reversed(moves):
+        labels = scratch.save(_relabelled(move, "component", labels))
     return labels
 
 

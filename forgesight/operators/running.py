@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgesight.operators.joins import SLICES, hot_keys, union_all, with_slices
+from forgesight.sources.scratch import Scratch
 
 Fold = Callable[[Column | str], Column]
 
-TIME_BLOCK = timedelta(hours=1)
+# Sorting this many slices of a hot key in one task is quicker than cutting them apart.
+MAX_SLICES_IN_ONE_PIECE = 10
+_TIME_ORDER = ("_at", "_is_probe")
 
 
 def running(
@@ -64,6 +66,7 @@ def fold_as_of(
     key: str,
     probe_time: Column,
     event_time: Column,
+    scratch: Scratch,
     forward: bool = False,
 ) -> DataFrame:
     """Add `column` to each probe: the `fold` of `value` over its key's events up to its time.
@@ -71,8 +74,8 @@ def fold_as_of(
     With `forward` the events from its time on are taken instead. Events at exactly that time
     count, and the result is null without any. `F.max` or `F.min` of a struct that starts with the
     time gives an as-of join, and `F.sum` a count to date. Probes and events are sorted into one
-    timeline, so no pairs are formed, and a hot key's timeline is cut into blocks of `TIME_BLOCK`.
-    Every probe needs a time.
+    timeline, so no pairs are formed, and a hot key's timeline is cut into blocks. Every probe needs
+    a time. Both inputs are read more than once, so they should be cheap to read.
     """
     direction = -1 if forward else 1
     asked = probes.withColumns(
@@ -84,15 +87,37 @@ def fold_as_of(
         F.lit(False).alias("_is_probe"),
         value.alias("_event"),
     )
-    timeline = union_all([asked, happened])
-    time_block = F.floor(F.col("_at") / (TIME_BLOCK // timedelta(microseconds=1)))
     folded = running(
-        with_slices(timeline, [key], hot_keys(timeline, [key])),
+        _in_ranges(union_all([asked, happened]), key, fold, scratch),
         column,
         fold,
         F.col("_event"),
         group=key,
-        block=F.when(F.col(SLICES) > 1, time_block),
-        order=["_at", "_is_probe"],
+        block=F.col("_range"),
+        order=_TIME_ORDER,
     )
     return folded.where("_is_probe").select(*probes.columns, column)
+
+
+def _in_ranges(timeline: DataFrame, key: str, fold: Fold, scratch: Scratch) -> DataFrame:
+    """Add `_range`, which cuts the timelines of the hot keys evenly and is null for other keys.
+
+    Even one crowded instant is spread: its events are folded into one, and its probes are dealt by
+    their hash. Spark finds the cuts by sampling, so the ranges are saved to hold them still.
+    """
+    uncut = timeline.withColumn("_range", F.lit(None).cast("int"))
+    hot = scratch.save(hot_keys(timeline, [key]).where(F.col(SLICES) > MAX_SLICES_IN_ONE_PIECE))
+    if hot.isEmpty():
+        return uncut
+    sliced, is_hot = with_slices(uncut, [key], hot), F.col(SLICES) > 1
+    instants = (
+        sliced.where(is_hot & ~F.col("_is_probe"))
+        .groupBy(key, *_TIME_ORDER)
+        .agg(fold("_event").alias("_event"))
+    )
+    cut = (
+        union_all([sliced.where(is_hot & F.col("_is_probe")), instants])
+        .repartitionByRange(key, *_TIME_ORDER, F.xxhash64(*timeline.columns))
+        .withColumn("_range", F.spark_partition_id())
+    )
+    return sliced.where(~is_hot).unionByName(scratch.save(cut)).drop(SLICES)

@@ -16,7 +16,7 @@ from forgesight.operators.discovery import (
 from forgesight.operators.pages import FETCH_KEY
 from forgesight.operators.validation import ACCEPTED, item_count
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import JudgedFetches, load_responses
+from forgesight.plans.ingest import JudgedFetches, landed_responses, load_responses
 from forgesight.sources import Scratch, TableSource, TableStore
 
 RUN_LOG = "collection_runs"
@@ -37,21 +37,20 @@ def run_collection(
             hits = search_repositories(landing.read("repo_catalog"))
             stored = transaction.base.read("repositories")
             picks = scratch.save(discover_repositories(hits, stored, as_of, limit))
-            responses = _first_fetches(landing.read("api_responses"), picks, as_of)
+            responses = _first_fetches(landed_responses(landing, as_of), picks)
             report = _report(picks, load_responses(transaction, responses, scratch))
             transaction.append(RUN_LOG, report.withColumn("run_at", instant(as_of)))
     return _report_of(store, as_of)
 
 
-def _first_fetches(responses: DataFrame, picks: DataFrame, as_of: datetime) -> DataFrame:
+def _first_fetches(responses: DataFrame, picks: DataFrame) -> DataFrame:
     """The responses of each pick's first fetch. Both broadcasts hold at most a row per pick."""
-    current = responses.where(F.col("fetched_at") >= instant(as_of))
     first = (
-        current.join(F.broadcast(picks), "full_name", "left_semi")
+        responses.join(F.broadcast(picks), "full_name", "left_semi")
         .groupBy("full_name")
         .agg(F.min("fetched_at").alias("fetched_at"))
     )
-    return current.join(F.broadcast(first), FETCH_KEY, "left_semi")
+    return responses.join(F.broadcast(first), FETCH_KEY, "left_semi")
 
 
 def _report(picks: DataFrame, judged: JudgedFetches) -> DataFrame:

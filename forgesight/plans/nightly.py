@@ -14,7 +14,7 @@ from forgesight.ml.features import training_set
 from forgesight.ml.registry import ModelNotFoundError, load_model
 from forgesight.ml.scoring import PREDICTED, score_repositories
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import load_responses
+from forgesight.plans.ingest import landed_responses, load_responses
 from forgesight.plans.predictions import PREDICTIONS
 from forgesight.plans.refresh import refresh_within
 from forgesight.plans.training import read_features, train_within
@@ -23,15 +23,18 @@ from forgesight.sources import Scratch, TableSource, TableStore, Transaction
 _log = logging.getLogger(__name__)
 
 
-def run_nightly_cycle(landing: TableSource, store: TableStore, as_of: datetime) -> DataFrame:
+def run_nightly_cycle(
+    landing: TableSource, store: TableStore, as_of: datetime, since: datetime | None = None
+) -> DataFrame:
     """Run the four stages for `as_of`, and return each repository's figures afterwards.
 
     A stage's output is published together with a mark that it is done. Running the cycle again
-    after a stop therefore carries on with the first unfinished stage.
+    after a stop therefore carries on with the first unfinished stage. Fetches before `since` are
+    not loaded.
     """
 
     def load(transaction: Transaction, scratch: Scratch) -> None:
-        load_responses(transaction, landing.read("api_responses"), scratch)
+        load_responses(transaction, landed_responses(landing, since), scratch)
 
     def summarise(transaction: Transaction, scratch: Scratch) -> None:
         refresh_within(transaction, as_of, scratch)
@@ -78,6 +81,7 @@ def _run_once(
         if transaction.base.marks.get(name) == cycle:
             _log.info("%s is already done for %s", name, cycle)
             return
+        _log.info("%s starts for %s", name, cycle)
         stage(transaction, scratch)
         transaction.mark(name, cycle)
 

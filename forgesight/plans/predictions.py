@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from forgesight.ml import scoring
+from forgesight.functions.times import shifted
+from forgesight.ml import observed, scoring
 from forgesight.ml.registry import load_model
 from forgesight.operators.joins import first_arrivals
 from forgesight.plans.training import read_features
-from forgesight.sources import TableSource, TableStore, Transaction
+from forgesight.sources import Scratch, TableSource, TableStore, Transaction
 
 PREDICTIONS = "repo_predictions"
 ANSWERS = "prediction_answers"
@@ -45,3 +47,21 @@ def repositories_to_watch(source: TableSource, store: TableStore) -> DataFrame:
     """The greatest predicted gains among the most starred repositories."""
     tables = map(source.snapshot().read, ("repositories", "contributors", "commits"))
     return scoring.top_growth_predictions(load_model(store), *tables)
+
+
+def forecast_observed_growth(
+    observations: DataFrame, source: TableSource, store: TableStore, scratch: Scratch
+) -> DataFrame:
+    """Each polled repository's stars thirty days after its last poll, by `OBSERVED_MODEL`."""
+    model, tables = load_model(store, observed.OBSERVED_MODEL), source.snapshot()
+    latest = scratch.save(observed.latest_polls(observations))
+    features = observed.observed_features(
+        latest, observations, tables.read("contributors"), tables.read("commits"), scratch
+    )
+    return observed.predict_observed(model, features).select(
+        "repo_id",
+        "collected_at",
+        "stars",
+        shifted("collected_at", observed.HORIZON).alias("predicted_for"),
+        F.col("predicted").alias("predicted_stars"),
+    )

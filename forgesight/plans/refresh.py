@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from forgesight.functions.times import instant
 from forgesight.operators import summaries
 from forgesight.operators.joins import union_all, with_keys
-from forgesight.plans.base_tables import read_base_tables
-from forgesight.session import run_concurrently
+from forgesight.plans.base_tables import ALL_BASE_TABLES, read_base_tables
+from forgesight.session import fits_broadcast, run_concurrently
 from forgesight.sources import (
     MissingTableError,
     Scratch,
@@ -24,25 +25,51 @@ from forgesight.sources import (
     Transaction,
 )
 
-# Each summary table's key, and the figure that stands for a row in listings and change logs.
-SUMMARY_FIGURES = {
-    "language_stats": ("language", "repo_count"),
-    "contributor_rankings": ("username", "total_contributions"),
-    "repo_activity": ("repo_id", "commit_count"),
-    "issue_resolution_stats": ("repo_id", "avg_resolution_days"),
-    "pr_success_rates": ("repo_id", "success_rate"),
-    "contributor_scores": ("username", "score"),
-    "repo_health_scores": ("repo_id", "health_score"),
-}
-# The base tables behind each summary, and their column that holds the summary's key.
-SUMMARY_INPUTS = {
-    "language_stats": {"repositories": "language"},
-    "contributor_rankings": {"contributors": "username"},
-    "repo_activity": {"commits": "repo_id"},
-    "issue_resolution_stats": {"issues": "repo_id"},
-    "pr_success_rates": {"pull_requests": "repo_id"},
-    "contributor_scores": {"contributors": "username", "commits": "author"},
-    "repo_health_scores": {"repositories": "id", "pull_requests": "repo_id", "issues": "repo_id"},
+
+@dataclass(frozen=True)
+class Summary:
+    """A summary table's `key`, and the `figure` that stands for a row in listings and change logs.
+
+    `inputs` are the base tables that `compute` takes, each with its column that holds the key.
+    """
+
+    compute: Callable[..., DataFrame]
+    key: str
+    figure: str
+    inputs: Mapping[str, str]
+
+
+SUMMARIES = {
+    "language_stats": Summary(
+        summaries.language_stats, "language", "repo_count", {"repositories": "language"}
+    ),
+    "contributor_rankings": Summary(
+        summaries.contributor_rankings,
+        "username",
+        "total_contributions",
+        {"contributors": "username"},
+    ),
+    "repo_activity": Summary(
+        summaries.repo_activity, "repo_id", "commit_count", {"commits": "repo_id"}
+    ),
+    "issue_resolution_stats": Summary(
+        summaries.issue_resolution_stats, "repo_id", "avg_resolution_days", {"issues": "repo_id"}
+    ),
+    "pr_success_rates": Summary(
+        summaries.pr_success_rates, "repo_id", "success_rate", {"pull_requests": "repo_id"}
+    ),
+    "contributor_scores": Summary(
+        summaries.contributor_scores,
+        "username",
+        "score",
+        {"contributors": "username", "commits": "author"},
+    ),
+    "repo_health_scores": Summary(
+        summaries.repo_health_scores,
+        "repo_id",
+        "health_score",
+        {"repositories": "id", "pull_requests": "repo_id", "issues": "repo_id"},
+    ),
 }
 CHANGE_LOG = "summary_changes"
 _SUMMARISED_VERSION = "summaries.base_version"
@@ -59,22 +86,20 @@ def refresh_summaries(source: TableSource, sink: TableSink, as_of: datetime) ->
             with sink.transaction() as transaction:
                 refresh_within(transaction, as_of, scratch)
         else:
-            sink.replace(summary_tables(read_base_tables(source), as_of, scratch.save_all))
+            sink.replace(summary_tables(read_base_tables(source), as_of, scratch))
 
 
 def refresh_within(transaction: Transaction, as_of: datetime, scratch: Scratch) -> None:
     """The work of `refresh_summaries`, for jobs that publish it together with something else."""
-    transaction.replace(summary_tables(read_base_tables(transaction.base), as_of, scratch.save_all))
+    transaction.replace(summary_tables(read_base_tables(transaction.base), as_of, scratch))
     transaction.mark(_SUMMARISED_VERSION, transaction.base.version)
 
 
 def summary_tables(
-    base: Mapping[str, DataFrame],
-    as_of: datetime,
-    share: Callable[[list[DataFrame]], list[DataFrame]] = list,
+    base: Mapping[str, DataFrame], as_of: datetime, scratch: Scratch
 ) -> dict[str, DataFrame]:
-    """The seven tables by name. `share` may materialize the three that others are built on."""
-    rankings, rates, resolution = share(
+    """The seven tables by name. The three that others are built on are computed only once."""
+    rankings, rates, resolution = scratch.save_all(
         [
             summaries.contributor_rankings(base["contributors"]),
             summaries.pr_success_rates(base["pull_requests"]),
@@ -108,15 +133,16 @@ def update_summaries(store: TableStore, as_of: datetime) -> DataFrame:
         if _SUMMARISED_VERSION not in now.marks:
             raise MissingTableError("the store has no summaries of its own yet; refresh them first")
         summarised = store.snapshot(now.marks[_SUMMARISED_VERSION])
-        base = read_base_tables(now)
-        changed = scratch.save_all([_changed_rows(summarised, now, name) for name in base])
-        update = partial(
-            _update_table, transaction, scratch, dict(zip(base, changed, strict=True))
-        )
-        logs = run_concurrently(
-            store.spark,
-            [partial(update, name, rows) for name, rows in summary_tables(base, as_of).items()],
-        )
+        saved = scratch.save_all(_changed_keys(summarised, now, name) for name in ALL_BASE_TABLES)
+        changed = dict(zip(ALL_BASE_TABLES, saved, strict=True))
+
+        def update(name: str) -> DataFrame:
+            differences = scratch.save(_differences(now, name, changed, as_of))
+            new_rows = differences.where(F.col("new").isNotNull()).select("new.*")
+            transaction.replace_keys(name, differences.select("key.*"), new_rows)
+            return _change_log(name, differences)
+
+        logs = run_concurrently(store.spark, [partial(update, name) for name in SUMMARIES])
         transaction.append(CHANGE_LOG, union_all(logs).withColumn("computed_at", instant(as_of)))
         transaction.mark(_SUMMARISED_VERSION, now.version)
     return transaction.outcome().rewritten_since(now, CHANGE_LOG)[1]
@@ -128,58 +154,62 @@ def summary_listing(source: TableSource) -> DataFrame:
     return union_all(
         tables.read(name).select(
             F.lit(name).alias("table_name"),
-            F.col(key).cast("string").alias("row_key"),
-            F.col(figure).cast("double").alias("value"),
+            F.col(summary.key).cast("string").alias("row_key"),
+            F.col(summary.figure).cast("double").alias("value"),
             "computed_at",
         )
-        for name, (key, figure) in SUMMARY_FIGURES.items()
+        for name, summary in SUMMARIES.items()
     )
 
 
-def _changed_rows(before: Snapshot, after: Snapshot, table: str) -> DataFrame:
+def _changed_keys(before: Snapshot, after: Snapshot, table: str) -> DataFrame:
     """The summary keys in the old and new forms of the rows that changed beyond `collected_at`."""
-    dropped, added = (rows.drop("collected_at") for rows in after.rewritten_since(before, table))
-    keys = sorted({inputs[table] for inputs in SUMMARY_INPUTS.values() if table in inputs})
+    rewritten = after.rewritten_since(before, table)
+    dropped, added = (rows.drop("collected_at", "message") for rows in rewritten)
+    keys = sorted({each.inputs[table] for each in SUMMARIES.values() if table in each.inputs})
     signed = union_all([dropped.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))])
     balance = signed.groupBy(added.columns).agg(F.sum("sign").alias("sign"))
     return balance.where(F.col("sign") != 0).select(keys).distinct()
 
 
-def _update_table(
-    transaction: Transaction,
-    scratch: Scratch,
-    changed: Mapping[str, DataFrame],
-    name: str,
-    recomputed: DataFrame,
+def _differences(
+    tables: Snapshot, name: str, changed: Mapping[str, DataFrame], as_of: datetime
 ) -> DataFrame:
-    """Bring one stored summary in line with `recomputed`, and return its part of the change log."""
-    key, figure = SUMMARY_FIGURES[name]
+    """The `key`, `old` row and `new` row wherever a stored summary is out of date.
+
+    A few stale keys are broadcast to filter the inputs. With many it is cheaper to aggregate all
+    rows than to shuffle them for the filter.
+    """
+    summary = SUMMARIES[name]
     stale = union_all(
-        changed[table].select(F.col(column).alias(key))
-        for table, column in SUMMARY_INPUTS[name].items()
+        changed[table].select(column).toDF(summary.key) for table, column in summary.inputs.items()
     ).distinct()
+    inputs = {table: tables.read(table) for table in summary.inputs}
+    if fits_broadcast(stale):
+        for table, column in summary.inputs.items():
+            inputs[table] = with_keys(inputs[table], F.broadcast(stale.toDF(column)))
+    recomputed = summary.compute(**inputs).withColumn("computed_at", instant(as_of))
 
     def side(rows: DataFrame, label: str) -> DataFrame:
-        return with_keys(rows, stale).select(F.struct(key).alias("key"), F.struct("*").alias(label))
+        key = F.struct(summary.key).alias("key")
+        return with_keys(rows, stale).select(key, F.struct("*").alias(label))
 
-    old, new = F.col("old"), F.col("new")
-    differences = scratch.save(
-        side(transaction.base.read(name), "old")
-        .join(side(recomputed, "new"), "key", "full")
-        .where(~old.dropFields("computed_at").eqNullSafe(new.dropFields("computed_at")))
-    )
-    transaction.replace_keys(
-        name, differences.select("key.*"), differences.where(new.isNotNull()).select("new.*")
-    )
+    old, new = (F.col(label).dropFields("computed_at") for label in ("old", "new"))
+    compared = side(tables.read(name), "old").join(side(recomputed, "new"), "key", "full")
+    return compared.where(~old.eqNullSafe(new))
+
+
+def _change_log(name: str, differences: DataFrame) -> DataFrame:
+    summary, old, new = SUMMARIES[name], F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "removed")
-        .when(~old[figure].eqNullSafe(new[figure]), "changed")
+        .when(~old[summary.figure].eqNullSafe(new[summary.figure]), "changed")
     )
     return differences.where(change.isNotNull()).select(
         F.lit(name).alias("table_name"),
-        F.col("key")[key].cast("string").alias("row_key"),
+        F.col("key")[summary.key].cast("string").alias("row_key"),
         change.alias("change"),
-        old[figure].cast("double").alias("old_value"),
-        new[figure].cast("double").alias("new_value"),
+        old[summary.figure].cast("double").alias("old_value"),
+        new[summary.figure].cast("double").alias("new_value"),
     )

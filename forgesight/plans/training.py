@@ -84,9 +84,9 @@ def train_observed_growth_model(
     `is_test` and `predicted`.
     """
     spec, tables = observed.OBSERVED_FOREST, source.snapshot()
-    labels = scratch.save(observed.observed_growth_labels(observations))
+    labels = scratch.save(observed.observed_growth_labels(observations, scratch))
     features = observed.observed_features(
-        labels, observations, tables.read("contributors"), tables.read("commits")
+        labels, observations, tables.read("contributors"), tables.read("commits"), scratch
     )
     labelled = scratch.save(split_train_test(observed.with_growth_target(features)))
     saved = _fit_and_save(models, observed.OBSERVED_MODEL, labelled, spec)

@@ -86,15 +86,15 @@ def score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll with the stars that were really seen thirty days later."""
-    labels = observed.observed_growth_labels(table(spark, data_dir, "repo_observations"))
-    return labels.drop("forks")
+    polls = table(spark, data_dir, "repo_observations")
+    return observed.observed_growth_labels(polls, Scratch(spark)).drop("forks")
 
 
 def growth_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rule-of-thumb label and unchanged stars fare against real star history."""
-    labels = observed.observed_growth_labels(table(spark, data_dir, "repo_observations"))
-    commits = table(spark, data_dir, "commits")
-    return observed.growth_baseline_metrics(Scratch(spark).save(labels), commits)
+    folder, scratch = TableFolder(spark, data_dir), Scratch(spark)
+    labels = observed.observed_growth_labels(folder.read("repo_observations"), scratch)
+    return observed.growth_baseline_metrics(labels, folder.read("commits"), scratch)
 
 
 def train_observed_growth_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +106,14 @@ def train_observed_growth_model(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.select("seq", "repo_id", "stars", "target_stars", "is_test", "predicted")
 
 
+def forecast_observed_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every polled repository's stars in thirty days, by the predictor of real growth."""
+    folder, store, scratch = TableFolder(spark, data_dir), empty_store(spark), Scratch(spark)
+    polls = folder.read("repo_observations")
+    training.train_observed_growth_model(polls, folder, store, scratch)
+    return predictions.forecast_observed_growth(polls, folder, store, scratch)
+
+
 def repo_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups of repositories."""
     return segments.repo_segments(repo_features(spark, data_dir), Scratch(spark))

@@ -17,7 +17,7 @@ NEW_IDS = range(900, 912)
 HOT_ID = 3
 LANGUAGES = ["Python"] * 6 + ["Go", "Go", "Go ", "python", "C++", "", None, "Ｚ", "😀"]
 LOGINS = [f"dev{n}" for n in range(30)] + ["Dev1", "dev2 ", "", "zoë", "tidy[bot]", "x[BOT]"]
-AUTHORS = [*LOGINS, " DEV3 ", "\tdev4", "ZOË", "zoë", "root", "Ann Lee", None, None]
+AUTHORS = [*LOGINS, " DEV3 ", "\tdev4", "ZOË", "zoe\u0308", "root", "Ann Lee", None, None]
 COUNTS = [None, 0, -3, 999, 1000, 1150, 1250, 1750, 5000, 5001, 7000, 999_999, 1_250_000]
 BAD_TIMES = [
     "2024-02-30T00:00:00Z",
@@ -218,6 +218,8 @@ def _item(dice: _Dice, entity: str) -> object:
 
 
 def _time_text(dice: _Dice) -> str | None:
+    if dice.one_in(40):
+        return api_time(dice.choice([datetime.min, datetime.max]))
     recent = hours(-dice.randrange(240))
     return dice.choice(["", api_time(recent), api_time(recent), api_time(dice.maybe_time())])
 

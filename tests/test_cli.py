@@ -34,6 +34,8 @@ def test_from_tables_to_summaries_and_an_export(spark, run, store, awkward_dir,
     assert TableStore(spark, str(tmp_path / "feeds"), "json").read("top_health").count() == 20
     assert run("audit --store {store}") == 0
     assert "foreign_key" in capsys.readouterr().out
+    assert run("top health --store {store}") == 0
+    assert "Healthy" in capsys.readouterr().out
 
 
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):

@@ -138,7 +138,7 @@ def test_a_body_must_be_exactly_one_json_array(check):
     # The broken bodies are made up for the test.
     bodies = [None, "", " ", "[]", " [1, null] \n", "[[]]", "{}", "null", '"[]"', "[1", "[1]]"]
     bodies += ["[1],2", "[1],2]", "[1] x", "[1][2]", "[1,]", "[01]", "[+1]", "[.5]", "['a']"]
-    bodies += ["[NaN]", "[Infinity]", '["a\nb"]', '["\\x"]', "[1]/**/", "﻿[1]", "[1e400]"]
+    bodies += ["[NaN]", "[Infinity]", '["a\nb"]', '["\\x"]', "[1]/**/", "\ufeff[1]", "[1e400]"]
     bodies += [f"[{'9' * 60}]", '[{"a":{"b":[{}]}}]', '["\\ud800"]']
     parsed = {body: by_hand.parse(body) for body in bodies}
     cases = {body: len(v) if isinstance(v, list) else None for body, v in parsed.items()}
@@ -163,5 +163,5 @@ def test_loose_names_fold_only_outer_spaces_and_ascii_case(check):
 
 
 def test_folded_names_ignore_spelling(check):
-    cases = dict.fromkeys(["Zoë Lée", "zoë-lée", "ZOE_LEE ", "zoe lee"], "zoelee")
+    cases = dict.fromkeys(["Zoë Lée", "zoe\u0308-le\u0301e", "ZOE_LEE ", "zoe lee"], "zoelee")
     check(names.folded_name, "string", cases | {"Пётр": "петр", "李 雷": "李雷"})

@@ -137,6 +137,12 @@ def test_a_failed_write_leaves_every_table_as_it_was(store, tmp_path, monkeypatc
     by_hand.assert_store_holds(store, by_hand.load(tables, responses)[0])
 
 
+def test_a_load_may_skip_earlier_fetches(store, tmp_path):
+    responses = [*fetch("a", hours(-1), repo_object(1)), *fetch("b", AS_OF, repo_object(2))]
+    ingest(prepare(store, tmp_path, api_responses=responses), store, since=AS_OF)
+    assert values(store.read("repositories"), "id") == [2]
+
+
 def test_responses_may_land_as_json_lines(spark, tmp_path):
     responses = fetch("o/r1", hours(0.5), repo_object(1), commits=[[commit_item("é")]])
     lines = [json.dumps(row | {"fetched_at": row["fetched_at"].isoformat()}) for row in responses]

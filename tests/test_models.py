@@ -282,6 +282,25 @@ def test_observed_growth_beats_no_change_on_unseen_repositories(spark, store, sc
     assert (run["model_name"], run["mae"]) == (observed.OBSERVED_MODEL, pytest.approx(mean(errors)))
 
 
+def test_forecasts_from_the_past_beat_no_change(spark, sample_dir, tmp_path):
+    past = rows(run_sql(sample_dir, f"FROM repo_observations WHERE collected_at < '{days(-40)}'"))
+    past_dir = write_folder(tmp_path, {"repo_observations": past})
+    forecasts = by_key(models.forecast_observed_growth(spark, past_dir), "repo_id")
+    seen = values([row for row in past if row["stars"] is not None], "repo_id", "collected_at")
+    assert values(forecasts.values(), "repo_id", "collected_at") == list(dict(seen).items())
+
+    came_true = [
+        row | forecasts[row["repo_id"]]
+        for row in rows(run_sql(sample_dir, OBSERVED_GROWTH_LABELS))
+        if row["collected_at"] == forecasts.get(row["repo_id"], {}).get("collected_at")
+    ]
+    error, change = (
+        median(abs(row[guess] - row["target_stars"]) for row in came_true)
+        for guess in ("predicted_stars", "stars")
+    )
+    assert error < change / 2
+
+
 def test_observed_growth_is_finite_on_awkward_rows(spark, awkward_dir):
     scored = rows(models.train_observed_growth_model(spark, awkward_dir))
     labels = run_sql(awkward_dir, OBSERVED_GROWTH_LABELS)
@@ -289,7 +308,7 @@ def test_observed_growth_is_finite_on_awkward_rows(spark, awkward_dir):
     assert all(math.isfinite(row["predicted"]) for row in scored)
 
 
-def test_observed_features_know_nothing_of_the_future(spark, awkward):
+def test_observed_features_know_nothing_of_the_future(spark, scratch, awkward):
     def features_from(last_moment) -> list[dict]:
         known = [row for row in awkward["repo_observations"] if row["collected_at"] <= last_moment]
         commits = [row for row in awkward["commits"] if (row["commit_date"] or cut) <= last_moment]
@@ -299,6 +318,7 @@ def test_observed_features_know_nothing_of_the_future(spark, awkward):
                 frame(spark, "repo_observations", known),
                 frame(spark, "contributors", awkward["contributors"]),
                 frame(spark, "commits", commits),
+                scratch,
             )
         )
 

@@ -118,7 +118,7 @@ def test_hidden_logins_are_recovered_with_few_mistakes(spark, scratch, sample_di
     tied = [row for row in held_out if row["username"]]
     right = [row for row in tied if row["username"] == hidden[row["author"]]]
     assert len(right) >= 0.9 * len(tied)
-    assert sum(values(right, "commit_count")) >= 0.3 * sum(values(held_out, "commit_count"))
+    assert sum(values(right, "commit_count")) >= 0.45 * sum(values(held_out, "commit_count"))
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])

@@ -55,7 +55,7 @@ def test_a_running_sum_in_blocks_equals_one_window(spark):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_an_as_of_fold_equals_comparing_all_pairs(spark, awkward, small_slices, forward):
+def test_an_as_of_fold_equals_comparing_all_pairs(spark, scratch, awkward, small_slices, forward):
     polls, commits = awkward["repo_observations"], awkward["commits"]
     commits = commits + [{"id": 1, **poll, "commit_date": poll["collected_at"]} for poll in polls]
 
@@ -77,11 +77,22 @@ def test_an_as_of_fold_equals_comparing_all_pairs(spark, awkward, small_slices,
         key="repo_id",
         probe_time=F.col("collected_at"),
         event_time=F.col("commit_date"),
+        scratch=scratch,
         forward=forward,
     )
     assert_same_rows(folded, [poll | {"total": expected(poll)} for poll in polls])
 
 
+def test_an_as_of_fold_spreads_even_a_single_instant(spark, scratch, large_inputs):
+    crowd = skewed(spark, 300_000).withColumn("at", F.timestamp_seconds(F.lit(0)))
+    times = {"probe_time": F.col("at"), "event_time": F.col("at")}
+    counted = fold_as_of(crowd, crowd, "n", F.sum, F.lit(1), key="key", scratch=scratch, **times)
+    tasks = counted.where("key = 0").groupBy(F.spark_partition_id(), "n").count()
+    hot_rows = crowd.where("key = 0").count()
+    assert set(values(tasks, "n")) == {hot_rows}
+    assert max(values(tasks, "count")) < hot_rows / 2
+
+
 @pytest.mark.parametrize("max_polls_per_row", [1_000, 60])
 def test_the_gate_is_the_same_when_a_repository_is_spread(spark, scratch, max_polls_per_row):
     dice = Random(5)
