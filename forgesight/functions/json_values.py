@@ -29,6 +29,18 @@ def parse_array(text: Column, reader: Callable[[Column], Column]) -> Column:
     return F.transform(_parse(text, "array<variant>"), reader)
 
 
+def parse_array_with_text(text: Column, reader: Callable[[Column, Column], Column]) -> Column:
+    """Like `parse_array`, but `reader` also gets each element as JSON text.
+
+    Objects are cut out of `text`, which is quicker than printing their variants.
+    """
+    return F.zip_with(
+        _parse(text, "array<variant>"),
+        F.from_json(text, "array<string>"),
+        lambda value, cut: reader(value, F.when(is_object(value), cut).otherwise(F.to_json(value))),
+    )
+
+
 def is_object(value: Column) -> Column:
     """Whether a value is a JSON object. Never null."""
     return _get(value, "$", "struct<>").isNotNull()

@@ -15,12 +15,11 @@ from forgesight.operators.pages import (
     FETCH_KEY,
     PAGE_LIMITS,
     REPOSITORY,
-    ItemReader,
     explode_items,
     gather_fetches,
     is_allowed_page,
     list_pages,
-    page_content,
+    read_body,
 )
 from forgesight.session import spread
 
@@ -76,14 +75,21 @@ RECORD_KEYS = {
 
 
 @cache
-def record_reader(entity: str) -> ItemReader:
-    """Reads one record into a struct of `problem` and the columns of `RECORD_KEYS`."""
-    return lambda value: F.when(_belongs_to(entity, value), read_record(value, RECORD_KEYS[entity]))
+def read_records(entity: str) -> Column:
+    """A response's records, each as a struct of `problem` and the columns of `RECORD_KEYS`.
+
+    The expression is large, and a stream needs it for every batch, so it is built only once.
+    """
+
+    def read(value: Column) -> Column:
+        return F.when(_belongs_to(entity, value), read_record(value, RECORD_KEYS[entity]))
+
+    return read_body(entity, read)
 
 
-def parse_records(responses: DataFrame, entities: Iterable[str] = tuple(RECORD_KEYS)) -> DataFrame:
+def parse_records(responses: DataFrame, entities: Iterable[str]) -> DataFrame:
     """`gather_fetches` with typed records. Responses that cannot be needed are not scanned."""
-    return _gather(responses, {entity: record_reader(entity) for entity in entities})
+    return _gather(responses, {entity: read_records(entity) for entity in entities})
 
 
 def list_records(fetches: DataFrame, entity: str) -> DataFrame:
@@ -96,12 +102,11 @@ def list_records(fetches: DataFrame, entity: str) -> DataFrame:
 def page_records(responses: DataFrame, entity: str) -> DataFrame:
     """The well-formed `item`s of every allowed page on its own, whatever its fetch holds besides.
 
-    It needs no shuffle and no state, so it also works on a stream.
+    It needs no grouping and no state, so it also works on a stream.
     """
-    items = page_content(entity, record_reader(entity))["items"]
     return (
         spread(responses.where(is_allowed_page(entity)), *FETCH_KEY)
-        .select(*FETCH_KEY, "page", F.posexplode(items).alias("pos", "item"))
+        .select(*FETCH_KEY, "page", F.posexplode(read_records(entity)).alias("pos", "item"))
         .where(F.col("item").isNotNull() & F.col("item.problem").isNull())
     )
 
@@ -131,7 +136,7 @@ def time_field_profile(responses: DataFrame) -> DataFrame:
         if key.kind is Kind.TIME
     ]
 
-    def reader(entity: str) -> ItemReader:
+    def time_texts(entity: str) -> Column:
         def read(value: Column) -> Column:
             texts = [
                 F.struct(F.lit(number).alias("number"), text_at(value, path).alias("text"))
@@ -140,12 +145,12 @@ def time_field_profile(responses: DataFrame) -> DataFrame:
             ]
             return F.when(is_object(value) & _belongs_to(entity, value), F.array(*texts))
 
-        return read
+        return read_body(entity, read)
 
-    readers = {entity: reader(entity) for entity, _ in fields}
-    listed = [F.flatten(list_pages(entity)) for entity in readers if entity in PAGE_LIMITS]
+    contents = {entity: time_texts(entity) for entity in dict(fields)}
+    listed = [F.flatten(list_pages(entity)) for entity in contents if entity in PAGE_LIMITS]
     values = (
-        _gather(responses, readers)
+        _gather(responses, contents)
         .select(F.explode(F.concat(F.array(REPOSITORY), *listed)).alias("texts"))
         .select(F.inline("texts"))
         .withColumn("time", parse_api_time(F.col("text")))
@@ -166,8 +171,8 @@ def time_field_profile(responses: DataFrame) -> DataFrame:
     return labels.join(profile, "number", "left").fillna(0).drop("number")
 
 
-def _gather(responses: DataFrame, readers: dict[str, ItemReader]) -> DataFrame:
-    return gather_fetches(responses.where(reduce(or_, map(is_allowed_page, readers))), readers)
+def _gather(responses: DataFrame, contents: dict[str, Column]) -> DataFrame:
+    return gather_fetches(responses.where(reduce(or_, map(is_allowed_page, contents))), contents)
 
 
 def _belongs_to(entity: str, value: Column) -> Column:

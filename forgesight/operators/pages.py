@@ -12,12 +12,16 @@ response collapse before the shuffle, and everything else about a fetch is decid
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgesight.functions.json_values import identifier_at, parse_array, parse_value
+from forgesight.functions.json_values import (
+    identifier_at,
+    parse_array,
+    parse_array_with_text,
+    parse_value,
+)
 from forgesight.session import spread
 
 FETCH_KEY = ["full_name", "fetched_at"]
@@ -35,33 +39,29 @@ def is_allowed_page(entity: str) -> Column:
     return (F.col("entity") == entity) & F.col("page").between(1, PAGE_LIMITS.get(entity, 1))
 
 
-@lru_cache(maxsize=32)
-def page_content(entity: str, reader: ItemReader) -> Column:
-    """What `reader` makes of a response's body; null unless it is an allowed page of `entity`.
+def read_body(entity: str, reader: ItemReader) -> Column:
+    """`reader` applied to the repository object, or to each item of a list page.
 
-    The expression is large, and a stream needs it for every batch, so it is built only once.
+    A reader turns one JSON value into whatever the caller needs of it. A list page that is not one
+    complete JSON array gives null.
     """
-    if entity == REPOSITORY:
-        content = parse_value(F.col("body"), reader)
-    else:
-        content = F.struct(parse_array(F.col("body"), reader).alias("items"))
-    return F.when(is_allowed_page(entity), content)
+    parse = parse_value if entity == REPOSITORY else parse_array
+    return parse(F.col("body"), reader)
 
 
-def gather_fetches(responses: DataFrame, readers: Mapping[str, ItemReader]) -> DataFrame:
-    """One row per fetch with the pages of the entities in `readers`.
+def gather_fetches(responses: DataFrame, contents: Mapping[str, Column]) -> DataFrame:
+    """One row per fetch with the `contents` of its responses, given per entity as by `read_body`.
 
-    A reader turns one JSON value into whatever the caller needs of it. Column `repository` holds
-    its result for the repository object. Columns such as `commits_2` hold a struct whose `items`
-    are its results for that page, or null if the body is no array. A missing response gives null.
+    Column `repository` holds the content of the repository object, and columns such as `commits_2`
+    a struct with that page's content as `items`. A missing response gives null.
     """
-    contents = [page_content(entity, reader).alias(entity) for entity, reader in readers.items()]
-    parsed = spread(responses, *FETCH_KEY).select(*FETCH_KEY, "page", *contents)
-    slots = [
-        F.when(F.col("page") == page, F.col(entity)).alias(name)
-        for entity in readers
-        for page, name in enumerate(_page_columns(entity), start=1)
-    ]
+    by_entity, slots = [], []
+    for entity, content in contents.items():
+        wrapped = content if entity == REPOSITORY else F.struct(content.alias("items"))
+        by_entity.append(F.when(is_allowed_page(entity), wrapped).alias(entity))
+        for page, name in enumerate(_page_columns(entity), start=1):
+            slots.append(F.when(F.col("page") == page, F.col(entity)).alias(name))
+    parsed = spread(responses, *FETCH_KEY).select(*FETCH_KEY, "page", *by_entity)
     return combine_fetches(parsed.select(*FETCH_KEY, *slots))
 
 
@@ -107,14 +107,15 @@ def explode_items(lists: DataFrame, pages: Column, *kept: Column | str) -> DataF
 def read_api_pages(responses: DataFrame) -> DataFrame:
     """Every list element that is read, unvalidated, as JSON text with its identifying key."""
 
-    def reader(key: str) -> ItemReader:
-        return lambda value: F.struct(
-            identifier_at(value, key).alias("item_key"), F.to_json(value).alias("item")
-        )
+    def items(key: str) -> Column:
+        def read(value: Column, text: Column) -> Column:
+            return F.struct(identifier_at(value, key).alias("item_key"), text.alias("item"))
+
+        return parse_array_with_text(F.col("body"), read)
 
     fetches = gather_fetches(
         responses.where(F.col("entity").isin(*PAGE_LIMITS)),
-        {entity: reader(key) for entity, key in ITEM_KEYS.items()},
+        {entity: items(key) for entity, key in ITEM_KEYS.items()},
     )
     lists = _per_list(fetches, lambda entity: [list_pages(entity).alias("pages")])
     return explode_items(lists, F.col("pages"), "entity").select(
@@ -132,7 +133,7 @@ def collection_coverage(responses: DataFrame) -> DataFrame:
             F.array_size(F.flatten(list_pages(entity))).cast("long").alias("item_count"),
         ]
 
-    placeholders = dict.fromkeys(PAGE_LIMITS, lambda value: F.lit(True))
+    placeholders = {entity: read_body(entity, lambda value: F.lit(True)) for entity in PAGE_LIMITS}
     return _per_list(gather_fetches(responses, placeholders), figures)
 
 

@@ -21,11 +21,12 @@ SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Settings that a session takes only at its start. Scheduled jobs serve no web page, and recording
-# the Python line of every expression would double the time that it takes to build their plans.
+# Settings that a session takes only at its start. Scheduled jobs serve no web page, do not record
+# the Python line of every expression, and keep the generated code of a whole load for the next one.
 START_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 # By default Spark does not split files into smaller pieces than this.
 MIN_BYTES_PER_CORE = 4 * 2**20
