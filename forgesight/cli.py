@@ -29,10 +29,12 @@ from forgesight.sources import (
     MissingTableError,
     Scratch,
     TableFolder,
+    TableSink,
     TableSource,
     TableStore,
 )
 from forgesight.sources.folder import FORMAT_OPTIONS
+from forgesight.streaming.batches import POLL_INTERVAL
 from forgesight.streaming.catalog import STREAMS
 
 # Failures that the operator of a job can put right. They are reported without a traceback.
@@ -58,7 +60,11 @@ OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC if zoneless (default: now)"},
     "--since": {"type": datetime.fromisoformat, "help": "skip fetches before this ISO time"},
     "--limit": {"type": int, "default": PICKS_PER_RUN, "help": "repositories to pick"},
-    "--every": {"help": "interval such as '30 minutes' (default: stop when caught up)"},
+    "--every": {
+        "nargs": "?",
+        "const": POLL_INTERVAL,
+        "help": "keep running every %(const)s or as given, instead of stopping when caught up",
+    },
     "--to": {"required": True, "help": "folder of the export"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
@@ -211,7 +217,7 @@ class Commands:
     def _source(self) -> TableSource:
         return self._place(self.args.source, TableFolder)
 
-    def _place(self, address: str | None, folder_kind: type):
+    def _place(self, address: str | None, folder_kind: type) -> TableSource | TableSink:
         if address is None:
             return self.store
         if not address.startswith("jdbc:"):

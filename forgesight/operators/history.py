@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forgesight.functions.rounding import percentage
@@ -163,7 +163,7 @@ def issue_backlog_history(issues: DataFrame) -> DataFrame:
     return events.withColumn("backlog", backlog)
 
 
-def _months_of_repo():
+def _months_of_repo() -> WindowSpec:
     """A repository's monthly rows through the current month. The calendar bounds their number."""
     return Window.partitionBy("repo_id").orderBy("month")
 

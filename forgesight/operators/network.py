@@ -71,24 +71,16 @@ def contributor_influence(
     """Each person's PageRank, scaled to a mean of 1 and within `tolerance` of its true value.
 
     The walk goes from a person to one of their repositories and on to one of its people, both in
-    proportion to contributions, or with probability `jump` to anybody. It is iterated until no
-    residual exceeds `tolerance * jump`, which bounds the relative error of every single row.
+    proportion to contributions, or with probability `jump` to anybody.
     """
     links = scratch.save(_with_shares(human_contributions(contributors)))
-    hot = scratch.save_all([hot_keys(links, ["username"]), hot_keys(links, ["repo_id"])])
-    state = links.groupBy("username").agg(
-        F.lit(1.0).alias("estimate"), F.lit(0.0).alias("correction")
+    visits = _repository_visits(links, scratch, jump, tolerance)
+    influence = jump + (1 - jump) * F.sum(F.col("visits") * F.col("inward"))
+    return (
+        salted_join(links, visits, "repo_id")
+        .groupBy("username")
+        .agg(F.count("*").alias("repo_count"), influence.alias("influence"))
     )
-    for momentum, gain in _chebyshev_weights(jump):
-        people = state.select(
-            "username", (F.col("estimate") + F.col("correction")).alias("estimate"), "correction"
-        )
-        residual = F.col("influence") - F.col("estimate")
-        correction = momentum * F.col("correction") + gain * residual
-        state = scratch.save(_walk(links, people, jump, *hot).withColumn("correction", correction))
-        if state.where(F.abs(residual) > tolerance * jump).isEmpty():
-            break
-    return state.select("username", "repo_count", "influence")
 
 
 def _memberships(contributors: DataFrame) -> DataFrame:
@@ -129,28 +121,55 @@ def _with_shares(rows: DataFrame) -> DataFrame:
     return shares.drop("contributions")
 
 
-def _walk(
-    links: DataFrame, people: DataFrame, jump: float, hot_people: DataFrame, hot_repos: DataFrame
+def _repository_visits(
+    links: DataFrame, scratch: Scratch, jump: float, tolerance: float
 ) -> DataFrame:
-    """Add each person's `influence` after one step of the walk from `estimate`."""
-    estimates = people.select("username", "estimate")
-    repos = (
-        salted_join(links.drop("inward"), estimates, "username", hot=hot_people)
-        .groupBy("repo_id")
-        .agg(F.sum(F.col("estimate") * F.col("outward")).alias("visits"))
+    """How often the walk passes through each repository, as `visits`.
+
+    Most people have one repository and always lead back to it. They count only as its `loyal`
+    share, and the steps join just the others. The steps end when no residual exceeds `tolerance`
+    of what jumps alone bring a repository, which bounds the relative error of every single row.
+    """
+    is_loyal = F.col("outward") == 1
+    start = links.groupBy("repo_id").agg(
+        F.sum(F.when(is_loyal, F.col("inward")).otherwise(0)).alias("loyal"),
+        (jump * F.sum("outward")).alias("from_jumps"),
+        F.sum("outward").alias("estimate"),
+        F.lit(0.0).alias("correction"),
     )
-    arrivals = salted_join(links.drop("outward"), repos, "repo_id", hot=hot_repos).select(
-        "username", (F.col("visits") * F.col("inward")).alias("arriving")
+    state, bridges = scratch.save_all([start, links.where(~is_loyal)])
+    hot = scratch.save_all([hot_keys(bridges, ["repo_id"]), hot_keys(bridges, ["username"])])
+
+    estimate = F.col("estimate")
+    returning = estimate * F.col("loyal") + F.coalesce("bridged", F.lit(0))
+    visits = F.col("from_jumps") + (1 - jump) * returning
+    residual = visits - estimate
+    outcome = {"visits": visits, "is_open": F.abs(residual) > tolerance * F.col("from_jumps")}
+    for momentum, gain in _chebyshev_weights(jump):
+        correction = momentum * F.col("correction") + gain * residual
+        state = scratch.save(
+            state.join(_over_bridges(bridges, state, *hot), "repo_id", "left")
+            .withColumns({**outcome, "estimate": estimate + correction, "correction": correction})
+            .drop("bridged")
+        )
+        if state.where("is_open").isEmpty():
+            break
+    return state.select("repo_id", "visits")
+
+
+def _over_bridges(
+    bridges: DataFrame, repos: DataFrame, hot_repos: DataFrame, hot_people: DataFrame
+) -> DataFrame:
+    """What reaches each repository in one step from `estimate`, through people who have several."""
+    people = (
+        salted_join(bridges, repos.select("repo_id", "estimate"), "repo_id", hot=hot_repos)
+        .groupBy("username")
+        .agg(F.sum(F.col("estimate") * F.col("inward")).alias("received"))
     )
     return (
-        arrivals.unionByName(people, allowMissingColumns=True)
-        .groupBy("username")
-        .agg(
-            F.count("arriving").alias("repo_count"),
-            (jump + (1 - jump) * F.sum("arriving")).alias("influence"),
-            F.max("estimate").alias("estimate"),
-            F.max("correction").alias("correction"),
-        )
+        salted_join(bridges, people, "username", hot=hot_people)
+        .groupBy("repo_id")
+        .agg(F.sum(F.col("received") * F.col("outward")).alias("bridged"))
     )
 
 

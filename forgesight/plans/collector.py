@@ -16,7 +16,7 @@ from forgesight.operators.discovery import (
 from forgesight.operators.pages import FETCH_KEY
 from forgesight.operators.validation import ACCEPTED, item_count
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import JudgedFetches, landed_responses, load_responses
+from forgesight.plans.ingest import CheckedFetches, landed_responses, load_responses
 from forgesight.sources import Scratch, TableSource, TableStore
 
 RUN_LOG = "collection_runs"
@@ -53,11 +53,11 @@ def _first_fetches(responses: DataFrame, picks: DataFrame) -> DataFrame:
     return responses.join(F.broadcast(first), FETCH_KEY, "left_semi")
 
 
-def _report(picks: DataFrame, judged: JudgedFetches) -> DataFrame:
-    sizes = judged.fetches.select("full_name", item_count().alias("item_count"))
+def _report(picks: DataFrame, checked: CheckedFetches) -> DataFrame:
+    sizes = checked.fetches.select("full_name", item_count().alias("item_count"))
     loaded = F.col("outcome") == ACCEPTED
     return (
-        picks.join(judged.outcomes, "full_name", "left")
+        picks.join(checked.outcomes, "full_name", "left")
         .join(sizes, "full_name", "left")
         .select(
             "position",

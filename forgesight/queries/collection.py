@@ -88,9 +88,9 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_of(TableFolder(spark, data_dir), ["repositories"])
     with store.transaction() as transaction:
         responses = _responses(spark, data_dir)
-        judged = ingest.judge_responses(responses, transaction.base, Scratch(spark))
-        ingest.quarantine(transaction, judged)
-    return judged.outcomes.drop("reason")
+        checked = ingest.check_responses(responses, transaction.base, Scratch(spark))
+        ingest.quarantine(transaction, checked)
+    return checked.outcomes.drop("reason")
 
 
 def upsert_repositories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from forgesight.queries.collection_sql import AFTER_LOAD, WITH_MERGES
+from forgesight.queries.summaries_sql import REPO_HEALTH_SCORES
+
 REPO_FEATURES = """
 SELECT id AS repo_id, stars, forks,
     (SELECT count(*) FROM contributors c WHERE c.repo_id = repositories.id) AS contributors_count,
@@ -9,6 +12,17 @@ SELECT id AS repo_id, stars, forks,
 FROM repositories
 """
 
+FIGURES_AFTER_LOAD = f"""
+{WITH_MERGES}
+FROM (
+    {AFTER_LOAD}
+    SELECT features.*, full_name, health_score FROM ({REPO_FEATURES}) features
+    JOIN ({REPO_HEALTH_SCORES}) USING (repo_id) JOIN repositories ON id = repo_id
+)
+"""
+
+MOST_STARRED_FEATURES = f"{REPO_FEATURES} ORDER BY stars DESC NULLS FIRST, id LIMIT 50"
+
 TRAINING_SET = f"""
 SELECT *, stars + forks / 2 + commit_frequency * 0.1::DOUBLE + 10 AS target_stars_next_month,
     ('0x' || left(md5('42:' || repo_id), 8))::BIGINT / 2 ** 32 < 0.2 AS is_test

@@ -13,6 +13,7 @@ from forgesight.queries.summaries_sql import (
     SECONDS_TO_CLOSE,
     health,
     rounded,
+    seconds_until,
 )
 
 
@@ -195,3 +196,28 @@ SELECT repo_id, min(origin) AS community_id,
     count(*) OVER (PARTITION BY min(origin)) AS community_size
 FROM reached GROUP BY repo_id
 """
+
+EXACT_PEOPLE_BY_LANGUAGE = """
+SELECT if(grouping(language) = 0, 'language', 'all') AS scope, language,
+    count(*) AS pair_count, count(DISTINCT username) AS people
+FROM contributors JOIN repositories r ON r.id = repo_id GROUP BY ROLLUP (language)
+"""
+
+EXACT_ROLLING_ACTIVE_AUTHORS = """
+WITH dated AS (
+    SELECT language, commit_date::DATE AS day, author
+    FROM commits JOIN repositories r ON r.id = repo_id
+)
+SELECT language, period, count(*) AS commit_count, count(DISTINCT author) AS active_authors
+FROM (SELECT DISTINCT language, day AS period FROM dated) JOIN dated USING (language)
+WHERE period - day BETWEEN 0 AND 27 GROUP BY ALL
+"""
+
+SORTED_RESOLUTION_DAYS = f"""
+SELECT kind, language, count(*) AS n, list(span / 86400 ORDER BY span) AS spans
+FROM (
+    SELECT 'issue' AS kind, repo_id, {seconds_until("closed_at")} AS span FROM issues
+    UNION ALL SELECT 'pull_request', repo_id, {seconds_until("merged_at")} FROM pull_requests
+)
+JOIN repositories ON id = repo_id WHERE span IS NOT NULL GROUP BY ALL
+"""

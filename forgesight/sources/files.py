@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -61,7 +62,7 @@ class Directory:
             raise OSError(f"could not create {self.locate(relative)}")
         return False
 
-    def _path(self, relative: str):
+    def _path(self, relative: str) -> JavaObject:
         return self._path_type(self.locate(relative))
 
 

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgesight.sources import Scratch, TableStore, Transaction
 
+# How often new responses usually land.
+POLL_INTERVAL = "30 minutes"
+
 BatchStep = Callable[[DataFrame, Transaction, Scratch], None]
 
 
@@ -18,7 +21,7 @@ def progress_folder(store: TableStore, name: str) -> str:
 
 
 def paced_writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs `every` interval, such as "30 minutes", or else until it has caught up."""
+    """A writer that runs `every` interval, such as `POLL_INTERVAL`, or else until caught up."""
     writer = rows.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 

@@ -19,9 +19,14 @@ from forgesight.operators import merge
 from forgesight.operators.joins import unseen, with_keys
 from forgesight.operators.merge import MERGE_RULES, MergeRule
 from forgesight.operators.pages import FETCH_KEY, combine_fetches
-from forgesight.operators.validation import NAME_TAKEN, judge_fetches, parse_fetches, with_problem
+from forgesight.operators.validation import (
+    NAME_TAKEN,
+    decide_outcomes,
+    parse_fetches,
+    with_problem,
+)
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import QUARANTINE, JudgedFetches, apply_fetches
+from forgesight.plans.ingest import QUARANTINE, CheckedFetches, apply_fetches
 from forgesight.session import run_concurrently
 from forgesight.sources import Scratch, Snapshot, TableStore, Transaction
 from forgesight.streaming.batches import start_into_store
@@ -53,16 +58,16 @@ def _apply_batch(responses: DataFrame, transaction: Transaction, scratch: Scratc
     loaded_until = current.marks.get(_LOADED_UNTIL, earliest - 1)
     if earliest > loaded_until:
         transaction.append(FETCH_LOG, arrived)
-        apply_fetches(transaction, _judge(arrived, current, scratch), scratch)
+        apply_fetches(transaction, _check(arrived, current, scratch), scratch)
     else:
         _revise(transaction, current.store.snapshot(start_version), arrived, scratch)
     transaction.mark(_START_VERSION, start_version)
     transaction.mark(_LOADED_UNTIL, max(latest, loaded_until))
 
 
-def _judge(fetches: DataFrame, tables: Snapshot, scratch: Scratch) -> JudgedFetches:
-    outcomes = judge_fetches(fetches, tables.read("repositories"), scratch)
-    return JudgedFetches(fetches, scratch.save(outcomes))
+def _check(fetches: DataFrame, tables: Snapshot, scratch: Scratch) -> CheckedFetches:
+    outcomes = decide_outcomes(fetches, tables.read("repositories"), scratch)
+    return CheckedFetches(fetches, scratch.save(outcomes))
 
 
 def _revise(
@@ -74,16 +79,16 @@ def _revise(
     completed = with_problem(combine_fetches(parts.drop("problem")))
     transaction.replace_keys(FETCH_LOG, touched, completed)
 
-    judged = _judge(transaction.outcome().read(FETCH_LOG), start, scratch)
-    overturned = _overturned(judged.outcomes, transaction.base.read(QUARANTINE))
-    affected = scratch.save(with_keys(judged.fetches, touched.union(overturned)))
+    checked = _check(transaction.outcome().read(FETCH_LOG), start, scratch)
+    overturned = _overturned(checked.outcomes, transaction.base.read(QUARANTINE))
+    affected = scratch.save(with_keys(checked.fetches, touched.union(overturned)))
     affected_keys = affected.select(FETCH_KEY)
 
     steps = [
-        partial(_derive_again, transaction, start, judged, affected, scratch, rule)
+        partial(_derive_again, transaction, start, checked, affected, scratch, rule)
         for rule in MERGE_RULES.values()
     ]
-    rejected = with_keys(judged.rejected, affected_keys)
+    rejected = with_keys(checked.rejected, affected_keys)
     steps.append(partial(transaction.replace_keys, QUARANTINE, affected_keys, rejected))
     run_concurrently(scratch.spark, steps)
 
@@ -99,7 +104,7 @@ def _overturned(outcomes: DataFrame, quarantined: DataFrame) -> DataFrame:
 def _derive_again(
     transaction: Transaction,
     start: Snapshot,
-    judged: JudgedFetches,
+    checked: CheckedFetches,
     affected: DataFrame,
     scratch: Scratch,
     rule: MergeRule,
@@ -107,6 +112,7 @@ def _derive_again(
     """Rebuild the rows that the affected fetches mention, from the start and all accepted fetches.
 
     A key that no accepted fetch mentions any more goes back to its first state, or disappears.
+    Rows that stay keep their serial ids.
     """
     original, current = start.read(rule.table), transaction.base.read(rule.table)
     keys = merge.fetched_rows(affected, rule).select(*rule.key).dropna().distinct()
@@ -114,6 +120,10 @@ def _derive_again(
         keys = unseen(keys, original, rule.key)
     keys = scratch.save(keys)
 
-    changes = merge.net_changes(with_keys(merge.fetched_rows(judged.accepted, rule), keys), rule)
+    changes = merge.net_changes(with_keys(merge.fetched_rows(checked.accepted, rule), keys), rule)
     rows = merge.upsert(with_keys(original, keys), changes, rule, merge.highest_id(current))
+    if rule.has_serial_id:
+        given = with_keys(current, keys).select(*rule.key, F.col("id").alias("given_id"))
+        rows = rows.join(given, list(rule.key), "left")
+        rows = rows.withColumn("id", F.coalesce("given_id", "id")).drop("given_id")
     transaction.replace_keys(rule.table, keys, rows)

@@ -1,4 +1,4 @@
-"""Training, the registry and scoring. Forests are judged on held-out rows."""
+"""Training, the registry and scoring. Forests are measured on held-out rows."""
 
 from __future__ import annotations
 
@@ -19,7 +19,11 @@ from forgesight.ml.forest import GROWTH_FOREST, fit_forest, predict
 from forgesight.ml.metrics import regression_metrics
 from forgesight.plans import predictions, training
 from forgesight.queries import models
-from forgesight.queries.models_sql import OBSERVED_GROWTH_LABELS, REPO_FEATURES
+from forgesight.queries.models_sql import (
+    MOST_STARRED_FEATURES,
+    OBSERVED_GROWTH_LABELS,
+    REPO_FEATURES,
+)
 from forgesight.sources import Scratch, TableFolder, TableStore
 from tests import by_hand
 from tests.support import (
@@ -40,7 +44,7 @@ SMALL_FOREST = replace(GROWTH_FOREST, trees=10)
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory):
-    """A store with the star forest of the sample data, and the rows that it was judged on."""
+    """A store with the star forest of the sample data, and the rows that it was measured on."""
     store = TableStore(spark, str(tmp_path_factory.mktemp("models")))
     return store, training.train_growth_model(TableFolder(spark, sample_dir), store, Scratch(spark))
 
@@ -62,7 +66,7 @@ def assert_beats_the_mean(scored: list[dict]) -> None:
     error = median(abs(row["predicted"] - row[TARGET]) for row in held_out)
     assert error <= median(abs(usual - row[TARGET]) for row in held_out) / 4
     predicted = values(scored, "predicted")
-    assert min(targets) - 1e-6 <= predicted[0] and predicted[-1] <= max(targets) + 1e-6
+    assert min(targets) <= predicted[0] and predicted[-1] <= max(targets)
 
 
 def labelled(spark, count: int, stars: str):
@@ -87,11 +91,11 @@ def test_the_forest_is_accurate_on_held_out_rows_and_logged(trained):
 
     (run,) = rows(registry.training_run_log(store))
     assert (run["n_estimators"], run["features"]) == (100, ", ".join(FEATURES))
-    assert registry.load_model(store).stages[-1].getNumTrees == 100
+    assert registry.load_model(store).stages[1].getNumTrees == 100
     assert (run["total_rows"], run["test_rows"]) == (len(listed), sum(values(listed, "is_test")))
     for metric in ("mae", "r2"):
-        judge = RegressionEvaluator(predictionCol="predicted", labelCol=TARGET, metricName=metric)
-        assert run[metric] == pytest.approx(judge.evaluate(scored.where("is_test")))
+        mllib = RegressionEvaluator(predictionCol="predicted", labelCol=TARGET, metricName=metric)
+        assert run[metric] == pytest.approx(mllib.evaluate(scored.where("is_test")))
 
 
 @pytest.mark.parametrize("stars", ["5000 + 1000 * u", "if(u < 0.1, -9, 1e6 + 900 * u)", "9 / u"])
@@ -101,6 +105,12 @@ def test_the_grid_suits_narrow_and_wide_data(spark, stars):
     assert_beats_the_mean(rows(predict(model, table, "predicted")))
 
 
+def test_one_training_row_is_predicted_to_the_last_digit(spark):
+    table = labelled(spark, 10, "1226000").where("repo_id = 9")
+    (row,) = rows(predict(fit_forest(table, GROWTH_FOREST), table, "predicted"))
+    assert row["predicted"] == row[TARGET]
+
+
 def test_the_most_starred_among_many_are_still_told_apart(spark):
     table = labelled(spark, 300_000, "100 / pow(u, 0.7)")
     model = fit_forest(table.where("NOT is_test"), SMALL_FOREST)
@@ -215,8 +225,7 @@ def test_lookups_are_answered_once_each(spark, formula, awkward, awkward_dir, la
 
 
 def test_the_watch_list_comes_from_the_most_starred(spark, formula, awkward_dir):
-    most_starred = f"{REPO_FEATURES} ORDER BY stars DESC NULLS FIRST, id LIMIT 50"
-    pool = rows(run_sql(awkward_dir, most_starred))
+    pool = rows(run_sql(awkward_dir, MOST_STARRED_FEATURES))
     gains = {r["repo_id"]: by_formula(*map(r.get, FEATURES)) - (r["stars"] or 0) for r in pool}
     best = sorted(gains.items(), key=lambda pair: -pair[1])[:10]
 
@@ -264,7 +273,7 @@ def test_tuning_publishes_the_depth_with_the_least_error(spark, store, scratch,
     for row in trials:
         assert row["mean_mae"] == pytest.approx(means[row["max_depth"]])
         assert row["is_best"] == (row["max_depth"] == best)
-    assert registry.load_model(store).stages[-1].getMaxDepth() == best
+    assert registry.load_model(store).stages[1].getMaxDepth() == best
 
 
 def test_observed_growth_beats_no_change_on_unseen_repositories(spark, store, scratch, sample_dir):

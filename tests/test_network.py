@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from forgesight.operators import identities, network
 from forgesight.operators.similarity import similar_sets
 from forgesight.queries import reports
+from forgesight.queries.reports_sql import MEMBERSHIPS
+from forgesight.queries.summaries_sql import AUTHOR_COMMIT_COUNTS
 from tests.support import assert_same_rows, by_key, frame, rows, run_sql, values
 
 
@@ -52,11 +54,7 @@ def test_long_paths_are_followed_to_their_ends(spark, scratch):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_influence_is_within_a_percent_of_the_exact_solution(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    links = run_sql(
-        data_dir,
-        "FROM contributors "
-        "WHERE repo_id IS NOT NULL AND contributions > 0 AND NOT ends_with(username, '[bot]')",
-    ).to_pandas()
+    links = run_sql(data_dir, f"{MEMBERSHIPS} AND contributions > 0").to_pandas()
     work = links.pivot(index="username", columns="repo_id", values="contributions").fillna(0)
     weights = work.to_numpy(float)
     step = (weights / weights.sum(1, keepdims=True)) @ (weights / weights.sum(0)).T
@@ -124,7 +122,7 @@ def test_hidden_logins_are_recovered_with_few_mistakes(spark, scratch, sample_di
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_resolving_keeps_every_commit_and_takes_no_credit_away(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    counts = run_sql(data_dir, "SELECT author, count(*) AS commit_count FROM commits GROUP BY ALL")
+    counts = run_sql(data_dir, AUTHOR_COMMIT_COUNTS)
     resolved = reports.resolve_author_identities(spark, data_dir)
     assert_same_rows(resolved.select("author", "commit_count"), counts)
 

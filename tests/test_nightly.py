@@ -8,21 +8,10 @@ from forgesight.ml.registry import training_run_log
 from forgesight.plans import nightly
 from forgesight.plans.base_tables import adopt_base_tables
 from forgesight.queries import summaries
-from forgesight.queries.collection_sql import AFTER_LOAD, WITH_MERGES
-from forgesight.queries.models_sql import REPO_FEATURES
-from forgesight.queries.summaries_sql import REPO_HEALTH_SCORES
+from forgesight.queries.models_sql import FIGURES_AFTER_LOAD
 from forgesight.sources import TableFolder
 from tests.support import AS_OF, assert_same_rows, rows, run_sql, values
 
-FIGURES_AFTER_LOAD = f"""
-{WITH_MERGES}
-FROM (
-    {AFTER_LOAD}
-    SELECT features.*, full_name, health_score FROM ({REPO_FEATURES}) features
-    JOIN ({REPO_HEALTH_SCORES}) USING (repo_id) JOIN repositories ON id = repo_id
-)
-"""
-
 
 def stop(*arguments):
     raise OSError("power cut")

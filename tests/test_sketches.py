@@ -7,8 +7,8 @@ import math
 import duckdb
 import pytest
 
-from forgesight.queries import reports
-from forgesight.queries.summaries_sql import seconds_until
+from forgesight.queries import reports, reports_sql
+from forgesight.queries.summaries_sql import AUTHOR_COMMIT_COUNTS
 from tests.support import by_key, repo, rows, run_sql, values, write_folder
 
 # Made-up rows with far more different values than a sketch keeps, and authors near the threshold.
@@ -46,44 +46,23 @@ def paired(estimates, exact, *same: str) -> list[tuple[dict, dict]]:
 
 
 def test_people_by_language(spark, data_dir):
-    exact = """
-    SELECT if(grouping(language) = 0, 'language', 'all') AS scope, language,
-        count(*) AS pair_count, count(DISTINCT username) AS people
-    FROM contributors JOIN repositories r ON r.id = repo_id GROUP BY ROLLUP (language)
-    """
+    exact = run_sql(data_dir, reports_sql.EXACT_PEOPLE_BY_LANGUAGE)
     estimates = reports.approx_people_by_language(spark, data_dir)
-    same = ("scope", "language", "pair_count")
-    for row, truth in paired(estimates, run_sql(data_dir, exact), *same):
+    for row, truth in paired(estimates, exact, "scope", "language", "pair_count"):
         assert row["people"] == pytest.approx(truth["people"], rel=0.05, abs=2)
 
 
 def test_rolling_active_authors(spark, data_dir):
-    exact = """
-    WITH dated AS (
-        SELECT language, commit_date::DATE AS day, author
-        FROM commits JOIN repositories r ON r.id = repo_id
-    )
-    SELECT language, period, count(*) AS commit_count, count(DISTINCT author) AS active_authors
-    FROM (SELECT DISTINCT language, day AS period FROM dated) JOIN dated USING (language)
-    WHERE period - day BETWEEN 0 AND 27 GROUP BY ALL
-    """
+    exact = run_sql(data_dir, reports_sql.EXACT_ROLLING_ACTIVE_AUTHORS)
     estimates = reports.approx_rolling_active_authors(spark, data_dir)
-    same = ("language", "period", "commit_count")
-    for row, truth in paired(estimates, run_sql(data_dir, exact), *same):
+    for row, truth in paired(estimates, exact, "language", "period", "commit_count"):
         assert row["active_authors"] == pytest.approx(truth["active_authors"], rel=0.05, abs=2)
 
 
 def test_resolution_percentiles(spark, data_dir):
-    exact = f"""
-    SELECT kind, language, count(*) AS n, list(span / 86400 ORDER BY span) AS spans
-    FROM (
-        SELECT 'issue' AS kind, repo_id, {seconds_until("closed_at")} AS span FROM issues
-        UNION ALL SELECT 'pull_request', repo_id, {seconds_until("merged_at")} FROM pull_requests
-    )
-    JOIN repositories ON id = repo_id WHERE span IS NOT NULL GROUP BY ALL
-    """
+    exact = run_sql(data_dir, reports_sql.SORTED_RESOLUTION_DAYS)
     estimates = reports.approx_resolution_percentiles(spark, data_dir)
-    for row, truth in paired(estimates, run_sql(data_dir, exact), "kind", "language", "n"):
+    for row, truth in paired(estimates, exact, "kind", "language", "n"):
         assert row["p50_days"] <= row["p90_days"] <= row["p99_days"]
         for percent in (50, 90, 99):
             place, slack = percent / 100 * row["n"], 0.005 * row["n"] + 1
@@ -92,8 +71,8 @@ def test_resolution_percentiles(spark, data_dir):
 
 
 def test_top_authors(spark, data_dir):
-    counted = "SELECT author, count(*) AS n FROM commits WHERE author IS NOT NULL GROUP BY ALL"
-    exact = dict(values(run_sql(data_dir, counted), "author", "n"))
+    exact = dict(values(run_sql(data_dir, AUTHOR_COMMIT_COUNTS), "author", "commit_count"))
+    exact.pop(None, None)
     total = sum(exact.values())
     reported = by_key(reports.approx_top_authors(spark, data_dir), "author")
     assert reported.keys() >= {author for author, n in exact.items() if n >= 0.001 * total}

@@ -112,10 +112,21 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_machine_may_leave_the_shared_folder_unset(tmp_path, monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        chosen = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        )
+        return SimpleNamespace(conf={}, sparkContext=context)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))
+
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = session("local[2]")
+    assert Path(shared_folder(local)).parent == tmp_path
+    assert shared_folder(local) == shared_folder(local)
 
 
 def test_a_database_serves_as_source_and_sink(spark, database, awkward, awkward_dir):

@@ -28,6 +28,7 @@ from tests.support import (
     land,
     repo,
     repo_object,
+    rows,
     run_sql,
     ticket_item,
     values,
@@ -90,6 +91,19 @@ def test_ingest_with_fetches_in_order(store, deliver, awkward, awkward_dir):
     assert_loaded_as_one_batch(store, awkward, responses)
 
 
+def test_a_fetch_that_is_delivered_again_changes_nothing(store, tmp_path):
+    def load() -> list:
+        land(tmp_path, "api_responses", fetch("o/r1", hours(1), repo_object(1), **lists))
+        STREAMS["ingest"](TableFolder(store.spark, str(tmp_path)), store, None).awaitTermination()
+        return [rows(store.read(name)) for name in ("repositories", *lists)]
+
+    member = {"login": "ann", "contributions": 1}
+    lists = {"commits": [[commit_item("s")]], "contributors": [[member]]}
+    first = load()
+    assert [len(table) for table in first] == [1, 1, 1]
+    assert load() == first
+
+
 def test_late_rows_undo_what_was_loaded(store, deliver, tmp_path):
     tables = {"repositories": [repo(1, stars=9)], "issues": [{"id": 1, "status": "closed"}]}
     loaded = [
