@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from forgesight.operators.pages import (
     list_pages,
     read_body,
 )
-from forgesight.session import spread
+from forgesight.session import built_once, spread
 
 # The API lists pull requests among the issues, and marks them with this key.
 PULL_REQUEST_MARK = "pull_request"
@@ -74,7 +74,7 @@ RECORD_KEYS = {
 }
 
 
-@cache
+@built_once
 def read_records(entity: str) -> Column:
     """A response's records, each as a struct of `problem` and the columns of `RECORD_KEYS`.
 
@@ -105,7 +105,7 @@ def page_records(responses: DataFrame, entity: str) -> DataFrame:
     It needs no grouping and no state, so it also works on a stream.
     """
     return (
-        spread(responses.where(is_allowed_page(entity)), *FETCH_KEY)
+        spread(responses.where(is_allowed_page(entity)))
         .select(*FETCH_KEY, "page", F.posexplode(read_records(entity)).alias("pos", "item"))
         .where(F.col("item").isNotNull() & F.col("item.problem").isNull())
     )

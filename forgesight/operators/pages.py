@@ -61,7 +61,7 @@ def gather_fetches(responses: DataFrame, contents: Mapping[str, Column]) -> Data
         by_entity.append(F.when(is_allowed_page(entity), wrapped).alias(entity))
         for page, name in enumerate(_page_columns(entity), start=1):
             slots.append(F.when(F.col("page") == page, F.col(entity)).alias(name))
-    parsed = spread(responses, *FETCH_KEY).select(*FETCH_KEY, "page", *by_entity)
+    parsed = spread(responses).select(*FETCH_KEY, "page", *by_entity)
     return combine_fetches(parsed.select(*FETCH_KEY, *slots))
 
 

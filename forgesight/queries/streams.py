@@ -35,7 +35,11 @@ def stream_commit_trend_with_lateness(spark: SparkSession, data_dir: str) -> Dat
     folder, scratch = TableFolder(spark, data_dir), Scratch(spark)
     output_dir = scratch.new_path()
     commit_trend.stream_final_commit_trend(
-        folder.stream("api_responses"), folder.read("repositories"), output_dir, scratch.new_path()
+        folder.stream("api_responses"),
+        folder.read("api_responses"),
+        folder.read("repositories"),
+        output_dir,
+        checkpoint=scratch.new_path(),
     ).awaitTermination()
     return spark.read.schema(commit_trend.FINAL_TREND_SCHEMA).parquet(output_dir)
 

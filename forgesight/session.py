@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -45,6 +46,20 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the expressions that a function builds, for as long as the Spark context lives."""
+
+    @lru_cache(maxsize=32)
+    def cached(context: SparkContext, *arguments: object) -> Result:
+        return build(*arguments)
+
+    @wraps(build)
+    def lookup(*arguments: object) -> Result:
+        return cached(SparkSession.active().sparkContext, *arguments)
+
+    return lookup
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes, as shown by `explain("cost")`. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -56,15 +71,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal an input of a few small files over all cores by `key`, ahead of costly per-row work.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input of a few small files evenly over all cores, ahead of costly per-row work.
 
     A larger input already has enough partitions and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) >= cores * MIN_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *key)
+    return rows.repartition(cores)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -28,6 +28,7 @@ def _live_trend(landing: TableFolder, store: TableStore, every: str | None) -> S
 def _final_trend(landing: TableFolder, store: TableStore, every: str | None) -> StreamingQuery:
     return commit_trend.stream_final_commit_trend(
         landing.stream("api_responses"),
+        landing.read("api_responses"),
         _at_first_start(store, FINAL_TREND).read("repositories"),
         store.folder.locate(FINAL_TREND),
         progress_folder(store, FINAL_TREND),

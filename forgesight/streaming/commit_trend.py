@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgesight.functions.times import shifted, utc_day
-from forgesight.operators.joins import salted_join, union_all, unseen, with_keys
+from forgesight.operators.joins import hot_keys, salted_join, union_all, unseen, with_keys
 from forgesight.operators.merge import fetch_order
 from forgesight.operators.normalize import page_records
 from forgesight.operators.trends import commit_trend
@@ -56,6 +56,7 @@ def stream_commit_trend(
 
 def stream_final_commit_trend(
     responses: DataFrame,
+    landed: DataFrame,
     repositories: DataFrame,
     output_dir: str,
     checkpoint: str,
@@ -66,16 +67,16 @@ def stream_final_commit_trend(
 
     A commit fetched more than `lateness` after its date is dropped, so the state holds only the
     hashes of the days that are still open. A commit dated after its own fetch is dropped too; it
-    would move the watermark ahead and close those days early.
+    would move the watermark ahead and close those days early. `landed` is a batch view of the
+    responses so far. It only shows which repositories are busy enough to spread over many tasks.
     """
     plausible = F.col("commit_date").between(
         shifted("turn.fetched_at", -lateness), shifted("turn.fetched_at", CLOCK_SKEW)
     )
     delay = f"{int((lateness + CLOCK_SKEW).total_seconds())} seconds"
+    in_time, busy = _sightings(responses).where(plausible), hot_keys(landed, ["full_name"])
     once_each = (
-        _sightings(responses)
-        .where(plausible)
-        .join(_owners(repositories), "full_name")
+        salted_join(in_time, _owners(repositories), "full_name", hot=busy)
         .withWatermark("commit_date", delay)
         .groupBy(F.window("commit_date", "1 day"), "sha")
         .agg(F.min_by("language", F.struct("turn", "repo_id")).alias("language"))

@@ -64,7 +64,9 @@ def store(spark, tmp_path) -> TableStore:
 
 
 @pytest.fixture
-def large_inputs(spark):
+def large_inputs(spark, monkeypatch):
+    """Take the paths for large inputs: nothing is broadcast, and no scan needs spreading."""
+    monkeypatch.setattr("forgesight.session.MIN_BYTES_PER_CORE", 0)
     for key, value in LARGE_INPUT_SETTINGS.items():
         spark.conf.set(key, value)
     yield

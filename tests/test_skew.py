@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forgesight.operators import joins
 from forgesight.operators.freshness import freshness_gate
 from forgesight.operators.running import fold_as_of, running
+from forgesight.session import spread
 from tests.support import assert_same_rows, frame, hours, values
 
 
@@ -46,6 +47,12 @@ def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
         joins.salted_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
 
 
+def test_copies_in_a_small_input_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    copies = spark.range(0, 100 * cores, 1, 1).select(F.lit("same"))
+    assert values(spread(copies).groupBy(F.spark_partition_id()).count(), "count") == [100] * cores
+
+
 def test_a_running_sum_in_blocks_equals_one_window(spark):
     facts = skewed(spark, 2_000).withColumn("amount", F.nullif(F.col("id") % 7, F.lit(0)))
     block = F.floor(F.col("id") / 90)

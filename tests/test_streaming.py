@@ -166,7 +166,7 @@ def test_requests_are_answered_once(spark, store, scratch, deliver, awkward, awk
     assert_same_rows(store.read(ANSWERS), expected)
 
 
-def test_a_closed_day_is_published_once_and_leaves_the_state(spark, store, tmp_path):
+def test_a_closed_day_is_published_once_and_leaves_the_state(spark, store, tmp_path, large_inputs):
     def poll(day: int, *commits: tuple[str, float]) -> tuple[list, int]:
         page = [commit_item(sha, days(dated)) for sha, dated in commits]
         land(tmp_path, "api_responses", fetch("o/r1", days(day), None, commits=[page]))
