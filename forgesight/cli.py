@@ -17,6 +17,7 @@ from forgesight.ml.registry import ModelNotFoundError, training_run_log
 from forgesight.operators.discovery import PICKS_PER_RUN
 from forgesight.operators.quality import constraint_violations
 from forgesight.plans import base_tables, dashboard, predictions, refresh, training
+from forgesight.plans.base_tables import ALL_BASE_TABLES
 from forgesight.plans.collector import run_collection
 from forgesight.plans.ingest import ingest, quarantined_responses
 from forgesight.plans.nightly import run_nightly_cycle
@@ -65,6 +66,8 @@ OPTIONS = {
         "const": POLL_INTERVAL,
         "help": "keep running every %(const)s or as given, instead of stopping when caught up",
     },
+    "--files-per-batch": {"type": int, "help": "most files that one batch of a stream takes"},
+    "--tables": {"nargs": "+", "default": ALL_BASE_TABLES, "help": "default: the base tables"},
     "--to": {"required": True, "help": "folder of the export"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
@@ -92,7 +95,8 @@ class Commands:
         if "store" in args:
             self.store = TableStore(spark, args.store)
         if "landing" in args:
-            self.landing = TableFolder(spark, args.landing, args.landing_format)
+            pace = getattr(args, "files_per_batch", None)
+            self.landing = TableFolder(spark, args.landing, args.landing_format, pace)
 
     @takes("--store", *SOURCE, "--in-place")
     def init(self) -> None:
@@ -125,10 +129,10 @@ class Commands:
         """Report broken keys, missing values and dangling references."""
         return constraint_violations(base_tables.read_base_tables(self._source()))
 
-    @takes("--store")
+    @takes("--store", "--tables")
     def cluster(self) -> None:
-        """Rewrite the base tables in repository order, absorbing small files."""
-        base_tables.cluster_base_tables(self.store)
+        """Rewrite tables in order, absorbing small files."""
+        base_tables.cluster_tables(self.store, self.args.tables)
 
     @takes("--store", *SOURCE, "--sink", "--as-of")
     def refresh(self) -> None:
@@ -202,7 +206,7 @@ class Commands:
         """Load, summarise, retrain and score. Repeat the same --as-of to resume."""
         return run_nightly_cycle(self.landing, self.store, self.as_of, self.args.since)
 
-    @takes("stream", *LANDING, "--store", "--every")
+    @takes("stream", *LANDING, "--store", "--every", "--files-per-batch")
     def stream(self) -> None:
         """Run a streaming job from where it last stopped."""
         STREAMS[self.args.stream](self.landing, self.store, self.args.every).awaitTermination()

@@ -50,11 +50,12 @@ def adopt_base_tables(
             transaction.adopt(name, scan)
 
 
-def cluster_base_tables(store: TableStore, names: Iterable[str] = ALL_BASE_TABLES) -> None:
+def cluster_tables(store: TableStore, names: Iterable[str] = ALL_BASE_TABLES) -> None:
     """Rewrite tables in repository order, which does for files what an index does for a database.
 
     Scans for a few repositories then skip most files, and a merge rewrites few. Ranges continue by
-    `id`, so a hot repository spans many files. Small files left by loads are absorbed.
+    `id`, so a hot repository spans many files. Small files left by loads are absorbed. A table
+    without an `id`, such as a stream's output, is ordered by its first two columns instead.
     """
     with store.transaction() as transaction:
         tables = {name: transaction.base.read(name) for name in names}
@@ -85,5 +86,6 @@ def _missing(transaction: Transaction, names: Iterable[str]) -> list[str]:
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
-    order = [name for name in ("repo_id", "id") if name in rows.columns]
+    by_repository = [name for name in ("repo_id", "id") if name in rows.columns]
+    order = by_repository if "id" in by_repository else rows.columns[:2]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

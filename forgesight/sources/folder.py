@@ -16,13 +16,23 @@ FORMAT_OPTIONS = {
 
 
 class TableFolder:
-    """A folder with one file or flat subfolder per table, named like `commits.parquet`."""
+    """A folder with one file or flat subfolder per table, named like `commits.parquet`.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    With `files_per_batch`, a stream works through a backlog in steps instead of all at once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        files_per_batch: int | None = None,
+    ) -> None:
         self.spark = spark
         self._folder = Directory(spark, path)
         self._format = file_format
         self._options = FORMAT_OPTIONS[file_format]
+        self._pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def snapshot(self) -> TableFolder:
         """The folder itself. Each read sees the files that are there when it is made."""
@@ -43,13 +53,12 @@ class TableFolder:
         """The table, with its declared columns and types."""
         return self.spark.read.load(self._path(name), self._format, SCHEMAS[name], **self._options)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first, at most `files_per_batch` at a time."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as a stream, oldest first."""
         # A file stream takes a single file only when it is written as a pattern.
         pattern = f"{escape_glob(self._folder.uri)}/{{{self._entry(name)}}}"
         return self.spark.readStream.load(
-            pattern, self._format, SCHEMAS[name], **self._options, **limit
+            pattern, self._format, SCHEMAS[name], **self._options, **self._pace
         )
 
     def _entry(self, name: str) -> str:

@@ -9,7 +9,7 @@ from forgesight.plans.refresh import summary_listing
 from forgesight.queries import collection_sql, streams_sql, summaries_sql
 from forgesight.session import SQL_DEFAULTS
 from forgesight.sources import TableStore
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, land, run_sql
 
 
 @pytest.fixture
@@ -52,6 +52,21 @@ def test_a_stream_runs_until_it_has_caught_up(run, store, awkward_dir):
     assert_same_rows(store.read("live_repo_health").select(expected.column_names), expected)
 
 
+def test_a_backlog_is_taken_in_steps_and_its_files_are_absorbed(
+    run, store, awkward, awkward_dir, tmp_path
+):
+    for part in range(3):
+        land(tmp_path, "repo_observations", awkward["repo_observations"][part::3])
+    line = "stream daily-stars --landing {landing} --store {store} --files-per-batch 1"
+    assert run(line, landing=tmp_path) == 0
+    assert store.snapshot().version == 3
+
+    assert run("cluster --store {store} --tables counted_polls daily_stars") == 0
+    assert len(store.read("counted_polls").inputFiles()) == 1
+    expected = run_sql(awkward_dir, streams_sql.DAILY_STARS)
+    assert_same_rows(store.read("daily_stars").select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize(("job", "message"), [("refresh", "has no table"), ("score", "no model")])
 def test_expected_failures_are_one_line(run, capsys, job, message):
     assert run(job + " --store {store}") == 1

@@ -86,7 +86,7 @@ def test_adopted_files_are_never_changed_and_paths_may_be_odd(spark, tmp_path):
 def test_creating_and_clustering_keep_every_row(spark, store, awkward, awkward_dir, empty_dir):
     base_tables.create_base_tables(store, TableFolder(spark, awkward_dir))
     base_tables.create_base_tables(store, TableFolder(spark, empty_dir))
-    base_tables.cluster_base_tables(store)
+    base_tables.cluster_tables(store)
     for name in BASE_TABLES:
         assert_same_rows(store.read(name), awkward[name])
 
