@@ -69,6 +69,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     hot: DataFrame | None = None,
+    salt: Sequence[str] | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, on, how)` with the rows of each hot key spread over many tasks.
 
@@ -76,7 +77,7 @@ def salted_join(
     dealt into slices by their hash, and its lookup rows are copied to every slice. Other keys have
     a single slice, so the lookup hardly grows. `how` is "inner", "left", "left_semi" or
     "left_anti". Equal rows share a slice, so reduce copies first. Pass the `hot_keys` of `rows` if
-    they are already known.
+    they are already known, and name the `salt` columns to hash only those.
     """
     on = [on] if isinstance(on, str) else list(on)
     if any(dict(rows.dtypes)[name] != dict(lookup.dtypes)[name] for name in on):
@@ -86,7 +87,7 @@ def salted_join(
     hot = hot_keys(rows, on) if hot is None else hot
     slices = F.col(SLICES)
     dealt = with_slices(rows, on, hot).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), slices).alias("_slice")
+        *rows.columns, F.pmod(F.xxhash64(*(salt or rows.columns)), slices).alias("_slice")
     )
     copied = with_slices(lookup, on, hot).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")

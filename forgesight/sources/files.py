@@ -46,13 +46,13 @@ class Directory:
         finally:
             stream.close()
 
-    def create_text(self, relative: str, text: str) -> bool:
+    def create(self, relative: str, content: bytes) -> bool:
         """Make a file appear complete or not at all. False if the name is already taken."""
         target = self._path(relative)
         draft = self._path_type(target.getParent(), f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.exists(target) and self._fs.rename(draft, target):

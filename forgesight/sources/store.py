@@ -94,7 +94,7 @@ class TableStore:
             for name, table in snapshot.tables.items()
         }
         manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
-        return self.folder.create_text(_manifest_name(snapshot.version), manifest)
+        return self.folder.create(_manifest_name(snapshot.version), manifest.encode())
 
     def write_files(self, name: str, rows: DataFrame) -> tuple[str, ...]:
         """Write rows into a new subfolder, where no reader looks yet."""
