@@ -21,14 +21,14 @@ from forgesight.sources import Scratch
 HORIZON = timedelta(days=30)
 OBSERVED_MODEL = "observed-growth-predictor"
 OBSERVED_FOREST = ForestSpec(
-    resolutions={
-        "stars": 0.5,
-        "known_forks": 1.0,
-        "contributors_count": 1.0,
-        "commits_to_date": 1.0,
-        "days_watched": 1.0,
-        "past_growth": 0.1,
-    },
+    features=(
+        "stars",
+        "known_forks",
+        "contributors_count",
+        "commits_to_date",
+        "days_watched",
+        "past_growth",
+    ),
     target="growth",
     row_key="seq",
     trees=40,

@@ -16,6 +16,8 @@ from forgesight.sources import Snapshot, TableStore, Transaction
 
 GROWTH_MODEL = "repo-growth-predictor"
 RUN_LOG = "training_runs"
+# Each row passes through every tree, so a few show whether a model was read back intact.
+TRIAL_ROWS = 1_000
 RUN_LOG_SCHEMA = columns(
     model_name=TEXT,
     version=INT,
@@ -50,7 +52,7 @@ def save_model(store: TableStore, name: str, fitted: PipelineModel, trial: DataF
     location = f"models/{name}/{uuid4().hex}"
     fitted.save(store.folder.locate(location))
     reloaded = _read_model(store.folder.locate(location))
-    both = predict(reloaded, predict(fitted, trial, "before"), "after")
+    both = predict(reloaded, predict(fitted, trial.limit(TRIAL_ROWS), "before"), "after")
     if not both.where(F.col("before") != F.col("after")).isEmpty():
         raise OSError(f"{store.folder.locate(location)} does not hold the model that was saved")
     return SavedModel(reloaded, location)

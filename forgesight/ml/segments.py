@@ -18,7 +18,8 @@ SEGMENTS = 5
 # Spread-out starts find small distant groups. Random starts do not waste a segment on an outlier,
 # and begin with all segments filled even where there are only a few different points.
 START_MODES = ("k-means||", "k-means||", "random", "random")
-MAX_ITERATIONS = 200
+# Every step lowers the cost, so a run always ends by meeting the tolerance and needs no other end.
+UNLIMITED_STEPS = 2**31 - 1
 TOLERANCE = 2e-3
 
 
@@ -53,7 +54,7 @@ def repo_segments(
 def _best_clustering(distinct: DataFrame, k: int, seed: int) -> KMeansModel:
     """The run that fills the most segments, and among those the one with the least cost."""
     vectors = _with_vector(distinct)
-    base = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    base = KMeans(k=k, weightCol="weight", maxIter=UNLIMITED_STEPS, tol=TOLERANCE)
     runs = run_concurrently(
         distinct.sparkSession,
         [
