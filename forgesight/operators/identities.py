@@ -24,8 +24,10 @@ MIN_REPOSITORY_SIMILARITY = 0.35
 CLEAR_LEAD = 0.7
 # A single commit often comes from a passer-by who is not among the listed contributors.
 MIN_LEADING_COMMITS = 2
-# Each match can let the next pair stand out. A third pass adds next to nothing.
-ELIMINATION_PASSES = 2
+# Contributions count a login's whole history, and only the latest commits are stored. So a stored
+# commit accounts for this many, and amounts outside this range of ratios are not one person's.
+CONTRIBUTIONS_PER_COMMIT = 2
+PLAUSIBLE_CONTRIBUTIONS_PER_COMMIT = (0.1, 200)
 
 
 def author_login_matches(commits: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -69,6 +71,9 @@ def resolve_author_identities(
     * `elimination`: the name accounts for most of a repository's unattributed commits, and the
       login for most of the contributions there that no commit accounts for.
     * `none`: `username` is null, and `person` is the name's most used spelling.
+
+    A login can gain any number of names, for as long as its commits leave some of its
+    contributions unexplained.
     """
     activity, logins = scratch.save_all(
         [
@@ -137,45 +142,63 @@ def _match_by_spelling(authors: DataFrame, logins: DataFrame) -> DataFrame:
 def _unexplained_work(
     activity: DataFrame, authors: DataFrame, contributors: DataFrame
 ) -> DataFrame:
-    """Per repository: commits by names without a login, and contributions by logins without one."""
-    open_names = authors.where(F.col("evidence").isNull()).select("author", "name")
-    credited = authors.select("username").distinct()
-    by_name = salted_join(activity, open_names, "author").select(
+    """Per repository: commits by names without a login, and contributions without commits."""
+    people = authors.where(~F.col("evidence").eqNullSafe("generic")).select(
+        "author", F.col("name").alias("label"), F.col("username").alias("login")
+    )
+    by_name = salted_join(activity, people, "author").select(
         "repo_id",
         F.lit(False).alias("is_login"),
-        F.col("name").alias("label"),
+        "label",
+        "login",
         F.col("commit_count").alias("amount"),
     )
-    people = contributors.where(~is_bot(F.col("username"))).select(
-        "repo_id", "username", "contributions"
-    )
-    by_login = salted_join(people, credited, "username", "left_anti").select(
+    contributions = F.greatest("contributions", F.lit(1))
+    by_login = contributors.where(~is_bot(F.col("username"))).select(
         "repo_id",
         F.lit(True).alias("is_login"),
         F.col("username").alias("label"),
-        F.greatest("contributions", F.lit(1)).alias("amount"),
+        contributions.alias("amount"),
+        contributions.alias("contributions"),
     )
+    return _after_credit(union_all([by_name, by_login]).where(F.col("repo_id").isNotNull()))
+
+
+def _after_credit(work: DataFrame) -> DataFrame:
+    """What is left when the commits of the names that have a `login` count against its work."""
+    is_tied = F.col("login").isNotNull()
+    amount = F.col("amount") * F.when(is_tied, -CONTRIBUTIONS_PER_COMMIT).otherwise(1)
     return (
-        by_name.unionByName(by_login)
-        .where(F.col("repo_id").isNotNull())
-        .groupBy("repo_id", "is_login", "label")
-        .agg(F.sum("amount").alias("amount"))
+        work.groupBy(
+            "repo_id",
+            (F.col("is_login") | is_tied).alias("is_login"),
+            F.coalesce("login", "label").alias("label"),
+        )
+        .agg(F.sum(amount).alias("amount"), F.sum("contributions").alias("contributions"))
+        .where(F.col("amount") > 0)
     )
 
 
 def _infer_logins(unexplained: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows of `name`, `login` and the `inference` that ties them, at most one per name or login."""
+    """Rows of `name`, `login` and the `inference` that ties them, at most one per name.
+
+    Each tie can let another pair stand out, so elimination goes on until it adds nothing.
+    """
 
     def settled(clues: DataFrame, inference: str) -> DataFrame:
         return scratch.save(_unambiguous(clues).withColumn("inference", F.lit(inference)))
 
-    inferred = settled(_same_repositories(unexplained, scratch), "shared_repositories")
-    for _ in range(ELIMINATION_PASSES):
-        sides = F.create_map(F.lit(False), "name", F.lit(True), "login")
-        taken = inferred.select(F.explode(sides).alias("is_login", "label"))
-        remaining = salted_join(unexplained, taken, taken.columns, "left_anti")
-        inferred = inferred.unionByName(settled(_clear_leaders(remaining), "elimination"))
-    return inferred
+    passes = [settled(_same_repositories(unexplained, scratch), "shared_repositories")]
+    while len(passes) == 1 or not passes[-1].isEmpty():
+        ties = passes[-1].select(F.lit(False), "name", "login").toDF("is_login", "label", "login")
+        tied = salted_join(unexplained, ties, ["is_login", "label"], "left")
+        unexplained = scratch.save(_after_credit(tied))
+        passes.append(settled(_clear_leaders(unexplained), "elimination"))
+    return union_all(passes)
+
+
+def _is_plausible(commits: str, contributions: str) -> Column:
+    return (F.col(contributions) / F.col(commits)).between(*PLAUSIBLE_CONTRIBUTIONS_PER_COMMIT)
 
 
 def _same_repositories(unexplained: DataFrame, scratch: Scratch) -> DataFrame:
@@ -189,7 +212,13 @@ def _same_repositories(unexplained: DataFrame, scratch: Scratch) -> DataFrame:
         MIN_SHARED_REPOSITORIES,
         side=F.col("owner.is_login"),
     )
-    return pairs.select(
+    totals = unexplained.groupBy(F.struct("is_login", "label")).agg(
+        F.sum(F.coalesce("contributions", "amount"))
+    )
+    sized = pairs.join(totals.toDF("owner_a", "commits"), "owner_a").join(
+        totals.toDF("owner_b", "contributions"), "owner_b"
+    )
+    return sized.where(_is_plausible("commits", "contributions")).select(
         F.col("owner_a.label").alias("name"),
         F.col("owner_b.label").alias("login"),
         (F.col("shared") * F.col("similarity")).alias("strength"),
@@ -200,24 +229,21 @@ def _clear_leaders(unexplained: DataFrame) -> DataFrame:
     def leader(side: Column, least: int) -> Column:
         amount = F.when(side, F.col("amount"))
         stands_out = F.max(amount) >= F.greatest(CLEAR_LEAD * F.sum(amount), F.lit(least))
-        return F.when(stands_out, F.max_by("label", amount))
+        return F.when(stands_out, F.max_by(F.struct("label", "amount", "contributions"), amount))
 
     name, login = leader(~F.col("is_login"), MIN_LEADING_COMMITS), leader(F.col("is_login"), 1)
     return (
         unexplained.groupBy("repo_id")
         .agg(name.alias("name"), login.alias("login"))
-        .dropna()
-        .withColumn("strength", F.lit(1))
+        .where(_is_plausible("name.amount", "login.contributions"))
+        .select("name.label", "login.label", F.lit(1))
+        .toDF("name", "login", "strength")
     )
 
 
 def _unambiguous(clues: DataFrame) -> DataFrame:
-    """The pairs that hold most of the strength of all clues about their name and their login."""
+    """For each name, the login that holds most of the strength of all clues about it, if any."""
     exact_strength = F.col("strength").cast("decimal(18, 6)")
     pairs = clues.groupBy("name", "login").agg(F.sum(exact_strength).alias("strength"))
-    pair = F.max_by(F.struct("name", "login"), "strength")
-    winner = F.when(2 * F.max("strength") > F.sum("strength"), pair).alias("pair")
-    by_name, by_login = (
-        pairs.groupBy(key).agg(winner).select("pair").dropna() for key in ("name", "login")
-    )
-    return by_name.join(by_login, "pair", "left_semi").select("pair.*")
+    winner = F.when(2 * F.max("strength") > F.sum("strength"), F.max_by("login", "strength"))
+    return pairs.groupBy("name").agg(winner.alias("login")).dropna()

@@ -100,13 +100,42 @@ def test_each_kind_of_evidence_ties_a_name_to_its_login(spark, scratch):
     assert credited == [("ann-lee", 2), ("kq", 3.5), ("solo", 2.5)]
 
 
-def test_hidden_logins_are_recovered_with_few_mistakes(spark, scratch, sample_dir):
+def test_a_login_gains_all_its_names_and_a_bystander_none(spark, scratch):
+    # All people are made up for the test.
+    teams = [(n, "kq", 50) for n in (1, 2, 3, 4)] + [(n, "lurker", 1) for n in (1, 2, 3, 5, 6)]
+    written = [(n, "Kim Quill") for n in (1, 2, 3)] + [(4, "Night Owl"), (5, "Guest"), (6, "Guest")]
+    contributors = spark.createDataFrame(teams, "repo_id long, username string, contributions int")
+    commits = spark.createDataFrame([(1, "kq"), *written * 50], "repo_id long, author string")
+    resolved = identities.resolve_author_identities(commits, contributors, scratch)
+    assert values(resolved, "author", "commit_count", "username") == [
+        ("Guest", 100, None),
+        ("Kim Quill", 150, "kq"),
+        ("Night Owl", 50, "kq"),
+        ("kq", 1, "kq"),
+    ]
+
+
+def test_elimination_goes_on_until_nothing_stands_out(spark, scratch):
+    # All people are made up for the test.
+    teams = [(1, f"login{n}", 2 * 4**n) for n in range(5)]
+    written = [(1, f"Person {n}") for n in range(5) for _ in range(2 * 4**n)]
+    contributors = spark.createDataFrame(teams, "repo_id long, username string, contributions int")
+    commits = spark.createDataFrame(written, "repo_id long, author string")
+    resolved = identities.resolve_author_identities(commits, contributors, scratch)
+    expected = [(f"Person {n}", f"login{n}") for n in range(5)]
+    assert values(resolved, "author", "username") == expected
+
+
+@pytest.mark.parametrize(("shown_fifths", "precision", "recall"), [(0, 0.9, 0.45), (1, 0.8, 0.35)])
+def test_hidden_logins_are_recovered_with_few_mistakes(
+    spark, scratch, sample_dir, shown_fifths, precision, recall
+):
     contributors = rows(run_sql(sample_dir, "FROM contributors"))
     commits = rows(run_sql(sample_dir, "FROM commits"))
     logins = sorted({row["username"] for row in contributors if "[bot]" not in row["username"]})
     hidden = {f"Hidden {number}": login for number, login in enumerate(logins[::4])}
     aliases = {login.lower(): alias for alias, login in hidden.items()}
-    for row in commits:
+    for row in (row for number, row in enumerate(commits) if number % 5 >= shown_fifths):
         row["author"] = aliases.get((row["author"] or "").strip().lower(), row["author"])
 
     resolved = identities.resolve_author_identities(
@@ -115,8 +144,8 @@ def test_hidden_logins_are_recovered_with_few_mistakes(spark, scratch, sample_di
     held_out = [row for row in rows(resolved) if row["author"] in hidden]
     tied = [row for row in held_out if row["username"]]
     right = [row for row in tied if row["username"] == hidden[row["author"]]]
-    assert len(right) >= 0.9 * len(tied)
-    assert sum(values(right, "commit_count")) >= 0.45 * sum(values(held_out, "commit_count"))
+    assert len(right) >= precision * len(tied)
+    assert sum(values(right, "commit_count")) >= recall * sum(values(held_out, "commit_count"))
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
