@@ -64,14 +64,23 @@ def _after_wait(polls: DataFrame, accepted: DataFrame, wait: timedelta) -> DataF
 
 
 def _walk_in_one_row(polls: DataFrame, wait: timedelta) -> DataFrame:
-    def admit(passed: Column, poll: Column) -> Column:
-        is_due = poll["collected_at"] >= shifted(F.element_at(passed, -1)["collected_at"], wait)
-        return F.when(is_due, F.concat(passed, F.array(poll))).otherwise(passed)
+    """The walk carries only the next opening time and one character per poll, never the polls."""
+
+    def state(opens_at: Column, verdicts: Column) -> Column:
+        return F.struct(opens_at.alias("opens_at"), verdicts.alias("verdicts"))
+
+    def admit(walk: Column, time: Column) -> Column:
+        passed = state(shifted(time, wait), F.concat(walk.verdicts, F.lit("y")))
+        refused = state(walk.opens_at, F.concat(walk.verdicts, F.lit("n")))
+        return F.when(time >= walk.opens_at, passed).otherwise(refused)
 
     arrival = F.struct("seq", *polls.drop("seq").columns)
     queues = polls.groupBy("repo_id").agg(F.sort_array(F.collect_list(arrival)).alias("queue"))
-    passed = F.aggregate("queue", F.slice("queue", 1, 1), admit)
-    return queues.select(F.inline(passed)).select(polls.columns)
+    times = F.col("queue.collected_at")
+    verdicts = F.aggregate(times, state(times[0], F.lit("")), admit).verdicts
+    judged = F.arrays_zip(F.col("queue").alias("poll"), F.split(verdicts, "").alias("verdict"))
+    passed = queues.select(F.inline(judged)).where(F.col("verdict") == "y")
+    return passed.select("poll.*").select(polls.columns)
 
 
 def _follow_links(polls: DataFrame, wait: timedelta, scratch: Scratch) -> DataFrame:

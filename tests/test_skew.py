@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forgesight.operators import joins
-from forgesight.operators.freshness import freshness_gate
+from forgesight.operators.freshness import MAX_POLLS_PER_ROW, freshness_gate
 from forgesight.operators.running import fold_as_of, running
 from forgesight.session import spread
 from tests.support import assert_same_rows, frame, hours, values
@@ -120,3 +120,12 @@ def test_the_gate_is_the_same_when_a_repository_is_spread(spark, scratch, max_po
     arrived = frame(spark, "repo_observations", polls[::-1] + polls[:50])
     gated = freshness_gate(arrived, scratch, max_polls_per_row=max_polls_per_row)
     assert values(gated, "seq") == passed
+
+
+def test_the_gate_walks_the_longest_queue_that_fits_a_row(spark, scratch):
+    polls = spark.range(MAX_POLLS_PER_ROW).select(
+        F.col("id").alias("seq"),
+        F.lit(1).alias("repo_id"),
+        F.timestamp_seconds(F.col("id") * 3 * 3600).alias("collected_at"),
+    )
+    assert values(freshness_gate(polls, scratch), "seq") == list(range(0, MAX_POLLS_PER_ROW, 2))
