@@ -8,17 +8,18 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgesight.ml.registry import ModelNotFoundError, training_run_log
-from forgesight.operators.discovery import PICKS_PER_RUN
+from forgesight.operators import discovery
+from forgesight.operators.pages import PAGE_LIMITS, PageLimits
 from forgesight.operators.quality import constraint_violations
 from forgesight.plans import base_tables, dashboard, predictions, refresh, training
 from forgesight.plans.base_tables import ALL_BASE_TABLES
-from forgesight.plans.collector import run_collection
+from forgesight.plans.collector import CollectorSettings, run_collection
 from forgesight.plans.ingest import ingest, quarantined_responses
 from forgesight.plans.nightly import run_nightly_cycle
 from forgesight.queries.catalog import QUERIES
@@ -34,12 +35,18 @@ from forgesight.sources import (
     TableSource,
     TableStore,
 )
-from forgesight.sources.folder import FORMAT_OPTIONS
+from forgesight.sources.publish import FORMAT_OPTIONS
 from forgesight.streaming.batches import POLL_INTERVAL
 from forgesight.streaming.catalog import STREAMS
 
 # Failures that the operator of a job can put right. They are reported without a traceback.
-EXPECTED_ERRORS = (ConcurrentWriteError, MissingTableError, ModelNotFoundError, SchemaMismatchError)
+EXPECTED_ERRORS = (
+    ConcurrentWriteError,
+    FileExistsError,
+    MissingTableError,
+    ModelNotFoundError,
+    SchemaMismatchError,
+)
 
 BOARDS = {
     "contributors": dashboard.serve_top_contributors,
@@ -54,13 +61,26 @@ OPTIONS = {
     "--store": {"required": True, "help": "folder of the versioned tables and models"},
     "--landing": {"required": True, "help": "folder in which raw input lands"},
     "--landing-format": {"choices": sorted(FORMAT_OPTIONS), "default": "parquet"},
-    "--source": {"help": "Parquet folder or JDBC address of the base tables (default: the store)"},
-    "--sink": {"help": "other store or JDBC address for the summaries (default: the store)"},
+    "--source": {"help": "Parquet folder, other store or JDBC address (default: the store)"},
+    "--sink": {"help": "the same, for the summaries; a new address becomes a Parquet folder"},
     "--jdbc-options": {"type": Path, "help": "JSON file of JDBC options, such as the login"},
     "--in-place": {"action": "store_true", "help": "use the source's files instead of a copy"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC if zoneless (default: now)"},
-    "--since": {"type": datetime.fromisoformat, "help": "skip fetches before this ISO time"},
-    "--limit": {"type": int, "default": PICKS_PER_RUN, "help": "repositories to pick"},
+    "--limit": {"type": int, "default": discovery.PICKS_PER_RUN, "help": "repositories to pick"},
+    "--languages": {"nargs": "+", "default": discovery.SEARCH_LANGUAGES, "help": "to search"},
+    "--min-stars": {"type": int, "default": discovery.MIN_STARS, "help": "pick only above this"},
+    "--fresh-hours": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "default": discovery.FRESH_FOR,
+        "help": "do not pick a repository again for so long",
+    },
+    "--pages": {
+        "type": int,
+        "nargs": len(PAGE_LIMITS),
+        "default": PAGE_LIMITS,
+        "metavar": tuple(map(str.upper, PageLimits._fields)),
+        "help": "the last page of each list that is read",
+    },
     "--every": {
         "nargs": "?",
         "const": POLL_INTERVAL,
@@ -73,6 +93,7 @@ OPTIONS = {
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
 }
 LANDING = ("--landing", "--landing-format")
+SEARCH = ("--limit", "--languages", "--min-stars", "--fresh-hours")
 SOURCE = ("--source", "--jdbc-options")
 
 
@@ -92,6 +113,7 @@ class Commands:
     def __init__(self, spark: SparkSession, scratch: Scratch, args: Namespace) -> None:
         self.spark, self.scratch, self.args = spark, scratch, args
         self.as_of = getattr(args, "as_of", None) or datetime.now(UTC)
+        self.pages = PageLimits(*getattr(args, "pages", PAGE_LIMITS))
         if "store" in args:
             self.store = TableStore(spark, args.store)
         if "landing" in args:
@@ -109,15 +131,22 @@ class Commands:
         else:
             raise SystemExit("--in-place needs a Parquet folder as --source")
 
-    @takes(*LANDING, "--store", "--as-of", "--limit")
+    @takes(*LANDING, "--store", "--as-of", "--pages", *SEARCH)
     def collect(self) -> DataFrame:
         """Pick popular, stale repositories and load their next fetch."""
-        return run_collection(self.landing, self.store, self.as_of, self.args.limit)
-
-    @takes(*LANDING, "--store", "--since")
+        settings = CollectorSettings(
+            languages=self.args.languages,
+            min_stars=self.args.min_stars,
+            fresh_for=self.args.fresh_hours,
+            limit=self.args.limit,
+            pages=self.pages,
+        )
+        return run_collection(self.landing, self.store, self.as_of, settings)
+
+    @takes(*LANDING, "--store", "--pages")
     def ingest(self) -> DataFrame:
-        """Load the landed fetches, each all or nothing."""
-        return ingest(self.landing, self.store, self.args.since)
+        """Load the newly landed fetches, each all or nothing."""
+        return ingest(self.landing, self.store, self.pages)
 
     @takes(*LANDING, "--store")
     def rejected(self) -> DataFrame:
@@ -131,14 +160,13 @@ class Commands:
 
     @takes("--store", "--tables")
     def cluster(self) -> None:
-        """Rewrite tables in order, absorbing small files."""
+        """Rewrite tables by partition, absorbing small files."""
         base_tables.cluster_tables(self.store, self.args.tables)
 
     @takes("--store", *SOURCE, "--sink", "--as-of")
     def refresh(self) -> None:
         """Compute and replace the seven summary tables."""
-        sink = self._place(self.args.sink, TableStore)
-        refresh.refresh_summaries(self._source(), sink, self.as_of)
+        refresh.refresh_summaries(self._source(), self._place(self.args.sink), self.as_of)
 
     @takes("--store", "--as-of")
     def update(self) -> DataFrame:
@@ -201,10 +229,10 @@ class Commands:
         requests = self.landing.read("predict_requests")
         return predictions.score_prediction_requests(requests, self.store)
 
-    @takes(*LANDING, "--store", "--as-of", "--since")
+    @takes(*LANDING, "--store", "--as-of", "--pages")
     def nightly(self) -> DataFrame:
         """Load, summarise, retrain and score. Repeat the same --as-of to resume."""
-        return run_nightly_cycle(self.landing, self.store, self.as_of, self.args.since)
+        return run_nightly_cycle(self.landing, self.store, self.as_of, self.pages)
 
     @takes("stream", *LANDING, "--store", "--every", "--files-per-batch")
     def stream(self) -> None:
@@ -219,13 +247,14 @@ class Commands:
         return query(self.spark, self.args.data, **({"as_of": self.as_of} if is_dated else {}))
 
     def _source(self) -> TableSource:
-        return self._place(self.args.source, TableFolder)
+        return self._place(self.args.source)
 
-    def _place(self, address: str | None, folder_kind: type) -> TableSource | TableSink:
+    def _place(self, address: str | None) -> TableSource | TableSink:
         if address is None:
             return self.store
         if not address.startswith("jdbc:"):
-            return folder_kind(self.spark, address)
+            store = TableStore(self.spark, address)
+            return store if store.snapshot().version else TableFolder(self.spark, address)
         file = self.args.jdbc_options
         return JdbcDatabase(self.spark, address, json.loads(file.read_text()) if file else None)
 

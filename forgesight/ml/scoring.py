@@ -14,7 +14,7 @@ from forgesight.functions.json_values import Key, Kind, parse_value, read_record
 from forgesight.ml.features import FEATURES, repo_features
 from forgesight.ml.forest import predict
 from forgesight.operators.joins import salted_join
-from forgesight.operators.leaderboards import most_starred, rows_of_most_starred
+from forgesight.operators.leaderboards import most_starred
 from forgesight.operators.ranking import top
 
 PREDICTED = "predicted_stars_next_month"
@@ -59,10 +59,11 @@ def top_growth_predictions(
     k: int = 10,
 ) -> DataFrame:
     """The `k` greatest predicted gains among the `pool` most starred repositories."""
+    leaders = most_starred(repositories, pool)
     features = repo_features(
-        most_starred(repositories, pool).withColumn("current_stars", F.col("stars")),
-        rows_of_most_starred(contributors, repositories, pool),
-        rows_of_most_starred(commits, repositories, pool),
+        leaders.repositories.withColumn("current_stars", F.col("stars")),
+        leaders.rows_of(contributors),
+        leaders.rows_of(commits),
         "rank",
         "full_name",
         "current_stars",
@@ -79,23 +80,27 @@ def top_growth_predictions(
     return top(gains, [F.desc("gain"), "pool_rank"], k).drop("pool_rank")
 
 
-def answer_requests(model: Transformer, requests: DataFrame) -> DataFrame:
-    """Validate and score each row's `body`. An invalid one gets a `reason` instead of numbers."""
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """The `FEATURES` in each row's `body`, and its `problem` if it is not a valid request."""
     keys = [
         Key(path, Kind.NUMBER, feature, nullable=False)
         for path, feature in zip(REQUEST_KEYS, FEATURES, strict=True)
     ]
     record = parse_value(F.col("body"), lambda value: read_record(value, keys))
-    parsed = requests.select("request_id", "requested_at", F.inline(F.array(record)))
+    return requests.select("request_id", "requested_at", F.inline(F.array(record)))
+
+
+def answer_requests(model: Transformer, requests: DataFrame) -> DataFrame:
+    """Validate and score each row's `body`. An invalid one gets a `reason` instead of numbers."""
 
     def if_valid(value: Column | str) -> Column:
         return F.when(F.col("problem").isNull(), value)
 
-    return score_repositories(model, parsed).select(
+    return score_repositories(model, parse_requests(requests)).select(
         "request_id",
         "requested_at",
         if_valid("ok").otherwise("invalid").alias("status"),
-        *[if_valid(F.col(key.column)).alias(key.path) for key in keys],
+        *[if_valid(F.col(name)).alias(key) for name, key in zip(FEATURES, REQUEST_KEYS)],
         if_valid(F.col(PREDICTED)).alias(PREDICTED),
         F.col("problem").alias("reason"),
     )

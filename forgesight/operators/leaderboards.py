@@ -6,6 +6,7 @@ Descending orders put nulls first, as SQL databases do, and break ties by the ro
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,25 +97,32 @@ def top_health(health: DataFrame, k: int = 20) -> DataFrame:
     return health_bands(top(scores, [F.desc_nulls_first("health_score"), "repo_id"], k))
 
 
-def most_starred(repositories: DataFrame, k: int) -> DataFrame:
-    """The `k` repositories with the most stars, with their `rank`."""
-    return top(repositories, [F.desc_nulls_first("stars"), "id"], k)
+@dataclass(frozen=True)
+class Leaders:
+    """A short list of repositories with their `rank`, held in memory, and their ids."""
 
+    repositories: DataFrame
+    ids: Sequence[int]
 
-def rows_of_most_starred(children: DataFrame, repositories: DataFrame, k: int) -> DataFrame:
-    """The rows that belong to `most_starred`, found without a shuffle by broadcasting `k` ids."""
-    leaders = most_starred(repositories, k).select(F.col("id").alias("repo_id"))
-    return children.join(F.broadcast(leaders), "repo_id", "left_semi")
+    def rows_of(self, children: DataFrame) -> DataFrame:
+        """The rows that belong to these repositories, by a filter that reaches the files."""
+        return children.where(F.col("repo_id").isin(*self.ids))
 
 
-def top_repositories(
-    repositories: DataFrame, commits: DataFrame, health: DataFrame, k: int = 20
-) -> DataFrame:
-    """The `k` most starred repositories with commit count and health, which may be missing."""
-    leaders = most_starred(repositories, k).withColumn("repo_id", F.col("id"))
-    scores = rows_of_most_starred(health.select("repo_id", "health_score"), repositories, k)
+def most_starred(repositories: DataFrame, k: int) -> Leaders:
+    """The `k` repositories with the most stars, found in one scan."""
+    ranked = top(repositories, [F.desc_nulls_first("stars"), "id"], k)
+    found = ranked.toArrow()
+    in_memory = repositories.sparkSession.createDataFrame(found, ranked.schema)
+    return Leaders(in_memory, found["id"].to_pylist())
+
+
+def top_repositories(leaders: Leaders, commits: DataFrame, health: DataFrame) -> DataFrame:
+    """The `most_starred` repositories with commit count and health, which may be missing."""
+    repositories = leaders.repositories.withColumn("repo_id", F.col("id"))
+    scores = leaders.rows_of(health).select("repo_id", "health_score")
     return (
-        with_row_count(leaders, rows_of_most_starred(commits, repositories, k), "commit_count")
+        with_row_count(repositories, leaders.rows_of(commits), "commit_count")
         .join(scores, "repo_id", "left")
         .select(
             "rank",

@@ -13,8 +13,10 @@ from forgesight.functions.json_values import Key, Kind, has_key, is_object, read
 from forgesight.functions.times import parse_api_time
 from forgesight.operators.pages import (
     FETCH_KEY,
+    LISTS,
     PAGE_LIMITS,
     REPOSITORY,
+    PageLimits,
     explode_items,
     gather_fetches,
     is_allowed_page,
@@ -95,7 +97,8 @@ def parse_records(responses: DataFrame, entities: Iterable[str]) -> DataFrame:
 def list_records(fetches: DataFrame, entity: str) -> DataFrame:
     """One row per `item` of a list in `parse_records`, with its fetch's `repo_id` if it has one."""
     repo_id = F.when(F.col("repository.problem").isNull(), F.col("repository.id"))
-    items = explode_items(fetches, list_pages(entity), repo_id.alias("repo_id"))
+    pages = list_pages(entity, PageLimits.of(fetches))
+    items = explode_items(fetches, pages, repo_id.alias("repo_id"))
     return items.where(F.col("item").isNotNull())
 
 
@@ -148,7 +151,7 @@ def time_field_profile(responses: DataFrame) -> DataFrame:
         return read_body(entity, read)
 
     contents = {entity: time_texts(entity) for entity in dict(fields)}
-    listed = [F.flatten(list_pages(entity)) for entity in contents if entity in PAGE_LIMITS]
+    listed = [F.flatten(list_pages(entity, PAGE_LIMITS)) for entity in contents if entity in LISTS]
     values = (
         _gather(responses, contents)
         .select(F.explode(F.concat(F.array(REPOSITORY), *listed)).alias("texts"))

@@ -5,13 +5,15 @@ paged lists. A list is read from page 1 until a page is missing, empty or not a
 page limit is reached.
 
 Bodies are parsed where they are scanned, so only the wanted fields are shuffled. A fetch then
-becomes one row with a column per allowed page. That row holds at most 15 responses, copies of a
-response collapse before the shuffle, and everything else about a fetch is decided without a join.
+becomes one row with a column per allowed page. That row holds a bounded number of responses (15
+by default), copies of a response collapse before the shuffle, and everything else about a fetch is
+decided without a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +29,42 @@ from forgesight.session import spread
 FETCH_KEY = ["full_name", "fetched_at"]
 REPOSITORY = "repository"
 
-# For each list: the last page that is read, and the key that identifies an item.
-PAGE_LIMITS = {"contributors": 5, "commits": 3, "pulls": 3, "issues": 3}
+# For each list, the key that identifies an item.
 ITEM_KEYS = {"contributors": "login", "commits": "sha", "pulls": "id", "issues": "id"}
+LISTS = tuple(ITEM_KEYS)
 
 ItemReader = Callable[[Column], Column]
 
 
-def is_allowed_page(entity: str) -> Column:
+class PageLimits(NamedTuple):
+    """The last page of each list that is read."""
+
+    contributors: int = 5
+    commits: int = 3
+    pulls: int = 3
+    issues: int = 3
+
+    @classmethod
+    def of(cls, fetches: DataFrame) -> PageLimits:
+        """The limits with which rows of `gather_fetches` were made."""
+        entities = [name.rpartition("_")[0] for name in fetches.columns]
+        return cls(*map(entities.count, cls._fields))
+
+    def columns(self, entity: str) -> list[str]:
+        """The columns of `gather_fetches` that hold an entity's pages."""
+        if entity == REPOSITORY:
+            return [REPOSITORY]
+        if getattr(self, entity) < 1:
+            raise ValueError(f"at least one page of {entity} must be read")
+        return [f"{entity}_{page}" for page in range(1, getattr(self, entity) + 1)]
+
+
+PAGE_LIMITS = PageLimits()
+
+
+def is_allowed_page(entity: str, limits: PageLimits = PAGE_LIMITS) -> Column:
     """Whether a response is a page of `entity` within its page limit."""
-    return (F.col("entity") == entity) & F.col("page").between(1, PAGE_LIMITS.get(entity, 1))
+    return (F.col("entity") == entity) & F.col("page").between(1, len(limits.columns(entity)))
 
 
 def read_body(entity: str, reader: ItemReader) -> Column:
@@ -49,7 +77,9 @@ def read_body(entity: str, reader: ItemReader) -> Column:
     return parse(F.col("body"), reader)
 
 
-def gather_fetches(responses: DataFrame, contents: Mapping[str, Column]) -> DataFrame:
+def gather_fetches(
+    responses: DataFrame, contents: Mapping[str, Column], limits: PageLimits = PAGE_LIMITS
+) -> DataFrame:
     """One row per fetch with the `contents` of its responses, given per entity as by `read_body`.
 
     Column `repository` holds the content of the repository object, and columns such as `commits_2`
@@ -58,8 +88,8 @@ def gather_fetches(responses: DataFrame, contents: Mapping[str, Column]) -> Data
     by_entity, slots = [], []
     for entity, content in contents.items():
         wrapped = content if entity == REPOSITORY else F.struct(content.alias("items"))
-        by_entity.append(F.when(is_allowed_page(entity), wrapped).alias(entity))
-        for page, name in enumerate(_page_columns(entity), start=1):
+        by_entity.append(F.when(is_allowed_page(entity, limits), wrapped).alias(entity))
+        for page, name in enumerate(limits.columns(entity), start=1):
             slots.append(F.when(F.col("page") == page, F.col(entity)).alias(name))
     parsed = spread(responses).select(*FETCH_KEY, "page", *by_entity)
     return combine_fetches(parsed.select(*FETCH_KEY, *slots))
@@ -71,27 +101,27 @@ def combine_fetches(parts: DataFrame) -> DataFrame:
     return parts.groupBy(FETCH_KEY).agg(*[F.max(name).alias(name) for name in slots])
 
 
-def pages_read(entity: str) -> Column:
+def pages_read(entity: str, limits: PageLimits) -> Column:
     """How many pages of a list hold items before the list ends."""
-    ends = [F.when(~_has_items(name), index) for index, name in enumerate(_page_columns(entity))]
-    return F.coalesce(*ends, F.lit(PAGE_LIMITS[entity]))
+    ends = [F.when(~_has_items(name), index) for index, name in enumerate(limits.columns(entity))]
+    return F.coalesce(*ends, F.lit(len(ends)))
 
 
-def stop_reason(entity: str) -> Column:
+def stop_reason(entity: str, limits: PageLimits) -> Column:
     """Why a list ends: 'missing_page', 'bad_page', 'end' for an empty page, or 'page_limit'."""
     reasons = [
         F.when(F.col(name).isNull(), "missing_page")
         .when(F.col(f"{name}.items").isNull(), "bad_page")
         .when(~_has_items(name), "end")
-        for name in _page_columns(entity)
+        for name in limits.columns(entity)
     ]
     return F.coalesce(*reasons, F.lit("page_limit"))
 
 
-def list_pages(entity: str) -> Column:
+def list_pages(entity: str, limits: PageLimits) -> Column:
     """The pages of a list that are read, each as an array of items."""
-    pages = F.array(*[f"{name}.items" for name in _page_columns(entity)])
-    return F.slice(pages, 1, pages_read(entity))
+    pages = F.array(*[f"{name}.items" for name in limits.columns(entity)])
+    return F.slice(pages, 1, pages_read(entity, limits))
 
 
 def explode_items(lists: DataFrame, pages: Column, *kept: Column | str) -> DataFrame:
@@ -104,7 +134,7 @@ def explode_items(lists: DataFrame, pages: Column, *kept: Column | str) -> DataF
     )
 
 
-def read_api_pages(responses: DataFrame) -> DataFrame:
+def read_api_pages(responses: DataFrame, limits: PageLimits = PAGE_LIMITS) -> DataFrame:
     """Every list element that is read, unvalidated, as JSON text with its identifying key."""
 
     def items(key: str) -> Column:
@@ -114,33 +144,28 @@ def read_api_pages(responses: DataFrame) -> DataFrame:
         return parse_array_with_text(F.col("body"), read)
 
     fetches = gather_fetches(
-        responses.where(F.col("entity").isin(*PAGE_LIMITS)),
+        responses.where(F.col("entity").isin(*LISTS)),
         {entity: items(key) for entity, key in ITEM_KEYS.items()},
+        limits,
     )
-    lists = _per_list(fetches, lambda entity: [list_pages(entity).alias("pages")])
+    lists = _per_list(fetches, lambda entity: [list_pages(entity, limits).alias("pages")])
     return explode_items(lists, F.col("pages"), "entity").select(
         *FETCH_KEY, "entity", "page", "pos", "item.*"
     )
 
 
-def collection_coverage(responses: DataFrame) -> DataFrame:
+def collection_coverage(responses: DataFrame, limits: PageLimits = PAGE_LIMITS) -> DataFrame:
     """For every fetch and list: why it ended, and how many pages and items were read."""
 
     def figures(entity: str) -> list[Column]:
         return [
-            stop_reason(entity).alias("stop_reason"),
-            pages_read(entity).alias("pages_read"),
-            F.array_size(F.flatten(list_pages(entity))).cast("long").alias("item_count"),
+            stop_reason(entity, limits).alias("stop_reason"),
+            pages_read(entity, limits).alias("pages_read"),
+            F.array_size(F.flatten(list_pages(entity, limits))).cast("long").alias("item_count"),
         ]
 
-    placeholders = {entity: read_body(entity, lambda value: F.lit(True)) for entity in PAGE_LIMITS}
-    return _per_list(gather_fetches(responses, placeholders), figures)
-
-
-def _page_columns(entity: str) -> list[str]:
-    if entity == REPOSITORY:
-        return [REPOSITORY]
-    return [f"{entity}_{page}" for page in range(1, PAGE_LIMITS[entity] + 1)]
+    placeholders = {entity: read_body(entity, lambda value: F.lit(True)) for entity in LISTS}
+    return _per_list(gather_fetches(responses, placeholders, limits), figures)
 
 
 def _has_items(page_column: str) -> Column:
@@ -148,5 +173,5 @@ def _has_items(page_column: str) -> Column:
 
 
 def _per_list(fetches: DataFrame, values: Callable[[str], list[Column]]) -> DataFrame:
-    lists = [F.struct(F.lit(entity).alias("entity"), *values(entity)) for entity in PAGE_LIMITS]
+    lists = [F.struct(F.lit(entity).alias("entity"), *values(entity)) for entity in LISTS]
     return fetches.select(*FETCH_KEY, F.inline(F.array(*lists)))

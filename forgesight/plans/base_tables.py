@@ -43,23 +43,20 @@ def adopt_base_tables(
 ) -> None:
     """Like `create_base_tables`, but use the folder's Parquet files where they lie.
 
-    This takes seconds at any size. The store never changes the files, and they must stay in place.
+    The store never changes those tables, and nothing else may. The first merge into one of them
+    copies it into the store, in partitions.
     """
     with store.transaction() as transaction:
-        for name, scan in read_base_tables(folder, _missing(transaction, names)).items():
-            transaction.adopt(name, scan)
+        missing = _missing(transaction, names)
+        run_concurrently(store.spark, [partial(folder.verify, name) for name in missing])
+        for name in missing:
+            transaction.adopt(name, BASE_TABLES[name], folder.locate(name))
 
 
 def cluster_tables(store: TableStore, names: Iterable[str] = ALL_BASE_TABLES) -> None:
-    """Rewrite tables in repository order, which does for files what an index does for a database.
-
-    Scans for a few repositories then skip most files, and a merge rewrites few. Ranges continue by
-    `id`, so a hot repository spans many files. Small files left by loads are absorbed. A table
-    without an `id`, such as a stream's output, is ordered by its first two columns instead.
-    """
+    """Rewrite tables into one folder per partition, absorbing the small ones that loads leave."""
     with store.transaction() as transaction:
-        tables = {name: transaction.base.read(name) for name in names}
-        transaction.replace({name: _clustered(rows) for name, rows in tables.items()})
+        transaction.replace({name: transaction.base.read(name).hint("rebalance") for name in names})
 
 
 def column_profile(source: TableSource) -> DataFrame:
@@ -83,9 +80,3 @@ def column_profile(source: TableSource) -> DataFrame:
 
 def _missing(transaction: Transaction, names: Iterable[str]) -> list[str]:
     return [name for name in names if not transaction.base.has(name)]
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    by_repository = [name for name in ("repo_id", "id") if name in rows.columns]
-    order = by_repository if "id" in by_repository else rows.columns[:2]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

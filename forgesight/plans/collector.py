@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.functions.times import instant
-from forgesight.operators.discovery import (
-    PICKS_PER_RUN,
-    discover_repositories,
-    search_repositories,
-)
-from forgesight.operators.pages import FETCH_KEY
+from forgesight.operators import discovery
+from forgesight.operators.pages import FETCH_KEY, PAGE_LIMITS, PageLimits
 from forgesight.operators.validation import ACCEPTED, item_count
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import CheckedFetches, landed_responses, load_responses
+from forgesight.plans.ingest import CheckedFetches, load_responses
 from forgesight.sources import Scratch, TableSource, TableStore
 
 RUN_LOG = "collection_runs"
 NOT_FETCHED = "not_fetched"
 
 
+@dataclass(frozen=True)
+class CollectorSettings:
+    """What a run searches for, how many stale repositories it picks and how far it reads them."""
+
+    languages: Sequence[str] = discovery.SEARCH_LANGUAGES
+    min_stars: int = discovery.MIN_STARS
+    hits_per_search: int = discovery.HITS_PER_SEARCH
+    fresh_for: timedelta = discovery.FRESH_FOR
+    limit: int = discovery.PICKS_PER_RUN
+    pages: PageLimits = PAGE_LIMITS
+
+
 def run_collection(
-    landing: TableSource, store: TableStore, as_of: datetime, limit: int = PICKS_PER_RUN
+    landing: TableSource,
+    store: TableStore,
+    as_of: datetime,
+    settings: CollectorSettings = CollectorSettings(),
 ) -> DataFrame:
-    """Load the first fetch from `as_of` on of up to `limit` popular, stale repositories.
+    """Load the first fetch from `as_of` on of some popular, stale repositories.
 
     Returns one row per pick with its outcome and, if it failed, the reason. The report is published
     together with the tables. A finished run is not repeated, because it would now pick others.
@@ -34,15 +47,25 @@ def run_collection(
     create_base_tables(store)
     if not store.has(RUN_LOG) or _report_of(store, as_of).isEmpty():
         with Scratch(store.spark) as scratch, store.transaction() as transaction:
-            hits = search_repositories(landing.read("repo_catalog"))
-            stored = transaction.base.read("repositories")
-            picks = scratch.save(discover_repositories(hits, stored, as_of, limit))
-            responses = _first_fetches(landed_responses(landing, as_of), picks)
-            report = _report(picks, load_responses(transaction, responses, scratch))
+            catalog, stored = landing.read("repo_catalog"), transaction.base.read("repositories")
+            picks = scratch.save(_picks(catalog, stored, as_of, settings))
+            responses = landing.read("api_responses").where(F.col("fetched_at") >= instant(as_of))
+            responses = _first_fetches(responses, picks)
+            checked = load_responses(transaction, responses, scratch, limits=settings.pages)
+            report = _report(picks, checked, settings.pages)
             transaction.append(RUN_LOG, report.withColumn("run_at", instant(as_of)))
     return _report_of(store, as_of)
 
 
+def _picks(
+    catalog: DataFrame, stored: DataFrame, as_of: datetime, settings: CollectorSettings
+) -> DataFrame:
+    hits = discovery.search_repositories(
+        catalog, settings.languages, settings.min_stars, settings.hits_per_search
+    )
+    return discovery.discover_repositories(hits, stored, as_of, settings.limit, settings.fresh_for)
+
+
 def _first_fetches(responses: DataFrame, picks: DataFrame) -> DataFrame:
     """The responses of each pick's first fetch. Both broadcasts hold at most a row per pick."""
     first = (
@@ -53,8 +76,8 @@ def _first_fetches(responses: DataFrame, picks: DataFrame) -> DataFrame:
     return responses.join(F.broadcast(first), FETCH_KEY, "left_semi")
 
 
-def _report(picks: DataFrame, checked: CheckedFetches) -> DataFrame:
-    sizes = checked.fetches.select("full_name", item_count().alias("item_count"))
+def _report(picks: DataFrame, checked: CheckedFetches, limits: PageLimits) -> DataFrame:
+    sizes = checked.fetches.select("full_name", item_count(limits).alias("item_count"))
     loaded = F.col("outcome") == ACCEPTED
     return (
         picks.join(checked.outcomes, "full_name", "left")

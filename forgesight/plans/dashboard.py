@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.operators import leaderboards, summaries, trends
 from forgesight.operators.joins import union_all
 from forgesight.schemas import SUMMARY_TABLES, empty_table
-from forgesight.sources import TableSource, TableStore
+from forgesight.sources import TableSource
+from forgesight.sources.files import escape_glob
+from forgesight.sources.publish import FORMAT_OPTIONS, publish_folders
 
 # Each exported feed's key, and the figure that stands for a row in listings.
 FEED_FIGURES = {
@@ -37,9 +41,8 @@ def serve_top_health(source: TableSource, k: int = 20) -> DataFrame:
 def serve_top_repositories(source: TableSource, k: int = 20) -> DataFrame:
     """The most starred repositories, with null health until the health table exists."""
     tables = source.snapshot()
-    return leaderboards.top_repositories(
-        tables.read("repositories"), tables.read("commits"), _stored_health(tables), k
-    )
+    leaders = leaderboards.most_starred(tables.read("repositories"), k)
+    return leaderboards.top_repositories(leaders, tables.read("commits"), _stored_health(tables))
 
 
 class LiveFeeds:
@@ -70,36 +73,36 @@ class LiveFeeds:
 
     def top_repositories(self, k: int = 20) -> DataFrame:
         """The most starred repositories. Health is computed for these alone."""
-        repositories = self._read("repositories")
-        pulls, issues = (
-            leaderboards.rows_of_most_starred(self._read(name), repositories, k)
-            for name in ("pull_requests", "issues")
-        )
-        leaders = leaderboards.most_starred(repositories, k)
-        health = summaries.repo_health_scores(leaders, pulls, issues)
-        return leaderboards.top_repositories(repositories, self._read("commits"), health, k)
+        leaders = leaderboards.most_starred(self._read("repositories"), k)
+        pulls, issues = (leaders.rows_of(self._read(name)) for name in ("pull_requests", "issues"))
+        health = summaries.repo_health_scores(leaders.repositories, pulls, issues)
+        return leaderboards.top_repositories(leaders, self._read("commits"), health)
 
     def commit_trend(self) -> DataFrame:
         """Commits per day and language."""
         return trends.commit_trend(self._read("commits"), self._read("repositories"))
 
 
-def export_dashboard(source: TableSource, output_dir: str) -> TableStore:
-    """Write each of the `LiveFeeds` as a folder of JSON Lines that keep their null fields.
+def export_dashboard(source: TableSource, output_dir: str) -> dict[str, DataFrame]:
+    """Write each of the `LiveFeeds` to `<output_dir>/<feed>`, as JSON Lines with null fields kept.
 
-    The six feeds replace the earlier export in one step. The returned store reads them back.
+    They replace the earlier export once all six are computed. Returns them as read back.
     """
-    feeds = LiveFeeds(source)
-    export = TableStore(source.spark, output_dir, "json")
-    export.replace({name: getattr(feeds, name)() for name in FEED_FIGURES})
-    return export
+    live = LiveFeeds(source)
+    feeds = {name: getattr(live, name)() for name in FEED_FIGURES}
+    publish_folders(source.spark, output_dir, feeds, "json")
+    return {
+        name: source.spark.read.load(
+            escape_glob(f"{output_dir}/{name}"), "json", rows.schema, **FORMAT_OPTIONS["json"]
+        )
+        for name, rows in feeds.items()
+    }
 
 
-def export_listing(export: TableStore) -> DataFrame:
+def export_listing(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Every exported object as (feed, period, row_key, value). Only the trend has a period."""
-    feeds = export.snapshot()
     listing = union_all(
-        feeds.read(name).select(
+        feeds[name].select(
             F.lit(name).alias("feed"),
             F.col(key).cast("string").alias("row_key"),
             F.col(figure).cast("double").alias("value"),

@@ -13,28 +13,30 @@ from forgesight.functions.times import in_utc
 from forgesight.ml.features import training_set
 from forgesight.ml.registry import ModelNotFoundError, load_model
 from forgesight.ml.scoring import PREDICTED, score_repositories
+from forgesight.operators.pages import PAGE_LIMITS, PageLimits
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import landed_responses, load_responses
+from forgesight.plans.ingest import load_responses, unloaded_responses
 from forgesight.plans.predictions import PREDICTIONS
 from forgesight.plans.refresh import refresh_within
 from forgesight.plans.training import read_features, train_within
-from forgesight.sources import Scratch, TableSource, TableStore, Transaction
+from forgesight.sources import Scratch, TableFolder, TableStore, Transaction
 
 _log = logging.getLogger(__name__)
 
 
 def run_nightly_cycle(
-    landing: TableSource, store: TableStore, as_of: datetime, since: datetime | None = None
+    landing: TableFolder, store: TableStore, as_of: datetime, limits: PageLimits = PAGE_LIMITS
 ) -> DataFrame:
     """Run the four stages for `as_of`, and return each repository's figures afterwards.
 
     A stage's output is published together with a mark that it is done. Running the cycle again
-    after a stop therefore carries on with the first unfinished stage. Fetches before `since` are
-    not loaded.
+    after a stop therefore carries on with the first unfinished stage. Only the fetches that
+    have landed since the last load are parsed.
     """
 
     def load(transaction: Transaction, scratch: Scratch) -> None:
-        load_responses(transaction, landed_responses(landing, since), scratch)
+        responses = unloaded_responses(landing, transaction, scratch)
+        load_responses(transaction, responses, scratch, limits=limits)
 
     def summarise(transaction: Transaction, scratch: Scratch) -> None:
         refresh_within(transaction, as_of, scratch)

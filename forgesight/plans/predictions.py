@@ -15,6 +15,7 @@ from forgesight.sources import Scratch, TableSource, TableStore, Transaction
 
 PREDICTIONS = "repo_predictions"
 ANSWERS = "prediction_answers"
+MAX_LISTED_IDS = 200
 
 
 def score_repositories(source: TableSource, store: TableStore) -> DataFrame:
@@ -39,8 +40,13 @@ def answer_within(transaction: Transaction, requests: DataFrame, model: Transfor
 
 
 def predict_repositories(lookups: DataFrame, source: TableSource, store: TableStore) -> DataFrame:
-    """The expected stars and change for each request that names a repository by id."""
-    return scoring.answer_lookups(load_model(store), lookups, read_features(source))
+    """The expected stars and change for each request that names a repository by id.
+
+    For a few repositories only their rows are read. For more, all are counted in one pass.
+    """
+    ids = [row.repo_id for row in lookups.select("repo_id").distinct().take(MAX_LISTED_IDS + 1)]
+    features = read_features(source, ids if len(ids) <= MAX_LISTED_IDS else None)
+    return scoring.answer_lookups(load_model(store), lookups, features)
 
 
 def repositories_to_watch(source: TableSource, store: TableStore) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -20,9 +21,15 @@ from forgesight.sources import Scratch, TableSource, TableStore, Transaction
 _log = logging.getLogger(__name__)
 
 
-def read_features(source: TableSource) -> DataFrame:
-    """`repo_features` of the source's base tables."""
-    return repo_features(*map(source.snapshot().read, ("repositories", "contributors", "commits")))
+def read_features(source: TableSource, ids: Sequence[int] | None = None) -> DataFrame:
+    """`repo_features` of the source's base tables. A list of `ids` is pushed into every scan."""
+    tables = source.snapshot()
+
+    def read(name: str, key: str = "repo_id") -> DataFrame:
+        rows = tables.read(name)
+        return rows if ids is None else rows.where(F.col(key).isin(*ids))
+
+    return repo_features(read("repositories", "id"), read("contributors"), read("commits"))
 
 
 def train_growth_model(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgesight.operators import discovery, normalize, pages, quality
 from forgesight.operators.merge import MERGE_RULES, highest_id
-from forgesight.plans import base_tables, collector, ingest
+from forgesight.plans import base_tables, collector, ingest, ticket_history
 from forgesight.queries.inputs import AS_OF, empty_store, named_tables, store_of, table
 from forgesight.sources import Scratch, TableFolder
 
@@ -130,6 +130,12 @@ def collector_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return collector.run_collection(folder, store_of(folder), as_of).drop("reason")
 
 
+def ticket_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which an issue or pull request was seen, from when to when, as published."""
+    folder, output = TableFolder(spark, data_dir), TableFolder(spark, Scratch(spark).new_path())
+    return ticket_history.publish_ticket_history(folder, folder, output)
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "api_responses")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgesight.ml import features, metrics, observed, registry, scoring, segments
+from forgesight.ml import drift, features, metrics, observed, registry, scoring, segments
 from forgesight.plans import predictions, training
 from forgesight.queries.inputs import empty_store, table, trained_store
 from forgesight.sources import Scratch, TableFolder
@@ -84,6 +84,12 @@ def score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.score_prediction_requests(requests, store).drop("requested_at", "reason")
 
 
+def prediction_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how far the features in the requests lie from those of the training set."""
+    requests = table(spark, data_dir, "predict_requests")
+    return drift.request_drift(requests, training_set(spark, data_dir), Scratch(spark))
+
+
 def observed_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll with the stars that were really seen thirty days later."""
     polls = table(spark, data_dir, "repo_observations")

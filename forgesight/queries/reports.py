@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgesight.operators import history, identities, network, reports, sketches
+from forgesight.operators import history, identities, network, reports, sketches, technologies
 from forgesight.plans.base_tables import ALL_BASE_TABLES
 from forgesight.queries.inputs import AS_OF, table, tables
 from forgesight.sources import Scratch
@@ -18,6 +18,12 @@ def language_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.language_star_growth(*inputs)
 
 
+def technology_trends(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each language month by month, with the most used, fastest growing and most active marked."""
+    inputs = tables(spark, data_dir, "repositories", "commits")
+    return technologies.technology_trends(*inputs, as_of)
+
+
 def trending_repositories(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten repositories per language that gained the most stars in thirty days."""
     inputs = tables(spark, data_dir, "repo_observations", "repositories")

@@ -221,3 +221,29 @@ FROM (
 )
 JOIN repositories ON id = repo_id WHERE span IS NOT NULL GROUP BY ALL
 """
+
+TECHNOLOGY_TRENDS = """
+WITH taken AS (
+    SELECT id, language, date_trunc('month', created_at)::DATE AS born FROM repositories
+    WHERE language IS NOT NULL AND created_at < '2024-02-01'
+), calendar AS (
+    SELECT language,
+        unnest(generate_series(min(born), DATE '2024-01-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM taken GROUP BY language
+), counted AS (
+    SELECT month, language, count(*) FILTER (born = month) AS new_repos, count(*) AS repo_count
+    FROM calendar JOIN taken USING (language) WHERE born <= month GROUP BY ALL
+), activity AS (
+    SELECT date_trunc('month', commit_date)::DATE AS month, language, count(*) AS n
+    FROM commits JOIN taken ON taken.id = repo_id GROUP BY ALL
+), figures AS (
+    SELECT counted.*, 100 * new_repos / nullif(repo_count - new_repos, 0) AS growth_pct,
+        coalesce(n, 0) AS commit_count
+    FROM counted LEFT JOIN activity USING (month, language)
+)
+SELECT *, repo_count = max(repo_count) OVER rivals AS is_most_used,
+    coalesce(growth_pct > 0 AND growth_pct = max(growth_pct) OVER rivals, false)
+        AS is_fastest_growing,
+    commit_count > 0 AND commit_count = max(commit_count) OVER rivals AS is_most_active
+FROM figures WINDOW rivals AS (PARTITION BY month)
+"""

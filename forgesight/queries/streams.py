@@ -24,9 +24,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_commit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per day and language, including those that the landed pages add."""
     folder, store = TableFolder(spark, data_dir), empty_store(spark)
-    commit_trend.stream_commit_trend(
-        folder.stream("api_responses"), folder.read("commits"), folder.read("repositories"), store
-    ).awaitTermination()
+    responses = folder.stream("api_responses")
+    commit_trend.stream_commit_trend(responses, folder, store).awaitTermination()
     return store.read(commit_trend.TREND)
 
 
@@ -36,7 +35,6 @@ def stream_commit_trend_with_lateness(spark: SparkSession, data_dir: str) -> Dat
     output_dir = scratch.new_path()
     commit_trend.stream_final_commit_trend(
         folder.stream("api_responses"),
-        folder.read("api_responses"),
         folder.read("repositories"),
         output_dir,
         checkpoint=scratch.new_path(),

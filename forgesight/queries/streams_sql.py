@@ -22,7 +22,7 @@ FROM (
 
 COMMIT_SIGHTINGS = f"""
 WITH records AS MATERIALIZED (
-    SELECT items.*, id AS repo_id FROM ({PAGE_ITEMS}) items JOIN repositories USING (full_name)
+    SELECT items.*, id AS repo_id FROM ({PAGE_ITEMS}) items LEFT JOIN repositories USING (full_name)
     WHERE page BETWEEN 1 AND 3
 )
 FROM ({COMMIT_RECORDS}) WHERE ok
@@ -34,6 +34,7 @@ FROM (
     SELECT repo_id, commit_date FROM commits
     UNION ALL
     SELECT repo_id, commit_date FROM ({COMMIT_SIGHTINGS}) ANTI JOIN commits USING (sha)
+    WHERE repo_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY sha ORDER BY fetched_at, full_name, page, pos) = 1
 )
 JOIN repositories ON id = repo_id WHERE commit_date IS NOT NULL GROUP BY ALL
@@ -46,9 +47,11 @@ WITH in_time AS (
 ), once_each AS (
     FROM in_time
     QUALIFY row_number() OVER (PARTITION BY period, sha ORDER BY fetched_at, full_name) = 1
+), clock AS (
+    SELECT commit_date AS time FROM in_time UNION ALL SELECT fetched_at FROM api_responses
 )
 SELECT period, language, count(*) AS commit_count FROM once_each JOIN repositories ON id = repo_id
-WHERE period + INTERVAL 1 DAY <= (SELECT max(commit_date) FROM in_time) - INTERVAL 169 HOUR
+WHERE period + INTERVAL 1 DAY <= (SELECT max(time) FROM clock) - INTERVAL 169 HOUR
 GROUP BY ALL
 """
 

@@ -88,7 +88,21 @@ SUMMARY_TABLES = {
     "repo_health_scores": columns(repo_id=LONG, name=TEXT, health_score=DOUBLE, computed_at=TIME),
 }
 
-SCHEMAS = BASE_TABLES | LANDED_TABLES | SUMMARY_TABLES
+HISTORY_TABLES = {
+    "ticket_state_history": columns(
+        kind=TEXT,
+        id=LONG,
+        version=INT,
+        status=TEXT,
+        closed_at=TIME,
+        merged_at=TIME,
+        valid_from=TIME,
+        valid_to=TIME,
+        reopened=BOOLEAN,
+    ),
+}
+
+SCHEMAS = BASE_TABLES | LANDED_TABLES | SUMMARY_TABLES | HISTORY_TABLES
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -19,6 +19,7 @@ class Directory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
         root = self._path_type(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString().rstrip("/")
@@ -38,11 +39,11 @@ class Directory:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(relative)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def read_text(self, relative: str) -> str:
-        """The whole content of a UTF-8 file."""
+    def read(self, relative: str) -> bytes:
+        """The whole content of a small file."""
         stream = self._fs.open(self._path(relative))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -62,6 +63,15 @@ class Directory:
             raise OSError(f"could not create {self.locate(relative)}")
         return False
 
+    def put(self, source: str, relative: str) -> None:
+        """Move a file here from the same file system, as the new version of any of that name."""
+        hadoop, target = self._spark._jvm.org.apache.hadoop.fs, self._path(relative)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        self._fs.mkdirs(target.getParent())
+        files = hadoop.FileContext.getFileContext(target.toUri(), self._fs.getConf())
+        files.rename(self._path_type(source), target, options)
+
     def _path(self, relative: str) -> JavaObject:
         return self._path_type(self.locate(relative))
 
@@ -78,6 +88,12 @@ class TemporaryDirectory(Directory):
         self._fs.mkdirs(self._created)
         self._fs.deleteOnExit(self._created)
 
+    def __enter__(self) -> TemporaryDirectory:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder that this object created, with all that was written into it."""
         self._fs.delete(self._created, True)

@@ -1,22 +1,19 @@
-"""Plain files that another system wrote, read in batch or as a stream."""
+"""Plain files that other systems write or read too, in batch or as a stream."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgesight.schemas import SCHEMAS, check_schema
 from forgesight.sources.files import Directory, escape_glob
 from forgesight.sources.protocols import MissingTableError
-
-# JSON Lines keep null fields, take zoneless times as UTC and fail on a line that cannot be read.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC", "mode": "FAILFAST"},
-}
+from forgesight.sources.publish import FORMAT_OPTIONS, publish_folders
 
 
 class TableFolder:
-    """A folder with one file or flat subfolder per table, named like `commits.parquet`.
+    """A folder with one file or subfolder per table, named like `commits.parquet`.
 
     With `files_per_batch`, a stream works through a backlog in steps instead of all at once.
     """
@@ -51,7 +48,17 @@ class TableFolder:
 
     def read(self, name: str) -> DataFrame:
         """The table, with its declared columns and types."""
-        return self.spark.read.load(self._path(name), self._format, SCHEMAS[name], **self._options)
+        rows = self.spark.read.load(self._path(name), self._format, SCHEMAS[name], **self._options)
+        return rows.select(SCHEMAS[name].names)
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Compute the given tables, and then publish each in place of its earlier rows."""
+        entries = {self._entry(name): rows for name, rows in tables.items()}
+        publish_folders(self.spark, self._folder.uri, entries, self._format)
+
+    def locate(self, name: str) -> str:
+        """The full address of the table."""
+        return self._folder.locate(self._entry(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -65,4 +72,4 @@ class TableFolder:
         return f"{name}.{self._format}"
 
     def _path(self, name: str) -> str:
-        return escape_glob(self._folder.locate(self._entry(name)))
+        return escape_glob(self.locate(name))

@@ -1,0 +1,42 @@
+"""How the tables that change are divided, so that a change rewrites few of their partitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forgesight.functions.times import utc_day
+from forgesight.session import estimated_bytes
+
+BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 4_096
+
+# Current-state tables, by the column whose hash chooses a row's bucket.
+BUCKETED_BY = {
+    "repositories": "id",
+    "contributors": "repo_id",
+    "commits": "repo_id",
+    "pull_requests": "repo_id",
+    "issues": "repo_id",
+    "live_repo_health": "repo_id",
+    "live_contributor_scores": "username",
+}
+# Histories, by the day that a row belongs to.
+DATED_BY = {
+    "daily_stars": lambda: F.col("period"),
+    "commit_sightings": lambda: utc_day("turn.fetched_at"),
+    "streamed_fetches": lambda: utc_day("fetched_at"),
+}
+
+
+def partitioning(name: str, table: DataFrame) -> Column | None:
+    """A row's partition, or None for a table that is kept in one piece.
+
+    The number of buckets doubles as `table` grows, so a rewritten bucket splits into two.
+    """
+    if name in DATED_BY:
+        return DATED_BY[name]()
+    doublings = (estimated_bytes(table) // BUCKET_BYTES).bit_length() if name in BUCKETED_BY else 0
+    if not doublings:
+        return None
+    return F.pmod(F.xxhash64(BUCKETED_BY[name]), F.lit(min(2**doublings, MAX_BUCKETS)))

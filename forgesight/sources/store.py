@@ -1,34 +1,36 @@
 """Tables in one folder that change together or not at all.
 
-Spark writes every change into a new subfolder. A small manifest, published last, lists the files
+Spark writes every change into new subfolders. A small manifest, published last, names the folders
 that make up each table. Readers therefore never see half of a job, and a job that stops leaves the
 previous version as it was. Files are never changed or removed once written::
 
     <root>/_versions/0000000007.json
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/<write id>/[part=<bucket or day>/]part-*.parquet
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import Any
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgesight.operators.joins import with_keys, without_keys
+from forgesight.operators.joins import union_all, with_keys, without_keys
 from forgesight.schemas import check_schema, empty_table
 from forgesight.session import run_concurrently
 from forgesight.sources.files import Directory, escape_glob
-from forgesight.sources.folder import FORMAT_OPTIONS
+from forgesight.sources.layout import partitioning
 from forgesight.sources.protocols import MissingTableError
 
 _VERSIONS = "_versions"
+_PART = "part"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -37,20 +39,24 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and files. Paths are relative to the store unless they were adopted."""
+    """A table's schema and folders. Paths are relative to the store unless they were adopted."""
 
     schema: StructType
-    files: tuple[str, ...]
+    folders: frozenset[str] = frozenset()
+
+    def with_folders(self, folders: Iterable[str]) -> StoredTable:
+        """The same columns in other folders."""
+        return StoredTable(self.schema, frozenset(folders))
 
 
 class TableStore:
     """A folder of versioned tables. Reads see the latest version."""
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Directory(spark, root)
-        self._format = file_format
-        self._options = FORMAT_OPTIONS[file_format]
+        # Folders never change, so each set of them is listed only once.
+        self.scan = lru_cache(maxsize=32)(self._scan)
         self._last_seen = 0
 
     def has(self, name: str) -> bool:
@@ -80,9 +86,9 @@ class TableStore:
             version = self._latest_version()
         if version == 0:
             return Snapshot(self, 0, {}, {})
-        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
+        manifest = json.loads(self.folder.read(_manifest_name(version)))
         tables = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["files"]))
+            name: StoredTable(StructType.fromJson(table["schema"]), frozenset(table["folders"]))
             for name, table in manifest["tables"].items()
         }
         return Snapshot(self, version, tables, manifest["marks"])
@@ -90,25 +96,33 @@ class TableStore:
     def publish(self, snapshot: Snapshot) -> bool:
         """Make a version visible. False if another job has taken its number."""
         tables = {
-            name: {"schema": table.schema.jsonValue(), "files": table.files}
+            name: {"schema": table.schema.jsonValue(), "folders": sorted(table.folders)}
             for name, table in snapshot.tables.items()
         }
         manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
         return self.folder.create(_manifest_name(snapshot.version), manifest.encode())
 
-    def write_files(self, name: str, rows: DataFrame) -> tuple[str, ...]:
-        """Write rows into a new subfolder, where no reader looks yet."""
-        subfolder = f"{name}/{uuid4().hex}"
-        rows.write.options(**self._options).save(self.folder.locate(subfolder), self._format)
-        return tuple(f"{subfolder}/{file}" for file in self.folder.names(subfolder))
-
-    def read_files(self, schema: StructType, files: Iterable[str]) -> DataFrame:
-        """The rows of some of a table's files."""
-        paths = [file if urlsplit(file).scheme else self.folder.locate(file) for file in files]
-        if not paths:
-            return empty_table(self.spark, schema)
-        literal = sorted(map(escape_glob, paths))
-        return self.spark.read.load(literal, self._format, schema, **self._options)
+    def write(self, name: str, rows: DataFrame, partition: Column | None) -> frozenset[str]:
+        """Write rows into new folders, where no reader looks yet. A large one gets many files."""
+        folder = f"{name}/{uuid4().hex}"
+        if partition is None:
+            rows.write.parquet(self.folder.locate(folder))
+            return frozenset([folder])
+        dealt = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+        dealt.write.partitionBy(_PART).parquet(self.folder.locate(folder))
+        return frozenset(f"{folder}/{part}" for part in self.folder.names(folder))
+
+    def _scan(self, table: StoredTable) -> DataFrame:
+        """An adopted folder is read on its own, since it may be partitioned in its own way."""
+        adopted = set(filter(_is_adopted, table.folders))
+        own = sorted(map(self.folder.locate, table.folders - adopted))
+        scans = [
+            self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
+            for paths in (own, *([path] for path in adopted))
+            if paths
+        ]
+        rows = union_all(scans) if scans else empty_table(self.spark, table.schema)
+        return rows.select(table.schema.names)
 
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so only the first call lists them."""
@@ -146,28 +160,25 @@ class Snapshot:
         check_schema(name, self.table(name).schema)
 
     def table(self, name: str) -> StoredTable:
-        """The table's schema and files."""
+        """The table's schema and folders."""
         if not self.has(name):
             raise MissingTableError(f"{self.store.folder.uri} has no table {name}")
         return self.tables[name]
 
     def read(self, name: str) -> DataFrame:
         """The table, with the schema that was declared when it was written."""
-        table = self.table(name)
-        return self.store.read_files(table.schema, table.files)
+        return self.store.scan(self.table(name))
 
     def find(self, name: str) -> DataFrame | None:
         """The table, or None if no job has written it yet."""
         return self.read(name) if self.has(name) else None
 
     def rewritten_since(self, earlier: Snapshot, name: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files dropped and of the files added. All other rows are unchanged."""
-        schema, after = self.table(name).schema, set(self.table(name).files)
-        before = set(earlier.table(name).files if earlier.has(name) else ())
-        return (
-            self.store.read_files(schema, before - after),
-            self.store.read_files(schema, after - before),
-        )
+        """The rows of the folders dropped and of those added. All other rows are unchanged."""
+        table = self.table(name)
+        before = earlier.tables.get(name, StoredTable(table.schema)).folders
+        dropped, added = map(table.with_folders, (before - table.folders, table.folders - before))
+        return self.store.scan(dropped), self.store.scan(added)
 
 
 class Transaction:
@@ -197,56 +208,57 @@ class Transaction:
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless the table exists."""
         if not self.outcome().has(name):
-            self._tables[name] = StoredTable(schema, ())
+            self._tables[name] = StoredTable(schema)
 
-    def adopt(self, name: str, scan: DataFrame) -> None:
-        """Make the files behind an unfiltered scan a table, where they lie and without a copy."""
-        self._tables[name] = StoredTable(scan.schema, tuple(map(unquote, scan.inputFiles())))
+    def adopt(self, name: str, schema: StructType, address: str) -> None:
+        """Make a Parquet folder a table, where it lies and without a copy. It must not change."""
+        self._tables[name] = StoredTable(schema, frozenset([address]))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or replace whole tables."""
 
-        def write(name: str) -> None:
-            rows = tables[name]
-            self._tables[name] = StoredTable(rows.schema, self._store.write_files(name, rows))
+        def write(name: str, rows: DataFrame) -> None:
+            folders = self._store.write(name, rows, partitioning(name, rows))
+            self._tables[name] = StoredTable(rows.schema, folders)
 
-        run_concurrently(self._store.spark, [partial(write, name) for name in tables])
+        run_concurrently(self._store.spark, [partial(write, *table) for table in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table as one more folder, creating the table if need be."""
         self.create(name, rows.schema)
-        self._exchange(name, (), rows)
+        self._exchange(name, frozenset(), rows, None)
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of `keys` by `change` of their rows.
+        """Replace the partitions that hold any of `keys` by `change` of their rows.
 
         A small batch thus costs a scan of the key columns, not a new copy of the table.
         """
-        table = self.outcome().table(name)
-        touched = self._files_holding(table, keys)
-        self._exchange(name, touched, change(self._store.read_files(table.schema, touched)))
+        table, scan = self.outcome().table(name), self._store.scan
+        touched = table.with_folders(self._folders_holding(table, keys))
+        changed = change(scan(touched))
+        self._exchange(name, touched.folders, changed, partitioning(name, scan(table)))
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that have one of `keys` and add `rows`."""
         self.create(name, rows.schema)
         self.rewrite(name, keys, lambda stored: without_keys(stored, keys).unionByName(rows))
 
-    def _files_holding(self, table: StoredTable, keys: DataFrame) -> Sequence[str]:
-        if len(table.files) <= 1:
-            return table.files
-        located = self._store.read_files(table.schema, table.files).select(
-            *keys.columns, "_metadata.file_name"
-        )
-        # At most one row per file, and the manifest lists every file anyway.
-        hits = with_keys(located, keys).select("file_name").distinct().collect()
-        names = {unquote(hit.file_name) for hit in hits}
-        return [file for file in table.files if file.rpartition("/")[2] in names]
-
-    def _exchange(self, name: str, dropped: Iterable[str], rows: DataFrame) -> None:
+    def _folders_holding(self, table: StoredTable, keys: DataFrame) -> Iterable[str]:
+        if len(table.folders) <= 1:
+            return table.folders
+        parent = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("_folder")
+        located = self._store.scan(table).select(*keys.columns, parent)
+        hits = {row[0] for row in with_keys(located, keys).select("_folder").distinct().collect()}
+        own = {path: path.rpartition("/")[2] for path in table.folders if not _is_adopted(path)}
+        adopted = table.folders - own.keys() if hits - set(own.values()) else set()
+        return adopted | {path for path, name in own.items() if name in hits}
+
+    def _exchange(
+        self, name: str, dropped: frozenset[str], rows: DataFrame, partition: Column | None
+    ) -> None:
         table = self.outcome().table(name)
-        kept = sorted(set(table.files).difference(dropped))
-        added = self._store.write_files(name, rows.to(table.schema.toNullable()))
-        self._tables[name] = StoredTable(table.schema, (*kept, *added))
+        added = self._store.write(name, rows.to(table.schema.toNullable()), partition)
+        self._tables[name] = table.with_folders(table.folders - dropped | added)
 
     def _applied(self, on: Snapshot) -> Snapshot:
         tables, marks = {**on.tables, **self._tables}, {**on.marks, **self._marks}
@@ -262,5 +274,9 @@ class Transaction:
                 return
 
 
+def _is_adopted(folder: str) -> bool:
+    return bool(urlsplit(folder).scheme)
+
+
 def _manifest_name(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"

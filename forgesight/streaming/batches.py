@@ -50,6 +50,10 @@ def start_into_store(
 
 
 def seed_table(store: TableStore, name: str, rows: DataFrame) -> None:
-    """Give a stream's output table its first rows, unless an earlier run has."""
+    """Give a stream's output table its first rows, unless an earlier run has.
+
+    They are computed first, because their size decides how the table is partitioned.
+    """
     if not store.has(name):
-        store.replace({name: rows})
+        with Scratch(store.spark) as scratch:
+            store.replace({name: scratch.save(rows)})

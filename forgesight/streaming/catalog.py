@@ -1,14 +1,13 @@
 """Every streaming job as a function of a landing folder, a store and a trigger interval.
 
-Streams come from the landing folder. The tables that a job holds fixed come from the store, as they
-were when the job first started.
+Streams come from the landing folder, and the tables that they are joined to from the store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from forgesight.sources import Snapshot, TableFolder, TableStore
+from forgesight.sources import TableFolder, TableStore
 from forgesight.streaming import commit_trend, polls, requests, scores
 from forgesight.streaming.batches import progress_folder
 from forgesight.streaming.ingest import stream_ingest
@@ -21,15 +20,13 @@ def _ingest(landing: TableFolder, store: TableStore, every: str | None) -> Strea
 
 
 def _live_trend(landing: TableFolder, store: TableStore, every: str | None) -> StreamingQuery:
-    fixed = map(_at_first_start(store, commit_trend.TREND).read, ("commits", "repositories"))
-    return commit_trend.stream_commit_trend(landing.stream("api_responses"), *fixed, store, every)
+    return commit_trend.stream_commit_trend(landing.stream("api_responses"), store, store, every)
 
 
 def _final_trend(landing: TableFolder, store: TableStore, every: str | None) -> StreamingQuery:
     return commit_trend.stream_final_commit_trend(
         landing.stream("api_responses"),
-        landing.read("api_responses"),
-        _at_first_start(store, FINAL_TREND).read("repositories"),
+        store.read("repositories"),
         store.folder.locate(FINAL_TREND),
         progress_folder(store, FINAL_TREND),
         every=every,
@@ -58,15 +55,6 @@ def _answers(landing: TableFolder, store: TableStore, every: str | None) -> Stre
     return requests.stream_score_requests(landing.stream("predict_requests"), store, every)
 
 
-def _at_first_start(store: TableStore, job: str) -> Snapshot:
-    mark = f"{job}.start_version"
-    with store.transaction() as transaction:
-        if mark not in transaction.base.marks:
-            transaction.base.verify("repositories")
-            transaction.mark(mark, transaction.base.version)
-    return store.snapshot(transaction.outcome().marks[mark])
-
-
 STREAMS = {
     "ingest": _ingest,
     "commit-trend": _live_trend,

@@ -3,40 +3,42 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgesight.functions.times import shifted, utc_day
-from forgesight.operators.joins import hot_keys, salted_join, union_all, unseen, with_keys
+from forgesight.operators.joins import salted_join, union_all, unseen, with_keys
 from forgesight.operators.merge import fetch_order
 from forgesight.operators.normalize import page_records
 from forgesight.operators.trends import commit_trend
-from forgesight.sources import Scratch, TableStore, Transaction
-from forgesight.streaming.batches import paced_writer, seed_table, start_into_store
+from forgesight.sources import Scratch, Snapshot, TableSource, TableStore, Transaction
+from forgesight.streaming.batches import paced_writer, start_into_store
 
 TREND = "live_commit_trend"
 SIGHTINGS = "commit_sightings"
+DROPPED_COMMITS = "dropped_commits"
 FINAL_TREND_SCHEMA = "period date, language string, commit_count bigint"
 LATENESS = timedelta(days=7)
 CLOCK_SKEW = timedelta(hours=1)
+_STORED = ("commits", "repositories")
+_COUNTED_STATE = f"{TREND}.counted_state"
 
 
 def stream_commit_trend(
-    responses: DataFrame,
-    commits: DataFrame,
-    repositories: DataFrame,
-    store: TableStore,
-    every: str | None = None,
+    responses: DataFrame, source: TableSource, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep table `live_commit_trend`: the stored `commits` plus those that the stream adds.
+    """Keep table `live_commit_trend`: the commits of `source` plus those that the stream adds.
 
     A new hash counts where it was first seen in fetch order, and moves if an earlier sighting lands
-    late. No commit is too old. Pass the same `commits` and `repositories` after a restart.
+    late. No commit is too old. If `source` is a store, whatever has been loaded into it meanwhile
+    enters the trend at each start and with each batch. Any other source must not change.
     """
 
     def step(batch: DataFrame, transaction: Transaction, scratch: Scratch) -> None:
+        commits, repositories = _catch_up(transaction, source.snapshot())
         sightings = scratch.save(_first_per_name(_sightings(batch)))
         unstored = scratch.save(unseen(sightings, commits, ["sha"]))
         sighted = scratch.save(_first_in_stored_repository(unstored, repositories))
@@ -48,15 +50,15 @@ def stream_commit_trend(
             )
         )
         transaction.replace_keys(SIGHTINGS, firsts.select("sha"), firsts.drop("old"))
-        transaction.replace({TREND: _recount(transaction.base.read(TREND), firsts)})
+        transaction.replace({TREND: _recount(transaction.outcome().read(TREND), firsts)})
 
-    seed_table(store, TREND, commit_trend(commits, repositories))
+    with store.transaction() as first:
+        _catch_up(first, source.snapshot())
     return start_into_store(responses, store, TREND, step, every)
 
 
 def stream_final_commit_trend(
     responses: DataFrame,
-    landed: DataFrame,
     repositories: DataFrame,
     output_dir: str,
     checkpoint: str,
@@ -65,30 +67,63 @@ def stream_final_commit_trend(
 ) -> StreamingQuery:
     """Append each day's counts to a Parquet folder once, when `lateness` has passed since its end.
 
-    A commit fetched more than `lateness` after its date is dropped, so the state holds only the
-    hashes of the days that are still open. A commit dated after its own fetch is dropped too; it
-    would move the watermark ahead and close those days early. `landed` is a batch view of the
-    responses so far. It only shows which repositories are busy enough to spread over many tasks.
+    Every poll moves the clock. A commit fetched more than `lateness` after its date is dropped, so
+    the state holds only the hashes of the days that are still open. So is one dated after its own
+    fetch, which would close those days early. Each batch reports how many sightings it dropped, and
+    why, as the observed metrics `DROPPED_COMMITS`.
+
+    A hash counts for the repository where it was first seen, if that is among `repositories`. They
+    are joined only to closed days, where even the busiest has a single row.
     """
-    plausible = F.col("commit_date").between(
-        shifted("turn.fetched_at", -lateness), shifted("turn.fetched_at", CLOCK_SKEW)
+    date, fetched_at = F.col("commit_date"), F.col("turn.fetched_at")
+    is_late = date < shifted(fetched_at, -lateness)
+    is_early = date > shifted(fetched_at, CLOCK_SKEW)
+    sightings = _sightings(responses).observe(
+        DROPPED_COMMITS,
+        F.count_if(is_late).alias("too_late"),
+        F.count_if(is_early).alias("in_the_future"),
+        F.count_if(date.isNull()).alias("undated"),
+    )
+    in_time = sightings.where(~is_late & ~is_early).withColumn("counts_until", date)
+    ticks = responses.select(
+        F.col("fetched_at").alias("commit_date"),
+        shifted("fetched_at", -CLOCK_SKEW).alias("counts_until"),
     )
-    delay = f"{int((lateness + CLOCK_SKEW).total_seconds())} seconds"
-    in_time, busy = _sightings(responses).where(plausible), hot_keys(landed, ["full_name"])
+    # Spark would move any filter that does not read the event time ahead of the watermark.
     once_each = (
-        salted_join(in_time, _owners(repositories), "full_name", hot=busy)
-        .withWatermark("commit_date", delay)
+        union_all([in_time, ticks])
+        .withWatermark("commit_date", f"{int((lateness + CLOCK_SKEW).total_seconds())} seconds")
+        .where(date <= F.col("counts_until"))
         .groupBy(F.window("commit_date", "1 day"), "sha")
-        .agg(F.min_by("language", F.struct("turn", "repo_id")).alias("language"))
+        .agg(F.min_by("full_name", "turn").alias("full_name"))
     )
     days = (
-        once_each.groupBy("window", "language")
-        .agg(F.count("*").alias("commit_count"))
+        once_each.groupBy("window", "full_name")
+        .count()
+        .join(_owners(repositories), "full_name")
+        .groupBy("window", "language")
+        .agg(F.sum("count").alias("commit_count"))
         .select(utc_day("window.start").alias("period"), "language", "commit_count")
     )
     return paced_writer(days, checkpoint, every).start(output_dir, "parquet", "append")
 
 
+def _catch_up(transaction: Transaction, tables: TableSource) -> list[DataFrame]:
+    """The stored commits and repositories. The trend is counted anew if they have changed."""
+    commits, repositories = map(tables.read, _STORED)
+    is_versioned = isinstance(tables, Snapshot)
+    folders = [sorted(tables.table(name).folders) for name in _STORED if is_versioned]
+    state = sha256(repr(folders).encode()).hexdigest()
+    if transaction.base.marks.get(_COUNTED_STATE) != state:
+        trend = commit_trend(commits, repositories)
+        if transaction.base.has(SIGHTINGS):
+            unstored = unseen(transaction.base.read(SIGHTINGS), commits, ["sha"])
+            trend = _summed(trend, _signed(unstored, 1))
+        transaction.replace({TREND: trend})
+        transaction.mark(_COUNTED_STATE, state)
+    return [commits, repositories]
+
+
 def _sightings(responses: DataFrame) -> DataFrame:
     return page_records(responses, "commits").select(
         "full_name", "item.sha", "item.commit_date", fetch_order().alias("turn")
@@ -118,10 +153,16 @@ def _first_in_stored_repository(per_name: DataFrame, repositories: DataFrame) ->
 
 def _recount(trend: DataFrame, firsts: DataFrame) -> DataFrame:
     """The trend with each new first sighting counted, in place of any `old` one."""
-    gained = firsts.select("period", "language", F.lit(1).alias("commit_count"))
-    lost = firsts.select("old.period", "old.language", F.lit(-1).alias("commit_count"))
+    return _summed(trend, _signed(firsts, 1), _signed(firsts.select("old.*"), -1))
+
+
+def _signed(sightings: DataFrame, sign: int) -> DataFrame:
+    return sightings.select("period", "language", F.lit(sign).alias("commit_count"))
+
+
+def _summed(*counts: DataFrame) -> DataFrame:
     return (
-        union_all([trend, gained, lost])
+        union_all(counts)
         .where(F.col("period").isNotNull())
         .groupBy("period", "language")
         .agg(F.sum("commit_count").alias("commit_count"))

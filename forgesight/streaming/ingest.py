@@ -4,7 +4,8 @@ The tables must not depend on how responses are split into batches. A batch that
 all earlier ones is simply merged. But a late page can spoil a fetch that was loaded, and a late
 fetch can take a name or a commit from one that came after it. So the stream keeps every fetch in
 parsed form, and the store keeps the tables as they were when the stream began. A batch with late
-rows works out which keys it affects and derives just those rows again.
+rows works out which keys it affects, and derives just those rows again from the fetches that
+mention them. Responses that were merely delivered again are dropped first.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgesight.operators import merge
-from forgesight.operators.joins import unseen, with_keys
+from forgesight.operators.joins import union_all, unseen, with_keys
 from forgesight.operators.merge import MERGE_RULES, MergeRule
 from forgesight.operators.pages import FETCH_KEY, combine_fetches
-from forgesight.operators.validation import (
-    NAME_TAKEN,
-    decide_outcomes,
-    parse_fetches,
-    with_problem,
-)
+from forgesight.operators.validation import NAME_TAKEN, parse_fetches, with_problem
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.ingest import QUARANTINE, CheckedFetches, apply_fetches
+from forgesight.plans.ingest import (
+    QUARANTINE,
+    CheckedFetches,
+    apply_fetches,
+    check_fetches,
+    of_fetches,
+)
 from forgesight.session import run_concurrently
 from forgesight.sources import Scratch, Snapshot, TableStore, Transaction
 from forgesight.streaming.batches import start_into_store
@@ -58,36 +60,37 @@ def _apply_batch(responses: DataFrame, transaction: Transaction, scratch: Scratc
     loaded_until = current.marks.get(_LOADED_UNTIL, earliest - 1)
     if earliest > loaded_until:
         transaction.append(FETCH_LOG, arrived)
-        apply_fetches(transaction, _check(arrived, current, scratch), scratch)
+        checked = check_fetches(arrived, current.read("repositories"), scratch)
+        apply_fetches(transaction, checked, scratch)
     else:
         _revise(transaction, current.store.snapshot(start_version), arrived, scratch)
     transaction.mark(_START_VERSION, start_version)
     transaction.mark(_LOADED_UNTIL, max(latest, loaded_until))
 
 
-def _check(fetches: DataFrame, tables: Snapshot, scratch: Scratch) -> CheckedFetches:
-    outcomes = decide_outcomes(fetches, tables.read("repositories"), scratch)
-    return CheckedFetches(fetches, scratch.save(outcomes))
-
-
 def _revise(
     transaction: Transaction, start: Snapshot, arrived: DataFrame, scratch: Scratch
 ) -> None:
     """Add a batch to the log, and correct all that follows from the fetches that it affects."""
-    touched = arrived.select(FETCH_KEY)
-    parts = with_keys(transaction.base.read(FETCH_LOG), touched).unionByName(arrived)
-    completed = with_problem(combine_fetches(parts.drop("problem")))
-    transaction.replace_keys(FETCH_LOG, touched, completed)
-
-    checked = _check(transaction.outcome().read(FETCH_LOG), start, scratch)
-    overturned = _overturned(checked.outcomes, transaction.base.read(QUARANTINE))
-    affected = scratch.save(with_keys(checked.fetches, touched.union(overturned)))
-    affected_keys = affected.select(FETCH_KEY)
-
-    steps = [
-        partial(_derive_again, transaction, start, checked, affected, scratch, rule)
-        for rule in MERGE_RULES.values()
-    ]
+    logged = scratch.save(of_fetches(transaction.base.read(FETCH_LOG), arrived))
+    completed = with_problem(combine_fetches(logged.unionByName(arrived).drop("problem")))
+    changed = scratch.save(completed.subtract(logged))
+    if changed.isEmpty():
+        return
+    transaction.replace_keys(FETCH_LOG, changed.select(FETCH_KEY), changed)
+
+    log = transaction.outcome().read(FETCH_LOG)
+    outcomes = check_fetches(log, start.read("repositories"), scratch).outcomes
+    overturned = _overturned(outcomes, transaction.base.read(QUARANTINE))
+    affected_keys = scratch.save(changed.select(FETCH_KEY).union(overturned))
+    affected = scratch.save(of_fetches(log, affected_keys))
+    rules = MERGE_RULES.values()
+    keys = dict(zip(rules, scratch.save_all(_open_keys(affected, start, rule) for rule in rules)))
+    mentioning = union_all(merge.fetches_mentioning(log, keys[rule], rule) for rule in rules)
+    relevant = scratch.save(of_fetches(log, scratch.save(mentioning.distinct())))
+    checked = CheckedFetches(relevant, outcomes)
+
+    steps = [partial(_derive_again, transaction, start, checked, *each) for each in keys.items()]
     rejected = with_keys(checked.rejected, affected_keys)
     steps.append(partial(transaction.replace_keys, QUARANTINE, affected_keys, rejected))
     run_concurrently(scratch.spark, steps)
@@ -101,25 +104,27 @@ def _overturned(outcomes: DataFrame, quarantined: DataFrame) -> DataFrame:
     return compared.where(refused != F.col("was_refused").isNotNull()).select(FETCH_KEY)
 
 
+def _open_keys(affected: DataFrame, start: Snapshot, rule: MergeRule) -> DataFrame:
+    """The keys in a table whose rows the affected fetches may change."""
+    keys = merge.fetched_rows(affected, rule).select(*rule.key).dropna().distinct()
+    return keys if rule.refreshed else unseen(keys, start.read(rule.table), rule.key)
+
+
 def _derive_again(
     transaction: Transaction,
     start: Snapshot,
     checked: CheckedFetches,
-    affected: DataFrame,
-    scratch: Scratch,
     rule: MergeRule,
+    keys: DataFrame,
 ) -> None:
-    """Rebuild the rows that the affected fetches mention, from the start and all accepted fetches.
+    """Rebuild the rows of some keys, from the start and all accepted fetches that mention them.
 
     A key that no accepted fetch mentions any more goes back to its first state, or disappears.
     Rows that stay keep their serial ids.
     """
+    if keys.isEmpty():
+        return
     original, current = start.read(rule.table), transaction.base.read(rule.table)
-    keys = merge.fetched_rows(affected, rule).select(*rule.key).dropna().distinct()
-    if not rule.refreshed:
-        keys = unseen(keys, original, rule.key)
-    keys = scratch.save(keys)
-
     changes = merge.net_changes(with_keys(merge.fetched_rows(checked.accepted, rule), keys), rule)
     rows = merge.upsert(with_keys(original, keys), changes, rule, merge.highest_id(current))
     if rule.has_serial_id:

@@ -33,8 +33,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +79,10 @@ def large_inputs(spark, monkeypatch):
     yield
     for key in LARGE_INPUT_SETTINGS:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def many_buckets(monkeypatch):
+    """Divide even the smallest table into sixteen buckets."""
+    monkeypatch.setattr("forgesight.sources.layout.BUCKET_BYTES", 1)
+    monkeypatch.setattr("forgesight.sources.layout.MAX_BUCKETS", 16)

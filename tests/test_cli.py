@@ -8,7 +8,6 @@ from forgesight.cli import main
 from forgesight.plans.refresh import summary_listing
 from forgesight.queries import collection_sql, streams_sql, summaries_sql
 from forgesight.session import SQL_DEFAULTS
-from forgesight.sources import TableStore
 from tests.support import assert_same_rows, land, run_sql
 
 
@@ -31,11 +30,20 @@ def test_from_tables_to_summaries_and_an_export(spark, run, store, awkward_dir,
     assert_same_rows(summary_listing(store), run_sql(awkward_dir, summaries_sql.SUMMARY_LISTING))
 
     assert run("export --store {store} --to {feeds}", feeds=tmp_path / "feeds") == 0
-    assert TableStore(spark, str(tmp_path / "feeds"), "json").read("top_health").count() == 20
+    assert spark.read.json(str(tmp_path / "feeds" / "top_health")).count() == 20
     assert run("audit --store {store}") == 0
     assert "foreign_key" in capsys.readouterr().out
     assert run("top health --store {store}") == 0
     assert "Healthy" in capsys.readouterr().out
+    assert run("top health --store {other} --source {store}", other=tmp_path / "other") == 0
+    assert "Healthy" in capsys.readouterr().out
+
+
+def test_summaries_are_served_from_the_folder_they_were_written_to(spark, run, tmp_path):
+    places = {"sink": tmp_path / "summaries", "output": tmp_path / "output"}
+    assert run("refresh --store {store} --source {data} --sink {sink}", **places) == 0
+    assert run("top health --store {store} --source {sink} --output {output}", **places) == 0
+    assert spark.read.parquet(str(places["output"])).count() == 20
 
 
 def test_a_query_is_written_whole(spark, run, awkward_dir, tmp_path):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from forgesight.operators.pages import read_api_pages
+from forgesight.operators import validation
+from forgesight.operators.pages import PageLimits, read_api_pages
 from forgesight.plans.base_tables import create_base_tables
-from forgesight.plans.collector import run_collection
-from forgesight.plans.ingest import QUARANTINE, ingest, quarantined_responses
+from forgesight.plans.collector import CollectorSettings, run_collection
+from forgesight.plans.ingest import QUARANTINE, ingest, quarantined_responses, unloaded_responses
 from forgesight.sources import TableFolder, TableStore
 from tests import by_hand
 from tests.awkward import awkward_tables
@@ -38,14 +40,14 @@ def prepare(store: TableStore, folder: Path, **tables: list[dict]) -> TableFolde
 
 
 def fail_writes_of(monkeypatch, table: str) -> None:
-    write_files = TableStore.write_files
+    write = TableStore.write
 
-    def write(store, name, result):
+    def write_or_fail(store, name, *arguments):
         if name == table:
             raise OSError("disk full")
-        return write_files(store, name, result)
+        return write(store, name, *arguments)
 
-    monkeypatch.setattr(TableStore, "write_files", write)
+    monkeypatch.setattr(TableStore, "write", write_or_fail)
 
 
 def test_pages_unpack_to_the_elements_read(spark, awkward):
@@ -81,9 +83,12 @@ def test_a_load_equals_loading_by_hand_and_can_be_repeated(store, tmp_path, seed
         by_hand.assert_store_holds(store, expected)
         assert values(store.read(QUARANTINE), "full_name", "fetched_at", "outcome") == rejected
         assert any(row["inserted"] or row["updated"] for row in report) != is_repeat
+        land(tmp_path, "api_responses", tables["api_responses"])
 
 
-def test_a_chain_of_claims_is_settled_in_fetch_order(store, tmp_path):
+@pytest.mark.parametrize("in_one_row", [3, 100])
+def test_a_chain_of_claims_is_settled_in_fetch_order(store, tmp_path, monkeypatch, in_one_row):
+    monkeypatch.setattr(validation, "MAX_CLAIMS_IN_ONE_ROW", in_one_row)
     claims = [(10 + (turn + 1) // 2, f"n/{turn // 2}") for turn in range(7)]
     responses = [
         row
@@ -137,10 +142,45 @@ def test_a_failed_write_leaves_every_table_as_it_was(store, tmp_path, monkeypatc
     by_hand.assert_store_holds(store, by_hand.load(tables, responses)[0])
 
 
-def test_a_load_may_skip_earlier_fetches(store, tmp_path):
-    responses = [*fetch("a", hours(-1), repo_object(1)), *fetch("b", AS_OF, repo_object(2))]
-    ingest(prepare(store, tmp_path, api_responses=responses), store, since=AS_OF)
-    assert values(store.read("repositories"), "id") == [2]
+def test_a_later_load_reads_only_new_files_however_old_their_fetches(store, scratch, tmp_path):
+    def unloaded() -> list[str]:
+        return values(unloaded_responses(landing, store.transaction(), scratch), "full_name")
+
+    landing = prepare(store, tmp_path, api_responses=fetch("a", AS_OF, repo_object(1)))
+    ingest(landing, store)
+    assert unloaded() == []
+
+    later = [*fetch("late", hours(-9), repo_object(2)), *fetch("new", hours(9), repo_object(3))]
+    land(tmp_path, "api_responses", later)
+    assert unloaded() == ["late", "new"]
+    ingest(landing, store)
+    assert values(store.read("repositories"), "id") == [1, 2, 3]
+
+
+def test_a_collection_run_follows_its_settings_and_rewrites_few_rows(store, tmp_path, many_buckets):
+    stored = [repo(n, collected_at=hours(-n / 10)) for n in range(1, 101)]
+    catalog = [
+        {"repo_id": n, "full_name": f"o/r{n}", "language": language, "stars": stars}
+        for n, language, stars in [(1, "Elm", 9), (20, "Elm", 8), (30, "Elm", 5), (40, "Go", 9999)]
+    ]
+    pages = [[ticket_item(20, "closed")], [ticket_item(21, "closed")]]
+    landing = prepare(
+        store,
+        tmp_path,
+        repositories=stored,
+        issues=[{"id": n, "repo_id": n, "status": "open"} for n in range(1, 101)],
+        repo_catalog=catalog,
+        api_responses=fetch("o/r20", AS_OF, repo_object(20), issues=pages),
+    )
+    before = store.snapshot()
+    settings = CollectorSettings(
+        languages=["Elm"], min_stars=5, fresh_for=timedelta(hours=1), pages=PageLimits(issues=1)
+    )
+    report = run_collection(landing, store, AS_OF, settings)
+    assert values(report, "full_name", "item_count") == [("o/r20", 1)]
+    assert values(store.read("issues").where("status = 'closed'"), "id") == [20]
+    for name in ("repositories", "issues"):
+        assert len(before.table(name).folders - store.snapshot().table(name).folders) == 1
 
 
 def test_responses_may_land_as_json_lines(spark, tmp_path):
@@ -168,10 +208,10 @@ def test_a_collection_run_loads_only_its_picks_and_survives_a_stop(store, tmp_pa
     landing = prepare(store, tmp_path, **tables)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         fail_writes_of(patch, "collection_runs")
-        run_collection(landing, store, AS_OF, limit=3)
+        run_collection(landing, store, AS_OF, CollectorSettings(limit=3))
 
     for _ in range(2):
-        report = run_collection(landing, store, AS_OF, limit=3)
+        report = run_collection(landing, store, AS_OF, CollectorSettings(limit=3))
         assert values(report, "position", "full_name", "outcome", "item_count", "reason") == [
             (1, "o/r2", "accepted", 2, None),
             (2, "o/r3", "malformed", None, "repository: id is missing"),

@@ -99,7 +99,7 @@ def test_the_forest_is_accurate_on_held_out_rows_and_logged(trained):
 
 
 @pytest.mark.parametrize("stars", ["5000 + 1000 * u", "if(u < 0.1, -9, 1e6 + 900 * u)", "9 / u"])
-def test_the_grid_suits_narrow_and_wide_data(spark, stars):
+def test_the_forest_suits_narrow_and_wide_data(spark, stars):
     table = labelled(spark, 600, stars)
     model = fit_forest(table.where("NOT is_test"), SMALL_FOREST)
     assert_beats_the_mean(rows(predict(model, table, "predicted")))
@@ -118,6 +118,27 @@ def test_the_most_starred_among_many_are_still_told_apart(spark):
     assert median(abs(row["predicted"] / row[TARGET] - 1) for row in famous) < 0.05
 
 
+def test_no_famous_repository_is_predicted_far_off(spark, samples):
+    table = models.training_set(spark, str(samples / "sf0.1"))
+    model = fit_forest(table.where("NOT is_test"), GROWTH_FOREST)
+    scored = rows(predict(model, table, "predicted"))
+    assert median(abs(row["predicted"] - row[TARGET]) for row in scored if row["is_test"]) < 10
+
+    reachable = max(row[TARGET] for row in scored if not row["is_test"])
+    for row in sorted(scored, key=lambda row: -row["stars"])[:50]:
+        assert row["predicted"] == pytest.approx(min(row[TARGET], reachable), rel=0.25)
+
+
+def test_a_few_ids_reach_every_scan(spark, sample_dir, capsys):
+    source = TableFolder(spark, sample_dir)
+    expected = rows(run_sql(sample_dir, MOST_STARRED_FEATURES))[:2]
+    found = training.read_features(source, [None, *values(expected, "repo_id")])
+    assert_same_rows(found, expected)
+    found.explain("formatted")
+    filters = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert len(filters) == 3 and all("In(" in pushed for pushed in filters)
+
+
 def test_the_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     table = labelled(spark, 2_000, "9 / u")
     one, other = (fit_forest(table.repartition(parts), SMALL_FOREST) for parts in (1, 7))
@@ -138,7 +159,7 @@ def test_versions_accumulate_and_a_stopped_run_adds_none(store, scratch, tmp_pat
     train()
     land(tmp_path, "repositories", [repo(3, stars=990, forks=0)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(TableStore, "write_files", lambda *arguments: 1 / 0)
+        patch.setattr(TableStore, "write", lambda *arguments: 1 / 0)
         train()
     assert prediction(None) == 20
 

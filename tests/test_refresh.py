@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 from datetime import date
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -118,8 +116,8 @@ def test_an_export_is_plain_json_and_replaces_the_earlier_one(
 
     source = TableFolder(spark, awkward_dir)
     dashboard.export_dashboard(TableFolder(spark, sample_dir), str(tmp_path))
-    export = dashboard.export_dashboard(source, str(tmp_path))
+    dashboard.export_dashboard(source, str(tmp_path))
     for name in dashboard.FEED_FIGURES:
-        files = [Path(urlsplit(file).path) for file in export.read(name).inputFiles()]
+        files = (tmp_path / name).rglob("[!.]*")
         objects = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
         assert_same_rows(objects, map(as_json, rows(getattr(dashboard.LiveFeeds(source), name)())))

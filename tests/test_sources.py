@@ -25,7 +25,16 @@ from forgesight.sources import (
     TableStore,
 )
 from forgesight.sources.scratch import shared_folder
-from tests.support import AS_OF, assert_same_rows, land, repo, run_sql, values, write_folder
+from tests.support import (
+    AS_OF,
+    assert_same_rows,
+    frame,
+    land,
+    repo,
+    run_sql,
+    values,
+    write_folder,
+)
 
 
 @pytest.fixture
@@ -56,16 +65,63 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, store):
     assert [store.read(name).count() for name in "ab"] == [3, 2]
 
 
-def test_a_keyed_change_rewrites_only_the_files_that_hold_its_keys(spark, store):
-    store.replace({"t": spark.range(0, 40, 1, 4).withColumn("v", F.lit("old"))})
+def test_a_keyed_change_rewrites_only_the_buckets_that_hold_its_keys(spark, store, many_buckets):
+    issues = spark.range(400).withColumns({"repo_id": F.col("id") % 100, "status": F.lit("old")})
+    store.replace({"issues": issues})
     before = store.snapshot()
-    changed = spark.range(12, 14).withColumn("v", F.lit("new"))
+    changed = issues.where("id IN (12, 13)").withColumn("status", F.lit("new"))
+    with store.transaction() as transaction:
+        transaction.replace_keys("issues", changed.select("id"), changed)
+
+    bucketed = issues.withColumn("bucket", F.pmod(F.xxhash64("repo_id"), F.lit(16)))
+    buckets = values(bucketed.where("id IN (12, 13)"), "bucket")
+    neighbours = values(bucketed.where(F.col("bucket").isin(buckets)), "id")
+    dropped, added = store.snapshot().rewritten_since(before, "issues")
+    assert values(dropped, "id") == values(added, "id") == neighbours
+    assert len(store.snapshot().table("issues").folders) == 16
+    assert values(store.read("issues").where("status = 'new'"), "id") == [12, 13]
+    assert store.read("issues").count() == 400
+
+
+def test_a_table_of_many_files_is_one_folder_that_is_listed_once(spark, store):
+    store.replace({"t": spark.range(0, 40, 1, 40)})
+    assert len(store.snapshot().table("t").folders) == 1
+    assert len(store.read("t").inputFiles()) == 40
+    assert store.read("t") is store.read("t")
+
+
+def test_a_partitioned_table_keeps_its_columns_when_adopted(spark, store, tmp_path):
+    stored = [{"id": number, "status": status} for number, status in enumerate(["open", None, "x"])]
+    issues = frame(spark, "issues", stored)
+    issues.write.partitionBy("status").parquet(str(tmp_path / "issues.parquet"))
+    base_tables.adopt_base_tables(store, TableFolder(spark, str(tmp_path)), ["issues"])
+    assert store.read("issues").columns == BASE_TABLES["issues"].names
+    assert_same_rows(store.read("issues"), issues)
+
+    changed = frame(spark, "issues", [{"id": 2, "status": "closed"}])
     with store.transaction() as transaction:
-        transaction.replace_keys("t", changed.select("id"), changed)
-    dropped, added = store.snapshot().rewritten_since(before, "t")
-    assert values(dropped, "id") == values(added, "id") == list(range(10, 20))
-    assert values(store.read("t").where("v = 'new'"), "id") == [12, 13]
-    assert store.read("t").count() == 40
+        transaction.append("issues", frame(spark, "issues", [{"id": 3, "status": "open"}]))
+        transaction.replace_keys("issues", changed.select("id"), changed)
+    expected = list(enumerate(["open", None, "closed", "open"]))
+    assert values(store.read("issues"), "id", "status") == expected
+
+
+def test_a_published_folder_holds_exactly_the_latest_rows(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+    for size, files in ((9, 3), (2, 1), (0, 1), (8, 4)):
+        folder.replace({"t": spark.range(0, size, 1, files)})
+        assert values(pq.read_table(tmp_path / "t.parquet"), "id") == list(range(size))
+        assert spark.read.parquet(folder.locate("t")).count() == size
+    assert [path.name for path in tmp_path.iterdir()] == ["t.parquet"]
+
+
+def test_publishing_leaves_other_files_alone(spark, tmp_path):
+    land(tmp_path, "repositories", [repo(1)])
+    folder = TableFolder(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="not published here"):
+        folder.replace({"t": spark.range(1), "repositories": spark.range(1)})
+    assert values(folder.read("repositories"), "id") == [1]
+    assert not folder.has("t")
 
 
 def test_adopted_files_are_never_changed_and_paths_may_be_odd(spark, tmp_path):
@@ -114,19 +170,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 def test_only_a_single_machine_may_leave_the_shared_folder_unset(tmp_path, monkeypatch):
     def session(master: str) -> SimpleNamespace:
-        chosen = [None]
-        context = SimpleNamespace(
-            master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-        )
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
 
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    local = session("local[2]")
-    assert Path(shared_folder(local)).parent == tmp_path
-    assert shared_folder(local) == shared_folder(local)
+    assert Path(shared_folder(session("local[2]"))) == tmp_path
 
 
 def test_a_database_serves_as_source_and_sink(spark, database, awkward, awkward_dir):

@@ -81,6 +81,7 @@ STATED_IN_SQL = {
     dashboard.commit_forecast_backtest: dashboard_sql.COMMIT_FORECAST_BACKTEST,
     dashboard.export_dashboard: dashboard_sql.EXPORT_LISTING,
     reports.language_star_growth: reports_sql.LANGUAGE_STAR_GROWTH,
+    reports.technology_trends: reports_sql.TECHNOLOGY_TRENDS,
     reports.trending_repositories: reports_sql.TRENDING_REPOSITORIES,
     reports.repo_health_history: reports_sql.REPO_HEALTH_HISTORY,
     reports.issue_backlog_history: reports_sql.ISSUE_BACKLOG_HISTORY,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from datetime import date
 from operator import itemgetter
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgesight.ml import registry, scoring
+from forgesight.operators import merge
 from forgesight.plans.base_tables import adopt_base_tables
 from forgesight.plans.ingest import QUARANTINE
 from forgesight.plans.predictions import ANSWERS
@@ -24,6 +26,7 @@ from tests.support import (
     commit_item,
     days,
     fetch,
+    frame,
     hours,
     land,
     repo,
@@ -101,7 +104,29 @@ def test_a_fetch_that_is_delivered_again_changes_nothing(store, tmp_path):
     lists = {"commits": [[commit_item("s")]], "contributors": [[member]]}
     first = load()
     assert [len(table) for table in first] == [1, 1, 1]
+    tables = store.snapshot().tables
     assert load() == first
+    assert store.snapshot().tables == tables
+
+
+def test_a_late_fetch_unpacks_only_the_fetches_that_share_its_keys(store, tmp_path, monkeypatch):
+    def load(*fetched: tuple[int, int, str]) -> None:
+        for number, hour, sha in fetched:
+            lists = {"commits": [[commit_item(sha)]]}
+            responses = fetch(f"o/r{number}", hours(hour), repo_object(number), **lists)
+            land(tmp_path, "api_responses", responses)
+        STREAMS["ingest"](TableFolder(store.spark, str(tmp_path)), store, None).awaitTermination()
+
+    def watched(fetches, rule):
+        unpacked.update(values(fetches.select("full_name"), "full_name"))
+        return fetched_rows(fetches, rule)
+
+    unpacked, fetched_rows = set(), merge.fetched_rows
+    load((1, 5, "own"), (2, 6, "shared"))
+    monkeypatch.setattr(merge, "fetched_rows", watched)
+    load((3, 1, "shared"))
+    assert unpacked == {"o/r2", "o/r3"}
+    assert values(store.read("commits"), "sha", "repo_id") == [("own", 1), ("shared", 3)]
 
 
 def test_late_rows_undo_what_was_loaded(store, deliver, tmp_path):
@@ -126,6 +151,41 @@ def test_commit_trend(store, deliver, awkward, awkward_dir):
     assert_same_rows(store.read(commit_trend.TREND), expected)
 
 
+def test_a_repository_that_is_stored_later_enters_the_live_trend(spark, store, tmp_path):
+    def poll(hour: int, *shas: str) -> list:
+        page = [commit_item(sha, hours(0)) for sha in shas]
+        land(tmp_path, "api_responses", fetch("o/r2", hours(hour), None, commits=[page]))
+        STREAMS["commit-trend"](landing, store, None).awaitTermination()
+        return values(store.read(commit_trend.TREND), "language", "commit_count")
+
+    landing = TableFolder(spark, write_folder(tmp_path, {"repositories": [repo(1)]}))
+    adopt_base_tables(store, landing)
+    assert poll(1, "a") == []
+
+    loaded = {"id": 1, "repo_id": 2, "sha": "a", "commit_date": hours(0)}
+    with store.transaction() as transaction:
+        transaction.append("repositories", frame(spark, "repositories", [repo(2, language="Go")]))
+        transaction.append("commits", frame(spark, "commits", [loaded]))
+    assert poll(2, "a", "b", "c") == [("Go", 3)]
+
+    with store.transaction() as transaction:
+        transaction.append("commits", frame(spark, "commits", [loaded | {"id": 2, "sha": "b"}]))
+    assert poll(3, "b") == [("Go", 3)]
+
+
+def test_a_days_polls_rewrite_only_that_day(spark, store, tmp_path):
+    def poll(*taken: tuple[int, int]) -> frozenset[str]:
+        seen = [{"seq": seq, "repo_id": 1, "collected_at": days(day)} for seq, day in taken]
+        land(tmp_path, "repo_observations", seen)
+        STREAMS["daily-stars"](TableFolder(spark, str(tmp_path)), store, None).awaitTermination()
+        return store.snapshot().table(polls.DAILY_STARS).folders
+
+    before, after = poll((1, 0), (2, 1), (3, 2)), poll((4, 1), (5, 3))
+    assert [folder[-10:] for folder in before - after] == ["2024-02-02"]
+    assert sorted(folder[-10:] for folder in after - before) == ["2024-02-02", "2024-02-04"]
+    assert values(store.read(polls.DAILY_STARS), "polls") == [1, 1, 1, 2]
+
+
 def test_repo_health(store, deliver, awkward, awkward_dir):
     parts = {name: [awkward[name][n::3] for n in range(3)] for name in ("pull_requests", "issues")}
     deliver("repo-health", awkward_dir, parts)
@@ -173,12 +233,19 @@ def test_a_closed_day_is_published_once_and_leaves_the_state(spark, store, tmp_p
         query = STREAMS["final-commit-trend"](landing, store, None)
         query.awaitTermination()
         published = spark.read.parquet(store.folder.locate(FINAL_TREND))
+        for progress in query.recentProgress:
+            for metrics in progress.observedMetrics.values():
+                dropped.update(metrics.asDict())
         held = sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"])
         return values(published, "period", "commit_count"), held
 
     landing = TableFolder(spark, write_folder(tmp_path, {"repositories": [repo(1)]}))
     adopt_base_tables(store, landing)
+    dropped = Counter()
     assert poll(1, ("a", 0.1), ("b", 0.2), ("from the future", 99)) == ([], 2)
     assert poll(6, ("b", 0.2), ("in time", 0.3), ("c", 5.5)) == ([], 4)
     assert poll(9, ("d", 8.5)) == ([(date(2024, 2, 1), 3)], 2)
     assert poll(10, ("a", 0.1), ("too late", 0.4)) == ([(date(2024, 2, 1), 3)], 2)
+    assert dropped == {"too_late": 2, "in_the_future": 1, "undated": 0}
+    quiet_days = [(date(2024, 2, 6), 1), (date(2024, 2, 9), 1)]
+    assert poll(17) == ([(date(2024, 2, 1), 3), *quiet_days], 0)
