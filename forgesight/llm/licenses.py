@@ -21,8 +21,8 @@ from forgesight.session import spread
 
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 POSTINGS_PER_TEMPLATE = 2
-# The only capitals outside A-Z whose lower case has a letter of a-z: dotted I and the kelvin sign.
-_FALSE_CAPITALS = "İK"
+# The only capitals outside A-Z whose lower case has a letter of a-z.
+_FALSE_CAPITALS = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 
 _POSTINGS = "map<string, array<struct<template: int, offset: int, peers: int>>>"
 _TEMPLATES = (

@@ -49,11 +49,11 @@ def test_the_index_finds_what_trying_every_place_finds(spark):
 def test_key_phrases_are_mandatory_and_other_words_only_count(spark):
     template = LicenseTemplate("own", "you may [keep this work] under the [fair terms] below")
     texts = [
-        "You may keep this work under the fair terms below.",
+        "You may KEEP this work under the fair terms below.",
         "You can keep this work under the fair terms below.",
         "You may keep this work under the foul terms below.",
         "You may keep this work under the very fair terms below.",
-        "You may Keep this work under the fair terms below.",
+        "You may \N{KELVIN SIGN}eep this work under the fair terms below.",
     ]
     scanned = scan_licenses(corpora.frame(spark, corpora.numbered(texts)), [template])
     exact, altered, *refused = [score for _, score in values(scanned, "doc_id", "score")]
