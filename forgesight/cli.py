@@ -17,11 +17,12 @@ from forgesight.ml.registry import ModelNotFoundError, training_run_log
 from forgesight.operators import discovery
 from forgesight.operators.pages import PAGE_LIMITS, PageLimits
 from forgesight.operators.quality import constraint_violations
-from forgesight.plans import base_tables, dashboard, predictions, refresh, training
+from forgesight.plans import base_tables, dashboard, database, predictions, refresh, training
 from forgesight.plans.base_tables import ALL_BASE_TABLES
 from forgesight.plans.collector import CollectorSettings, run_collection
 from forgesight.plans.ingest import ingest, quarantined_responses
 from forgesight.plans.nightly import run_nightly_cycle
+from forgesight.plans.ticket_history import publish_ticket_history
 from forgesight.queries.catalog import QUERIES
 from forgesight.schemas import SchemaMismatchError
 from forgesight.session import get_session
@@ -63,6 +64,7 @@ OPTIONS = {
     "--landing-format": {"choices": sorted(FORMAT_OPTIONS), "default": "parquet"},
     "--source": {"help": "Parquet folder, other store or JDBC address (default: the store)"},
     "--sink": {"help": "the same, for the summaries; a new address becomes a Parquet folder"},
+    "--database": {"required": True, "help": "JDBC address of the database to load"},
     "--jdbc-options": {"type": Path, "help": "JSON file of JDBC options, such as the login"},
     "--in-place": {"action": "store_true", "help": "use the source's files instead of a copy"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC if zoneless (default: now)"},
@@ -88,7 +90,7 @@ OPTIONS = {
     },
     "--files-per-batch": {"type": int, "help": "most files that one batch of a stream takes"},
     "--tables": {"nargs": "+", "default": ALL_BASE_TABLES, "help": "default: the base tables"},
-    "--to": {"required": True, "help": "folder of the export"},
+    "--to": {"required": True, "help": "folder to publish in"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
     "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting"},
 }
@@ -148,6 +150,18 @@ class Commands:
         """Load the newly landed fetches, each all or nothing."""
         return ingest(self.landing, self.store, self.pages)
 
+    @takes(*LANDING, "--data", "--database", "--jdbc-options", "--pages")
+    def load_database(self) -> DataFrame:
+        """Load the base tables and all landed fetches into a database that enforces their keys."""
+        source, target = self._place(self.args.data), self._database(self.args.database)
+        return database.ingest_into_database(source, self.landing, target, self.scratch, self.pages)
+
+    @takes(*LANDING, "--store", *SOURCE, "--to")
+    def ticket_history(self) -> DataFrame:
+        """Publish every state in which an issue or pull request was seen, as a Parquet folder."""
+        output = TableFolder(self.spark, self.args.to)
+        return publish_ticket_history(self.landing, self._source(), output)
+
     @takes(*LANDING, "--store")
     def rejected(self) -> DataFrame:
         """List the responses of the rejected fetches, with the reasons."""
@@ -252,9 +266,12 @@ class Commands:
     def _place(self, address: str | None) -> TableSource | TableSink:
         if address is None:
             return self.store
-        if not address.startswith("jdbc:"):
-            store = TableStore(self.spark, address)
-            return store if store.snapshot().version else TableFolder(self.spark, address)
+        if address.startswith("jdbc:"):
+            return self._database(address)
+        store = TableStore(self.spark, address)
+        return store if store.snapshot().version else TableFolder(self.spark, address)
+
+    def _database(self, address: str) -> JdbcDatabase:
         file = self.args.jdbc_options
         return JdbcDatabase(self.spark, address, json.loads(file.read_text()) if file else None)
 

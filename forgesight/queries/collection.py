@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from forgesight.operators import discovery, normalize, pages, quality
 from forgesight.operators.merge import MERGE_RULES, highest_id
-from forgesight.plans import base_tables, collector, ingest, ticket_history
+from forgesight.plans import base_tables, collector, database, ingest, ticket_history
 from forgesight.queries.inputs import AS_OF, empty_store, named_tables, store_of, table
 from forgesight.sources import Scratch, TableFolder
+from forgesight.sources.jdbc import embedded_database
 
 
 def create_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +125,16 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest(folder, store_of(folder))
 
 
+def ingest_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables and all landed fetches into a database, and count what it then holds.
+
+    The database is embedded, so this needs a local session. Command `load-database` takes any.
+    """
+    folder = TableFolder(spark, data_dir)
+    with embedded_database(spark) as target, Scratch(spark) as scratch:
+        return Scratch(spark).save(database.ingest_into_database(folder, folder, target, scratch))
+
+
 def collector_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One collection run from discovery to merged tables, with the outcome of each pick."""
     folder = TableFolder(spark, data_dir)

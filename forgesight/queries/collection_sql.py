@@ -377,6 +377,36 @@ FROM (
 GROUP BY ALL
 """
 
+HAS_PARENT = "WHERE repo_id IS NULL OR repo_id IN (SELECT id FROM repositories)"
+
+LOADED_AND_SET_ASIDE = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{name}' AS table_name, {owner} AS repo_id, is_new, is_updated, collected_at,
+        false AS is_aside
+    FROM merged_{name}
+    UNION ALL BY NAME
+    SELECT '{name}' AS table_name, {owner} AS repo_id, true AS is_aside
+    FROM main.{name} given WHERE id NOT IN (SELECT id FROM {name})
+    """
+    for name in BASE_TABLES
+    for owner in ["id" if name == "repositories" else "repo_id"]
+)
+
+DATABASE_LOAD_REPORT = f"""
+WITH repositories AS (FROM main.repositories QUALIFY id = min(id) OVER (PARTITION BY full_name)),
+contributors AS (
+    FROM main.contributors {HAS_PARENT}
+    QUALIFY repo_id IS NULL OR id = min(id) OVER (PARTITION BY repo_id, username)
+), commits AS (
+    FROM main.commits {HAS_PARENT} QUALIFY sha IS NULL OR id = min(id) OVER (PARTITION BY sha)
+), pull_requests AS (FROM main.pull_requests {HAS_PARENT}),
+issues AS (FROM main.issues {HAS_PARENT})
+SELECT table_name, repo_id, count(*) FILTER (NOT is_aside) AS row_count,
+    count(*) FILTER (is_new) AS inserted, count(*) FILTER (is_updated) AS updated,
+    count(*) FILTER (is_aside) AS set_aside, max(collected_at) AS last_collected_at
+FROM ({WITH_MERGES} {LOADED_AND_SET_ASIDE}) GROUP BY ALL
+"""
+
 SUMMARY_CHANGES = f"""
 {WITH_MERGES}
 SELECT coalesce(old.table_name, new.table_name) AS table_name,

@@ -102,7 +102,14 @@ HISTORY_TABLES = {
     ),
 }
 
-SCHEMAS = BASE_TABLES | LANDED_TABLES | SUMMARY_TABLES | HISTORY_TABLES
+QUARANTINE_TABLES = {
+    "rejected_fetches": columns(
+        full_name=TEXT, fetched_at=TIME, outcome=TEXT, repo_id=LONG, reason=TEXT
+    ),
+    "set_aside_rows": columns(table_name=TEXT, id=LONG, repo_id=LONG, reason=TEXT, content=TEXT),
+}
+
+SCHEMAS = BASE_TABLES | LANDED_TABLES | SUMMARY_TABLES | HISTORY_TABLES | QUARANTINE_TABLES
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -15,12 +15,17 @@ from forgesight.sources.files import TemporaryDirectory, escape_glob
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in Spark's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may name none."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forgesight.sources import Scratch, TableStore
+from forgesight.sources.jdbc import embedded_database
 from tests.awkward import awkward_tables
 from tests.support import LARGE_INPUT_SETTINGS, write_folder
 
@@ -70,6 +71,12 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def large_inputs(spark, monkeypatch):
     """Take the paths for large inputs: nothing is broadcast, and no scan needs spreading."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +17,6 @@ from forgesight.queries.summaries_sql import SUMMARY_LISTING
 from forgesight.schemas import BASE_TABLES, SchemaMismatchError
 from forgesight.sources import (
     ConcurrentWriteError,
-    JdbcDatabase,
     MissingTableError,
     Scratch,
     TableFolder,
@@ -37,13 +35,6 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def database(spark, tmp_path) -> JdbcDatabase:
-    """An in-memory Derby database inside Spark's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return JdbcDatabase(spark, f"jdbc:derby:memory:d{uuid4().hex};create=true", connections=4)
-
-
 def test_readers_see_a_transaction_whole_or_not_at_all(spark, store):
     store.replace({"a": spark.range(1), "b": spark.range(1)})
     before = store.snapshot()

@@ -43,6 +43,7 @@ STATED_IN_SQL = {
     collection.upsert_pull_requests: collection_sql.MERGED_PULL_REQUESTS,
     collection.upsert_issues: collection_sql.MERGED_ISSUES,
     collection.ingest_batch: collection_sql.LOAD_REPORT,
+    collection.ingest_into_database: collection_sql.DATABASE_LOAD_REPORT,
     collection.collector_run: collection_sql.COLLECTION_REPORT,
     summaries.language_stats: summaries_sql.LANGUAGE_STATS,
     summaries.contributor_rankings: summaries_sql.CONTRIBUTOR_RANKINGS,
