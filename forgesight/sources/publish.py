@@ -35,7 +35,7 @@ def publish_folders(
         return [f"part-{number:06d}.{file_format}" for number in range(count)]
 
     def write(name: str, rows: DataFrame) -> list[str]:
-        rows.write.save(staging.locate(name), file_format, **FORMAT_OPTIONS[file_format])
+        rows.write.options(**FORMAT_OPTIONS[file_format]).save(staging.locate(name), file_format)
         return [f"{name}/{file}" for file in staging.names(name)]
 
     earlier = {name: target.names(name) for name in tables}
