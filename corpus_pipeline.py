@@ -15,7 +15,7 @@ from forgesight.llm.merging import vocabulary_file
 from forgesight.llm.mixing import plan_mixture, repeat_copies
 from forgesight.llm.quality import apply_quality_rules, fit_references
 from forgesight.llm.queries import BYTE_RANKS_FILE, SOURCE_WEIGHTS, read_table
-from forgesight.llm.runtime import LeanScratch
+from forgesight.llm.runtime import releasing_shuffles
 from forgesight.llm.simhash_dedup import drop_similar_texts
 from forgesight.llm.suffix_dedup import remove_repeated_bytes
 from forgesight.sources.scratch import Scratch
@@ -74,9 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written as Parquet under `spark.checkpoint.dir` and read back for the next stage.
     """
-    docs, results = read_table(spark, sf_dir), LeanScratch(spark)
+    docs, results = read_table(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
-        docs = results.save(stage(spark, docs, sf_dir))
+        planned = stage(spark, docs, sf_dir)
+        with releasing_shuffles(spark):
+            docs = results.save(planned)
     return docs
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 import forgesight
 from forgesight.sources.files import Directory
@@ -43,18 +45,17 @@ def _ship_package(context: SparkContext) -> None:
     context.addPyFile(folder.locate(name))
 
 
-class LeanScratch(Scratch):
-    """Scratch space for a chain of large steps, each of which frees its shuffle files when saved.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each step's shuffle files as soon as it ends, unless the session says otherwise.
 
     Spark would keep them until the next garbage collection, so that their sizes add up.
     """
-
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and return them as read back from the shared folder."""
-        if SHUFFLE_CLEANUP_SETTING in self.spark.conf.getAll:
-            return super().save(rows)
-        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
-        try:
-            return super().save(rows)
-        finally:
-            self.spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+    is_unset = SHUFFLE_CLEANUP_SETTING not in spark.conf.getAll
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

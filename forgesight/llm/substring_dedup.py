@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from forgesight.llm import arrays, records, repeats
 from forgesight.llm.columns import ROW_KEY, bytes_of, carry, once, restore, row_key
-from forgesight.llm.runtime import LeanScratch, prepare_executors
+from forgesight.llm.runtime import prepare_executors, releasing_shuffles
 from forgesight.session import spread
 from forgesight.sources.scratch import Scratch
 
@@ -109,7 +109,7 @@ def remove_repeated_words(
     prepare_executors(docs.sparkSession)
     docs, names, text = spread(docs), (id_column, text_column), bytes_of(text_column)
 
-    with LeanScratch(docs.sparkSession) as steps:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as steps:
         hashes = arrays.per_row(scheme.hash_anchors, "array<long>")(text)
         anchors = steps.save(repeats.numbered(docs, *names, hashes=hashes))
         keys = anchors.select("row", *ROW_KEY)
@@ -120,7 +120,7 @@ def remove_repeated_words(
         windows = records.total(shared, F.size("index")) * scheme.period // anchors_per_period
         repeated = repeats.repeated_places(suspects, partial(_extended, scheme), 2 * windows)
         found = repeated.join(shared.drop("index"), "row").drop("row").dropDuplicates(ROW_KEY)
-        found = scratch.save(steps.save(found))
+        found = scratch.save(found)
 
     joined = carry(docs, **row_key(*names), text=text).join(found, ROW_KEY, "left")
     cut = arrays.per_row(partial(_cut, window), _RESULT)("text", "index")

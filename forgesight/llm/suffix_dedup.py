@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from forgesight.llm import arrays, records, repeats
 from forgesight.llm.columns import ROW_KEY, bytes_of, carry, once, restore, row_key
-from forgesight.llm.runtime import LeanScratch, prepare_executors
+from forgesight.llm.runtime import prepare_executors, releasing_shuffles
 from forgesight.llm.suffix_array import END, scan_suffix_array
 from forgesight.session import spread
 from forgesight.sources.scratch import Scratch
@@ -163,7 +163,7 @@ def remove_repeated_bytes(
     scheme = PhraseScheme(min_length)
     prepare_executors(docs.sparkSession)
     docs, names = spread(docs), (id_column, text_column)
-    with LeanScratch(docs.sparkSession) as steps:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as steps:
         matches = _matching_suffixes(docs, names, scheme, steps)
         suspects = steps.save(repeats.with_texts(matches, docs, *names))
         most_windows = records.total(matches, F.size("index")) * scheme.reach // 2
@@ -195,8 +195,8 @@ def _matching_suffixes(
     docs: DataFrame, names: tuple[str, str], scheme: PhraseScheme, scratch: Scratch
 ) -> DataFrame:
     """Per document, the first phrases (`index` to `end`) of its suffixes that have any `match`."""
-    with LeanScratch(docs.sparkSession) as levels:
-        with LeanScratch(docs.sparkSession) as parsing:
+    with Scratch(docs.sparkSession) as levels:
+        with Scratch(docs.sparkSession) as parsing:
             parse = arrays.per_row(scheme.parse, "cuts array<int>, phrases array<long>")
             parsed = repeats.numbered(docs, *names, parsed=parse(bytes_of(names[1])))
             parsed = parsing.save(parsed.select("row", *ROW_KEY, "parsed.*"))
