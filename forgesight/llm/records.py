@@ -20,6 +20,7 @@ from forgesight.llm.arrays import as_binary, as_lists, run_starts
 
 BLOCKS = "part long, records binary"
 RECORDS_PER_PART = 2**18
+MIN_RECORDS_PER_PART = 2**14
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,9 +30,12 @@ def total(rows: DataFrame, amount: Column) -> int:
 
 
 def part_count(rows: DataFrame, record_count: int) -> int:
-    """Enough parts to keep each small and every core busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(-(-record_count // RECORDS_PER_PART), cores)
+    """Enough parts to keep each small, and one per shuffle partition if they can be filled."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = min(partitions, record_count // MIN_RECORDS_PER_PART)
+    needed = -(-record_count // RECORDS_PER_PART)
+    return max(needed, worthwhile, spark.sparkContext.defaultParallelism)
 
 
 def scatter(numbers: np.ndarray, parts: int) -> np.ndarray:
