@@ -2,10 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns that they were given. An empty table stays empty throughout.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from forgesight.llm.queries import BYTE_RANKS_FILE, SOURCE_WEIGHTS, read_table
 from forgesight.llm.runtime import releasing_shuffles
 from forgesight.llm.simhash_dedup import drop_similar_texts
 from forgesight.llm.suffix_dedup import remove_repeated_bytes
+from forgesight.session import get_session
 from forgesight.sources.scratch import Scratch
 
 # The columns that the operators read. The others are set aside, so that no result replaces them.
@@ -84,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _as_documents(worked: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     return restore(worked, docs, **{name: F.col(name) for name in _READ} | changed)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Prepare a tokenised training corpus.")
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.output)

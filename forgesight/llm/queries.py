@@ -38,9 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes, and where it names a family of them."""
-    return scan_licenses(read_table(spark, data_dir).select("doc_id", "text")).drop(
-        "text", "matches"
-    )
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return scan_licenses(docs).drop("text", "matches")
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +117,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sha256(value: Column | str, name: str) -> Column:
     return F.sha2(value, 256).alias(f"{name}_sha256")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        license_scan,
+        embedding_near_dedup,
+        substring_dedup,
+        simhash_near_dedup,
+        quality_rules,
+        suffix_array_dedup,
+        byte_bpe_round_trip,
+        source_mixture,
+        token_counts,
+        balanced_shards,
+    )
+}
