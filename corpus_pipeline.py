@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgesight.llm.byte_bpe import encode_texts, load_ranks
-from forgesight.llm.columns import restore, set_aside
+from forgesight.llm.columns import bytes_of, restore, set_aside
 from forgesight.llm.merging import vocabulary_file
 from forgesight.llm.mixing import plan_mixture, repeat_copies
 from forgesight.llm.quality import apply_quality_rules, fit_references
@@ -61,8 +61,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. A null text has no tokens."""
-    return encode_texts(docs, load_ranks(vocabulary_file(BYTE_RANKS_FILE))).drop("text")
+    """Replace each text by its `token_ids` and `n_tokens`. A null text has no tokens.
+
+    The ids are decoded again, and `is_lossless` says whether that gave the text back.
+    """
+    encoded = encode_texts(docs, load_ranks(vocabulary_file(BYTE_RANKS_FILE)), round_trip=True)
+    checked = encoded.withColumn("is_lossless", F.col("decoded") == bytes_of("text"))
+    return checked.drop("text", "decoded")
 
 
 STAGES = [

@@ -3,7 +3,7 @@
 A point has a `weight` and an array `keys` with one non-negative integer per dimension: its
 coordinate, followed by `TIE_BITS` bits that break ties. The points are never sorted or shuffled.
 All weighted medians of one level are found together, and exactly, by narrowing histograms, and only
-one row per cell reaches the driver.
+one row per cell is collected.
 """
 
 from __future__ import annotations

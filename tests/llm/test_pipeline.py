@@ -58,6 +58,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, records, tmp_
 
     library = brute_force.rank_encoder(vocabulary_file(BYTE_RANKS_FILE))
     assert Counter((row["doc_id"], library.decode(row["token_ids"])) for row in encoded) == copies
+    assert all(row["is_lossless"] for row in encoded)
 
 
 @pytest.mark.parametrize(
