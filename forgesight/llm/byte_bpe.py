@@ -14,35 +14,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgesight.llm import arrays, merging
+from forgesight.llm import arrays, merging, pre_tokens
 from forgesight.llm.columns import annotate, bytes_of
 from forgesight.llm.perfect_hash import PerfectHashTable
 from forgesight.llm.runtime import prepare_executors
 from forgesight.session import spread
 
-# The letters and numbers that Unicode added after version 16. The established encoders of these
-# vocabularies do not know them yet, and split them like symbols.
-_AFTER_UNICODE_16 = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
-    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
-    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
-    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
-    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_RECENT = regex.sub(r"\s*(\w+)\s*", lambda code: rf"\U{code[1]:0>8}", _AFTER_UNICODE_16)
-_LETTER, _NUMBER = (rf"[\p{{{kind}}}--[[^\x00-Ԁ]&&[{_RECENT}]]]" for kind in "LN")
-# The split pattern of the 50,000-token byte-level vocabularies.
-PRE_TOKEN = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?[^\s{_LETTER}{_NUMBER}]+|\s+(?!\S)|\s+",
-    regex.VERSION1,
-)
-# The bytes with which a white-space character can start in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 _ID_BYTES = 4
 
 
@@ -54,25 +34,19 @@ class ByteBpe:
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._ranks = dict(ranks)
         self._whole = PerfectHashTable(ranks)
+        self._classes = pre_tokens.character_classes()
         by_id = {rank: token for token, rank in ranks.items()}
         # The last entry stands for every id outside the vocabulary.
         tokens = [by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)]
         self._tokens = pa.array(tokens, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text of a batch.
-
-        A space before anything but white space always starts a pre-token. The batch is cut there
-        into words, and each distinct word is encoded once.
-        """
-        data, offsets = arrays.byte_layout(texts)
-        precedes_blank = np.append(_MAY_BE_BLANK[data], True)
-        precedes_blank[offsets] = True
-        words, bounds = merging.cut_words(data, offsets, (data == ord(" ")) & ~precedes_blank[1:])
-        recall, encode, limit = self._recall_word, self._encode_word, merging.MAX_REMEMBERED_BYTES
-        distinct = words.dictionary.to_pylist()
-        encoded = [recall(word) if len(word) <= limit else encode(word) for word in distinct]
-        ids, ends = arrays.byte_layout(pa.array(encoded, pa.large_binary()).take(words.indices))
+        """The ids of each text of a batch. Each distinct pre-token is encoded once."""
+        pieces, bounds = pre_tokens.split(texts, self._classes)
+        recall, encode, limit = self._recall, self._encode_piece, merging.MAX_REMEMBERED_BYTES
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [recall(piece) if len(piece) <= limit else encode(piece) for piece in distinct]
+        ids, ends = arrays.byte_layout(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         return arrays.as_lists(ids.view(np.int32), np.diff(ends[bounds]) // _ID_BYTES)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
@@ -85,20 +59,17 @@ class ByteBpe:
         return arrays.as_binary(data, ends[np.append(0, np.cumsum(lengths))])
 
     @cached_property
-    def _recall_word(self) -> Callable[[bytes], bytes]:
-        return lru_cache(merging.REMEMBERED_WORDS)(self._encode_word)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for pre_token in map(str.encode, PRE_TOKEN.findall(word.decode(errors="replace"))):
-            if (token := self._whole.get(pre_token)) is not None:
-                ids.append(token)
-            else:
-                ids.extend(map(self._ranks.get, merging.merge_pairs(pre_token, self._ranks)))
-        return ids.tobytes()
+    def _recall(self) -> Callable[[bytes], bytes]:
+        return lru_cache(merging.REMEMBERED_WORDS)(self._encode_piece)
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        if (token := self._whole.get(piece)) is not None:
+            return array("i", [token]).tobytes()
+        ranks = self._ranks
+        return array("i", [ranks[part] for part in merging.merge_pairs(piece, ranks)]).tobytes()
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_recall_word"}
+        return {name: value for name, value in vars(self).items() if name != "_recall"}
 
 
 def load_ranks(path: str) -> ByteBpe:

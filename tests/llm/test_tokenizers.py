@@ -6,13 +6,15 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from forgesight.llm.byte_bpe import PRE_TOKEN, ByteBpe, decode_ids, encode_texts, load_ranks
+from forgesight.llm import pre_tokens
+from forgesight.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, load_ranks
 from forgesight.llm.merging import merge_pairs, vocabulary_file
 from forgesight.llm.perfect_hash import PerfectHashTable
 from forgesight.llm.queries import BYTE_RANKS_FILE, PIECE_MODEL_FILE
@@ -31,6 +33,11 @@ def encoders(request):
     return load_ranks(path), brute_force.rank_encoder(path)
 
 
+@pytest.fixture(scope="module")
+def classes():
+    return pre_tokens.character_classes()
+
+
 @pytest.fixture(scope="module")
 def counters():
     path = vocabulary_file(PIECE_MODEL_FILE)
@@ -65,13 +72,25 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(encoders, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@pytest.mark.parametrize(("member", "pattern"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
-def test_every_character_is_classed_as_the_library_classes_it(member, pattern):
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("'strevmld1!  \n\xa0é", max_size=12)))
+def test_pre_tokens_are_the_matches_of_the_split_pattern(classes, texts):
+    pieces, bounds = pre_tokens.split(pa.array(texts, pa.binary()), classes)
+    found = [piece.decode() for piece in pieces.to_pylist()]
+    expected = [regex.findall(brute_force.SPLIT_PATTERN, text) for text in texts]
+    assert [found[start:end] for start, end in pairwise(bounds)] == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "pattern"),
+    [(pre_tokens.LETTER, r"\p{L}"), (pre_tokens.NUMBER, r"\p{N}"), (pre_tokens.BLANK, r"\s")],
+)
+def test_every_character_is_classed_as_the_library_classes_it(classes, kind, pattern):
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
     ranks = {bytes([byte]): byte for byte in range(256)}
     library = tiktoken.Encoding("x", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     expected = bytes(library.encode_ordinary(everything)).decode()
-    assert [c for c in everything if PRE_TOKEN.match(member + c).end() == 2] == list(expected)
+    assert [c for c in everything if classes[ord(c)] == kind] == list(expected)
 
 
 @settings(deadline=None, max_examples=200)
