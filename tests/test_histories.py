@@ -90,6 +90,8 @@ def test_drift_equals_comparing_the_shares_at_every_value(spark, awkward, tmp_pa
     assert_same_rows(drift, [expected(*series) for series in by_day])
 
 
-@pytest.mark.parametrize("query", [collection.ticket_state_history, models.prediction_request_drift])
+@pytest.mark.parametrize(
+    "query", [collection.ticket_state_history, models.prediction_request_drift]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []

@@ -14,8 +14,6 @@ DELTA_COLUMNS = (
     " magnitude bigint"
 )
 COLUMNS = {
-    "tune_growth_model": "max_depth int, fold int, total_rows bigint, test_rows bigint, mae double,"
-    " mean_mae double, is_best boolean",
     "train_growth_model": f"repo_id bigint, {FEATURE_COLUMNS}, target double, is_test boolean,"
     " predicted double",
     "regression_metrics": "is_test boolean, n bigint, mae double, r2 double",

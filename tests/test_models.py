@@ -283,9 +283,14 @@ def test_r_squared_is_null_when_all_targets_are_equal(spark):
     ]
 
 
-def test_tuning_publishes_the_depth_with_the_least_error(spark, store, scratch, awkward_dir):
-    source = TableFolder(spark, awkward_dir)
-    trials = rows(training.tune_growth_model(source, store, scratch))
+def test_tuning_publishes_the_depth_with_the_least_error(spark, store, awkward_dir, monkeypatch):
+    monkeypatch.setattr(models, "empty_store", lambda session: store)
+    result = models.tune_growth_model(spark, awkward_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == (
+        "max_depth int, fold int, total_rows bigint, test_rows bigint, mae double,"
+        " mean_mae double, is_best boolean"
+    )
+    trials = rows(result)
     assert values(trials, "max_depth", "fold") == [(d, f) for d in (4, 8, 12) for f in (1, 2, 3)]
     assert sum(values(trials, "test_rows")) == 3 * trials[0]["total_rows"]
 
