@@ -40,7 +40,7 @@ DIFFERENCE_COVERS = {
 # Shorter anchors would often agree by chance, and so be extended in vain.
 MIN_ANCHOR_WORDS = 10
 _WINDOWS_AT_ONCE = 2**16
-_RESULT = f"n_words long, n_removed long, removed_spans {arrays.SPANS}, kept_text string"
+_RESULT = f"n_words long, n_removed long, removed_spans {arrays.SPANS}, kept_text binary"
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,8 @@ def remove_repeated_words(
 
     joined = carry(docs, **row_key(*names), text=text).join(found, ROW_KEY, "left")
     cut = arrays.per_row(partial(_cut, window), _RESULT)("text", "index")
-    return restore(joined.withColumn("results", once(cut)), docs, "results.*")
+    result = restore(joined.withColumn("results", once(cut)), docs, "results.*")
+    return result.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _extended(scheme: AnchorScheme, batch: pa.RecordBatch) -> Iterator[repeats.Places]:
