@@ -19,7 +19,7 @@ class Directory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._spark = spark
+        self.spark = spark
         root = self._path_type(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString().rstrip("/")
@@ -65,8 +65,8 @@ class Directory:
 
     def put(self, source: str, relative: str) -> None:
         """Move a file here from the same file system, as the new version of any of that name."""
-        hadoop, target = self._spark._jvm.org.apache.hadoop.fs, self._path(relative)
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        hadoop, target = self.spark._jvm.org.apache.hadoop.fs, self._path(relative)
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         self._fs.mkdirs(target.getParent())
         files = hadoop.FileContext.getFileContext(target.toUri(), self._fs.getConf())

@@ -11,44 +11,29 @@ previous version as it was. Files are never changed or removed once written::
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from typing import Any
-from urllib.parse import urlsplit
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgesight.operators.joins import union_all, with_keys, without_keys
-from forgesight.schemas import check_schema, empty_table
+from forgesight.operators.joins import without_keys
+from forgesight.schemas import SUMMARY_TABLES, check_schema
 from forgesight.session import run_concurrently
-from forgesight.sources.files import Directory, escape_glob
-from forgesight.sources.layout import partitioning
+from forgesight.sources import partitions
+from forgesight.sources.files import Directory
+from forgesight.sources.partitions import StoredTable, partitioning
 from forgesight.sources.protocols import MissingTableError
 
 _VERSIONS = "_versions"
-_PART = "part"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed one of the same tables first. Running the job again is safe."""
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A table's schema and folders. Paths are relative to the store unless they were adopted."""
-
-    schema: StructType
-    folders: frozenset[str] = frozenset()
-
-    def with_folders(self, folders: Iterable[str]) -> StoredTable:
-        """The same columns in other folders."""
-        return StoredTable(self.schema, frozenset(folders))
-
-
 class TableStore:
     """A folder of versioned tables. Reads see the latest version."""
 
@@ -56,7 +41,7 @@ class TableStore:
         self.spark = spark
         self.folder = Directory(spark, root)
         # Folders never change, so each set of them is listed only once.
-        self.scan = lru_cache(maxsize=32)(self._scan)
+        self.scan = lru_cache(maxsize=32)(partial(partitions.scan, self.folder))
         self._last_seen = 0
 
     def has(self, name: str) -> bool:
@@ -102,28 +87,6 @@ class TableStore:
         manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
         return self.folder.create(_manifest_name(snapshot.version), manifest.encode())
 
-    def write(self, name: str, rows: DataFrame, partition: Column | None) -> frozenset[str]:
-        """Write rows into new folders, where no reader looks yet. A large one gets many files."""
-        folder = f"{name}/{uuid4().hex}"
-        if partition is None:
-            rows.write.parquet(self.folder.locate(folder))
-            return frozenset([folder])
-        dealt = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-        dealt.write.partitionBy(_PART).parquet(self.folder.locate(folder))
-        return frozenset(f"{folder}/{part}" for part in self.folder.names(folder))
-
-    def _scan(self, table: StoredTable) -> DataFrame:
-        """An adopted folder is read on its own, since it may be partitioned in its own way."""
-        adopted = set(filter(_is_adopted, table.folders))
-        own = sorted(map(self.folder.locate, table.folders - adopted))
-        scans = [
-            self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
-            for paths in (own, *([path] for path in adopted))
-            if paths
-        ]
-        rows = union_all(scans) if scans else empty_table(self.spark, table.schema)
-        return rows.select(table.schema.names)
-
     def _latest_version(self) -> int:
         """Versions are numbered without gaps, so only the first call lists them."""
         version = self._last_seen or len(self.folder.names(_VERSIONS))
@@ -218,7 +181,9 @@ class Transaction:
         """Create or replace whole tables."""
 
         def write(name: str, rows: DataFrame) -> None:
-            folders = self._store.write(name, rows, partitioning(name, rows))
+            # The size of a summary is unknown until it is computed, but near that of the last one.
+            measured = self.base.find(name) if name in SUMMARY_TABLES else rows
+            folders = partitions.write(self._store.folder, name, rows, partitioning(name, measured))
             self._tables[name] = StoredTable(rows.schema, folders)
 
         run_concurrently(self._store.spark, [partial(write, *table) for table in tables.items()])
@@ -234,7 +199,7 @@ class Transaction:
         A small batch thus costs a scan of the key columns, not a new copy of the table.
         """
         table, scan = self.outcome().table(name), self._store.scan
-        touched = table.with_folders(self._folders_holding(table, keys))
+        touched = partitions.holding(table, scan(table), keys)
         changed = change(scan(touched))
         self._exchange(name, touched.folders, changed, partitioning(name, scan(table)))
 
@@ -243,21 +208,12 @@ class Transaction:
         self.create(name, rows.schema)
         self.rewrite(name, keys, lambda stored: without_keys(stored, keys).unionByName(rows))
 
-    def _folders_holding(self, table: StoredTable, keys: DataFrame) -> Iterable[str]:
-        if len(table.folders) <= 1:
-            return table.folders
-        parent = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("_folder")
-        located = self._store.scan(table).select(*keys.columns, parent)
-        hits = {row[0] for row in with_keys(located, keys).select("_folder").distinct().collect()}
-        own = {path: path.rpartition("/")[2] for path in table.folders if not _is_adopted(path)}
-        adopted = table.folders - own.keys() if hits - set(own.values()) else set()
-        return adopted | {path for path, name in own.items() if name in hits}
-
     def _exchange(
         self, name: str, dropped: frozenset[str], rows: DataFrame, partition: Column | None
     ) -> None:
         table = self.outcome().table(name)
-        added = self._store.write(name, rows.to(table.schema.toNullable()), partition)
+        rows = rows.to(table.schema.toNullable())
+        added = partitions.write(self._store.folder, name, rows, partition)
         self._tables[name] = table.with_folders(table.folders - dropped | added)
 
     def _applied(self, on: Snapshot) -> Snapshot:
@@ -274,9 +230,5 @@ class Transaction:
                 return
 
 
-def _is_adopted(folder: str) -> bool:
-    return bool(urlsplit(folder).scheme)
-
-
 def _manifest_name(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"

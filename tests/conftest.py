@@ -91,5 +91,5 @@ def large_inputs(spark, monkeypatch):
 @pytest.fixture
 def many_buckets(monkeypatch):
     """Divide even the smallest table into sixteen buckets."""
-    monkeypatch.setattr("forgesight.sources.layout.BUCKET_BYTES", 1)
-    monkeypatch.setattr("forgesight.sources.layout.MAX_BUCKETS", 16)
+    monkeypatch.setattr("forgesight.sources.partitions.BUCKET_BYTES", 1)
+    monkeypatch.setattr("forgesight.sources.partitions.MAX_BUCKETS", 16)

@@ -13,7 +13,7 @@ from forgesight.operators.pages import PageLimits, read_api_pages
 from forgesight.plans.base_tables import create_base_tables
 from forgesight.plans.collector import CollectorSettings, run_collection
 from forgesight.plans.ingest import QUARANTINE, ingest, quarantined_responses, unloaded_responses
-from forgesight.sources import TableFolder, TableStore
+from forgesight.sources import TableFolder, TableStore, partitions
 from tests import by_hand
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -40,14 +40,14 @@ def prepare(store: TableStore, folder: Path, **tables: list[dict]) -> TableFolde
 
 
 def fail_writes_of(monkeypatch, table: str) -> None:
-    write = TableStore.write
+    write = partitions.write
 
-    def write_or_fail(store, name, *arguments):
+    def write_or_fail(root, name, *arguments):
         if name == table:
             raise OSError("disk full")
-        return write(store, name, *arguments)
+        return write(root, name, *arguments)
 
-    monkeypatch.setattr(TableStore, "write", write_or_fail)
+    monkeypatch.setattr(partitions, "write", write_or_fail)
 
 
 def test_pages_unpack_to_the_elements_read(spark, awkward):

@@ -24,7 +24,7 @@ from forgesight.queries.models_sql import (
     OBSERVED_GROWTH_LABELS,
     REPO_FEATURES,
 )
-from forgesight.sources import Scratch, TableFolder, TableStore
+from forgesight.sources import Scratch, TableFolder, TableStore, partitions
 from tests import by_hand
 from tests.support import (
     assert_same_rows,
@@ -159,7 +159,7 @@ def test_versions_accumulate_and_a_stopped_run_adds_none(store, scratch, tmp_pat
     train()
     land(tmp_path, "repositories", [repo(3, stars=990, forks=0)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(TableStore, "write", lambda *arguments: 1 / 0)
+        patch.setattr(partitions, "write", lambda *arguments: 1 / 0)
         train()
     assert prediction(None) == 20
 
