@@ -63,7 +63,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, records, tmp_
 
 @pytest.mark.parametrize(
     ("stage", "null_texts"),
-    [(corpus_pipeline.drop_near_duplicates, 1), (corpus_pipeline.cut_repeated_passages, 2)],
+    [
+        (corpus_pipeline.drop_near_duplicates, 1),
+        (corpus_pipeline.cut_repeated_passages, 2),
+        (corpus_pipeline.mix_sources, 0),
+    ],
 )
 def test_a_later_stage_copes_with_rows_that_the_first_would_drop(spark, stage, null_texts):
     docs = corpora.with_clashes(corpora.frame(spark, corpora.odd_rows()))
@@ -72,6 +76,12 @@ def test_a_later_stage_copes_with_rows_that_the_first_would_drop(spark, stage, n
     assert values(result, "text").count(None) == null_texts
 
 
+def test_the_last_stage_encodes_any_row_without_loss(spark):
+    docs = corpora.with_clashes(corpora.frame(spark, corpora.odd_rows()))
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert values(encoded, "is_lossless") == [True] * len(corpora.odd_rows())
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     corpora.frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []

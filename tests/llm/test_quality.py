@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from forgesight.llm.quality import apply_quality_rules, fit_references
@@ -20,7 +20,6 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 ADDED = [*COUNTS, "kept", "reason", "character_distance", "word_distance"]
 
 
-@settings(deadline=None)
 @given(st.lists(st.text("aab  \n\r\x1c\xa0é", max_size=60)))
 def test_repeats_are_counted_within_each_text(texts):
     batch = TextBatch(pa.array(texts, pa.binary()))

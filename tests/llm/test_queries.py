@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from forgesight.llm import __main__ as command
 from forgesight.llm import queries
 from forgesight.llm.license_templates import STANDARD_TEMPLATES
 from forgesight.llm.merging import vocabulary_file
@@ -167,3 +168,10 @@ def test_balanced_shards(result):
     found = result(queries.balanced_shards)
     assert_balanced(found, 24)
     assert all(row["text_crc32"] == crc32(row["text"].encode()) for row in found)
+
+
+def test_the_command_writes_a_whole_report(spark, samples, outcomes, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "get_session", lambda: spark)
+    command.main(["token_counts", str(samples / "sf0.001"), str(tmp_path / "report")])
+    expected = outcomes[queries.token_counts, "sample"].result()[1]
+    assert_same_rows(pq.read_table(tmp_path / "report"), expected)

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from forgesight.llm import simhash_dedup
@@ -29,7 +29,6 @@ def points() -> np.ndarray:
     return np.unique(np.array(found, np.uint64))
 
 
-@settings(deadline=None)
 @given(st.text("aAbÉé \t\n\x85", max_size=40), st.integers(1, 4))
 def test_a_fingerprint_is_the_majority_of_its_shingles(text, size):
     assert simhash(text.encode(), size) % 2**64 == brute_force.simhash(text, size)

@@ -44,7 +44,6 @@ def counters():
     return load_model(path), SentencePieceProcessor(model_file=path)
 
 
-@settings(deadline=None)
 @given(st.sets(st.binary(max_size=4), min_size=1), st.binary(max_size=4))
 def test_a_perfect_hash_fills_every_slot_and_knows_strangers(keys, other):
     entries = {key: number for number, key in enumerate(keys)}
@@ -53,7 +52,6 @@ def test_a_perfect_hash_fills_every_slot_and_knows_strangers(keys, other):
     assert all(table.get(key) == entries.get(key) for key in [*keys, other])
 
 
-@settings(deadline=None)
 @given(st.text("abc"), st.dictionaries(st.text("abc", min_size=2, max_size=4), st.integers(0, 5)))
 def test_the_heap_merges_like_searching_for_the_best_pair(piece, ranks):
     parts = list(piece)
@@ -63,7 +61,7 @@ def test_the_heap_merges_like_searching_for_the_best_pair(piece, ranks):
     assert merge_pairs(piece, ranks) == parts
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(texts=TEXTS)
 def test_ids_equal_the_librarys_and_decode_to_the_text(encoders, texts):
     vocabulary, library = encoders
@@ -72,7 +70,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(encoders, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.text("'strevmld1!  \n\xa0é", max_size=12)))
 def test_pre_tokens_are_the_matches_of_the_split_pattern(classes, texts):
     pieces, bounds = pre_tokens.split(pa.array(texts, pa.binary()), classes)
@@ -93,7 +91,7 @@ def test_every_character_is_classed_as_the_library_classes_it(classes, kind, pat
     assert [c for c in everything if classes[ord(c)] == kind] == list(expected)
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(texts=TEXTS)
 def test_counts_equal_the_librarys(counters, texts):
     counter, library = counters
