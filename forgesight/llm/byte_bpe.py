@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from array import array
 from base64 import b64decode
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +34,7 @@ class ByteBpe:
         self._ranks = dict(ranks)
         self._whole = PerfectHashTable(ranks)
         self._classes = pre_tokens.character_classes()
+        self._encode_pieces = merging.Remembered(self._encode_piece)
         by_id = {rank: token for token, rank in ranks.items()}
         # The last entry stands for every id outside the vocabulary.
         tokens = [by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)]
@@ -43,9 +43,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of a batch. Each distinct pre-token is encoded once."""
         pieces, bounds = pre_tokens.split(texts, self._classes)
-        recall, encode, limit = self._recall, self._encode_piece, merging.MAX_REMEMBERED_BYTES
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [recall(piece) if len(piece) <= limit else encode(piece) for piece in distinct]
+        encoded = self._encode_pieces(pieces.dictionary)
         ids, ends = arrays.byte_layout(pa.array(encoded, pa.large_binary()).take(pieces.indices))
         return arrays.as_lists(ids.view(np.int32), np.diff(ends[bounds]) // _ID_BYTES)
 
@@ -58,19 +56,12 @@ class ByteBpe:
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         return arrays.as_binary(data, ends[np.append(0, np.cumsum(lengths))])
 
-    @cached_property
-    def _recall(self) -> Callable[[bytes], bytes]:
-        return lru_cache(merging.REMEMBERED_WORDS)(self._encode_piece)
-
     def _encode_piece(self, piece: bytes) -> bytes:
         if (token := self._whole.get(piece)) is not None:
             return array("i", [token]).tobytes()
         ranks = self._ranks
         return array("i", [ranks[part] for part in merging.merge_pairs(piece, ranks)]).tobytes()
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_recall"}
-
 
 def load_ranks(path: str) -> ByteBpe:
     """Read a file with one Base64 token and its rank per line. Executors need not see the file."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import AnyStr
@@ -14,13 +15,31 @@ import pyarrow as pa
 from forgesight.llm.arrays import as_binary
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Each Python worker remembers the result for this many words of at most this many bytes.
-REMEMBERED_WORDS = 400_000
+# Each Python worker remembers the result for this many pre-tokens of at most this many bytes.
+REMEMBERED_PRE_TOKENS = 400_000
 MAX_REMEMBERED_BYTES = 48
 _POSITION_BITS = 32
 _POSITION_MASK = 2**_POSITION_BITS - 1
 
 
+class Remembered:
+    """A function of one pre-token, applied to many, that is not run again for recent short ones."""
+
+    def __init__(self, function: Callable[[bytes], object]) -> None:
+        self._function = function
+        self._recall = lru_cache(REMEMBERED_PRE_TOKENS)(function)
+
+    def __call__(self, pre_tokens: pa.Array) -> list:
+        recall, compute = self._recall, self._function
+        return [
+            recall(piece) if len(piece) <= MAX_REMEMBERED_BYTES else compute(piece)
+            for piece in pre_tokens.to_numpy(zero_copy_only=False)
+        ]
+
+    def __reduce__(self) -> tuple:
+        return Remembered, (self._function,)
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a file in `folder`, or else in the folder that `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get(FOLDER_VARIABLE)

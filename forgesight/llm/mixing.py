@@ -118,12 +118,10 @@ def _targets(units: DataFrame, weight: Column, share: float, max_copies: int) ->
         F.sum("words").alias("source_size"), F.count("*").alias("units")
     )
     cap, everything = F.col("source_size") * max_copies, Window.partitionBy()
-    in_turn = Window.orderBy(F.try_divide(cap, F.col("weight")).asc_nulls_last(), "source")
-    capped = F.sum(cap).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    reversed_turn = Window.orderBy(
-        F.try_divide(cap, F.col("weight")).desc_nulls_first(), F.desc("source")
-    )
-    open_weight = F.sum("weight").over(reversed_turn.rowsBetween(Window.unboundedPreceding, 0))
+    capped_at = F.try_divide(cap, F.col("weight"))
+    capped = F.sum(cap).over(Window.orderBy(capped_at.asc_nulls_last(), "source")) - cap
+    from_the_end = Window.orderBy(capped_at.desc_nulls_first(), F.desc("source"))
+    open_weight = F.sum("weight").over(from_the_end)
     budget = share * F.sum("source_size").over(everything)
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
     return (

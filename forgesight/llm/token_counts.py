@@ -8,8 +8,7 @@ count as one directly, and only the rest are merged.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ class PieceCounter:
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1])}
         self._ranks = {piece: rank_of[score] for piece, score in scores.items()}
         self._prefix = b" " if adds_space else b""
+        self._merged_counts = merging.Remembered(self._merged_count)
         proven = [piece for piece in scores if len(merging.merge_pairs(piece, self._ranks)) == 1]
         self.whole_tokens = pa.array(proven, pa.binary())
 
@@ -52,26 +52,15 @@ class PieceCounter:
         counts = np.ones(len(pre_tokens.dictionary), np.int64)
         is_whole = pc.is_in(pre_tokens.dictionary, self.whole_tokens)
         rest = np.flatnonzero(~is_whole.to_numpy(zero_copy_only=False))
-        recall, merge, limit = self._recall_count, self._merged_count, merging.MAX_REMEMBERED_BYTES
-        counts[rest] = [
-            recall(word) if len(word) <= limit else merge(word)
-            for word in pre_tokens.dictionary.take(rest).to_pylist()
-        ]
+        counts[rest] = self._merged_counts(pre_tokens.dictionary.take(rest))
         return np.diff(np.append(0, np.cumsum(counts[pre_tokens.indices.to_numpy()]))[bounds])
 
-    @cached_property
-    def _recall_count(self) -> Callable[[bytes], int]:
-        return lru_cache(merging.REMEMBERED_WORDS)(self._merged_count)
-
     def _merged_count(self, pre_token: bytes) -> int:
         """A character outside the vocabulary takes one token for each of its bytes."""
         ranks = self._ranks
         parts = merging.merge_pairs(pre_token.decode(errors="replace"), ranks)
         return sum([1 if part in ranks else len(part.encode()) for part in parts])
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_recall_count"}
-
 
 def load_model(path: str) -> PieceCounter:
     """Read a BPE model with byte fallback that leaves text unnormalised, and refuse any other.
