@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgesight.llm.columns import constant
+from forgesight.llm.columns import constant, once
 
 COORDINATE_BITS = 20
 TIE_BITS = 42
@@ -77,17 +77,15 @@ def fit_kd_tree(points: DataFrame, dimensions: int, leaves: int) -> KdTree:
 
 
 def _with_cell(points: DataFrame, levels: Sequence[Sequence[Cut]]) -> DataFrame:
-    points = points.withColumn("cell", F.lit(0))
-    for cuts in levels:
-        cut = _of_cell(cuts, "axis: int, bound: long")
-        is_upper = F.get("keys", cut.axis) > cut.bound
-        points = points.withColumn("cell", 2 * F.col("cell") + is_upper.cast("int"))
-    return points
+    """The walk is one fold. A column per level would triple the expression with each of them."""
 
+    def descend(cell: Column, cuts: Column) -> Column:
+        cut = F.get(cuts, cell)
+        return 2 * cell + (F.get("keys", cut.axis) > cut.bound).cast("int")
 
-def _of_cell(entries: Sequence[Cut | _Search | None], fields: str) -> Column:
-    listed = [entry and asdict(entry) for entry in entries]
-    return F.get(constant(listed, f"array<struct<{fields}>>"), F.col("cell"))
+    listed = [list(map(asdict, cuts)) for cuts in levels]
+    tree = constant(listed, "array<array<struct<axis: int, bound: long>>>")
+    return points.withColumn("cell", once(F.aggregate(tree, F.lit(0), descend)))
 
 
 def _extents(located: DataFrame, dimensions: int) -> list:
@@ -112,8 +110,9 @@ def _weighted_medians(located: DataFrame, searches: dict[int, _Search], cells: i
 
 def _crossing_bins(located: DataFrame, searches: dict[int, _Search], cells: int) -> list:
     """For each search, the bin of its range in which the wanted weight is reached."""
-    fields = "axis: int, low: long, high: long, wanted: long"
-    search = _of_cell([searches.get(cell) for cell in range(cells)], fields)
+    listed = [asdict(searches[cell]) if cell in searches else None for cell in range(cells)]
+    by_cell = constant(listed, "array<struct<axis: int, low: long, high: long, wanted: long>>")
+    search = F.get(by_cell, F.col("cell"))
     key = F.get("keys", search.axis)
     position = (key - search.low) / (search.high - search.low + 1)
     so_far = Window.partitionBy("cell").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)

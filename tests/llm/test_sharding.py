@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from forgesight.llm.kd_tree import fit_kd_tree
+from forgesight.llm.kd_tree import Cut, KdTree, fit_kd_tree
 from forgesight.llm.sharding import assign_shards, write_shards
 from tests.llm import corpora
 from tests.support import rows, values
@@ -48,6 +48,17 @@ def test_the_tree_cuts_where_sorting_each_cell_would(spark):
     assert values(placed, "id", "leaf") == sorted(by_hand(points, range(leaves), 0))
 
 
+def test_a_tree_of_very_many_leaves_is_walked_in_one_small_plan(spark):
+    depth = 16
+    levels = [
+        [Cut(0, (2 * cell + 1) * 2 ** (depth - level - 1) - 1) for cell in range(2**level)]
+        for level in range(depth)
+    ]
+    points = spark.range(0, 2**depth, 97).withColumn("keys", F.array("id"))
+    placed = KdTree(levels, range(2**depth)).with_leaf(points, "leaf").where("leaf >= 0")
+    assert values(placed, "leaf") == values(points, "id")
+
+
 def test_copies_stay_together_unless_they_outweigh_any_document(spark, scratch, large_inputs):
     dice = Random(13)
     popular, others = corpora.prose(dice, 20), [corpora.prose(dice, 5 + n % 30) for n in range(700)]
