@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +37,13 @@ def publish_folders(
         rows.write.options(**FORMAT_OPTIONS[file_format]).save(staging.locate(name), file_format)
         return [f"{name}/{file}" for file in staging.names(name)]
 
+    def blanks(name: str, count: int) -> list[str]:
+        content = staging.read(write(f"{name}/blank", empty_table(spark, tables[name].schema))[0])
+        files = [f"{name}/{file}" for file in file_names(count)]
+        for file in files:
+            staging.create(file, content)
+        return files
+
     earlier = {name: target.names(name) for name in tables}
     for name, found in earlier.items():
         if found != file_names(len(found)):
@@ -45,11 +51,8 @@ def publish_folders(
 
     with TemporaryDirectory(spark, root) as staging:
         staged = run_concurrently(spark, [partial(write, *table) for table in tables.items()])
-        for (name, rows), files in zip(tables.items(), staged, strict=True):
-            count = max(len(files), len(earlier[name]))
-            if count > len(files):
-                blank = staging.read(write(f"{name}/blank", empty_table(spark, rows.schema))[0])
-            for published, file in zip_longest(file_names(count), files):
-                if file is None:
-                    staging.create(file := f"{name}/{published}", blank)
+        for name, files in zip(tables, staged, strict=True):
+            if len(files) < len(earlier[name]):
+                files += blanks(name, len(earlier[name]) - len(files))
+            for file, published in zip(files, file_names(len(files)), strict=True):
                 target.put(staging.locate(file), f"{name}/{published}")
