@@ -1,8 +1,8 @@
 """Grouping near-duplicate texts by SimHash, with an exact search in vantage-point trees.
 
-The top of the tree is fitted on a sample and cuts the distinct fingerprints into shards. Each
-fingerprint is stored in one shard and also queries those whose boundary it overlaps, where a task
-walks the rest of the tree. The sample only balances the shards: no pair is missed.
+The top of each tree is fitted on a sample and cuts the distinct fingerprints into shards. A
+fingerprint is stored in one shard per tree and also queries those whose boundary it overlaps, where
+a task walks the rest of the tree. The sample only balances the shards: no pair is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from xxhash import xxh64_digest
 from forgesight.llm import arrays, pairs
 from forgesight.llm.columns import ROW_KEY, bytes_of, carry, project, restore, row_key
 from forgesight.llm.runtime import prepare_executors
-from forgesight.llm.vantage_tree import ShardTree, close_pairs
+from forgesight.llm.vantage_tree import HALVES, ShardForest, close_pairs
 from forgesight.operators.joins import salted_join
 from forgesight.session import spread
 from forgesight.sources.scratch import Scratch
@@ -118,42 +118,34 @@ def _verdicts(
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
     """Links (node, leader) that connect distinct fingerprints as all close pairs of them would."""
-    tree = nodes.sparkSession.sparkContext.broadcast(_fit_tree(nodes))
+    forest = nodes.sparkSession.sparkContext.broadcast(_fit_forest(nodes))
 
     @F.arrow_udf("array<long>")
     def shards(fingerprints: pa.Array) -> pa.Array:
-        return _shards_to_visit(tree.value, fingerprints.to_numpy().view(np.uint64), max_distance)
+        points = fingerprints.to_numpy().view(np.uint64)
+        return arrays.as_lists(*forest.value.visits(points, max_distance))
 
     def search(tile: pa.Table) -> pa.Table:
         found = tile["node"].to_numpy().view(np.uint64)
         sides = (found[tile[side].to_numpy()] for side in ("is_member", "is_visitor"))
         known, leaders = np.sort(found), np.arange(len(found))
-        for left, right in close_pairs(*sides, max_distance):
+        half = ShardForest.half_of(tile["bucket"][0].as_py())
+        for left, right in close_pairs(*sides, max_distance, half):
             if (differ := left != right).any():
                 pairs.unite(leaders, *np.searchsorted(known, [left[differ], right[differ]]))
         known, is_led = known.view(np.int64), leaders != np.arange(len(found))
         return pa.table({"node": known[is_led], "leader": known[leaders[is_led]]})
 
     visits = nodes.select("node", F.posexplode(shards("node")).alias("turn", "bucket"))
-    visits = visits.select("node", "bucket", (F.col("turn") == 0).alias("is_member"))
+    visits = visits.select("node", "bucket", (F.col("turn") < len(HALVES)).alias("is_member"))
     groups = pairs.tiles(visits, 8 * SHARD_SIZE, scratch)
     return groups.applyInArrow(search, "node long, leader long")
 
 
-def _fit_tree(nodes: DataFrame) -> ShardTree:
+def _fit_forest(nodes: DataFrame) -> ShardForest:
     count = nodes.count()
     shards = max(-(-count // SHARD_SIZE), nodes.sparkSession.sparkContext.defaultParallelism)
     depth = min((shards - 1).bit_length(), MAX_DEPTH)
     size = SAMPLE_PER_SHARD << depth
     sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(count // size + 2)) == 0).take(size)
-    return ShardTree.fit(np.array([row.node for row in sample], np.int64).view(np.uint64), depth)
-
-
-def _shards_to_visit(tree: ShardTree, points: np.ndarray, radius: int) -> pa.Array:
-    """Each point's own shard, then the others to query. Of two shards, only one asks the other."""
-    everyone, home = tree.shards_within(points, 0)
-    position, shard = tree.shards_within(points, radius)
-    gap = shard - home[position]
-    asks = (gap != 0) & ((gap > 0) == (gap % 2 == 0))
-    position, shard = np.append(everyone, position[asks]), np.append(home, shard[asks])
-    return arrays.as_lists(shard[np.argsort(position, kind="stable")], np.bincount(position))
+    return ShardForest.fit(np.array([row.node for row in sample], np.int64).view(np.uint64), depth)

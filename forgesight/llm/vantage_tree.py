@@ -3,6 +3,10 @@
 A node divides points by whether their distance to its vantage point exceeds the median. By the
 triangle inequality, points within `radius` of a query lie at the query's own distance give or take
 `radius`, so a query enters only the sides that this interval touches (Yianilos, 1993).
+
+Distances between whole fingerprints crowd around 32, so at a radius of three over half of the
+queries would enter both sides of every node. But a close pair is within half the radius on at least
+one half of its bits. Each half therefore has a tree of its own, in which only about a quarter do.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import numpy as np
 from forgesight.llm.arrays import chunks
 
 LEAF_SIZE = 32
+ALL_BITS = np.uint64(0xFFFFFFFF_FFFFFFFF)
+HALVES = (np.uint64(0x00000000_FFFFFFFF), np.uint64(0xFFFFFFFF_00000000))
 _QUERIES_AT_ONCE = 2**11
 
 
@@ -50,24 +56,64 @@ class ShardTree:
         return position, node - len(self.vantages)
 
 
+@dataclass(frozen=True)
+class ShardForest:
+    """A `ShardTree` for each of the `HALVES`. Shard n of tree t has the number 2n + t."""
+
+    trees: tuple[ShardTree, ...]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, depth: int) -> ShardForest:
+        """The trees that each divide a sample into 2**depth shards."""
+        return cls(tuple(ShardTree.fit(np.unique(sample & half), depth) for half in HALVES))
+
+    @staticmethod
+    def half_of(shard: int) -> np.uint64:
+        """The bits by which a shard was cut."""
+        return HALVES[shard % len(HALVES)]
+
+    def visits(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shards of all points one after the other, and how many each point has.
+
+        A point's own shard in each tree comes first, and then those that it queries. Of two shards,
+        only one asks the other.
+        """
+        own, queried = [], []
+        for number, (tree, half) in enumerate(zip(self.trees, HALVES)):
+            everyone, home = tree.shards_within(points & half, 0)
+            position, shard = tree.shards_within(points & half, _share(radius, half))
+            gap = shard - home[position]
+            asks = (gap != 0) & ((gap > 0) == (gap % 2 == 0))
+            own.append([everyone, home * len(HALVES) + number])
+            queried.append([position[asks], shard[asks] * len(HALVES) + number])
+        position, shard = np.hstack(own + queried)
+        return shard[np.argsort(position, kind="stable")], np.bincount(position)
+
+
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The number of differing bits of unsigned fingerprints."""
     return np.bitwise_count(left ^ right).view(np.int8)
 
 
 def close_pairs(
-    points: np.ndarray, queries: np.ndarray, radius: int
+    points: np.ndarray, queries: np.ndarray, radius: int, bits: np.uint64 = ALL_BITS
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All (point, query) within `radius`, in pieces, by walking a tree over the distinct points."""
-    pending = [(points, queries)]
+    """Pairs (point, query) within `radius`, in pieces, by walking a tree over the distinct points.
+
+    The tree measures only `bits`, and finds every pair that differs there by no more than their
+    share of the radius. Points that agree in all those bits are divided by the others.
+    """
+    pending = [(points, queries, bits)]
     while pending:
-        points, queries = pending.pop()
+        points, queries, bits = pending.pop()
         if len(points) > LEAF_SIZE and len(queries):
-            vantage, median = _split(points)
-            is_inner = distances(points, vantage) <= median
-            beyond = distances(queries, vantage) - median
-            pending.append((points[is_inner], queries[beyond <= radius]))
-            pending.append((points[~is_inner], queries[beyond > -radius]))
+            if not ((points ^ points[0]) & bits).any():
+                bits = ALL_BITS
+            vantage, median = _split(points & bits)
+            is_inner = distances(points & bits, vantage) <= median
+            beyond, reach = distances(queries & bits, vantage) - median, _share(radius, bits)
+            pending.append((points[is_inner], queries[beyond <= reach], bits))
+            pending.append((points[~is_inner], queries[beyond > -reach], bits))
             continue
         for chunk in chunks(len(queries), _QUERIES_AT_ONCE):
             asked = queries[chunk]
@@ -75,6 +121,10 @@ def close_pairs(
             yield points[hits // len(asked)], asked[hits % len(asked)]
 
 
+def _share(radius: int, bits: np.uint64) -> int:
+    return radius * int(bits).bit_count() // 64
+
+
 def _split(points: np.ndarray) -> tuple[np.uint64, int]:
     """A vantage point, and the distance that best halves the points and leaves no side empty."""
     vantage = points[len(points) // 2]

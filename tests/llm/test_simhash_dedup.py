@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from forgesight.llm import simhash_dedup
+from forgesight.llm import arrays, simhash_dedup
 from forgesight.llm.simhash_dedup import group_similar_texts, link_fingerprints, simhash
-from forgesight.llm.vantage_tree import ShardTree, close_pairs
+from forgesight.llm.vantage_tree import HALVES, ShardForest, ShardTree, close_pairs
 from tests.llm import brute_force, corpora
 from tests.support import values
 
@@ -51,6 +51,27 @@ def test_a_point_visits_the_shards_of_its_neighbours_and_few_others(points):
     assert np.bincount(home).max() < len(points) / 8
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
+def test_the_shards_of_both_halves_find_every_close_pair(points, radius):
+    alike_in_one_half = points[0] ^ np.arange(256, dtype=np.uint64)
+    points = np.union1d(points, alike_in_one_half)
+    shards, counts = ShardForest.fit(points[::3], depth=3).visits(points, radius)
+    visitors, is_member = np.repeat(points, counts), arrays.ranges(0, counts) < len(HALVES)
+    found = set()
+    for shard in np.unique(shards):
+        sides = visitors[(shards == shard) & is_member], visitors[shards == shard]
+        for piece in close_pairs(*sides, radius, ShardForest.half_of(shard)):
+            found.update(map(frozenset, zip(*piece)))
+    left, right = np.nonzero(brute_force.hamming_links(points, radius))
+    assert found == set(map(frozenset, zip(points[left], points[right])))
+
+
+def test_a_point_visits_few_of_a_thousand_shards():
+    points = np.random.default_rng(5).integers(2**64, size=2**15, dtype=np.uint64)
+    _, counts = ShardForest.fit(points, depth=10).visits(points[:1_000], 3)
+    assert counts.mean() < 16
+
+
 @pytest.mark.parametrize("max_depth", [1, 16], ids=["crowded shards", "many shards"])
 def test_links_connect_what_all_close_pairs_connect(spark, scratch, monkeypatch, points, max_depth):
     monkeypatch.setattr(simhash_dedup, "SHARD_SIZE", 32)
