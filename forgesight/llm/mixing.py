@@ -11,9 +11,10 @@ settles a bounded group and passes one residual up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgesight.llm.columns import (
@@ -28,6 +29,7 @@ from forgesight.llm.columns import (
     text_of,
 )
 from forgesight.operators.joins import salted_join, union_all
+from forgesight.operators.running import running
 from forgesight.session import spread
 from forgesight.sources.scratch import Scratch
 
@@ -62,10 +64,12 @@ def plan_mixture(
     """
     if share < 0 or max_copies < 1:
         raise ValueError("the share must not be negative, and one copy must be allowed")
+    numbers = weights.values() if isinstance(weights, Mapping) else weights
+    if not len(numbers) or not all(0 <= number < math.inf for number in numbers):
+        raise ValueError("give at least one weight, and only finite ones that are not negative")
     named = F.concat(F.lit(_NAMED_SOURCE), F.col(source_column).cast("string"))
     key = {**row_key(id_column, text_column), "source": F.coalesce(named, F.lit(_NULL_SOURCE))}
     size = F.regexp_count(text_of(text_column), F.lit(WORD_PATTERN)).cast("long")
-    weight = _weight(weights)
 
     with Scratch(docs.sparkSession) as steps:
         units = steps.save(
@@ -73,7 +77,7 @@ def plan_mixture(
             .groupBy(*_UNIT, "size")
             .agg(F.sum("size").alias("words"))
         )
-        sources = steps.save(_targets(units, weight, share, max_copies))
+        sources = _with_targets(steps.save(_sources(units, weights, steps)), share, max_copies)
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         rated = salted_join(units, sources, "source").withColumn("rate", rate)
         most_units = sources.agg(F.max("units")).first()[0] or 0
@@ -96,40 +100,51 @@ def repeat_copies(planned: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _weight(weights: Weights) -> Column:
-    values = list(map(float, weights.values() if isinstance(weights, Mapping) else weights))
-    if not values or not all(0 <= value < float("inf") for value in values):
-        raise ValueError("give at least one weight, and only finite ones that are not negative")
-    if not isinstance(weights, Mapping):
-        turn = F.row_number().over(Window.orderBy("source")) - 1
-        return F.get(constant(values, "array<double>"), turn % len(values))
-    keys = [_NULL_SOURCE if name is None else f"{_NAMED_SOURCE}{name}" for name in weights]
-    by_source = constant(dict(zip(keys, values)), "map<string, double>")
-    return F.coalesce(F.try_element_at(by_source, F.col("source")), F.lit(0.0))
-
-
-def _targets(units: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:
-    """Each source's size, number of units and target. The windows see one row per source.
-
-    Sources reach their caps in order of cap per weight. Assuming that exactly those before some
-    source are capped never overstates the words per weight, so the greatest such level is right.
-    """
+def _sources(units: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
+    """Each source's size, number of units and weight. There may be a source for every document."""
     sources = units.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.count("*").alias("units")
     )
-    cap, everything = F.col("source_size") * max_copies, Window.partitionBy()
-    capped_at = F.try_divide(cap, F.col("weight"))
-    capped = F.sum(cap).over(Window.orderBy(capped_at.asc_nulls_last(), "source")) - cap
-    from_the_end = Window.orderBy(capped_at.desc_nulls_first(), F.desc("source"))
-    open_weight = F.sum("weight").over(from_the_end)
-    budget = share * F.sum("source_size").over(everything)
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return (
-        sources.withColumn("weight", weight)
-        .withColumn("level", F.try_divide(budget - capped, open_weight))
-        .withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
-        .drop("weight", "level")
+    if isinstance(weights, Mapping):
+        keys = [_NULL_SOURCE if name is None else f"{_NAMED_SOURCE}{name}" for name in weights]
+        by_source = constant(dict(zip(keys, map(float, weights.values()))), "map<string, double>")
+        weight = F.coalesce(F.try_element_at(by_source, F.col("source")), F.lit(0.0))
+        return sources.withColumn("weight", weight)
+
+    # Spark finds the ranges by sampling, so they are saved to hold them still.
+    place = {"corpus": F.lit(0), "range": F.spark_partition_id()}
+    ranges = scratch.save(sources.repartitionByRange("source").withColumns(place))
+    ranked = running(
+        ranges, "rank", F.sum, F.lit(1), group="corpus", block=F.col("range"), order=["source"]
     )
+    in_turn = constant(list(map(float, weights)), "array<double>")
+    weight = F.get(in_turn, ((F.col("rank") - 1) % len(weights)).cast("int"))
+    return ranked.select(*sources.columns, weight.alias("weight"))
+
+
+def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+    """Replace each source's weight by its `target`.
+
+    The words per unit of weight rise, by resharing what the capped sources cannot take, until that
+    caps no further source. A round collects one row for each different weight.
+    """
+    cap, level, capped_before = F.col("source_size") * max_copies, 0.0, None
+    while True:
+        is_capped = cap <= level * F.col("weight")
+        tallies = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("words"),
+            F.sum(F.when(is_capped, cap).otherwise(0)).alias("capped_words"),
+            F.count_if(~is_capped).alias("open_sources"),
+        )
+        tallies = tallies.collect()
+        capped = sum(tally.capped_words for tally in tallies)
+        open_weight = math.fsum(tally.weight * tally.open_sources for tally in tallies)
+        if capped == capped_before or not open_weight:
+            break
+        left = share * sum(tally.words for tally in tallies) - capped
+        level, capped_before = max(level, left / open_weight), capped
+    target = F.least(cap.cast("double"), level * F.col("weight"))
+    return sources.withColumn("target", target).drop("weight")
 
 
 def _round_up(rated: DataFrame, most_units: int, seed: int, scratch: Scratch) -> DataFrame:

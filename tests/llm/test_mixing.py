@@ -16,6 +16,7 @@ from tests.llm import brute_force, corpora
 from tests.support import rows, values
 
 ADDED = ["size", "source_size", "target", "copies", "taken"]
+COALESCING_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def assert_mixed(plan: list[dict], weights: dict | None = None) -> None:
@@ -73,6 +74,25 @@ def test_named_weights_are_repeatable_and_favour_no_length(spark, scratch):
     assert values(again, "doc_id", "copy") == sorted(expected)
 
 
+def test_very_many_sources_are_weighed_in_order_across_partitions(spark, scratch):
+    docs = spark.range(3_000).select(
+        F.col("id").alias("doc_id"),
+        F.repeat(F.lit("word "), F.pow(2, F.col("id") % 10).cast("int")).alias("text"),
+        F.hex(F.xxhash64("id")).alias("source"),
+    )
+    spark.conf.set(COALESCING_SETTING, False)
+    try:
+        assert_mixed(rows(plan_mixture(docs, (1, 2, 3), scratch).drop("text")))
+    finally:
+        spark.conf.unset(COALESCING_SETTING)
+
+
+def test_a_share_beyond_all_caps_takes_every_weighed_source_to_its_cap(spark, scratch):
+    records = [{"doc_id": n, "text": "word " * (n + 1), "source": "abc"[n % 3]} for n in range(9)]
+    plan = plan_mixture(corpora.frame(spark, records), {"a": 0.1, "b": 7}, scratch, share=10)
+    assert set(values(plan, "source", "copies")) == {("a", 3), ("b", 3), ("c", 0)}
+
+
 @pytest.mark.parametrize("weights", [(), (1, -1), {"a": math.nan}])
 def test_unusable_weights_are_refused(spark, scratch, weights):
     with pytest.raises(ValueError, match="at least one weight"):
