@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from forgesight.llm.columns import ROW_KEY, carry, project, restore, row_key, text_of
+from forgesight.llm.columns import ROW_KEY, carry, restore, row_key, text_of
 from forgesight.llm.kd_tree import COORDINATE_BITS, TIE_BITS, fit_kd_tree
-from forgesight.operators.joins import salted_join
+from forgesight.operators.joins import HOT_KEYS, salted_join
 from forgesight.operators.running import running
 from forgesight.sources.scratch import Scratch
 
@@ -22,6 +22,7 @@ from forgesight.sources.scratch import Scratch
 RECORD_OVERHEAD = 8
 # This bounds the tree, which is all that is collected and sent to the tasks.
 MAX_SHARDS = 2**18
+MAX_REPEATS_TOGETHER = 100
 _ROWS_PER_BLOCK = 100_000
 _MIN_BLOCKS_PER_SHARD = 32
 
@@ -43,19 +44,21 @@ def assign_shards(
     anything else as categories. Null is a category, and the least number.
 
     Equal texts stay together. Only a group that outweighs the largest document may be divided,
-    when a cut falls inside it. Repeated rows count as one document and get consecutive slots.
+    when a cut falls inside it. Repeated rows count as one document and get consecutive slots, but
+    for the `HOT_KEYS` most repeated beyond `MAX_REPEATS_TOGETHER`, which count as equal texts.
     """
     key = row_key(id_column, text_column)
     size = F.octet_length(text_of(text_column)).cast("long") + RECORD_OVERHEAD
     positions = [*(_position(docs, name) for name in metadata), F.log(size)]
     axes = {f"axis_{number}": position for number, position in enumerate(positions)}
+    keyed = carry(docs, **key, size=size, **axes)
 
     with Scratch(docs.sparkSession) as steps:
-        units = steps.save(
-            project(docs, **key, size=size, **axes)
-            .groupBy(ROW_KEY)
-            .agg(F.count("*").alias("rows"), F.sum("size").alias("weight"), *_least(axes))
-        )
+        units = steps.save(_units(keyed, axes))
+        crowded = units.where(F.col("rows") > MAX_REPEATS_TOGETHER)
+        if not crowded.isEmpty():
+            keyed = _told_apart(keyed, crowded, scratch)
+            units = steps.save(_units(keyed, axes))
         ranges = F.array(*(F.array(F.min(axis), F.max(axis)) for axis in axes))
         totals = units.agg(F.count("*"), F.sum("weight"), F.max("weight"), ranges).first()
         count, total_bytes, heaviest, ranges = totals
@@ -77,8 +80,7 @@ def assign_shards(
         placed = scratch.save(placed.select(*ROW_KEY, "shard", "slots_so_far"))
 
     turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("size"))
-    slotted = carry(docs, **key, size=size).join(placed, ROW_KEY)
-    slotted = slotted.withColumn("slot", F.col("slots_so_far") - turn)
+    slotted = keyed.join(placed, ROW_KEY).withColumn("slot", F.col("slots_so_far") - turn)
     return restore(slotted, docs, "size", "shard", "slot")
 
 
@@ -103,6 +105,24 @@ def _least(axes: Sequence[str]) -> list[Column]:
     return [F.min(axis).alias(axis) for axis in axes]
 
 
+def _units(keyed: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The `rows`, `weight` and position of each `ROW_KEY`."""
+    totals = F.count("*").alias("rows"), F.sum("size").alias("weight")
+    return keyed.groupBy(ROW_KEY).agg(*totals, *_least(axes))
+
+
+def _told_apart(keyed: DataFrame, crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each row of the largest `crowded` units a key of its own, without a shuffle.
+
+    Only their places tell these rows apart, so they are saved to hold their new keys still.
+    """
+    largest = crowded.orderBy(F.desc("rows"), *ROW_KEY).limit(HOT_KEYS).select(ROW_KEY)
+    largest = F.broadcast(scratch.save(largest))
+    own_id = F.xxhash64("key_id", F.monotonically_increasing_id())
+    numbered = keyed.join(largest, ROW_KEY, "left_semi").withColumn("key_id", own_id)
+    return keyed.join(largest, ROW_KEY, "left_anti").unionByName(scratch.save(numbered))
+
+
 def _points(units: DataFrame, ranges: dict[str, list[float]], heaviest: int) -> DataFrame:
     """The units at the position of their group of equal texts, with each axis scaled to its range.
 

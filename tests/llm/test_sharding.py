@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
@@ -71,6 +71,15 @@ def test_copies_stay_together_unless_they_outweigh_any_document(spark, scratch,
     assert [text for text, shards in homes.items() if len(shards) > 1] == [popular]
 
 
+def test_rows_repeated_through_a_third_of_the_corpus_are_spread(spark, scratch, large_inputs):
+    dice = Random(14)
+    records = corpora.numbered([corpora.prose(dice, 5 + n % 30) for n in range(600)])
+    records += [records[20], {"doc_id": None, "text": None}] * 600
+    assigned = rows(assign_shards(corpora.frame(spark, records), scratch, shards=4))
+    assert Counter(row["doc_id"] for row in assigned) == Counter(row["doc_id"] for row in records)
+    assert_balanced(assigned, 4)
+
+
 def test_odd_rows_get_a_slot_each_even_if_shards_stay_empty(spark, scratch):
     records = corpora.odd_rows()
     docs = corpora.with_clashes(corpora.frame(spark, records))
