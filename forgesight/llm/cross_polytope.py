@@ -47,11 +47,14 @@ class CrossPolytopeIndex:
         miss_rate = (missed + 1) / (_TRIAL_PAIRS + 2)
         return replace(index, tables=math.ceil(math.log(1 - recall) / math.log(miss_rate)))
 
+    @property
+    def visits(self) -> int:
+        """The number of buckets that a vector probes in all."""
+        return self.tables * self.probes
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The buckets by vector, table and probe. Probe 0 is the vector's own bucket."""
-        width = max(AXES, 1 << (vectors.shape[1] - 1).bit_length())
-        columns = np.zeros((width, len(vectors)), np.float32)
-        columns[: vectors.shape[1]] = vectors.T
+        columns = padded_columns(vectors)
         return np.stack([self._probe(columns, table) for table in range(self.tables)], axis=1)
 
     def _probe(self, columns: np.ndarray, table: int) -> np.ndarray:
@@ -77,6 +80,14 @@ class CrossPolytopeIndex:
         return np.take_along_axis(options, best, 1), np.take_along_axis(costs, best, 1)
 
 
+def padded_columns(vectors: np.ndarray) -> np.ndarray:
+    """Each vector as a column, filled up with zeros to a power of two of at least `AXES`."""
+    width = max(AXES, 1 << (vectors.shape[1] - 1).bit_length())
+    columns = np.zeros((width, len(vectors)), np.float32)
+    columns[: vectors.shape[1]] = vectors.T
+    return columns
+
+
 def rotate(columns: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Apply one pseudo-random rotation to each column, whose length must be a power of two."""
     for signs in random.choice(np.float32([-1, 1]), (ROUNDS, len(columns), 1)):

@@ -1,24 +1,30 @@
-"""Grouping near-duplicate embeddings: hashing proposes pairs, and their cosine verifies them."""
+"""Grouping near-duplicate embeddings: hashing proposes pairs, and their cosine verifies them.
+
+A vector probes a dozen buckets or more, and most of them hold nothing like it. So only a short
+sketch goes to all of them, and the vector follows to those where the sketch met a candidate.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgesight.llm import arrays, pairs
+from forgesight.llm import arrays, pairs, sign_sketch
 from forgesight.llm.columns import carry, project, restore
 from forgesight.llm.cross_polytope import AXES, CrossPolytopeIndex
-from forgesight.llm.runtime import prepare_executors
+from forgesight.llm.runtime import prepare_executors, releasing_shuffles
 from forgesight.operators.joins import salted_join
 from forgesight.session import spread
 from forgesight.sources.scratch import Scratch
 
 TILE_SIDE = 2_048
 _VISITORS_AT_ONCE = 256
+# The sketches may cause this share of the misses that the recall allows, and the hashes the rest.
+_SKETCH_SHARE = 0.05
 _LINKS = "node binary, leader binary, n_links long"
 
 
@@ -46,7 +52,7 @@ def group_similar_vectors(
     vector = F.col(vector_column)
     columns = {"id": F.col(id_column).cast("long"), "node": _digest(vector)}
 
-    with Scratch(vectors.sparkSession) as steps:
+    with Scratch(vectors.sparkSession) as steps, releasing_shuffles(vectors.sparkSession):
         nodes = steps.save(
             project(vectors, **columns, vector=vector)
             .where(F.col("node").isNotNull())
@@ -54,8 +60,14 @@ def group_similar_vectors(
             .agg(F.min("id"), F.count("*"), F.first("vector"))
             .toDF("node", "least", "copies", "vector")
         )
-        index = CrossPolytopeIndex.for_recall(nodes.count(), min_cosine, recall, probes, seed)
-        links = steps.save(_link(nodes.drop("least"), index, min_cosine, steps))
+        sketch_misses = _SKETCH_SHARE * (1 - recall)
+        index = CrossPolytopeIndex.for_recall(
+            nodes.count(), min_cosine, recall + sketch_misses, probes, seed
+        )
+        hashed = steps.save(_hashed(nodes.drop("least"), index))
+        sketch_cosine = sign_sketch.least_cosine(min_cosine, sketch_misses)
+        candidates = steps.save(_candidates(hashed, probes, sketch_cosine, steps))
+        links = steps.save(_link(candidates, index, min_cosine, steps))
         own_copies = nodes.select("node", (F.col("copies") - 1).alias("n_links"))
         degrees = own_copies.unionByName(links.drop("leader")).groupBy("node").sum("n_links")
         components = pairs.least_reachable(nodes, links, steps)
@@ -81,24 +93,65 @@ def _digest(vector: Column) -> Column:
     return F.when(is_usable, F.unhex(F.concat(*halves)))
 
 
+def _hashed(nodes: DataFrame, index: CrossPolytopeIndex) -> DataFrame:
+    """Add each vector's `buckets`, its `sketch` and a `number`, which holds still once saved."""
+
+    @F.arrow_udf("buckets array<long>, sketch binary")
+    def hashes(vectors: pa.Array) -> pa.Array:
+        count = len(vectors)
+        buckets = np.empty((count, index.tables, index.probes), np.int64)
+        sketches = np.empty((count, sign_sketch.BYTES), np.uint8)
+        for positions, directions in _by_length(vectors):
+            buckets[positions] = index.buckets(directions)
+            sketches[positions] = sign_sketch.sketches(directions, index.seed)
+        fields = {
+            "buckets": arrays.as_lists(buckets.ravel(), np.full(count, index.visits)),
+            "sketch": arrays.as_binary(sketches.ravel(), np.arange(count + 1) * sign_sketch.BYTES),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    hashed = spread(nodes).withColumn("hashes", hashes("vector")).select(*nodes.columns, "hashes.*")
+    return hashed.withColumn("number", F.monotonically_increasing_id())
+
+
+def _visits(hashed: DataFrame, visited: str, probes: int) -> DataFrame:
+    """A row per `bucket` in the array `visited`. A vector is a member of its first probes."""
+    turn = F.array_position("buckets", F.col("bucket")) - 1
+    visits = hashed.withColumn("bucket", F.explode(visited))
+    return visits.withColumn("is_member", turn % probes == 0)
+
+
+def _candidates(
+    hashed: DataFrame, probes: int, sketch_cosine: float, scratch: Scratch
+) -> DataFrame:
+    """The vectors whose sketch is close to another's in some buckets, with those as `promising`."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        packed, _ = arrays.byte_layout(tile["sketch"].combine_chunks())
+        sketches = np.arange(len(tile)), sign_sketch.as_directions(packed)
+        has_candidate = np.zeros(len(tile), bool)
+        for visitor, member in _similar_pairs(tile, [sketches], sketch_cosine):
+            differ = visitor != member
+            has_candidate[visitor[differ]] = has_candidate[member[differ]] = True
+        return tile.select(["node", "bucket"]).filter(has_candidate)
+
+    visits = _visits(hashed, "buckets", probes).select(
+        F.col("number").alias("node"), "sketch", "bucket", "is_member"
+    )
+    met = pairs.tiles(visits, TILE_SIDE, scratch).applyInArrow(screen, "node long, bucket long")
+    promising = met.groupBy("node").agg(F.collect_set("bucket")).toDF("number", "promising")
+    return hashed.join(scratch.save(promising), "number").drop("number", "sketch")
+
+
 def _link(
-    nodes: DataFrame, index: CrossPolytopeIndex, min_cosine: float, scratch: Scratch
+    candidates: DataFrame, index: CrossPolytopeIndex, min_cosine: float, scratch: Scratch
 ) -> DataFrame:
     """Per tile and linked vector, the rows that it links to there and the leader of its group."""
 
-    @F.arrow_udf("array<long>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        found = np.empty((len(vectors), index.tables, index.probes), np.int64)
-        for positions, directions in _by_length(vectors):
-            found[positions] = index.buckets(directions)
-        return arrays.as_lists(found.ravel(), np.full(len(found), index.tables * index.probes))
-
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile.sort_by("node"), index, min_cosine)
 
-    hashed = scratch.save(spread(nodes).withColumn("buckets", buckets("vector")))
-    visits = hashed.select("*", F.posexplode("buckets").alias("turn", "bucket"))
-    visits = visits.withColumn("is_member", F.col("turn") % index.probes == 0).drop("turn")
+    visits = _visits(candidates, "promising", index.probes).drop("promising")
     return pairs.tiles(visits, TILE_SIDE, scratch).applyInArrow(verify, _LINKS)
 
 
@@ -107,7 +160,8 @@ def _verify(tile: pa.Table, index: CrossPolytopeIndex, min_cosine: float) -> pa.
     buckets = arrays.flat(tile["buckets"].combine_chunks())[0].reshape(len(tile), -1, index.probes)
     copies = tile["copies"].to_numpy()
     n_links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitor, member in _similar_pairs(tile, min_cosine):
+    vectors = _by_length(tile["vector"].combine_chunks())
+    for visitor, member in _similar_pairs(tile, vectors, min_cosine):
         visitor, member = _first_meetings(visitor, member, buckets, table)
         np.add.at(n_links, visitor, copies[member])
         np.add.at(n_links, member, copies[visitor])
@@ -116,9 +170,12 @@ def _verify(tile: pa.Table, index: CrossPolytopeIndex, min_cosine: float) -> pa.
     return pa.table(links).filter(n_links > 0)
 
 
-def _similar_pairs(tile: pa.Table, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _similar_pairs(
+    tile: pa.Table, comparable: Iterable[tuple[np.ndarray, np.ndarray]], min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (visitor, member), in pieces, within each set of positions and their unit vectors."""
     is_visitor, is_member = tile["is_visitor"].to_numpy(), tile["is_member"].to_numpy()
-    for positions, directions in _by_length(tile["vector"].combine_chunks()):
+    for positions, directions in comparable:
         visitors, members = np.flatnonzero(is_visitor[positions]), is_member[positions]
         stored = directions[members].T
         for chunk in arrays.chunks(len(visitors), _VISITORS_AT_ONCE):

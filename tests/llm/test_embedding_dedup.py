@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forgesight.llm import embedding_dedup
+from forgesight.llm import embedding_dedup, sign_sketch
 from forgesight.llm.cross_polytope import CrossPolytopeIndex, hadamard, rotate
 from forgesight.llm.embedding_dedup import group_similar_vectors
 from tests.llm import brute_force, corpora
@@ -48,6 +48,22 @@ def test_pairs_at_the_threshold_meet_at_any_size(count, length):
     assert meeting(np.roll(right, 1, axis=0)) < 0.15 or length == 3
 
 
+@pytest.mark.parametrize("length", [2, 3, 64, 300, 1_536])
+def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(length):
+    random = np.random.default_rng(9)
+    vectors = random.standard_normal((1_000, length))
+
+    def passing(cosine: float) -> float:
+        left, right = (
+            sign_sketch.as_directions(sign_sketch.sketches(side, seed=0))
+            for side in (vectors, turned(random, vectors, cosine))
+        )
+        return ((left * right).sum(axis=1) >= sign_sketch.least_cosine(0.95, 5e-5)).mean()
+
+    assert passing(0.95) == 1
+    assert passing(0.5) == 0
+
+
 def test_links_and_groups_equal_those_of_all_pairs(spark, scratch, large_inputs, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_SIDE", 64)
     random = np.random.default_rng(8)
