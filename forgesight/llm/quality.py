@@ -1,33 +1,46 @@
-"""Rejecting texts whose characters or common words are distributed unlike any language's.
+"""Rejecting texts whose characters or common words are distributed unlike their language's.
 
 Each language's reference is learned from the corpus itself. A text's two histograms are compared
-with the closest reference by Jensen-Shannon distance, so a wrong language label does no harm. Short
-texts stray further by chance alone, and the limits widen for them accordingly.
+with one reference by Jensen-Shannon distance, so that no language excuses the junk of another.
+Short texts stray further by chance alone, and the limits widen for them accordingly.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgesight.llm import text_statistics as statistics
-from forgesight.llm.columns import annotate, bytes_of, project, text_of
+from forgesight.llm.columns import WORD_PATTERN, bytes_of, carry, once, project, restore, text_of
 from forgesight.llm.runtime import prepare_executors
+from forgesight.operators.joins import salted_join
 from forgesight.session import spread
 from forgesight.sources.scratch import Scratch
 
 # Shares are tallied as integers, so that the order of additions does not matter.
 _CLASS_STEPS = 1_000
 _WORD_STEPS = 2**24
-_TALLY = "language string, word string, character_class long, step long, weight long"
+# The separators' share of a text's words is tallied like one more class of characters.
+_SEPARATORS = len(statistics.CHARACTER_CLASSES)
+# A text with a larger share of separators is a list, and says nothing about its language.
+_LIST_SHARE = 0.25
+# To count as mislabelled, a text must have this much of its label's share of common words in
+# another language's common words. Merely lacking its own is no sign of a wrong label.
+_RELABEL_OVERLAP = 0.25
+_UNLABELLED = ""
+_TALLY = "language string, word string, character_class long, step long, texts long, weight long"
+_REFERENCE = (
+    "language string, documents long, is_coherent boolean,"
+    " class_shares array<double>, common_words array<string>, word_shares array<double>"
+)
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " base_failed boolean, kept boolean, reason string,"
@@ -50,16 +63,6 @@ class QualityRules:
     chance_allowance: float = 2.0
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """How a language's texts are composed. The last word share is that of all other words."""
-
-    language: str
-    class_shares: np.ndarray
-    common_words: list[str]
-    word_shares: np.ndarray
-
-
 def fit_references(
     docs: DataFrame,
     min_words: int = 50,
@@ -69,141 +72,246 @@ def fit_references(
     common_word_length: int = 5,
     text_column: str = "text",
     language_column: str = "lang",
-) -> list[LanguageReference]:
-    """Learn a reference per language label from all texts of at least `min_words`, in one pass.
+) -> DataFrame:
+    """Learn a row per language label from all texts of at least `min_words` that are not lists.
 
-    Each class of characters gets its median share, which junk does not move. The common words are
-    the most frequent short ones, with every text weighing the same. Null and empty labels are one
-    language. Only the `max_languages` largest with `min_documents` such texts get a reference,
-    which bounds what is collected; `apply_quality_rules` says how the others are judged.
+    A label needs `min_documents` such texts. Null and empty labels are one label.
+
+    - `class_shares` has the median share of each class of characters, which junk does not move.
+    - `common_words` are the short words that the most texts have, so a few texts cannot make a word
+      common by repeating it. Empty strings fill the list where a label has too few.
+    - `word_shares` has their mean shares, that of all other words, and the separators' median.
+    - `is_coherent` says that some common word occurs in more than half of the label's `documents`.
     """
-    prepare_executors(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare_executors(spark)
     texts = project(spread(docs), text=bytes_of(text_column), language=text_of(language_column))
     tallies = texts.mapInArrow(partial(_tally, min_words, common_word_length), _TALLY)
-    with Scratch(docs.sparkSession) as scratch:
-        tallies = scratch.save(
-            tallies.groupBy(tallies.columns[:-1]).agg(F.sum("weight").alias("weight"))
-        )
-        largest = (
+    with Scratch(spark) as scratch:
+        sums = [F.sum(name).alias(name) for name in tallies.columns[-2:]]
+        tallies = scratch.save(tallies.groupBy(tallies.columns[:-2]).agg(*sums))
+        sizes = (
             tallies.where(F.col("character_class") == statistics.BLANK)
             .groupBy("language")
-            .agg(F.sum("weight").alias("documents"))
+            .agg(F.sum("texts").alias("documents"))
             .where(F.col("documents") >= min_documents)
             .orderBy(F.desc("documents"), "language")
             .limit(max_languages)
         )
-        tallies = tallies.join(F.broadcast(largest), "language")
-        rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("weight"), "word"))
-        words = tallies.where(F.col("word").isNotNull()).withColumn("rank", rank)
+        order = Window.partitionBy("language").orderBy(F.desc("texts"), F.desc("weight"), "word")
+        words = tallies.where(F.col("word").isNotNull())
+        words = words.withColumn("rank", F.row_number().over(order))
         words = words.where(F.col("rank") <= common_words).drop("rank")
-        by_language = defaultdict(list)
-        for tally in words.unionByName(tallies.where(F.col("word").isNull())).collect():
-            by_language[tally.language].append(tally)
-    return [_reference(language, by_language[language]) for language in sorted(by_language)]
+        tallies = words.unionByName(tallies.where(F.col("word").isNull())).join(sizes, "language")
+        references = tallies.groupBy("language").applyInArrow(
+            lambda group: _reference(group, common_words), _REFERENCE
+        )
+        return Scratch(spark).save(references)
 
 
 def apply_quality_rules(
     docs: DataFrame,
-    references: Sequence[LanguageReference],
+    references: DataFrame,
     rules: QualityRules = QualityRules(),
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """Judge each row on its own. Adds:
+    """Judge each row on its own, by the reference of its label. Adds:
 
     - `n_words`, `word_chars` (code points in words), `n_symbols` (any of `#*$%&|<>`), `n_dup_lines`
       (lines with a word that equal an earlier one) and `n_repeat_words` (in repeated triples);
     - `base_failed`, for too few words, as in a null or empty text, or too many repeated ones;
-    - `character_distance` and `word_distance` from the closest reference, null for texts that are
-      too short and when there are no references;
+    - `character_distance` and `word_distance` from the reference, null for texts that are too short
+      and when there are no references;
     - `kept`, and otherwise the `reason`: "short", "repetitive", "characters" or "words".
 
-    Common words say nothing across languages, so they never reject a text whose language has no
-    reference. A distance exactly at its limit passes.
+    A text without a label, or whose label has no reference, gets the closest one. The latter may be
+    in a language whose common words are unknown, so its word distance only tells separators from
+    other words. A text that fails by its label's words but clearly has those of another named
+    language is judged as that language. A distance exactly at its limit passes.
+
+    Finding those texts takes a pass over `docs` during the call.
     """
     prepare_executors(docs.sparkSession)
 
     @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        return _judge(statistics.TextBatch(texts), languages, references, rules)
+    def judge(texts: pa.Array, languages: pa.Array, chosen: pa.Array) -> pa.Array:
+        return _judge(statistics.TextBatch(texts), languages, chosen, rules)
+
+    texts = carry(spread(docs), text=text_of(text_column), language=text_of(language_column))
+    texts = texts.withColumn("key", F.struct("language", F.sha2("text", 256).alias("digest")))
+    references = references.select("language", F.struct("*").alias("reference"))
+    label = F.nullif("language", F.lit(_UNLABELLED))
+    verdict = judge(bytes_of("text"), "language", "reference")
+
+    has_own = label.eqNullSafe(F.col("reference.language")) & label.isNotNull()
+    doubtful = _with_reference(texts, references, label).withColumn("has_own", has_own)
+    doubtful = doubtful.where(~F.col("has_own") | (verdict["reason"] == "words"))
+    with Scratch(docs.sparkSession) as scratch:
+        doubtful = scratch.save(doubtful.select("key", "text", "has_own", "reference"))
+        texts = texts.join(_closest(doubtful, references), "key", "left")
+    corrected = F.when(F.col("has_own"), F.col("closest"))
+    texts = texts.withColumn("language", F.coalesce(corrected, "language"))
+    texts = _with_reference(texts, references, F.coalesce("closest", label))
+    return restore(texts.withColumn("results", once(verdict)), docs, "results.*")
+
+
+def _with_reference(texts: DataFrame, references: DataFrame, language: Column) -> DataFrame:
+    """Add the `reference` of a language, or the first by standing where there is none."""
+    lookup = references.withColumnRenamed("language", "wanted")
+    texts = texts.withColumn("wanted", language)
+    texts = salted_join(texts, lookup, "wanted", "left", salt=["text"])
+    first = references.agg(F.min_by("reference", _standing())).scalar()
+    return texts.withColumn("reference", F.coalesce("reference", first))
 
-    return annotate(spread(docs), judge(bytes_of(text_column), text_of(language_column)))
+
+def _closest(texts: DataFrame, references: DataFrame) -> DataFrame:
+    """By `key`, the coherent reference whose shares of common words overlap most with the text's.
+
+    Unlike the least distance, this does not lead junk to whichever reference expects the fewest
+    common words. A text without any such word has no row, nor has one that overlaps too little to
+    leave its own reference. The unlabelled texts' reference serves only them.
+    """
+    own_share = 1 - sum(F.element_at("reference.word_shares", place) for place in (-1, -2))
+    needed = F.when(F.col("has_own"), _RELABEL_OVERLAP * own_share * _WORD_STEPS).otherwise(0)
+    text = ["key", "has_own", "needed"]
+    words = texts.withColumn("needed", needed).select(*text, "text").distinct()
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = words.withColumn("words", once(F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)))
+    words = words.select(*text, F.size("words").alias("n_words"), "words")
+    words = words.select(*text, "n_words", F.explode("words").alias("word"))
+
+    common = references.where("reference.is_coherent").select(
+        "*", F.posexplode("reference.common_words").alias("place", "word")
+    )
+    share = F.get("reference.word_shares", "place")
+    common = project(common, word=F.col("word"), share=share, standing=_standing())
+    hits = salted_join(words, common, "word").where(
+        (F.col("standing.language") != _UNLABELLED) | (F.col("key.language") == _UNLABELLED)
+    )
+    overlap = F.round(F.least(F.col("count") / F.col("n_words"), "share") * _WORD_STEPS)
+    order = F.struct(-F.col("overlap"), "standing")
+    closest = (
+        hits.groupBy(*text, "n_words", "standing", "word", "share")
+        .count()
+        .groupBy(*text, "standing")
+        .agg(F.sum(overlap).alias("overlap"))
+        .where(F.col("overlap") >= F.col("needed"))
+        .groupBy("key", "has_own")
+        .agg(F.min_by("standing.language", order).alias("closest"))
+        .where(~F.col("has_own") | (F.col("closest") != F.col("key.language")))
+    )
+    return Scratch(texts.sparkSession).save(closest)
+
+
+def _standing() -> Column:
+    """The order of references that fit equally well: named ones first, and then by size."""
+    return F.struct(
+        (F.col("language") == _UNLABELLED).alias("is_unlabelled"),
+        (-F.col("reference.documents")).alias("rarity"),
+        "language",
+    )
 
 
 def _tally(
     min_words: int, word_length: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch and language: summed shares of words, and texts by their share of each class."""
+    """Per batch and language: each word's texts and summed shares, and texts by class and share."""
     for batch in batches:
-        texts = statistics.TextBatch(batch["text"])
-        classes, languages = texts.class_counts(), batch["language"].dictionary_encode()
-        labels = np.where(texts.n_words >= max(min_words, 1), languages.indices.to_numpy(), -1)
-        is_short = pc.utf8_length(texts.vocabulary).to_numpy() <= word_length
-        for label in np.unique(labels[labels >= 0]):
-            language, chosen = languages.dictionary[label], labels == label
-            weights = np.rint(texts.word_shares(chosen) * _WORD_STEPS).astype(np.int64)
-            seen = np.flatnonzero(is_short & (weights > 0))
-            yield _tallies(language, weights[seen], word=texts.vocabulary.take(seen))
-
-            shares = classes[chosen] / classes[chosen].sum(axis=1, keepdims=True)
-            cells = np.rint(shares * _CLASS_STEPS).astype(np.int64) * shares.shape[1]
-            cells, counts = np.unique(cells + np.arange(shares.shape[1]), return_counts=True)
-            step, character_class = np.divmod(cells, shares.shape[1])
-            yield _tallies(language, counts, character_class=character_class, step=step)
-
-
-def _tallies(language: pa.Scalar, weight: np.ndarray, **keys: pa.Array) -> pa.RecordBatch:
+        texts, languages = statistics.TextBatch(batch["text"]), batch["language"]
+        separators = texts.n_separators / np.maximum(texts.n_words, 1)
+        chosen = (texts.n_words >= max(min_words, 1)) & (separators <= _LIST_SHARE)
+
+        owners, words, counts = texts.short_words(word_length)
+        seen = np.flatnonzero(chosen[owners])
+        weights = np.rint(counts / texts.n_words[owners] * _WORD_STEPS).astype(np.int64)
+        yield from _tallies(languages.take(owners[seen]), weights[seen], word=words.take(seen))
+
+        classes = texts.class_counts()[chosen]
+        shares = np.column_stack([classes / classes.sum(axis=1, keepdims=True), separators[chosen]])
+        step = np.rint(shares * _CLASS_STEPS).astype(np.int64).ravel()
+        owners, character_class = np.indices(shares.shape).reshape(2, -1)
+        labels = languages.filter(chosen).take(owners)
+        yield from _tallies(labels, np.zeros_like(step), character_class=character_class, step=step)
+
+
+def _tallies(languages: pa.Array, weight: np.ndarray, **keys: pa.Array) -> list[pa.RecordBatch]:
+    sums = pa.table({"language": languages, **keys, "weight": weight})
+    sums = sums.group_by(["language", *keys], use_threads=False)
+    sums = sums.aggregate([("weight", "count"), ("weight", "sum")])
     kinds = {"word": pa.string(), "character_class": pa.int64(), "step": pa.int64()}
-    columns = {name: keys.get(name, pa.nulls(len(weight), kind)) for name, kind in kinds.items()}
-    languages = pa.repeat(language, len(weight))
-    return pa.record_batch({"language": languages, **columns, "weight": weight})
+    columns = {name: pa.nulls(len(sums), kind) for name, kind in kinds.items()}
+    columns |= {name: sums[name] for name in keys}
+    totals = {"texts": sums["weight_count"], "weight": sums["weight_sum"]}
+    return pa.table({"language": sums["language"], **columns, **totals}).to_batches()
 
 
-def _reference(language: str, tallies: list[Row]) -> LanguageReference:
-    documents = tallies[0].documents
-    histograms = np.zeros((len(statistics.CHARACTER_CLASSES), _CLASS_STEPS + 1))
+def _reference(group: pa.Table, common_words: int) -> pa.Table:
+    tallies = group.to_pylist()
+    documents = tallies[0]["documents"]
+    histograms = np.zeros((_SEPARATORS + 1, _CLASS_STEPS + 1))
     words = {}
     for tally in tallies:
-        if tally.word is None:
-            histograms[tally.character_class, tally.step] = tally.weight
+        if tally["word"] is None:
+            histograms[tally["character_class"], tally["step"]] = tally["texts"]
         else:
-            words[tally.word] = tally.weight / _WORD_STEPS / documents
+            words[tally["word"]] = tally["weight"] / _WORD_STEPS / documents
+    medians = np.argmax(2 * histograms.cumsum(axis=1) >= documents, axis=1)
     # Half a step keeps the shares defined even if every median is zero.
-    medians = np.maximum(np.argmax(2 * histograms.cumsum(axis=1) >= documents, axis=1), 0.5)
-    common = sorted(words)
-    shares = np.array([*map(words.get, common), max(1 - sum(map(words.get, common)), 0)])
-    return LanguageReference(language, medians / medians.sum(), common, shares)
+    classes = np.maximum(medians[:_SEPARATORS], 0.5)
+    separators = medians[_SEPARATORS] / _CLASS_STEPS
+    common = sorted(words) + [""] * (common_words - len(words))
+    shares = [words.get(word, 0.0) for word in common]
+    columns = {
+        "language": [tallies[0]["language"]],
+        "documents": [documents],
+        "is_coherent": [any(2 * tally["texts"] > documents for tally in tallies if tally["word"])],
+        "class_shares": [classes / classes.sum()],
+        "common_words": pa.array([common], pa.list_(pa.string())),
+        "word_shares": [[*shares, max(1 - sum(shares) - separators, 0.0), separators]],
+    }
+    return pa.table(columns)
 
 
 def _judge(
-    texts: statistics.TextBatch,
-    languages: pa.Array,
-    references: Sequence[LanguageReference],
-    rules: QualityRules,
+    texts: statistics.TextBatch, languages: pa.Array, references: pa.Array, rules: QualityRules
 ) -> pa.Array:
+    """`references` has one for each text, or for none of them."""
+
     def compare(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """The distances, and their squares without the allowance for chance."""
         distance = statistics.jensen_shannon_distance(counts, shares)
         chance = rules.chance_allowance * statistics.chance_divergence(counts)
         return np.array([distance, distance**2 - chance])
 
+    def expected(name: str) -> np.ndarray:
+        return references.field(name).flatten().to_numpy().reshape(len(references), -1)
+
+    def pooled(histograms: np.ndarray) -> np.ndarray:
+        return np.column_stack([histograms[:, :-1].sum(axis=1), histograms[:, -1]])
+
     classes, repeated = texts.class_counts(), texts.repeated_words()
     characters, words = np.full((2, 2, len(classes)), np.nan)
-    for reference in references:
-        characters = np.fmin(characters, compare(classes, reference.class_shares))
-        counts = texts.word_counts(reference.common_words)
-        words = np.fmin(words, compare(counts, reference.word_shares))
+    has_references = references.null_count < len(references)
+    if has_references:
+        characters = compare(classes, expected("class_shares"))
+        counts = texts.word_counts(references.field("common_words").flatten())
+        shares = expected("word_shares")
+        is_foreign = pc.and_(
+            pc.not_equal(languages, _UNLABELLED),
+            pc.not_equal(languages, references.field("language")),
+        ).to_numpy(zero_copy_only=False)
+        coarse = compare(pooled(counts), pooled(shares))
+        words = np.where(is_foreign, coarse, compare(counts, shares))
 
-    known = pa.array([reference.language for reference in references], languages.type)
-    has_reference = pc.is_in(languages, known).to_numpy(zero_copy_only=False)
     failures = {
         "short": texts.n_words < max(rules.min_words, 1),
         "repetitive": 100 * repeated > rules.max_repeated_percent * texts.n_words,
         "characters": characters[1] > rules.max_character_distance**2,
-        "words": has_reference & (words[1] > rules.max_word_distance**2),
+        "words": words[1] > rules.max_word_distance**2,
     }
     reason = np.select(list(failures.values()), list(failures), "")
-    is_unmeasured = failures["short"] | (not references)
+    is_unmeasured = failures["short"] | (not has_references)
     columns = {
         "n_words": texts.n_words,
         "word_chars": classes.sum(axis=1) - classes[:, statistics.BLANK],

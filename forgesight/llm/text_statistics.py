@@ -18,6 +18,7 @@ BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 3
 _CHARACTERS_AT_ONCE = 2**20
+_SPELLED = r"[\pL\pN]"
 
 
 class TextBatch:
@@ -47,18 +48,38 @@ class TextBatch:
                 row += np.bincount(_class_of_code_point().take(codes), minlength=len(row))
         return counts
 
-    def word_counts(self, common_words: list[str]) -> np.ndarray:
-        """The number of words by text and by common word. A last column counts all others."""
-        width = len(common_words) + 1
-        column = pc.index_in(self.vocabulary, pa.array(common_words, pa.string()))
-        cells = self._owners * width + column.fill_null(width - 1).to_numpy()[self._word_ids]
-        return np.bincount(cells, minlength=len(self.texts) * width).reshape(-1, width)
-
-    def word_shares(self, chosen: np.ndarray) -> np.ndarray:
-        """For each entry of `vocabulary`, its share of a text's words summed over chosen texts."""
-        counted = chosen[self._owners]
-        shares = 1 / self.n_words[self._owners[counted]]
-        return np.bincount(self._word_ids[counted], shares, len(self._distinct_words))
+    @cached_property
+    def n_separators(self) -> np.ndarray:
+        """For each text, the words without a letter or digit, as between the items of a list."""
+        is_spelled = pc.match_substring_regex(self.vocabulary, _SPELLED)
+        return self._count(self._owners[~is_spelled.to_numpy(zero_copy_only=False)[self._word_ids]])
+
+    def word_counts(self, common_words: pa.Array) -> np.ndarray:
+        """The number of words by text and by common word, then all others, then separators.
+
+        `common_words` has equally many entries for each text, one text after the other.
+        """
+        size, listed = len(self.texts), common_words.dictionary_encode()
+        width = len(listed) // max(size, 1)
+        wanted = listed.indices.to_numpy().astype(np.int64) * size + np.arange(size).repeat(width)
+        ids = pc.index_in(self.vocabulary, listed.dictionary).fill_null(-1).to_numpy()
+        ids = ids.astype(np.int64)[self._word_ids]
+        cells = pc.index_in(ids[ids >= 0] * size + self._owners[ids >= 0], pa.array(wanted))
+        common = np.bincount(cells.drop_null(), minlength=len(listed)).reshape(size, width)
+        others = self.n_words - self.n_separators - common.sum(axis=1)
+        return np.column_stack([common, others, self.n_separators])
+
+    def short_words(self, length: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """Text, word and count for each text's words of up to `length`, without separators."""
+        words = self.vocabulary.dictionary_encode()
+        is_short = pc.less_equal(pc.utf8_length(words.dictionary), length)
+        is_short = pc.and_(is_short, pc.match_substring_regex(words.dictionary, _SPELLED))
+        ids = words.indices.to_numpy()[self._word_ids]
+        counted = is_short.to_numpy(zero_copy_only=False)[ids]
+        pairs = self._owners[counted] * len(words) + ids[counted]
+        pairs, counts = np.unique(pairs, return_counts=True)
+        owners, ids = np.divmod(pairs, max(len(words), 1))
+        return owners, words.dictionary.take(ids), counts
 
     def duplicate_lines(self) -> np.ndarray:
         """For each text, the lines with a word that equal an earlier line."""

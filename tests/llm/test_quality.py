@@ -20,6 +20,25 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 ADDED = [*COUNTS, "kept", "reason", "character_distance", "word_distance"]
 
 
+def dialect(dice: Random, ending: str, words: int = 200) -> str:
+    """Made-up prose that shares no word with that of another ending."""
+    return " ".join(word + ending for word in corpora.prose(dice, words).split())
+
+
+def keyword_list(dice: Random, separator: str = " ") -> str:
+    """Junk that is made up for the tests."""
+    return separator.join("".join(dice.choices("tdlmaeiou", k=5)) for _ in range(200))
+
+
+def assert_kept(spark, cases: list[tuple[str | None, str, bool]]) -> None:
+    """Fit on cases of label, text and whether it is to be kept, and judge them."""
+    records = [{"doc_id": n, "lang": lang, "text": text} for n, (lang, text, _) in enumerate(cases)]
+    docs = corpora.frame(spark, records)
+    judged = apply_quality_rules(docs, fit_references(docs))
+    expected = [(n, kept) for n, (_, _, kept) in enumerate(cases)]
+    assert sorted(values(judged, "doc_id", "kept")) == expected
+
+
 @given(st.lists(st.text("aab  \n\r\x1c\xa0é", max_size=60)))
 def test_repeats_are_counted_within_each_text(texts):
     batch = TextBatch(pa.array(texts, pa.binary()))
@@ -64,7 +83,7 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark, large_inputs):
     records = [*corpora.numbered(reasons), unknown_language, *corpora.odd_rows()]
     docs = corpora.with_clashes(corpora.frame(spark, records))
     references = fit_references(docs)
-    assert [reference.language for reference in references] == ["xx"]
+    assert [reference.language for reference in references.collect()] == ["xx"]
 
     result = corpora.in_input_order(apply_quality_rules(docs, references), records, ADDED)
     assert [row["reason"] for row in result[: len(reasons) + 1]] == [*reasons.values(), None]
@@ -88,3 +107,37 @@ def test_verdicts_agree_with_labels_of_documents_that_were_not_fitted_on(spark,
     measured = rows(judged.where("NOT base_failed").select("quality", "kept"))
     assert np.mean([row["kept"] for row in measured if row["quality"]]) >= 0.99
     assert np.mean([row["kept"] for row in measured if not row["quality"]]) <= 0.2
+
+
+def test_unlabelled_texts_do_not_excuse_the_keyword_lists_of_the_samples(spark, samples):
+    docs, labels = (read_table(spark, str(samples / "odd"), t) for t in ("documents", "labels"))
+    judged = rows(apply_quality_rules(docs, fit_references(docs)).where("NOT base_failed"))
+    lists = [row for row in judged if row["text"].count(" | ") > row["n_words"] / 20]
+    assert [row["kept"] for row in lists] == [False] * 27
+    quality = dict(values(labels.dropna(subset=["doc_id", "quality"]), "doc_id", "quality"))
+    assert all(row["kept"] == quality[row["doc_id"]] for row in judged if row["doc_id"] in quality)
+
+
+def test_no_label_excuses_the_junk_of_another(spark):
+    dice = Random(3)
+    cases = [(lang, dialect(dice, lang), True) for lang in "bcdf" for _ in range(15)]
+    cases += [(None, dialect(dice, ending), True) for ending in "bcdfbcdfbc"]
+    cases += [(lang, keyword_list(dice), False) for lang in ("b", "c", None)]
+    # A label without any common words passes for a language, but only for its own texts.
+    cases += [("tags", keyword_list(dice), True) for _ in range(10)]
+    cases += [("menus", keyword_list(dice, " / "), False) for _ in range(10)]
+    cases += [("rare", dialect(dice, "z"), True), ("rare", keyword_list(dice, " - "), False)]
+    assert_kept(spark, cases)
+
+
+def test_a_wrong_label_does_not_cost_a_clean_text(spark):
+    dice = Random(5)
+    clean = [(lang, dialect(dice, lang), True) for lang in "bc" for _ in range(15)]
+    junk = ("b", f"{keyword_list(dice)} {dialect(dice, 'c', 5)}", False)
+    assert_kept(spark, [*clean, ("b", dialect(dice, "c"), True), junk])
+
+
+def test_a_corpus_without_labels_is_its_own_reference(spark):
+    dice = Random(4)
+    clean = [(None, dialect(dice, ""), True) for _ in range(10)]
+    assert_kept(spark, [*clean, ("", keyword_list(dice), False)])
