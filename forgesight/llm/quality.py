@@ -67,7 +67,6 @@ def fit_references(
     docs: DataFrame,
     min_words: int = 50,
     min_documents: int = 10,
-    max_languages: int = 256,
     common_words: int = 16,
     common_word_length: int = 5,
     text_column: str = "text",
@@ -75,7 +74,7 @@ def fit_references(
 ) -> DataFrame:
     """Learn a row per language label from all texts of at least `min_words` that are not lists.
 
-    A label needs `min_documents` such texts. Null and empty labels are one label.
+    Every label with `min_documents` such texts gets one. Null and empty labels are one label.
 
     - `class_shares` has the median share of each class of characters, which junk does not move.
     - `common_words` are the short words that the most texts have, so a few texts cannot make a word
@@ -95,8 +94,6 @@ def fit_references(
             .groupBy("language")
             .agg(F.sum("texts").alias("documents"))
             .where(F.col("documents") >= min_documents)
-            .orderBy(F.desc("documents"), "language")
-            .limit(max_languages)
         )
         order = Window.partitionBy("language").orderBy(F.desc("texts"), F.desc("weight"), "word")
         words = tallies.where(F.col("word").isNotNull())

@@ -141,3 +141,10 @@ def test_a_corpus_without_labels_is_its_own_reference(spark):
     dice = Random(4)
     clean = [(None, dialect(dice, ""), True) for _ in range(10)]
     assert_kept(spark, [*clean, ("", keyword_list(dice), False)])
+
+
+def test_every_language_has_a_reference_however_many_there_are(spark, large_inputs):
+    dice, languages = Random(6), [f"l{number:03d}" for number in range(260)]
+    clean = [(lang, dialect(dice, ""), True) for lang in languages for _ in range(10)]
+    junk = [(lang, keyword_list(dice), False) for lang in [*languages, None]]
+    assert_kept(spark, [*clean, *junk, (None, dialect(dice, ""), True)])
