@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from forgesight.ml import features, observed, registry, scoring, segments
+from forgesight.ml import features, observed, registry, scoring, segments, tuning
 from forgesight.ml.features import FEATURES, TARGET
 from forgesight.ml.forest import GROWTH_FOREST, fit_forest, predict
 from forgesight.ml.metrics import regression_metrics
+from forgesight.ml.pruning import forests_by_depth
 from forgesight.plans import predictions, training
 from forgesight.queries import models
 from forgesight.queries.models_sql import (
@@ -302,6 +304,40 @@ def test_tuning_publishes_the_depth_with_the_least_error(spark, store, awkward_d
     assert registry.load_model(store).stages[1].getMaxDepth() == best
 
 
+def test_tuning_grows_a_fold_once_for_the_errors_of_separate_fits(spark, scratch, monkeypatch):
+    def watched(forest, *arguments):
+        grown.append(forest.getMaxDepth())
+        return fit(forest, *arguments)
+
+    grown, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    table = scratch.save(labelled(spark, 600, "9 / u"))
+    trials = rows(tuning.cross_validate_depths(table, SMALL_FOREST, scratch, (2, 5), folds=2))
+    assert grown == [5, 5]
+
+    assert values(trials, "max_depth", "fold") == [(2, 1), (2, 2), (5, 1), (5, 2)]
+    for trial in trials:
+        held_out = F.floor(features.random_share("repo_id") * 2) + 1 == trial["fold"]
+        spec = replace(SMALL_FOREST, max_depth=trial["max_depth"])
+        model = fit_forest(table.where(~held_out), spec)
+        scored = rows(predict(model, table.where(held_out), "predicted"))
+        error = mean(abs(row["predicted"] - row[TARGET]) for row in scored)
+        assert trial["mae"] == pytest.approx(error, rel=1e-12)
+
+
+@pytest.mark.parametrize("count", [5, 2_000])
+def test_a_pruned_forest_is_the_one_fitted_to_that_depth(spark, store, monkeypatch, count):
+    monkeypatch.setattr("forgesight.ml.forest.ROWS_PER_TASK", 1_000)
+    table = labelled(spark, count, "9 / u")
+    deep, shallow = (fit_forest(table, replace(SMALL_FOREST, max_depth=depth)) for depth in (10, 4))
+    pruned = registry.save_model(store, "pruned", forests_by_depth(spark, deep, 4)[4], table).model
+    assert predict(pruned, predict(shallow, table, "a"), "b").where("a != b").isEmpty()
+    assert pruned.stages[1].totalNumNodes == shallow.stages[1].totalNumNodes
+    assert pruned.stages[1].getMaxDepth() == 4
+    with pytest.raises(ValueError, match="none of depth 5"):
+        forests_by_depth(spark, pruned, 5)
+
+
 def test_observed_growth_beats_no_change_on_unseen_repositories(spark, store, scratch, sample_dir):
     source = TableFolder(spark, sample_dir)
     polls = source.read("repo_observations")
