@@ -21,6 +21,7 @@ from forgesight.llm.quality import apply_quality_rules, fit_references
 from forgesight.llm.queries import BYTE_RANKS_FILE, SOURCE_WEIGHTS, read_table
 from forgesight.llm.runtime import releasing_shuffles
 from forgesight.llm.simhash_dedup import drop_similar_texts
+from forgesight.llm.substring_dedup import remove_repeated_words
 from forgesight.llm.suffix_dedup import remove_repeated_bytes
 from forgesight.session import get_session
 from forgesight.sources.scratch import Scratch
@@ -41,12 +42,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and count the characters anew.
+    """Cut out every string of 400 bytes that occurs twice, then every such run of over 50 words.
 
+    A passage of short words fills no 400 bytes, and one that is wrapped anew has other bytes. So
+    what the suffix array leaves is compared again, word by word. Characters are counted anew.
     Every row stays, even if nothing is left of its text. A null text stays null.
     """
+    scratch = Scratch(spark)
     marked = set_aside(docs, _READ).withColumn("has_text", F.col("text").isNotNull())
-    cut = remove_repeated_bytes(marked, Scratch(spark), min_length=400)
+    cut = remove_repeated_bytes(marked, scratch, min_length=400)
+    with releasing_shuffles(spark):
+        rest = scratch.save(cut.withColumn("text", F.col("kept_text")).select(marked.columns))
+    cut = remove_repeated_words(rest, scratch, window=51)
     text = F.when(F.col("has_text"), F.col("kept_text"))
     return _as_documents(cut, docs, text=text, n_chars=F.length(text).cast("long"))
 

@@ -76,6 +76,27 @@ def test_a_later_stage_copes_with_rows_that_the_first_would_drop(spark, stage, n
     assert values(result, "text").count(None) == null_texts
 
 
+def test_repeats_are_cut_from_400_bytes_or_from_51_words(spark):
+    # The passages are made up for the test.
+    long, short = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    unbroken = Random(16).randbytes(200).hex()
+    assert len(long) < 400
+    expected = {
+        f"one {long} two": "one two",
+        f"three {long} four": "three four",
+        long.replace(" ", "\n"): "",
+        f"five {short} six": f"five {short} six",
+        f"seven {short} eight": f"seven {short} eight",
+        f"({unbroken})": "()",
+        f"[{unbroken}]": "[]",
+    }
+    docs = corpora.frame(spark, corpora.numbered(expected))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert values(cut, "doc_id", "text", "n_chars") == [
+        (number, text, len(text)) for number, text in enumerate(expected.values())
+    ]
+
+
 def test_the_last_stage_encodes_any_row_without_loss(spark):
     docs = corpora.with_clashes(corpora.frame(spark, corpora.odd_rows()))
     encoded = corpus_pipeline.encode_tokens(spark, docs, "")
