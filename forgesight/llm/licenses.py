op1_license_scan: cut words with a list of separators

Symptom: The licence scan took 436 CPU seconds a GB on 0.51 GB, with no Python, no spill and next to no shuffle.
Evidence: The IDF pass and the matching pass cost the same (110 and 109 JVM seconds). Both run the word regex, whose character ranges Java tests through a chain of calls for every character.
Fix: Write the same character class as a list of single separators, which Java looks up in one table. Words, matches and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 766 -> 385 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5981 -> 1796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 84 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 349 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ from forgesight.llm.columns import annotate, constant, let, text_of
 from forgesight.llm.license_templates import STANDARD_TEMPLATES, LicenseTemplate
 from forgesight.session import spread
 
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, since Java's regex engine looks single characters up in one table. It tests
+# ranges through a chain of calls for every character of the text, which costs several times more.
+_SEPARATORS = [rf"\x{code:02X}" for code in range(128) if chr(code) not in digits + ascii_lowercase]
+LICENSE_WORD = f"[^{''.join(_SEPARATORS)}]+"
 POSTINGS_PER_TEMPLATE = 2
 # The only capitals outside A-Z whose lower case has a letter of a-z.
 _FALSE_CAPITALS = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"

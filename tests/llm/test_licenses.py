@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from random import Random
 
 import pytest
@@ -69,6 +71,33 @@ def test_the_rarest_key_words_of_the_corpus_are_indexed(spark):
     assert {word: index[word][0]["offset"] for word in index} == {"license": 4, "gnu": 1}
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_separate_words(spark):
+    characters = [*map(chr, range(0x250)), "\N{KELVIN SIGN}", "\N{IDEOGRAPHIC SPACE}", "😀"]
+    docs = corpora.frame(spark, corpora.numbered(f"{c}a{c}{c}b{c}" for c in characters))
+    found = docs.select("doc_id", license_words("text").alias("words"))
+    for character, (_, words) in zip(characters, values(found, "doc_id", "words"), strict=True):
+        if character.isascii() and not character.isalnum():
+            assert words == ["a", "b"]
+        else:
+            assert [word.isascii() for word in words] == [character.isascii()]
+
+
+def test_words_are_cut_without_character_ranges(spark, capsys):
+    scan_licenses(corpora.frame(spark, corpora.numbered(["MIT License"]))).explain()
+    (separators,) = re.findall(r"regexp_extract_all\(.*?\[\^(.*?)\]\+", capsys.readouterr().out)
+    assert "-" not in separators
+
+
+def test_null_empty_and_repeated_rows_all_count_as_documents(spark):
+    repeated = {"doc_id": 1, "text": "Fair terms, fair."}
+    records = [repeated, repeated, {"doc_id": 1, "text": ""}, {"doc_id": 2}, {"text": "apply"}]
+    docs, template = corpora.frame(spark, records), LicenseTemplate("own", "[fair terms] apply")
+    key, other = 1 + math.log(6 / 3), 1 + math.log(6 / 2)
+    matched = (3, 1, "own", pytest.approx(2 * key / (2 * key + other)))
+    found = values(scan_licenses(docs, [template]), "n_words", "doc_id", "labels", "score")
+    assert found == [(0, 1, "", 0), (0, 2, "", 0), (1, None, "", 0), matched, matched]
+
+
 @pytest.mark.parametrize("wording", ["no key phrase", "[licence générale]"])
 def test_unusable_templates_are_refused(wording):
     with pytest.raises(ValueError, match="ASCII and have a key phrase"):
