op1_license_scan: look up only texts that can match

Symptom: The matching pass took 58 and 43 JVM seconds in two runs on 0.51 GB, more than the IDF pass (50 and 40).
Evidence: An interpreted lambda looked up every word of every text, also where the text had no template's rarest key word and so could not match.
Fix: Test each text once with arrays_overlap against those words, and vote and verify only if one is there. Key words are mandatory, so no match is lost.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 766 -> 385 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5981 -> 1796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 84 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 349 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -91,13 +91,18 @@ def rare_word_index(
     """The postings of each indexed word: a template, the offset, and its other postings' number."""
     index = defaultdict(list)
     for number, template in enumerate(templates):
-        keys = [(offset, word) for offset, (word, is_key) in enumerate(template.words) if is_key]
-        rarest = sorted(keys, key=lambda key: -idf[key[1]])[:POSTINGS_PER_TEMPLATE]
+        rarest = _keys_by_rarity(template, idf)[:POSTINGS_PER_TEMPLATE]
         for offset, word in rarest:
             index[word].append({"template": number, "offset": offset, "peers": len(rarest) - 1})
     return dict(index)
 
 
+def _keys_by_rarity(template: LicenseTemplate, idf: Mapping[str, float]) -> list[tuple[int, str]]:
+    """Each (offset, word) of a template's key phrases, the rarest word first."""
+    keys = [(offset, word) for offset, (word, is_key) in enumerate(template.words) if is_key]
+    return sorted(keys, key=lambda key: -idf[key[1]])
+
+
 def _candidates(words: Column, index: Mapping[str, list[dict]]) -> Column:
     """Each (start, template) that all postings of the template vote for, in order."""
     postings = constant(index, _POSTINGS)
@@ -141,7 +146,11 @@ def _matches(
             score.alias("score"),
         )
 
-    return F.transform(_candidates(words, rare_word_index(templates, idf)), verify)
+    # Most texts have no template's rarest key word, and need not be looked up word by word.
+    rarest = sorted({_keys_by_rarity(template, idf)[0][1] for template in templates})
+    may_match = F.arrays_overlap(words, constant(rarest, "array<string>"))
+    verified = F.transform(_candidates(words, rare_word_index(templates, idf)), verify)
+    return F.when(may_match, verified).otherwise(F.array())
 
 
 def _described(template: LicenseTemplate, idf: Mapping[str, float]) -> dict:

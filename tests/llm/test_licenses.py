@@ -88,6 +88,17 @@ def test_words_are_cut_without_character_ranges(spark, capsys):
     assert "-" not in separators
 
 
+def test_only_texts_with_a_rarest_key_word_are_looked_up(spark, capsys):
+    texts = ["fair", "fair play", "terms fair", "fair terms", "open use", "use", "", None]
+    templates = [LicenseTemplate("a", "[fair terms]"), LicenseTemplate("b", "[open use] only")]
+    scanned = scan_licenses(corpora.frame(spark, corpora.numbered(texts)), templates)
+    scanned.explain()
+    assert re.search(r"WHEN arrays_overlap\([^,]+, \[open,terms\]\)", capsys.readouterr().out)
+    labels = [label for _, label in values(scanned, "doc_id", "labels")]
+    assert labels == ["", "", "", "a", "b", "", "", ""]
+    assert values(scanned.where("labels = ''").selectExpr("size(matches) n"), "n") == [0] * 6
+
+
 def test_null_empty_and_repeated_rows_all_count_as_documents(spark):
     repeated = {"doc_id": 1, "text": "Fair terms, fair."}
     records = [repeated, repeated, {"doc_id": 1, "text": ""}, {"doc_id": 2}, {"text": "apply"}]
