op1_license_scan: mask false capitals only where they occur

Symptom: The licence scan still took 163 CPU seconds a GB on 0.51 GB: 44 JVM seconds in the IDF pass and 37 in the matching pass.
Evidence: Each pass ran replace twice over every text, for the dotted capital I and the Kelvin sign, and replace searches more slowly than contains.
Fix: Look for the two letters with contains, and replace only in the texts that have one. Words, matches and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 766 -> 385 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5981 -> 1796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 84 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 349 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -67,9 +67,13 @@ def scan_licenses(
 
 def license_words(text_column: str) -> Column:
     """A text's words in lower case. Those with other than ASCII characters can match nothing."""
-    text = text_of(text_column)
+    text = masked = text_of(text_column)
+    needs_mask = F.lit(False)
     for capital in _FALSE_CAPITALS:
-        text = F.replace(text, F.lit(capital), F.lit("�"))
+        masked = F.replace(masked, F.lit(capital), F.lit("�"))
+        needs_mask |= text.contains(capital)
+    # `contains` gets through a text without these letters much faster than `replace` does.
+    text = F.when(needs_mask, masked).otherwise(text)
     return F.regexp_extract_all(F.lower(text), F.lit(LICENSE_WORD), 0)
 
 

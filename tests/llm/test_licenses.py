@@ -99,6 +99,16 @@ def test_only_texts_with_a_rarest_key_word_are_looked_up(spark, capsys):
     assert values(scanned.where("labels = ''").selectExpr("size(matches) n"), "n") == [0] * 6
 
 
+def test_false_capitals_are_replaced_only_in_texts_that_have_them(spark, capsys):
+    texts = ["KIT", "KİT", "\N{KELVIN SIGN}IT", "\N{KELVIN SIGN}İT KIT", "", None]
+    docs = corpora.frame(spark, corpora.numbered(texts)).repartition(2)
+    found = docs.select("doc_id", license_words("text").alias("words"))
+    found.explain()
+    assert re.search(r"WHEN \(Contains.* THEN replace", capsys.readouterr().out)
+    words = [words for _, words in values(found, "doc_id", "words")]
+    assert words == [["kit"], ["k�t"], ["�it"], ["��t", "kit"], [], []]
+
+
 def test_null_empty_and_repeated_rows_all_count_as_documents(spark):
     repeated = {"doc_id": 1, "text": "Fair terms, fair."}
     records = [repeated, repeated, {"doc_id": 1, "text": ""}, {"doc_id": 2}, {"text": "apply"}]
